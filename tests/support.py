@@ -1,16 +1,19 @@
 """Building small tables and comparing results."""
 
+import io
 from collections import Counter
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame
 
 from wattloom.schemas import TABLES
 
@@ -71,14 +74,31 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e
     pd.testing.assert_frame_equal(_in_order(actual), _in_order(expected), rtol=1e-12, atol=tolerance)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def file_times(folder: Path) -> dict[Path, int]:
+    """When each Parquet file under a folder was written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}
+
+
+class Interruption(Exception):
+    """Stands for whatever stops a job."""
+
+
 @contextmanager
-def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Change settings of the shared session for one block."""
-    before = {key: spark.conf.get(key) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
+def stopped_at(owner: object, name: str, when: Callable[..., bool] = lambda *_: True) -> Iterator[None]:
+    """Expect the block to be stopped, by making it fail where it calls `owner.name` with such arguments."""
+    original = getattr(owner, name)
+
+    def failing(*args, **kwargs):
+        if when(*args):
+            raise Interruption("stopped for the test")
+        return original(*args, **kwargs)
+
+    with mock.patch.object(owner, name, failing), pytest.raises(Exception, match="stopped for the test"):
         yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)

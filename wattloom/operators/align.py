@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wattloom.functions.clock import Moment
 from wattloom.functions.values import number
 from wattloom.operators.calendar import on_spine
-from wattloom.operators.joins import join_lookup, union_by_name
+from wattloom.operators.joins import join_hourly, join_lookup, union_by_name
 from wattloom.operators.rollup import actual_parts, actual_totals, add_up, mean_of, price_parts, renew_totals
 from wattloom.schemas import RENEW_TOTAL, SUBSTATION, SUBSTATION_HOUR, TIME, TOTAL, require_columns
 from wattloom.sources.tables import MarketTables
@@ -32,7 +32,7 @@ def _sides(rows: DataFrame, feed: DataFrame, keys: Sequence[str], what: str) ->
 def attach_voltages(rows: DataFrame, voltages: DataFrame, start: Moment, end: Moment) -> DataFrame:
     """Add the voltage rows that lie on the hourly spine. Rows without one stay, also off the spine."""
     rows, voltages = _sides(rows, voltages, SUBSTATION_HOUR, "the voltages")
-    return rows.join(voltages.where(on_spine(start, end)), SUBSTATION_HOUR, "left")
+    return join_hourly(rows, voltages.where(on_spine(start, end)), "left")
 
 
 def attach_prices(rows: DataFrame, prices: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def attach_prices(rows: DataFrame, prices: DataFrame) -> DataFrame:
     """
     if SUBSTATION in prices.columns:
         rows, prices = _sides(rows, prices, SUBSTATION_HOUR, "the prices")
-        return rows.join(prices, SUBSTATION_HOUR, "full")
+        return join_hourly(rows, prices, "full")
     rows, prices = _sides(rows, prices, [TIME], "the prices")
     priced = join_lookup(rows, prices, TIME, "left", spread_by=[SUBSTATION])
     return union_by_name([priced, prices.join(rows.select(TIME).distinct(), TIME, "left_anti")])
@@ -52,7 +52,7 @@ def attach_prices(rows: DataFrame, prices: DataFrame) -> DataFrame:
 def attach_renew_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
     """Add the renewable total of each row's substation-hour, or null."""
     rows, totals = _sides(rows, totals, SUBSTATION_HOUR, "the renewable totals")
-    return rows.join(totals, SUBSTATION_HOUR, "left")
+    return join_hourly(rows, totals, "left")
 
 
 def merged_table(tables: MarketTables, start: Moment, end: Moment) -> DataFrame:
@@ -61,9 +61,11 @@ def merged_table(tables: MarketTables, start: Moment, end: Moment) -> DataFrame:
     Further measures of the voltages and prices pass through. Both joins by substation-hour come first,
     so that they share the partitioning of the roll-up.
     """
-    renewables = renew_totals(tables.renew_forecast, tables.unit_metadata)
-    rows = attach_voltages(actual_totals(tables.actuals, tables.unit_metadata), tables.voltages, start, end)
-    rows = attach_prices(attach_renew_totals(rows, renewables), tables.lmps)
+    register, actuals, voltages, prices, forecasts = tables.open(
+        "unit_metadata", "actuals", "voltages", "lmps", "renew_forecast"
+    )
+    rows = attach_voltages(actual_totals(actuals, register), voltages, start, end)
+    rows = attach_prices(attach_renew_totals(rows, renew_totals(forecasts, register)), prices)
     return rows.select(sorted(rows.columns, key=lambda name: name == RENEW_TOTAL))
 
 

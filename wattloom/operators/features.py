@@ -21,6 +21,7 @@ from wattloom.schemas import FEATURES, RENEW_TOTAL, SUBSTATION, SUBSTATION_HOUR,
 from wattloom.sources.tables import MarketTables
 
 ZONAL_TABLES = {"zonal_demand": "zonal_demand", "zonal_lmp": "zonal_lmps"}
+FEATURE_TABLES = {"voltage": "voltages", "lmp": "node_lmps", RENEW_TOTAL: "renew_forecast", **ZONAL_TABLES}
 
 
 def hourly_features(tables: MarketTables, features: Sequence[str] = FEATURES, names: Names = None) -> DataFrame:
@@ -35,6 +36,7 @@ def hourly_features(tables: MarketTables, features: Sequence[str] = FEATURES, na
     unknown = sorted(set(features) - set(FEATURES))
     if unknown:
         raise ValueError(f"unknown features: {', '.join(unknown)}")
+    tables.open("unit_metadata", "actuals", *(FEATURE_TABLES[name] for name in features))
     scope = Scope(tables.unit_metadata, names)
     parts = [actual_parts(tables.actuals, scope.register)]
     if "voltage" in features:

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.schemas import TIME
+from wattloom.schemas import SUBSTATION, TIME
 
 # A lookup has a row per key and a feed a row per key and hour, so this many copies of it stay cheap.
 SALTS = 32
@@ -50,6 +50,21 @@ def join_lookup(
     return facts.join(lookup, matches, how).drop("lookup_key", "lookup_salt")
 
 
+def keep_listed(facts: DataFrame, listing: DataFrame, key: str, spread_by: Sequence[str] = (TIME,)) -> DataFrame:
+    """The facts whose `key` occurs in `listing`, each once however often it occurs. Null matches null."""
+    keys = listing.select(key)
+    keys = keys if fits_broadcast(keys) else keys.distinct()
+    return join_lookup(facts, keys, key, "left_semi", null_safe=True, spread_by=spread_by)
+
+
+def join_hourly(left: DataFrame, right: DataFrame, how: str, key: str = SUBSTATION) -> DataFrame:
+    """Join two hourly tables on the time and `key`, which spreads a busy key over all its hours.
+
+    Neither side is broadcast: hourly feeds compress so well that millions of rows can pass for small.
+    """
+    return left.join(right.hint("merge"), [TIME, key], how)
+
+
 def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name, keeping repeated rows. A column that a table lacks is null there."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.values import number
-from wattloom.operators.joins import join_lookup
+from wattloom.operators.joins import join_lookup, keep_listed
 from wattloom.operators.register import distinct_pairs, normalize_names
 from wattloom.operators.rollup import add_up, mean_of, price_parts
 from wattloom.schemas import SUBSTATION, TABLES, TIME, require_columns
@@ -34,8 +34,7 @@ class Scope:
         if names is not None:
             if not isinstance(names, DataFrame):
                 names = text_table(register.sparkSession, SUBSTATION, names)
-            wanted = normalize_names(names.select(SUBSTATION)).distinct()
-            chosen = join_lookup(chosen, wanted, SUBSTATION, "left_semi", spread_by=["unit_id"])
+            chosen = keep_listed(chosen, normalize_names(names), SUBSTATION, spread_by=["unit_id"])
         self.register = chosen.withColumn("capacity", number("capacity"))
 
     def actuals(self, actuals: DataFrame) -> DataFrame:
@@ -65,10 +64,8 @@ class Scope:
         )
 
     def _keep(self, feed: DataFrame, key: str, value: str) -> DataFrame:
-        """A semi join, so that a row comes back once however many units share its key."""
         require_columns(feed, [TIME, key, value], f"the {value} feed")
-        keys = self.register.select(key).distinct()
-        return join_lookup(feed, keys, key, "left_semi", null_safe=True).withColumn(value, number(value))
+        return keep_listed(feed, self.register, key).withColumn(value, number(value))
 
     def _hand_out(self, feed: DataFrame, value: str) -> DataFrame:
         require_columns(feed, [TIME, "zone_id", value], f"the {value} feed")

@@ -24,7 +24,7 @@ BLOCK_SIZE = 512
 MIN_PAIRS = 48
 TILE = ["zone_id", "subject_block", "candidate_block"]
 # A variance below this share of its sum of squares has lost too many digits, and is computed afresh.
-CANCELLATION = 1e-4
+CANCELLATION = 1e-3
 
 
 def _as_matrix(block: pa.Table, times: np.ndarray) -> np.ndarray:
@@ -38,28 +38,36 @@ def _as_matrix(block: pa.Table, times: np.ndarray) -> np.ndarray:
     return matrix
 
 
-def _pairwise_pearson(x: np.ndarray, y: np.ndarray, min_span: float) -> tuple[np.ndarray, np.ndarray]:
-    """For every row of `x` and row of `y`: their correlation over shared times or NaN, and the count."""
+def _centred(matrix: np.ndarray, present: np.ndarray) -> np.ndarray:
+    """Each row less the mean of its `present` values, and 0 elsewhere."""
+    mean = np.sum(matrix, axis=1, where=present) / np.maximum(present.sum(axis=1), 1)
+    return np.where(present, matrix - mean[:, None], 0.0)
+
+
+def _rowwise_pearson(x: np.ndarray, y: np.ndarray, min_span: float) -> np.ndarray:
+    """The correlation of each row of `x` with the same row of `y`, NaN unless both vary where they meet."""
+    both = ~np.isnan(x + y)
+    span = np.minimum(*(np.nanmax(side, axis=1) - np.nanmin(side, axis=1) for side in np.where(both, [x, y], np.nan)))
+    dx, dy = _centred(x, both), _centred(y, both)
+    r = (dx * dy).sum(axis=1) / np.sqrt((dx**2).sum(axis=1) * (dy**2).sum(axis=1))
+    return np.where((span > 0) & (span >= min_span), r, np.nan)
 
-    def centre(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        present = ~np.isnan(matrix)
-        mean = np.nansum(matrix, axis=1) / np.maximum(present.sum(axis=1), 1)
-        return np.where(present, matrix - mean[:, None], 0.0), present.astype(float)
 
-    (dx, has_x), (dy, has_y) = centre(x), centre(y)
+def _pairwise_pearson(x: np.ndarray, y: np.ndarray, min_span: float) -> tuple[np.ndarray, np.ndarray]:
+    """For every row of `x` and row of `y`: their correlation over shared times or NaN, and the count."""
+    dx, dy = _centred(x, ~np.isnan(x)), _centred(y, ~np.isnan(y))
+    has_x, has_y = 1.0 - np.isnan(x), 1.0 - np.isnan(y)
     n = has_x @ has_y.T
     sum_x, sum_y = dx @ has_y.T, has_x @ dy.T
     squares_x, squares_y = dx**2 @ has_y.T, has_x @ (dy**2).T
     with np.errstate(divide="ignore", invalid="ignore"):
         spread_x, spread_y = squares_x - sum_x**2 / n, squares_y - sum_y**2 / n
         r = np.where(n >= MIN_PAIRS, (dx @ dy.T - sum_x * sum_y / n) / np.sqrt(spread_x * spread_y), np.nan)
-
-    flat = n * min_span**2
-    doubtful = (spread_x <= CANCELLATION * squares_x + flat) | (spread_y <= CANCELLATION * squares_y + flat)
-    for i, j in np.argwhere(doubtful & (n >= MIN_PAIRS)):
-        both = np.stack([x[i], y[j]])[:, has_x[i] * has_y[j] > 0]
-        span = np.ptp(both, axis=1).min()
-        r[i, j] = np.corrcoef(both)[0, 1] if span > 0 and span >= min_span else np.nan
+        margin = np.minimum(spread_x - CANCELLATION * squares_x, spread_y - CANCELLATION * squares_y)
+        doubtful = np.argwhere((margin <= n * min_span**2) & (n >= MIN_PAIRS))
+        for first in range(0, len(doubtful), len(x)):
+            i, j = doubtful[first : first + len(x)].T
+            r[i, j] = _rowwise_pearson(x[i], y[j], min_span)
     return r, n
 
 
@@ -86,9 +94,10 @@ def _best_of_tile(subjects: pa.Table, candidates: pa.Table, *, top: int, peers:
 
 
 def _pack(rows: DataFrame, name: str, value: str) -> DataFrame:
-    """One row per series that is long enough, with its points. There is one point per time."""
-    points = F.collect_list(F.struct(TIME, value)).alias("points")
-    return rows.groupBy(F.col(name).alias("name")).agg(points).where(F.size("points") >= MIN_PAIRS)
+    """One row per series that is long enough and not constant, with its points: one for each time."""
+    series = rows.groupBy(F.col(name).alias("name")).agg(F.collect_list(F.struct(TIME, value)).alias("points"))
+    values = F.col("points")[value]
+    return series.where((F.size("points") >= MIN_PAIRS) & (F.array_max(values) > F.array_min(values)))
 
 
 def _search(

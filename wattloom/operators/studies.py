@@ -63,5 +63,5 @@ def cut_sets(hourly: DataFrame, studies: DataFrame, periods: DataFrame, split: b
 
 def study_sets(tables: MarketTables, features: Sequence[str] = FEATURES, split: bool = True) -> DataFrame:
     """`cut_sets` straight from the feeds. Unstudied substations are dropped before the roll-up."""
-    hourly = hourly_features(tables, features, names=tables.studies)
-    return cut_sets(hourly, tables.studies, tables.exclude_periods, split)
+    studies, periods = tables.open("studies", "exclude_periods")
+    return cut_sets(hourly_features(tables, features, names=studies), studies, periods, split)

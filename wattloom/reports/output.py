@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.clock import day_of, micros
 from wattloom.functions.series import hours_earlier
-from wattloom.operators.joins import join_lookup
+from wattloom.operators.joins import join_lookup, keep_listed
 from wattloom.operators.register import capacities, normalize_names, sole_fuel
 from wattloom.operators.rollup import actual_parts, corrected_totals, day_ahead_totals
 from wattloom.schemas import DAY, SUBSTATION, SUBSTATION_HOUR, TIME, TOTAL
@@ -82,8 +82,9 @@ def fuel_mix(actuals: DataFrame, register: DataFrame) -> DataFrame:
             F.count("*").alias("n_substations"),
         )
     )
+    # The join is null-safe only so that no filter is inferred for it, and both sides share one scan.
     market = days.groupBy(DAY).agg(F.sum("energy_mwh").alias("market_mwh"))
-    return join_lookup(mix, market, DAY, "left", spread_by=["zone_id"]).select(
+    return join_lookup(mix, market, DAY, null_safe=True, spread_by=["zone_id"]).select(
         DAY,
         "grain",
         *(F.coalesce(name, F.lit("all")).alias(name) for name in ("zone_id", "fuel_type")),
@@ -101,7 +102,7 @@ def day_ahead_errors(actuals: DataFrame, forecasts: DataFrame, register: DataFra
         .agg(F.bool_and(F.lower("fuel_type").isin(*RENEWABLE_FUELS)).alias("is_renewable"))
         .where("is_renewable")
     )
-    units = join_lookup(register, renewable, SUBSTATION, "left_semi", spread_by=["unit_id"])
+    units = keep_listed(register, renewable, SUBSTATION, spread_by=["unit_id"])
     error = F.col("day_ahead_total") - F.col("corrected_total")
     return (
         day_ahead_totals(forecasts, units)

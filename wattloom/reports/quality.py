@@ -58,8 +58,8 @@ def _daily_faults(feed: DataFrame, key: str, value: str) -> DataFrame:
 def feed_faults(tables: MarketTables) -> DataFrame:
     """Per hourly feed and day: rows, keys, and rows with no key, no value, an odd time or a twin."""
     faults = union_by_name(
-        _daily_faults(tables[feed], key, value).withColumn("feed", F.lit(feed))
-        for feed, (key, value) in HOURLY_FEEDS.items()
+        _daily_faults(rows, *HOURLY_FEEDS[feed]).withColumn("feed", F.lit(feed))
+        for feed, rows in zip(HOURLY_FEEDS, tables.open(*HOURLY_FEEDS))
     )
     return faults.groupBy("feed", DAY).agg(
         F.sum("n_rows").alias("n_rows"),
@@ -89,6 +89,7 @@ def _unmapped(tables: MarketTables, feed: str) -> DataFrame:
 
 def unmapped_keys(tables: MarketTables) -> DataFrame:
     """The bids, units, names and nodes whose rows reach no substation, with the energy that is lost."""
+    tables.open("unit_metadata", *REGISTER_KEYS)
     return union_by_name(_unmapped(tables, feed) for feed in REGISTER_KEYS)
 
 

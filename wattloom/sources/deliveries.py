@@ -54,14 +54,12 @@ def with_layout(files: DataFrame, feed: Feed) -> DataFrame:
 
 def _judge(lines: DataFrame, feed: Feed, keys: Sequence[str] = ()) -> DataFrame:
     """Type and check lines that carry the layout of their file."""
-    names = [field.name for field in feed.fields]
-    texts = {f"text_{name}": F.get("fields", F.col("places")[place]) for place, name in enumerate(names)}
+    texts = F.transform("places", lambda place: _unquote(F.get("fields", place)))
+    text_of = {field: F.get("texts", place) for place, field in enumerate(feed.fields)}
     typed = (
         lines.withColumn("fields", _split(F.col("line")))
-        .withColumns(texts)
-        .withColumns({text: _unquote(F.col(text)) for text in texts})
-        .withColumns({text: blank_missing(text) for text in texts})
-        .withColumns({field.name: PARSERS[field.sql_type](F.col(text)) for field, text in zip(feed.fields, texts)})
+        .withColumn("texts", F.transform(texts, blank_missing))
+        .withColumns({field.name: PARSERS[field.sql_type](text) for field, text in text_of.items()})
     )
     reason = F.coalesce(
         "file_fault",
@@ -69,13 +67,13 @@ def _judge(lines: DataFrame, feed: Feed, keys: Sequence[str] = ()) -> DataFrame:
         F.when(F.size("fields") != F.col("width"), "wrong number of fields"),
         *(
             F.when(F.isnotnull(text) & F.isnull(field.name), f"unreadable value in column {field.header}")
-            for field, text in zip(feed.fields, texts)
+            for field, text in text_of.items()
         ),
         *(F.when(F.isnull(key), f"no {key}") for key in keys),
     )
     return typed.withColumn("reason", reason).select(
         "file_id",
-        *names,
+        *(field.name for field in feed.fields),
         F.isnotnull("file_fault").alias("whole_file"),
         F.when(F.isnotnull("reason"), F.col("line")).alias("line"),
         "reason",

@@ -1,15 +1,26 @@
 """The market's input tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattloom.schemas import TABLES, require_columns
+from wattloom.sources.storage import run_together
+
+
+def _as_declared(frame: DataFrame, name: str) -> DataFrame:
+    """Cast the columns that are stored in another type. A zoned time becomes the session's wall clock."""
+    declared = TABLES[name]
+    differing = [column for column, kind in frame.dtypes if declared.get(column, kind) != kind]
+    return frame.withColumns({column: F.col(column).cast(declared[column]) for column in differing})
 
 
 class MarketTables:
     """The inputs of a job, as attributes named after `schemas.TABLES`.
 
-    Tables passed as keywords are used as they are. Any other is opened on first use from
-    `<folder>/<name>.parquet`, a file or a folder of files, and checked for its columns.
+    A table is either passed as a keyword, or opened on first use from `<folder>/<name>.parquet`, a file
+    or a folder of files, and checked for its columns.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, **frames: DataFrame) -> None:
@@ -18,7 +29,7 @@ class MarketTables:
             raise ValueError(f"unknown tables: {', '.join(unknown)}")
         self._spark = spark
         self._folder = folder
-        self._frames = frames
+        self._frames = {name: _as_declared(frame, name) for name, frame in frames.items()}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in TABLES:
@@ -30,9 +41,13 @@ class MarketTables:
             if self._folder is None:
                 raise ValueError(f"table {name} was not given, and there is no folder to read it from")
             frame = self._spark.read.parquet(f"{self._folder}/{name}.parquet")
-            self._frames[name] = require_columns(frame, TABLES[name], name)
+            self._frames[name] = _as_declared(require_columns(frame, TABLES[name], name), name)
         return self._frames[name]
 
+    def open(self, *names: str) -> list[DataFrame]:
+        """Several tables, listed and checked side by side and not one after another."""
+        return run_together(self._spark, [partial(self.__getitem__, name) for name in names])
+
     def replace(self, **frames: DataFrame) -> "MarketTables":
         """The same inputs with some tables exchanged."""
         return MarketTables(self._spark, self._folder, **{**self._frames, **frames})

@@ -47,30 +47,32 @@ def read_wide(spark: SparkSession, paths: Paths, multi_line: bool = False) -> Da
 
 
 def check_wide(text: DataFrame, date_required: bool = False) -> DataFrame:
-    """Add a `reason` to rows of text, null for those that can be typed."""
-    dated = F.coalesce(F.col("dispatch_date") != "", F.lit(False))
-    cells = [blank_missing(header) for header in HOUR_HEADERS]
-    bad_cell = F.greatest(*(cell.isNotNull() & cell.try_cast("double").isNull() for cell in cells))
+    """Type rows of text. A row that cannot be typed gets a `reason`, and keeps what was `written`."""
+    typed = text.select(
+        parse_date("dispatch_date").alias("dispatch_date"),
+        F.nullif("settlement_point", F.lit("")).alias("settlement_point"),
+        *(F.col(header).try_cast("double").alias(name) for header, name in zip(HOUR_HEADERS, HOUR_COLUMNS)),
+        F.struct(*WIDE_HEADERS).alias("written"),
+        F.array(*HOUR_HEADERS).alias("cells"),
+    )
+    lost = F.zip_with("cells", F.array(*HOUR_COLUMNS), lambda cell, value: F.when(value.isNull(), cell))
     reason = (
-        F.when(dated & parse_date("dispatch_date").isNull(), "unreadable date")
-        .when(~dated & F.lit(date_required), "no date")
-        .when(bad_cell, "unreadable number")
+        F.when(F.isnull("dispatch_date") & (F.col("written.dispatch_date") != ""), "unreadable date")
+        .when(F.isnull("dispatch_date") & F.lit(date_required), "no date")
+        .when(F.exists(lost, lambda cell: blank_missing(cell).isNotNull()), "unreadable number")
     )
-    return text.withColumn("reason", reason)
+    checked = typed.withColumn("reason", reason).drop("cells")
+    return checked.withColumn("written", F.when(F.isnotnull("reason"), F.col("written")))
 
 
 def accepted_days(checked: DataFrame) -> DataFrame:
     """The rows without a `reason`, with a date, a point and the numbers `h0` to `h23`."""
-    return checked.where(F.isnull("reason")).select(
-        parse_date("dispatch_date").alias("dispatch_date"),
-        F.nullif("settlement_point", F.lit("")).alias("settlement_point"),
-        *(F.col(header).try_cast("double").alias(name) for header, name in zip(HOUR_HEADERS, HOUR_COLUMNS)),
-    )
+    return checked.where(F.isnull("reason")).drop("written", "reason")
 
 
 def rejected_days(checked: DataFrame) -> DataFrame:
     """The rows with a `reason`, as they were written."""
-    return checked.where(F.isnotnull("reason"))
+    return checked.where(F.isnotnull("reason")).select("written.*", "reason")
 
 
 def append_wide(wide: DataFrame, folder: str) -> None:
