@@ -45,7 +45,7 @@ def _value(text: str, sql_type: str):
 
 def judge_file(feed: str, text: str) -> tuple[list[tuple], int] | None:
     """The accepted rows and the number of rejected lines, or `None` for a file that is rejected whole."""
-    lines = [line for line in text.removeprefix("﻿").replace("\r\n", "\n").split("\n") if line]
+    lines = [line for line in text.removeprefix("\ufeff").replace("\r\n", "\n").split("\n") if line]
     try:
         fields, header = FEEDS[feed].fields, split_line(lines[0])
     except (KeyError, IndexError, ValueError):

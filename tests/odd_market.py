@@ -57,7 +57,7 @@ PERIODS = [
 WIDE_HEADER = "dispatch_date,settlement_point," + ",".join(map(str, range(24)))
 REGISTER_HEADER = "unit_id,ResourceNode,Substation,BidMapping,zone_id,capacity,fuel_type"
 VOLTAGE_FILE = (
-    '﻿\r\n\nvoltage,"Substation",remark,ts_hour_floor\r\n'
+    '\ufeff\r\n\nvoltage,"Substation",remark,ts_hour_floor\r\n'
     '1.25E2,"Birch, East","said ""fine""",2024-03-10 02:59:59\r\n'
     '"NA", padded ,,"2024-03-10 03:00:00"\r\n\r\n'
     '-.5,"",x,null\n'

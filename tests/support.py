@@ -45,6 +45,11 @@ def unit(unit_id, node, substation, bid, zone="Z1", capacity=100.0, fuel="wind")
     return unit_id, node, substation, bid, zone, capacity, fuel
 
 
+def without_nan(value):
+    """The value, or `None` for NaN."""
+    return None if pd.isna(value) else value
+
+
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     """Rows as a multiset of tuples."""
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))

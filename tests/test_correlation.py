@@ -77,3 +77,10 @@ def test_peers_do_not_depend_on_how_a_zone_is_cut_into_blocks(table, block_size)
         scores.sort(key=lambda score: (-round(score[1], 9), score[0]))
         expected += [(name, no, peer, pytest.approx(r, abs=1e-10), n) for no, (peer, r, n) in enumerate(scores[:3], 1)]
     assert sorted(map(tuple, similarity.closest_peers(totals, register, block_size=block_size).collect())) == expected
+
+
+def test_a_zone_without_nodes_or_without_output_gives_no_rows(table):
+    register = table("unit_metadata", [unit(1, None, "A", "B", "Z1"), unit(2, "N", "C", "B", "Z2")])
+    totals = table(HOURLY, [(hour(at), "A", at) for at in range(60)])
+    prices = table("node_lmps", [(hour(at), "N", at) for at in range(60)])
+    assert similarity.closest_nodes(totals, prices, register).collect() == []

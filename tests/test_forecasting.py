@@ -8,7 +8,7 @@ from tests.support import bag, file_times, hour, stopped_at
 from wattloom import MarketTables
 from wattloom.jobs import forecasting
 from wattloom.jobs.chain import forecast_from_settlements
-from wattloom.jobs.drift import review_models
+from wattloom.jobs.drift import replace_drifted_models
 from wattloom.models import evaluation, forests, trees
 from wattloom.models.pooled import PooledForest
 from wattloom.models.trees import ForestSettings
@@ -35,7 +35,8 @@ def study(study_id: int, n_train: int, n_test: int, output=lambda at, lmp: 100.0
 @pytest.fixture(scope="module")
 def sets(table):
     blank = (1, hour(9999), "S", "test", 0.0, *[None] * 5)
-    return table(SETS, [*study(1, 400, 100), blank, *study(2, 47, 5), *study(3, 48, 5, lambda *_: 7.0), *study(4, 60, 0)])
+    short, constant, untested = study(2, 47, 5), study(3, 48, 5, lambda *_: 7.0), study(4, 60, 0)
+    return table(SETS, [*study(1, 400, 100), blank, *short, *constant, *untested])
 
 
 @pytest.fixture(scope="module")
@@ -65,7 +66,8 @@ def test_a_tree_takes_the_split_that_removes_most_squared_error():
 
 
 def test_saved_models_learn_the_signal_and_skip_short_studies(spark, sets, folder):
-    report = {row.study_id: row for row in forecasting.holdout_errors(sets, forecasting.load_models(spark, folder)).collect()}
+    errors = forecasting.holdout_errors(sets, forecasting.load_models(spark, folder))
+    report = {row.study_id: row for row in errors.collect()}
     assert report.keys() == {1, 3, 4}
     assert report[1].test_mae < 0.2 * report[1].baseline_mae
     assert report[3].test_mae == 0
@@ -130,16 +132,16 @@ def test_only_the_model_of_a_changed_plant_is_replaced(spark, table, tmp_path):
     def enlarged(at, lmp):
         return 10.0 if at < 96 else 90.0
 
-    def tripped_for_a_day(at, lmp):
-        return 0.0 if 96 <= at < 120 else 10.0
+    def tripped_for(days):
+        return lambda at, lmp: 0.0 if 96 <= at < 96 + 24 * days else 10.0
 
-    rows = study(1, 96, 96, enlarged) + study(2, 96, 96, tripped_for_a_day) + study(3, 96, 96, lambda *_: 10.0)
-    sets, folder = table(SETS, rows + study(4, 96, 30, enlarged)), str(tmp_path)
+    rows = study(1, 96, 96, enlarged) + study(2, 96, 96, tripped_for(2)) + study(3, 96, 96, tripped_for(1))
+    sets, folder = table(SETS, rows + study(4, 96, 54, enlarged)), str(tmp_path)
     forecasting.train_models(sets, folder)
-    decisions = dict(review_models(sets, folder).select("study_id", "decision").collect())
+    decisions = dict(replace_drifted_models(sets, folder).select("study_id", "decision").collect())
     assert decisions == {1: "replaced", 2: "kept", 3: "steady", 4: "awaiting_trial"}
     saved = forecasting.load_models(spark, folder).select("study_id", "n_train")
-    assert bag(saved) == bag([(1, 120), (2, 96), (3, 96), (4, 96)])
+    assert bag(saved) == bag([(1, 144), (2, 96), (3, 96), (4, 96)])
 
 
 def test_the_chain_resumes_after_a_stop_and_redoes_a_half_written_stage(spark, odd, tmp_path):
@@ -156,7 +158,8 @@ def test_the_chain_resumes_after_a_stop_and_redoes_a_half_written_stage(spark, o
     (work / "sets" / "_SUCCESS").unlink()
     next((work / "sets").glob("*.parquet")).write_bytes(b"cut short")
 
-    unbroken = {(row["study_id"], row["ts_hour_floor"]): row["prediction"] for row in odd["settled_actuals_to_forecast"].to_pylist()}
+    rows = odd["settled_actuals_to_forecast"].to_pylist()
+    unbroken = {(row["study_id"], row["ts_hour_floor"]): row["prediction"] for row in rows}
     assert unbroken and predictions(run()) == pytest.approx(unbroken, abs=1e-9)
     assert finished == file_times(work / "series") | file_times(work / "features")
     assert spark.read.parquet(str(work / "quarantine")).count() == 5

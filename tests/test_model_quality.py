@@ -11,8 +11,6 @@ from wattloom.plans.modelling import BACKTEST_ORIGINS
 from wattloom.plans.totals import ACTUALS_SUBSTATION_TOTAL_SQL, SETTLED_SERIES_SQL
 from wattloom.schemas import FEATURES, STUDY, TIME, TOTAL
 
-KEY = [STUDY, TIME]
-
 
 @pytest.fixture(scope="module")
 def result(sample):
@@ -67,7 +65,8 @@ def test_streamed_forecasts_equal_those_in_batch(result, sets):
 def test_forecasts_of_settled_output_beat_the_mean(result, sample_dir):
     database = open_duckdb(sample_dir)
     database.execute(f"CREATE OR REPLACE VIEW actuals(ts_hour_floor, bid_mapping, actual) AS {SETTLED_SERIES_SQL}")
-    assert _error_ratio(_scored(result("settled_actuals_to_forecast"), database.execute(TRAIN_TEST_SETS_SQL).df())) < 0.6
+    settled_sets = database.execute(TRAIN_TEST_SETS_SQL).df()
+    assert _error_ratio(_scored(result("settled_actuals_to_forecast"), settled_sets)) < 0.6
 
 
 def test_the_pooled_forest_also_serves_short_studies(result, sets):
@@ -141,11 +140,12 @@ def test_shapes_are_clustered_tightly_around_their_nearest_mean(result, sample_d
 
 
 def test_a_model_is_replaced_only_after_drift_and_a_won_trial(result, sets):
-    review = result("retrain_on_drift")
-    won = (review.n_trial_hours >= 24) & (review.successor_mae < review.incumbent_mae)
-    assert sorted(review[STUDY]) == sorted(_train(sets)[STUDY].unique())
-    assert ((review.decision == "steady") == (review.n_bad_days == 0)).all()
-    assert ((review.decision == "replaced") == won).all()
+    models = result("retrain_on_drift")
+    won = (models.n_trial_hours >= 24) & (models.successor_mae < models.incumbent_mae)
+    assert sorted(models[STUDY]) == sorted(_train(sets)[STUDY].unique())
+    assert ((models.decision == "steady") == models.drift_day.isna()).all()
+    assert (models.n_bad_days[models.drift_day.notna()] >= 2).all()
+    assert ((models.decision == "replaced") == won).all()
 
 
 def _r_squared(rows: pd.DataFrame, features: list[str]) -> float:

@@ -5,8 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import plan_of
+from tests.support import bag, hour, plan_of, unit
 from wattloom.operators.joins import SALTS, join_lookup
+from wattloom.operators.rollup import MAX_COPIES, actual_parts
 from wattloom.plans.catalog import QUERIES
 from wattloom.sources.storage import scratch_folder
 
@@ -28,6 +29,12 @@ def test_with_a_large_register_readings_are_summed_before_the_join(large_market_
     assert steps.index("HashAggregate") < steps.index("Exchange") < steps.index("SortMergeJoin")
 
 
+def test_the_readings_of_a_widely_shared_bid_are_summed_before_they_are_copied(table):
+    register = table("unit_metadata", [unit(no, "N", f"S{no}", "POOL") for no in range(MAX_COPIES + 1)])
+    actuals = table("actuals", [(hour(0), "POOL", 1.0, meter, hour(1)) for meter in range(100)])
+    assert bag(actual_parts(actuals, register).drop("substation")) == {(hour(0), 100): MAX_COPIES + 1}
+
+
 def test_unpivoting_is_one_scan_without_a_shuffle(spark, sample_dir):
     steps = steps_of(plan_of(QUERIES["unpivot_hours"].run(spark, sample_dir)))
     assert steps.count("Scan") == 1 and "Exchange" not in steps

@@ -8,11 +8,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.odd_market import WIDE_HEADER, wide_file
-from tests.support import bag, hour, unit
+from tests.support import bag, hour, unit, without_nan
 from wattloom.jobs.preprocess import UnreadableRowError, publish_hourly_series
 from wattloom.operators import reshape
 from wattloom.schemas import MissingColumnsError
-from wattloom.sources.wide_csv import read_series
+from wattloom.sources.wide_csv import append_wide, read_series
 
 CELLS = st.lists(st.none() | st.floats(allow_infinity=False), min_size=24, max_size=24)
 
@@ -23,7 +23,7 @@ def test_every_cell_becomes_one_row_at_its_wall_clock_hour(table, days):
     wide = [(f"{day.month}/{day.day}/{day.year}" if us else str(day), "P", *cells) for day, us, cells in days]
     series = reshape.unpivot_hours(reshape.with_readable_dates(table("actuals_wide", wide)))
     assert bag(series) == bag(
-        (datetime.combine(day, time(at)), "P", cell if cell == cell else None)
+        (datetime.combine(day, time(at)), "P", without_nan(cell))
         for day, _, cells in days
         for at, cell in enumerate(cells)
     )
@@ -36,6 +36,15 @@ def test_settlement_points_can_match_nodes(table):
     assert bag(reshape.settled_totals(days, register, match_on="resource_node")) == bag(expected)
 
 
+def test_any_point_name_survives_the_way_through_csv(spark, table, tmp_path):
+    points = ['"', '""', "\\", '\\"', "#", " ", "\t", "null", "a,b", "a\nb", "a\r\nb", "a\rb", "\n", "Sør ⚡"]
+    wide, series = str(tmp_path / "wide"), str(tmp_path / "series")
+    append_wide(table("actuals_wide", [("2024-03-10", point, *[1e-7] * 24) for point in points]), wide)
+    publish_hourly_series(spark, wide, [series], multi_line=True)
+    published = read_series(spark, series, multi_line=True).drop("dispatch_date")
+    assert bag(published) == {(point, 1e-7): 24 for point in points}
+
+
 def _published(folder) -> list[list[str]]:
     rows = []
     for part in sorted(folder.glob("part-*.csv")):

@@ -8,7 +8,7 @@ import pytest
 
 from tests import brute_force
 from tests.odd_market import REGISTER_HEADER, wide_file
-from tests.support import NAN, bag, file_times, hour, open_duckdb, stopped_at, unit
+from tests.support import NAN, bag, file_times, hour, open_duckdb, stopped_at, unit, without_nan
 from wattloom.jobs import upserts
 from wattloom.plans.totals import SETTLED_SERIES_SQL
 from wattloom.sources import storage
@@ -44,7 +44,7 @@ def test_settlements_equal_applying_the_files_one_by_one(results):
 
 
 def test_register_history_equals_applying_the_files_one_by_one(results):
-    stored = {tuple(value if value == value else None for value in row.values()) for row in _rows(results, "unit_metadata")}
+    stored = {tuple(map(without_nan, row.values())) for row in _rows(results, "unit_metadata")}
     current, ended = {(*row, None, None) for row in stored}, []
     for file in brute_force.in_delivery_order(_rows(results, "feed_files"), "metadata"):
         rows = {(*row, file["file_id"], file["delivered_at"]) for row in brute_force.accepted_rows(file)}

@@ -30,9 +30,12 @@ def forecast_from_settlements(
             storage.write_table(wide_csv.rejected_days(checked), f"{folder}/quarantine")
             return storage.write_table(as_readings(unpivot_hours(wide_csv.accepted_days(checked))), path)
 
+    def write_sets(path: str) -> DataFrame:
+        return storage.write_table(cut_sets(hourly, *tables.open("studies", "exclude_periods")), path)
+
     series = stage("series", write_series)
     hourly = stage("features", lambda path: datasets.store_features(tables.replace(actuals=series), path))
-    sets = stage("sets", lambda path: storage.write_table(cut_sets(hourly, tables.studies, tables.exclude_periods), path))
+    sets = stage("sets", write_sets)
     if not forecasting.has_models(spark, f"{folder}/models"):
         forecasting.train_models(sets, f"{folder}/models")
     return stage("forecasts", lambda path: forecasting.forecast(sets, f"{folder}/models", path))

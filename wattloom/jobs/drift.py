@@ -1,6 +1,6 @@
 """Watching the daily error of saved models, and replacing those that a refit beats."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.functions.clock import day_of
@@ -34,62 +34,72 @@ def _daily_errors(rows: DataFrame, models: DataFrame) -> DataFrame:
     )
 
 
-def _mean_over_days(mae: str) -> Column:
-    return F.sum(F.col(mae) * F.col("n_hours")) / F.sum("n_hours")
-
-
-def review_models(
-    rows: DataFrame, folder: str, tolerance: float = 1.5, settings: ForestSettings = forests.DEFAULT_FOREST
-) -> DataFrame:
-    """Check the saved models of `target` against the studies' stored rows, and replace the worsened.
-
-    A model has drifted on the first day after its training on which its mean absolute error is over
-    `tolerance` times its out-of-bag error. A successor is fitted on all rows through that day, and the
-    two are tried on the days after it, which neither has seen. Only a successor that wins is saved.
-
-    Returns one row per model, with a `decision` of `steady`, `awaiting_trial`, `kept` or `replaced`.
-    The errors behind it are in the table `<folder>/daily_errors`.
-    """
-    models = load_models(rows.sparkSession, folder)
-    days = storage.write_table(_daily_errors(rows, models), f"{folder}/daily_errors")
+def _drift_days(days: DataFrame, models: DataFrame, tolerance: float, patience: int) -> DataFrame:
+    """Per model: its out-of-bag error, its bad days, and the first day that ends `patience` in a row."""
+    expected = forests.out_of_bag(models).groupBy(STUDY).agg(F.avg(_error()).alias("expected_mae"))
     is_bad = (F.col("n_hours") >= MIN_DAY_HOURS) & (F.col("mae") > tolerance * F.col("expected_mae"))
-    watched = storage.materialize(
-        forests.out_of_bag(models)
-        .groupBy(STUDY)
-        .agg(F.avg(_error()).alias("expected_mae"))
-        .join(days, STUDY, "left")
+    lately = Window.partitionBy(STUDY).orderBy(F.unix_date(DAY)).rangeBetween(1 - patience, 0)
+    return (
+        expected.join(days, STUDY, "left")
+        .withColumn("has_drifted", F.count_if(is_bad).over(lately) == patience)
         .groupBy(STUDY, "expected_mae")
         .agg(
             F.count(DAY).alias("n_days"),
             F.count_if(is_bad).alias("n_bad_days"),
-            F.min(F.when(is_bad, F.col(DAY))).alias("drift_day"),
-        ),
-        "drift",
+            F.min(F.when(F.col("has_drifted"), F.col(DAY))).alias("drift_day"),
+        )
     )
 
-    history = rows.join(watched, STUDY).where(day_of(TIME) <= F.col("drift_day"))
-    successors = storage.materialize(forests.fit_forests(history, scaled_columns(models), settings=settings), "refits")
-    trials = (
-        _daily_errors(rows, successors)
-        .join(days.select(STUDY, DAY, F.col("mae").alias("old_mae")), [STUDY, DAY])
+
+def _trials(successor_days: DataFrame, incumbent_days: DataFrame) -> DataFrame:
+    """Per study, the errors of both models over the hours that neither was fitted on."""
+    hours = F.col("n_hours")
+    return (
+        successor_days.join(incumbent_days.select(STUDY, DAY, F.col("mae").alias("old_mae")), [STUDY, DAY])
         .groupBy(STUDY)
         .agg(
-            F.sum("n_hours").alias("n_trial_hours"),
-            _mean_over_days("old_mae").alias("incumbent_mae"),
-            _mean_over_days("mae").alias("successor_mae"),
+            F.sum(hours).alias("n_trial_hours"),
+            (F.sum(F.col("old_mae") * hours) / F.sum(hours)).alias("incumbent_mae"),
+            (F.sum(F.col("mae") * hours) / F.sum(hours)).alias("successor_mae"),
         )
     )
+
+
+def replace_drifted_models(
+    rows: DataFrame,
+    folder: str,
+    tolerance: float = 1.5,
+    patience: int = 2,
+    settings: ForestSettings = forests.DEFAULT_FOREST,
+) -> DataFrame:
+    """Check the saved models of `target` against the studies' stored rows, and replace the worsened.
+
+    A day after a model's training is bad if its mean absolute error is over `tolerance` times the
+    model's out-of-bag error, and the model has drifted after `patience` bad days in a row. A successor
+    is fitted on all rows up to then. Both are tried on the later days, which neither has seen, and only
+    a successor that wins is saved.
+
+    Returns the table `<folder>/decisions`: for each model `steady`, `awaiting_trial`, `kept` or
+    `replaced`. The errors behind it are in `<folder>/daily_errors`.
+    """
+    models = load_models(rows.sparkSession, folder)
+    days = storage.write_table(_daily_errors(rows, models), f"{folder}/daily_errors")
+    watched = storage.materialize(_drift_days(days, models, tolerance, patience), "drift")
+
+    history = rows.join(watched, STUDY).where(day_of(TIME) <= F.col("drift_day"))
+    refits = forests.fit_forests(history, scaled_columns(models), settings=settings)
+    successors = storage.materialize(refits, "successors")
     decision = (
         F.when(F.isnull("drift_day"), "steady")
         .when(F.col("n_trial_hours") < MIN_TRIAL_HOURS, "awaiting_trial")
         .when(F.col("successor_mae") < F.col("incumbent_mae"), "replaced")
         .otherwise("kept")
     )
-    decided = watched.join(trials, STUDY, "left").fillna(0, "n_trial_hours").withColumn("decision", decision)
-    review = storage.write_table(decided, f"{folder}/review")
+    tried = watched.join(_trials(_daily_errors(rows, successors), days), STUDY, "left").fillna(0, "n_trial_hours")
+    decisions = storage.write_table(tried.withColumn("decision", decision), f"{folder}/decisions")
 
-    replaced = review.where(F.col("decision") == "replaced")
+    replaced = decisions.where(F.col("decision") == "replaced")
     if not replaced.isEmpty():
         kept = models.join(replaced, STUDY, "left_anti")
         save_models(kept.unionByName(successors.join(replaced, STUDY, "left_semi")), folder)
-    return review
+    return decisions

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -39,7 +40,7 @@ def register_history_table(spark: SparkSession, folder: str) -> PartitionedTable
     """Every version of every unit's register rows, with the time for which it held."""
     validity = "file_id bigint, valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean"
     bucket = F.pmod(F.xxhash64("unit_id"), F.lit(REGISTER_BUCKETS))
-    return PartitionedTable(spark, folder, f"{ddl(TABLES['unit_metadata'])}, {validity}", bucket, "bucket", "bigint")
+    return PartitionedTable(spark, folder, f"{ddl(TABLES['unit_metadata'])}, {validity}", bucket, "bucket")
 
 
 def current_readings_table(spark: SparkSession, folder: str) -> PartitionedTable:
@@ -79,7 +80,8 @@ def _delivered(feed_files: DataFrame, feed: str, keys: Sequence[str], folder: st
 
 def start_settled_series(series: DataFrame, folder: str) -> None:
     """Store an hourly series as the table that deliveries are merged into, unless there is one."""
-    settled_series_table(series.sparkSession, folder).create(series.dropna(subset=["dispatch_date", "settlement_point"]))
+    keyed = series.dropna(subset=["dispatch_date", "settlement_point"])
+    settled_series_table(series.sparkSession, folder).create(keyed)
 
 
 def _restate_days(stored: DataFrame, lines: DataFrame) -> DataFrame:
@@ -159,6 +161,23 @@ def merge_readings(actuals: DataFrame, folder: str, n_batches: int = 1) -> DataF
     return table.read()
 
 
+def _add_arrivals(stored: DataFrame, parts: DataFrame, refresh: str | None) -> DataFrame:
+    before = stored.select(*SUBSTATION_HOUR, F.col(TOTAL).alias("previous_total"))
+    return add_up(union_by_name([before, parts])).select(
+        *SUBSTATION_HOUR,
+        (or_zero("previous_total") + or_zero(TOTAL)).alias(TOTAL),
+        "previous_total",
+        F.when(F.isnotnull(TOTAL), F.lit(refresh).cast("string")).alias("changed_in"),
+    )
+
+
+def _with_latest_changes(table: PartitionedTable) -> DataFrame:
+    changed = F.col("changed_in") == F.lit(table.last_batch())
+    kind = F.when(changed & F.isnull("previous_total"), "inserted").when(changed, "updated").otherwise("untouched")
+    previous = F.when(changed, F.col("previous_total")).otherwise(F.col(TOTAL))
+    return table.read().select(*SUBSTATION_HOUR, TOTAL, previous.alias("previous_total"), kind.alias("change_kind"))
+
+
 def refresh_totals(actuals: DataFrame, register: DataFrame, folder: str, through: datetime | None = None) -> DataFrame:
     """Add the readings received since the last run, up to `through`, to the stored substation totals.
 
@@ -167,21 +186,9 @@ def refresh_totals(actuals: DataFrame, register: DataFrame, folder: str, through
     """
     table = totals_table(actuals.sparkSession, folder)
     after = merged_through(table)
-    arrivals = arrived_between(actuals, "received_at", after, through)
-    through = through or arrivals.agg(F.max("received_at")).first()[0]
+    through = through or arrived_between(actuals, "received_at", after, None).agg(F.max("received_at")).first()[0]
     if through is not None and (after is None or through > after):
         mark = through.strftime(MARK_FORMAT)
-        changed_in = F.lit(None if after is None else mark).cast("string")
-
-        def add_arrivals(stored: DataFrame, parts: DataFrame) -> DataFrame:
-            sums = add_up(union_by_name([stored.select(*SUBSTATION_HOUR, F.col(TOTAL).alias("previous_total")), parts]))
-            return sums.withColumns(
-                {TOTAL: or_zero("previous_total") + or_zero(TOTAL), "changed_in": F.when(F.isnotnull(TOTAL), changed_in)}
-            )
-
-        table.merge(mark, actual_parts(arrivals, register), add_arrivals)
-
-    changed = F.col("changed_in") == F.lit(table.last_batch())
-    kind = F.when(changed & F.isnull("previous_total"), "inserted").when(changed, "updated").otherwise("untouched")
-    previous = F.when(changed, F.col("previous_total")).otherwise(F.col(TOTAL))
-    return table.read().select(*SUBSTATION_HOUR, TOTAL, previous.alias("previous_total"), kind.alias("change_kind"))
+        parts = actual_parts(arrived_between(actuals, "received_at", after, through), register)
+        table.merge(mark, parts, partial(_add_arrivals, refresh=None if after is None else mark))
+    return _with_latest_changes(table)

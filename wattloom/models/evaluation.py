@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.functions.clock import WEEK_HOURS, Moment, add_hours, wall_time
-from wattloom.models.forests import fit_forests, model_summaries, out_of_bag, predict
+from wattloom.models.forests import Z_STEPS, fit_forests, model_summaries, out_of_bag, predict, within_train_range
 from wattloom.operators.studies import is_test, is_train
 from wattloom.schemas import STUDY, TARGET, TIME
 from wattloom.sources.storage import materialize
@@ -41,7 +41,8 @@ def idle_chances(sets: DataFrame) -> DataFrame:
     labelled = sets.withColumn("is_idle", F.col(TARGET) == 0)
     train = labelled.where(is_train()).withColumn("idleness", F.col("is_idle").cast("double"))
     models = materialize(fit_forests(train, target="idleness"), "idle")
-    return predict(labelled.where(is_test()), models).select(STUDY, TIME, "is_idle", F.col("prediction").alias("p_idle"))
+    scored = predict(labelled.where(is_test()), models)
+    return scored.select(STUDY, TIME, "is_idle", F.col("prediction").alias("p_idle"))
 
 
 def _error_bands(models: DataFrame) -> DataFrame:
@@ -68,8 +69,10 @@ def forecast_ranges(sets: DataFrame) -> DataFrame:
     """
     models = materialize(fit_forests(sets.where(is_train())), "ranges")
     levels_reached = F.size(F.filter("bands", lambda band: band["level"] <= F.col("prediction")))
+    # The bounds give way by the step to which targets were rounded, so that a steady output lies inside.
+    step = F.col("target_scaling.scale") / Z_STEPS
     bounds = (
-        F.least(F.greatest(F.col("prediction") + F.col("errors")[place], "target_min"), "target_max").alias(name)
+        within_train_range(F.col("prediction") + F.col("errors")[place] + (place - 1) * step).alias(name)
         for place, name in enumerate(INTERVAL)
     )
     return (

@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.clock import hour_number
-from wattloom.functions.values import ColumnOrName, column, number, or_zero
+from wattloom.functions.values import number, or_zero
 from wattloom.models import trees
 from wattloom.models.trees import ForestSettings
 from wattloom.operators.joins import spread
 from wattloom.operators.scaling import mean_and_scale, scaled_columns, scaling_of, z_score
-from wattloom.schemas import FEATURES, STUDY, TARGET, TIME, require_columns
+from wattloom.schemas import FEATURES, STUDY, TARGET, TIME, ddl, require_columns
 from wattloom.sources.storage import materialize
 
 MIN_TRAIN_ROWS = 48
@@ -30,6 +30,14 @@ SCORING_HOURS = 4096
 # Z-scores are rounded to this many steps per deviation. The last bits of a mean depend on the order of
 # summation, and would otherwise make two runs grow different trees.
 Z_STEPS = 4096
+# What a task returns for its shard. The last two are in z-scores, for the rows that some tree left out.
+FOREST_COLUMNS = {
+    "n_trees": "bigint",
+    "nodes": "binary",
+    "gains": "array<double>",
+    "held_out_fit": "array<float>",
+    "held_out_target": "array<float>",
+}
 
 
 def with_calendar(rows: DataFrame) -> DataFrame:
@@ -60,12 +68,12 @@ def _fit_shard(rows: pa.Table, keys: list[str], settings: ForestSettings) -> pa.
 
     unseen = draws == 0
     held_out = unseen.any(axis=0)
-    out_of_bag = (trees.leaf_values(nodes, n_trees, x) * unseen).sum(axis=0)[held_out] / unseen.sum(axis=0)[held_out]
+    fit = np.mean(trees.leaf_values(nodes, n_trees, x[held_out]), axis=0, where=unseen[:, held_out])
     forest = {
         "n_trees": n_trees,
         "nodes": nodes.tobytes(),
         "gains": gains,
-        "held_out_fit": out_of_bag.astype(np.float32),
+        "held_out_fit": fit.astype(np.float32),
         "held_out_target": y[held_out].astype(np.float32),
     }
     return pa.table({**{key: rows[key][:1] for key in keys}, **{name: [value] for name, value in forest.items()}})
@@ -105,10 +113,7 @@ def fit_forests(
         _model_inputs(inputs),
         model_value(z_score(target, F.col("target_scaling"))).alias("y"),
     )
-    schema = (
-        f"{prepared.select(shard_keys).schema.toDDL()}, n_trees bigint, nodes binary, gains array<double>, "
-        "held_out_fit array<float>, held_out_target array<float>"
-    )
+    schema = ddl(dict(prepared.select(shard_keys).dtypes) | FOREST_COLUMNS)
 
     def fit(rows: pa.Table) -> pa.Table:
         return _fit_shard(rows, shard_keys, settings)
@@ -118,14 +123,18 @@ def fit_forests(
 
 def model_summaries(models: DataFrame) -> DataFrame:
     """One row per model, without its trees."""
-    return models.where(F.col("shard") == 0).drop("shard", "n_trees", "nodes", "gains", "held_out_fit", "held_out_target")
+    return models.where(F.col("shard") == 0).drop("shard", *FOREST_COLUMNS)
 
 
-def _in_target_units(z: ColumnOrName) -> Column:
-    value = F.col("target_scaling.mean") + F.col("target_scaling.scale") * column(z)
+def within_train_range(value: Column) -> Column:
+    """The value, kept between the least and greatest train targets of the row's model."""
     return F.least(F.greatest(value, "target_min"), "target_max")
 
 
+def _in_target_units(z: str) -> Column:
+    return within_train_range(F.col("target_scaling.mean") + F.col("target_scaling.scale") * F.col(z))
+
+
 def _score_block(rows: pa.Table, shards: pa.Table) -> pa.Table:
     x = _matrix(rows)
     votes = [
@@ -154,8 +163,8 @@ def predict(rows: DataFrame, models: DataFrame, keys: Sequence[str] = (STUDY,))
     blocks = rows.select(*keys, block.alias("block")).distinct()
     forests = models.select(*keys, "shard", "n_trees", "nodes").join(blocks, keys)
     schema = prepared.drop("x").withColumn("fit", F.lit(0.0)).schema
-    scored = prepared.groupBy(*keys, "block").cogroup(forests.groupBy(*keys, "block")).applyInArrow(_score_block, schema)
-    return scored.select(*kept, _in_target_units("fit").alias("prediction"))
+    groups = prepared.groupBy(*keys, "block").cogroup(forests.groupBy(*keys, "block"))
+    return groups.applyInArrow(_score_block, schema).select(*kept, _in_target_units("fit").alias("prediction"))
 
 
 def out_of_bag(models: DataFrame, keys: Sequence[str] = (STUDY,)) -> DataFrame:

@@ -5,23 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.operators.joins import union_by_name
+from wattloom.operators.joins import join_lookup, union_by_name
 from wattloom.operators.register import distinct_pairs, normalize_names
-from wattloom.operators.rollup import (
-    actual_parts,
-    add_up,
-    mean_of,
-    mean_parts,
-    price_parts,
-    renew_parts,
-    to_substations,
-)
+from wattloom.operators.rollup import actual_parts, add_up, mean_of, mean_parts, price_parts, renew_parts
 from wattloom.operators.scope import Names, Scope
 from wattloom.schemas import FEATURES, RENEW_TOTAL, SUBSTATION, SUBSTATION_HOUR, TOTAL
+from wattloom.sources.storage import run_together
 from wattloom.sources.tables import MarketTables
 
 ZONAL_TABLES = {"zonal_demand": "zonal_demand", "zonal_lmp": "zonal_lmps"}
-FEATURE_TABLES = {"voltage": "voltages", "lmp": "node_lmps", RENEW_TOTAL: "renew_forecast", **ZONAL_TABLES}
+
+
+def _zonal_parts(tables: MarketTables, register: DataFrame, features: Sequence[str]) -> DataFrame:
+    """A zone's rows are copied to all its substations, so its feeds become one row an hour first."""
+    feeds = union_by_name(mean_parts(tables[ZONAL_TABLES[name]], "zone_id", name) for name in features)
+    return join_lookup(add_up(feeds, "zone_id"), distinct_pairs(register, "zone_id"), "zone_id").drop("zone_id")
 
 
 def hourly_features(tables: MarketTables, features: Sequence[str] = FEATURES, names: Names = None) -> DataFrame:
@@ -36,23 +34,20 @@ def hourly_features(tables: MarketTables, features: Sequence[str] = FEATURES, na
     unknown = sorted(set(features) - set(FEATURES))
     if unknown:
         raise ValueError(f"unknown features: {', '.join(unknown)}")
-    tables.open("unit_metadata", "actuals", *(FEATURE_TABLES[name] for name in features))
     scope = Scope(tables.unit_metadata, names)
-    parts = [actual_parts(tables.actuals, scope.register)]
+    in_scope = normalize_names if names is None else scope.voltages
+    sources = [lambda: actual_parts(tables.actuals, scope.register)]
     if "voltage" in features:
-        voltages = normalize_names(tables.voltages) if names is None else scope.voltages(tables.voltages)
-        parts.append(mean_parts(voltages, SUBSTATION, "voltage"))
+        sources.append(lambda: mean_parts(in_scope(tables.voltages), SUBSTATION, "voltage"))
     if "lmp" in features:
-        parts.append(price_parts(tables.node_lmps, scope.register))
+        sources.append(lambda: price_parts(tables.node_lmps, scope.register))
     if RENEW_TOTAL in features:
-        parts.append(renew_parts(tables.renew_forecast, scope.register))
-    zonal = [mean_parts(tables[ZONAL_TABLES[name]], "zone_id", name) for name in features if name in ZONAL_TABLES]
-    if zonal:
-        # A zone's rows are copied to all its substations, so its feeds are merged into one row first.
-        per_zone = add_up(union_by_name(zonal), "zone_id")
-        parts.append(to_substations(per_zone, distinct_pairs(scope.register, "zone_id"), "zone_id"))
+        sources.append(lambda: renew_parts(tables.renew_forecast, scope.register))
+    if zonal := [name for name in features if name in ZONAL_TABLES]:
+        sources.append(lambda: _zonal_parts(tables, scope.register, zonal))
+    measures = (name if name == RENEW_TOTAL else mean_of(name) for name in features)
     return (
-        add_up(union_by_name(parts))
+        add_up(union_by_name(run_together(scope.register.sparkSession, sources)))
         .where(F.col(TOTAL).isNotNull())
-        .select(*SUBSTATION_HOUR, TOTAL, *(name if name == RENEW_TOTAL else mean_of(name) for name in features))
+        .select(*SUBSTATION_HOUR, TOTAL, *measures)
     )

@@ -40,8 +40,8 @@ def unpivot_hours(days: DataFrame, *carried: str) -> DataFrame:
 
 
 def sort_by_time(series: DataFrame) -> DataFrame:
-    """Order an hourly series by time, undated rows last. The point spreads one hour over many tasks."""
-    return series.orderBy(F.asc_nulls_last("dispatch_date"), F.asc_nulls_last("settlement_point"))
+    """Order an hourly series by time, undated rows last. The other columns let tasks share one hour."""
+    return series.orderBy(F.asc_nulls_last("dispatch_date"), F.asc_nulls_last("settlement_point"), "actual")
 
 
 def as_readings(series: DataFrame) -> DataFrame:

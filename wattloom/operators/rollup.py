@@ -15,6 +15,9 @@ from wattloom.operators.register import bid_links, bid_triples, distinct_pairs,
 from wattloom.operators.revisions import current_readings, day_ahead_forecasts
 from wattloom.schemas import RENEW_TOTAL, SUBSTATION, SUBSTATION_HOUR, TIME, TOTAL, require_columns
 
+# A raw feed row is copied to at most this many substations. Beyond that the feed is summed first.
+MAX_COPIES = 8
+
 
 def add_up(parts: DataFrame, key: str = SUBSTATION) -> DataFrame:
     """Sum every other column per time and `key`."""
@@ -22,16 +25,20 @@ def add_up(parts: DataFrame, key: str = SUBSTATION) -> DataFrame:
     return parts.groupBy(TIME, key).agg(*(F.sum(name).alias(name) for name in amounts))
 
 
+def _can_link_unsummed(links: DataFrame, key: str) -> bool:
+    return fits_broadcast(links) and links.groupBy(key).count().where(F.col("count") > MAX_COPIES).isEmpty()
+
+
 def to_substations(parts: DataFrame, links: DataFrame, key: str, null_safe: bool = False) -> DataFrame:
     """Re-key rows of a time, a `key` and additive amounts by substation, ready for `add_up`.
 
-    Amounts are multiplied by the links' `weight`, if they have one. Small links are broadcast, and the
-    feed is not shuffled here at all. Otherwise it is first summed per key and time, which shrinks a bid
-    with millions of meters to one row an hour before it meets the join.
+    Amounts are multiplied by the links' `weight`, if they have one. The rows are first summed per key
+    and time, which shrinks a bid with millions of meters to one row an hour before it meets the join.
+    That shuffle is spared where the links can be broadcast and no key has many substations.
     """
     amounts = [name for name in parts.columns if name not in (TIME, key)]
     parts = parts.where(F.col(TIME).isNotNull())
-    if not fits_broadcast(links):
+    if not _can_link_unsummed(links, key):
         parts = add_up(parts, key)
     linked = join_lookup(parts, links, key, null_safe=null_safe)
     if "weight" in links.columns:

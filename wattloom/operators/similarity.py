@@ -65,8 +65,8 @@ def _pairwise_pearson(x: np.ndarray, y: np.ndarray, min_span: float) -> tuple[np
         r = np.where(n >= MIN_PAIRS, (dx @ dy.T - sum_x * sum_y / n) / np.sqrt(spread_x * spread_y), np.nan)
         margin = np.minimum(spread_x - CANCELLATION * squares_x, spread_y - CANCELLATION * squares_y)
         doubtful = np.argwhere((margin <= n * min_span**2) & (n >= MIN_PAIRS))
-        for first in range(0, len(doubtful), len(x)):
-            i, j = doubtful[first : first + len(x)].T
+        for first in range(0, len(doubtful), BLOCK_SIZE):
+            i, j = doubtful[first : first + BLOCK_SIZE].T
             r[i, j] = _rowwise_pearson(x[i], y[j], min_span)
     return r, n
 

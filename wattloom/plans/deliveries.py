@@ -123,15 +123,14 @@ def refresh_substation_totals(spark: SparkSession, data_dir: str, since: datetim
     return upserts.refresh_totals(tables.actuals, tables.unit_metadata, folder)
 
 
-EARLY_TOTALS_SQL, LATE_TOTALS_SQL = (
-    TOTALS_TEMPLATE.format(actuals=f"FROM actuals WHERE received_at {side} '{FIRST_REFRESH}'", register="FROM unit_metadata")
-    for side in ("<", ">=")
+ARRIVED_TEMPLATE = TOTALS_TEMPLATE.format(
+    actuals="FROM actuals WHERE received_at {} '{}'", register="FROM unit_metadata"
 )
 REFRESH_SUBSTATION_TOTALS_SQL = f"""
 SELECT t.*, early.actuals_substation_total AS previous_total,
        CASE WHEN early.substation IS NULL THEN 'inserted' WHEN late.substation IS NULL THEN 'untouched'
             ELSE 'updated' END AS change_kind
 FROM ({ACTUALS_SUBSTATION_TOTAL_SQL}) t
-LEFT JOIN ({EARLY_TOTALS_SQL}) early USING (ts_hour_floor, substation)
-LEFT JOIN ({LATE_TOTALS_SQL}) late USING (ts_hour_floor, substation)
+LEFT JOIN ({ARRIVED_TEMPLATE.format("<", FIRST_REFRESH)}) early USING (ts_hour_floor, substation)
+LEFT JOIN ({ARRIVED_TEMPLATE.format(">=", FIRST_REFRESH)}) late USING (ts_hour_floor, substation)
 """

@@ -97,8 +97,15 @@ GROUP BY ALL
 
 def training_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Output, zonal demand and zonal price of the studied substations, stored by substation."""
-    tables = MarketTables(spark, data_dir)
-    return datasets.store_training_inputs(tables, tables.studies, f"{scratch_folder(spark, 'inputs')}/rows")
+    return datasets.gather_training_inputs(
+        spark,
+        MarketTables(spark, data_dir).studies,
+        scratch_folder(spark, "inputs"),
+        metadata=[f"{data_dir}/unit_metadata.parquet"],
+        actuals=[f"{data_dir}/actuals.parquet"],
+        zonal_demand=[f"{data_dir}/zonal_demand.parquet"],
+        zonal_lmps=[f"{data_dir}/zonal_lmps.parquet"],
+    )
 
 
 TRAINING_INPUTS_SQL = f"""
@@ -109,7 +116,7 @@ FROM ({SCOPED_TOTALS_SQL}) {ZONAL_JOINS}
 
 def substation_hourly_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The modelling table, written and read back: output and five features per substation-hour."""
-    return datasets.store_features(MarketTables(spark, data_dir), f"{scratch_folder(spark, 'features')}/rows")
+    return datasets.store_features(MarketTables(spark, data_dir), scratch_folder(spark, "features"))
 
 
 SUBSTATION_HOURLY_FEATURES_SQL = f"""
@@ -126,7 +133,7 @@ LEFT JOIN ({RENEW_TOTALS_TEMPLATE.format(register="FROM register")}) USING (ts_h
 
 def train_test_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each study's modelling rows, stored as a train set and a test set and read back."""
-    return datasets.store_sets(MarketTables(spark, data_dir), f"{scratch_folder(spark, 'sets')}/rows")
+    return datasets.store_sets(MarketTables(spark, data_dir), scratch_folder(spark, "sets"))
 
 
 TRAIN_TEST_SETS_SQL = f"""
@@ -144,7 +151,7 @@ ANTI JOIN exclude_periods p
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of the train and test sets as z-scores, by saved statistics of the train rows."""
-    return datasets.standardize(train_test_sets(spark, data_dir), f"{scratch_folder(spark, 'scaling')}/rows")
+    return datasets.standardize(train_test_sets(spark, data_dir), scratch_folder(spark, "scaling"))
 
 
 Z_SCORE_TEMPLATE = """

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wattloom.functions.clock import Moment
 from wattloom.jobs import forecasting
 from wattloom.jobs.chain import forecast_from_settlements
-from wattloom.jobs.drift import review_models
+from wattloom.jobs.datasets import store_sets
+from wattloom.jobs.drift import replace_drifted_models
 from wattloom.models import baselines, evaluation, forests
 from wattloom.models.clusters import cluster_shapes
 from wattloom.models.pooled import PooledForest, search_forest_size
@@ -24,17 +25,24 @@ from wattloom.sources.wide_csv import append_wide
 BACKTEST_ORIGINS = ("2024-02-26", "2024-03-04", "2024-03-11")
 
 
+def _trained(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
+    """The stored train and test sets, and a folder with the models fitted on them."""
+    tables, folder = MarketTables(spark, data_dir), scratch_folder(spark, "models")
+    sets = store_sets(tables, scratch_folder(spark, "sets"))
+    forecasting.train_models(sets, folder, studies=tables.studies)
+    return sets, folder
+
+
 def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save a forest for each study, and report its test error beside that of the mean."""
-    sets = train_test_sets(spark, data_dir)
-    return forecasting.holdout_errors(sets, forecasting.train_models(sets, scratch_folder(spark, "models")))
+    sets, folder = _trained(spark, data_dir)
+    return forecasting.holdout_errors(sets, forecasting.load_models(spark, folder))
 
 
 def forecast_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly forecasts from each study's cutoff on, by forests that were saved and loaded again."""
-    sets, folder = train_test_sets(spark, data_dir), scratch_folder(spark, "forecast")
-    forecasting.train_models(sets, f"{folder}/models")
-    return forecasting.forecast(sets, f"{folder}/models", f"{folder}/forecasts")
+    sets, folder = _trained(spark, data_dir)
+    return forecasting.forecast(sets, folder, scratch_folder(spark, "forecasts"))
 
 
 def settled_actuals_to_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,9 +54,8 @@ def settled_actuals_to_forecast(spark: SparkSession, data_dir: str) -> DataFrame
 
 def retrain_on_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each saved model: whether it drifted after its cutoff, and whether a refit replaced it."""
-    sets, folder = train_test_sets(spark, data_dir), scratch_folder(spark, "models")
-    forecasting.train_models(sets, folder)
-    return review_models(sets, folder)
+    sets, folder = _trained(spark, data_dir)
+    return replace_drifted_models(sets, folder)
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:

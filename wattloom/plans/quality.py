@@ -11,6 +11,7 @@ from wattloom.reports import quality, studies, voltage
 from wattloom.schemas import FEATURES
 from wattloom.sources.tables import MarketTables
 
+ENERGY_TEMPLATE = "coalesce(sum(f.{0}) FILTER (NOT isnan(f.{0})), 0)"
 HOURLY_VOLTAGES_SQL = """
 SELECT upper(substation) AS substation, date_trunc('hour', ts_hour_floor) AS hour,
        max(voltage) AS greatest, avg(voltage) AS mean
@@ -51,8 +52,8 @@ UNMAPPED_FEED_KEYS_SQL = "UNION ALL".join(
     GROUP BY feed_key
     """
     for feed, key, equals, lost in (
-        ("actuals", "bid_mapping", "IS NOT DISTINCT FROM", "coalesce(sum(actual) FILTER (NOT isnan(actual)), 0)"),
-        ("renew_forecast", "unit_id", "IS NOT DISTINCT FROM", "coalesce(sum(renew_forecast) FILTER (NOT isnan(renew_forecast)), 0)"),
+        ("actuals", "bid_mapping", "IS NOT DISTINCT FROM", ENERGY_TEMPLATE.format("actual")),
+        ("renew_forecast", "unit_id", "IS NOT DISTINCT FROM", ENERGY_TEMPLATE.format("renew_forecast")),
         ("voltages", "substation", "=", "NULL"),
         ("node_lmps", "resource_node", "=", "NULL"),
     )
@@ -68,7 +69,7 @@ def metadata_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 METADATA_FANOUT_AUDIT_SQL = "UNION ALL".join(
     f"""
     SELECT '{kind}' AS kind, m.{key}::VARCHAR AS feed_key, times_counted, n_substations,
-           coalesce(sum(f.{value}) FILTER (NOT isnan(f.{value})), 0) AS feed_mwh, feed_mwh * (times_counted - 1) AS excess_mwh
+           {ENERGY_TEMPLATE.format(value)} AS feed_mwh, feed_mwh * (times_counted - 1) AS excess_mwh
     FROM (SELECT {key}, count({counted}) AS times_counted, count(DISTINCT substation) AS n_substations
           FROM unit_metadata WHERE substation IS NOT NULL GROUP BY ALL HAVING times_counted > 1) m
     LEFT JOIN {feed} f ON f.{key} IS NOT DISTINCT FROM m.{key} AND f.ts_hour_floor IS NOT NULL

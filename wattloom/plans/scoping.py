@@ -91,7 +91,8 @@ def scope_lmps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SCOPE_LMPS_SQL = f"""
-SELECT substation, ts_hour_floor, avg(lmp) FILTER (NOT isnan(lmp)) AS lmp, count(p.lmp) FILTER (NOT isnan(p.lmp)) AS n_prices
+SELECT substation, ts_hour_floor, avg(lmp) FILTER (NOT isnan(lmp)) AS lmp,
+       count(p.lmp) FILTER (NOT isnan(p.lmp)) AS n_prices
 FROM node_lmps p JOIN (SELECT DISTINCT substation, resource_node FROM ({SCOPE_METADATA_SQL})) USING (resource_node)
 WHERE ts_hour_floor IS NOT NULL
 GROUP BY ALL

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattloom.functions.clock import add_hours
 from wattloom.functions.parsing import parse_date
 from wattloom.functions.values import normalize_name, number
 from wattloom.operators import align, calendar, correlation, register, reshape, rollup, studies
 from wattloom.operators.features import hourly_features
 from wattloom.operators.joins import union_by_name
 from wattloom.operators.periods import drop_excluded
+from wattloom.plans.correlations import TARGET_CORRELATIONS_SQL
 from wattloom.plans.features import (
     SPINE_END,
     SPINE_START,
@@ -28,6 +30,8 @@ from wattloom.plans.totals import (
     renew_substation_total,
 )
 from wattloom.schemas import STUDY, SUBSTATION, TIME, TOTAL
+from wattloom.sources import wide_csv
+from wattloom.sources.storage import scratch_folder
 from wattloom.sources.tables import MarketTables
 
 NAMING_TABLES = ("unit_metadata", "voltages", "studies", "exclude_periods")
@@ -64,16 +68,42 @@ def sort_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
 SORT_BY_TIME_SQL = f"FROM ({SETTLED_SERIES_SQL}) ORDER BY dispatch_date NULLS LAST, settlement_point NULLS LAST"
 
 
+def sink_long_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly settlement series as a reader of the published CSV files gets it."""
+    folder = scratch_folder(spark, "series")
+    wide_csv.write_series(sort_by_time(spark, data_dir), folder)
+    return wide_csv.read_series(spark, folder, multi_line=True)
+
+
+SINK_LONG_ACTUALS_SQL = SETTLED_SERIES_SQL
+
+
+def project_rename(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly settlement series under the hour and bid columns that the roll-up reads."""
+    return reshape.as_readings(unpivot_hours(spark, data_dir))
+
+
+PROJECT_RENAME_SQL = f"FROM ({SETTLED_SERIES_SQL}) series(ts_hour_floor, bid_mapping, actual)"
+
+
+def add_hour_offset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Settled readings with the wall-clock end of their hour, by which many markets label it."""
+    return project_rename(spark, data_dir).withColumn("hour_ending", add_hours(TIME, 1))
+
+
+ADD_HOUR_OFFSET_SQL = f"SELECT *, ts_hour_floor + INTERVAL 1 HOUR AS hour_ending FROM ({PROJECT_RENAME_SQL})"
+
+
 def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Telemetry and settled readings stacked by column name. Settled ones have no meter or arrival."""
     telemetry = MarketTables(spark, data_dir).actuals.withColumn("actual", number("actual"))
-    return union_by_name([telemetry, reshape.as_readings(unpivot_hours(spark, data_dir))])
+    return union_by_name([telemetry, project_rename(spark, data_dir)])
 
 
 UNION_BATCHES_SQL = f"""
 SELECT * REPLACE (if(isnan(actual), NULL, actual) AS actual) FROM actuals
 UNION ALL BY NAME
-SELECT dispatch_date AS ts_hour_floor, settlement_point AS bid_mapping, actual FROM ({SETTLED_SERIES_SQL})
+{PROJECT_RENAME_SQL}
 """
 
 
@@ -188,6 +218,19 @@ def drop_time_key(spark: SparkSession, data_dir: str) -> DataFrame:
 DROP_TIME_KEY_SQL = f"SELECT * EXCLUDE (ts_hour_floor) FROM ({FILTER_NONZERO_ACTUALS_SQL})"
 
 
+def absolute_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one measure most correlated with output, either way, over the complete rows of the whole market."""
+    best = correlation.most_correlated(substation_feature_table(spark, data_dir), by=(), optional=())
+    return best.withColumn("abs_r", F.abs("r"))
+
+
+ABSOLUTE_CORRELATION_SQL = f"""
+SELECT feature, r, n_rows, abs_r FROM ({TARGET_CORRELATIONS_SQL})
+WHERE pooled AND target_col = 'actuals_substation_total' AND r IS NOT NULL
+ORDER BY round(abs_r, 9) DESC, feature <> 'voltage', feature LIMIT 1
+"""
+
+
 def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each study's totals in its window, marked train or test, before exclusions and the zero band."""
     tables = MarketTables(spark, data_dir)

@@ -83,7 +83,9 @@ def stream_latest_renew_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.outlook_table(spark, folder).read()
 
 
-STREAM_LATEST_RENEW_TOTALS_SQL = OUTLOOK_TEMPLATE.format(total="latest_total", issued="true", register="FROM unit_metadata")
+STREAM_LATEST_RENEW_TOTALS_SQL = OUTLOOK_TEMPLATE.format(
+    total="latest_total", issued="true", register="FROM unit_metadata"
+)
 
 
 def stream_totals_with_voltages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,5 +150,6 @@ def stream_forecast_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     (inbox, folder), models = _folders(spark), scratch_folder(spark, "models")
     sets = train_test_sets(spark, data_dir)
     train_models(sets, models)
-    replay(in_time_order(sets.where(is_test()), TIME), inbox, lambda: scoring.start_scoring(spark, inbox, models, folder))
+    batches = in_time_order(sets.where(is_test()), TIME)
+    replay(batches, inbox, lambda: scoring.start_scoring(spark, inbox, models, folder))
     return scoring.streamed_forecasts(spark, folder)

@@ -9,7 +9,8 @@ UPPER_REGISTER_SQL = "SELECT * REPLACE (upper(substation) AS substation) FROM un
 
 # The two roll-ups in SQL, over any readings and any version of the register.
 TOTALS_TEMPLATE = """
-SELECT a.ts_hour_floor, m.substation, coalesce(sum(a.actual) FILTER (NOT isnan(a.actual)), 0) AS actuals_substation_total
+SELECT a.ts_hour_floor, m.substation,
+       coalesce(sum(a.actual) FILTER (NOT isnan(a.actual)), 0) AS actuals_substation_total
 FROM ({actuals}) a JOIN (SELECT DISTINCT resource_node, substation, bid_mapping FROM ({register})) m
   ON a.bid_mapping IS NOT DISTINCT FROM m.bid_mapping
 WHERE a.ts_hour_floor IS NOT NULL AND m.substation IS NOT NULL

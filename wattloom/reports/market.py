@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.functions.clock import day_of, week_start
-from wattloom.functions.values import or_zero, total
+from wattloom.functions.values import total
 from wattloom.operators.joins import join_lookup, union_by_name
 from wattloom.operators.register import distinct_pairs
 from wattloom.operators.revisions import current_forecasts

@@ -21,6 +21,7 @@ from wattloom.sources.feeds import PARSERS, Feed
 # A field is either quoted, with its quotes doubled, or free of quotes and commas (RFC 4180).
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
+_BYTE_ORDER_MARK = r"\A\ufeff"
 VERDICT = ["whole_file", "line", "reason"]
 
 
@@ -85,7 +86,7 @@ def judge_texts(files: DataFrame, feed: Feed, keys: Sequence[str] = ()) -> DataF
 
     A line is also rejected if one of the columns in `keys` is null.
     """
-    lines = F.array_remove(F.split(F.regexp_replace("csv_text", r"\A﻿", ""), r"\r?\n"), "")
+    lines = F.array_remove(F.split(F.regexp_replace("csv_text", _BYTE_ORDER_MARK, ""), r"\r?\n"), "")
     headed = files.select("file_id", lines.alias("lines")).withColumn("header", F.get("lines", 0))
     body = F.when(F.isnull("file_fault"), F.slice("lines", 2, F.size("lines"))).otherwise(F.array("header"))
     return _judge(with_layout(headed, feed).withColumn("line", F.explode(body)), feed, keys)

@@ -54,11 +54,12 @@ def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
 def find_headers(lines: DataFrame) -> DataFrame:
     """One row per file of `read_lines`: its `file_id`, and its first line that is not empty, if any."""
     first = F.min(F.struct(F.isnull("line"), "position", "line"))
-    return (
-        lines.groupBy("path")
-        .agg(first.alias("first"), F.max("modified_at").alias("modified_at"))
-        .select(_file_id(), "path", F.col("first.position").alias("header_position"), F.col("first.line").alias("header"))
+    # A file has one time. Taking it from a set makes Spark hash the lines, where `max` would sort them.
+    modified_at = F.get(F.collect_set("modified_at"), 0)
+    files = lines.groupBy("path").agg(
+        first["position"].alias("header_position"), first["line"].alias("header"), modified_at.alias("modified_at")
     )
+    return files.select(_file_id(), "path", "header_position", "header")
 
 
 @dataclass(frozen=True)
@@ -94,9 +95,9 @@ class LandingFolder:
 
     def with_texts(self, files: DataFrame) -> DataFrame:
         """Add `csv_text` to some rows of `files()`. Files older than all of them are not opened."""
-        oldest = F.timestamp_micros(F.lit(files.agg(F.min(F.unix_micros("modified_at"))).first()[0]).cast("long"))
-        recent = self.scan.where(F.col("_metadata.file_modification_time") >= oldest)
-        texts = recent.select(F.col("_metadata.file_path").alias("path"), F.col("content").cast("string").alias("csv_text"))
+        (oldest,) = files.agg(F.min(F.unix_micros("modified_at"))).first()
+        recent = self.scan.where(F.unix_micros("_metadata.file_modification_time") >= F.lit(oldest))
+        texts = recent.selectExpr("_metadata.file_path AS path", "string(content) AS csv_text")
         without_bytes = files.where(F.isnull("modified_at")).withColumn("csv_text", F.lit(""))
         return join_lookup(texts, files, "path", spread_by=["path"]).unionByName(without_bytes)
 

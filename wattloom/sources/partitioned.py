@@ -1,7 +1,8 @@
 """A partitioned Parquet table that takes each batch of changes exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,11 @@ from pyspark.sql import functions as F
 from wattloom.schemas import DAY
 from wattloom.sources import storage
 
+# Spark's name for the partition of null values.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+Batch = str | int
+
 
 @dataclass(frozen=True, eq=False)
 class PartitionedTable:
@@ -20,8 +26,8 @@ class PartitionedTable:
 
     Attributes:
         schema: the columns of the rows, as DDL.
-        partition_value: the expression over them that names a row's partition. It has few values, such
-            as days, for those that a batch touches are listed in a filter.
+        partition_value: the expression over them that names a row's partition: a day or a bucket, of
+            which there are few enough to list.
     """
 
     spark: SparkSession
@@ -29,19 +35,19 @@ class PartitionedTable:
     schema: str
     partition_value: Column
     partition: str = DAY
-    partition_type: str = "date"
 
-    def read(self, partitions: Column | None = None) -> DataFrame:
-        """The rows, or only those of the partitions that meet a condition on the partition column."""
-        if self._is_new():
-            return storage.empty_table(self.spark, self.schema)
-        rows = self._parquet(f"{self.folder}/rows")
-        return (rows if partitions is None else rows.where(partitions)).drop(self.partition)
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """All the rows, or those of some partitions, without listing the files of any other."""
+        return self._scan(partitions).drop(self.partition, "batch")
 
-    def touched_by(self, rows: DataFrame) -> Column:
-        """The condition for `read` that selects the partitions in which these rows belong."""
-        values = rows.select(self.partition_value).distinct().collect()
-        return F.col(self.partition).isin([value for (value,) in values])
+    def touched_by(self, rows: DataFrame) -> set[str]:
+        """The partitions in which these rows belong."""
+        values = rows.select(self.partition_value.alias("value")).dropna().distinct()
+        return {name for (name,) in values.selectExpr("string(value)").collect()}
+
+    def days_from(self, first: date | None) -> set[str]:
+        """The stored days from `first` on; none if that is `None`."""
+        return {name for name in self._stored() if first and name != NULL_PARTITION and name >= str(first)}
 
     def last_batch(self) -> str | None:
         """The greatest name among the batches applied, once any interrupted one is finished."""
@@ -49,58 +55,72 @@ class PartitionedTable:
         return max(storage.list_names(self.spark, f"{self.folder}/applied"), default=None)
 
     def create(self, rows: DataFrame) -> None:
-        """Store the starting rows, unless the table exists. Columns that they lack read as null."""
+        """Store the starting rows, unless the table exists. Columns that they lack are null."""
         if self._is_new():
-            self._publish("start", self._arranged(rows), "overwrite")
+            self.rewrite("start", lambda: self.read().unionByName(rows, allowMissingColumns=True))
 
-    def merge(self, batch: str | int, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    def merge(self, batch: Batch, changes: DataFrame, combine: Callable[..., DataFrame]) -> None:
         """Replace the partitions that `changes` touch by `combine(their stored rows, changes)`."""
-        self.rewrite(batch, lambda: combine(self._neighbours(changes), changes))
+        self.rewrite(batch, lambda: combine(self.read(self._to_read_for(changes)), changes))
 
-    def rewrite(self, batch: str | int, new_rows: Callable[[], DataFrame]) -> None:
+    def rewrite(self, batch: Batch, new_rows: Callable[[], DataFrame]) -> None:
         """Replace every partition that `new_rows()` has a row for, unless the batch is already applied."""
         self._finish_staged()
         if self._is_applied(batch):
             return
         rows = self._arranged(new_rows())
         if self._is_new():
-            self._publish(batch, rows, "overwrite")
+            self._publish(batch, rows)
             return
         with storage.folder_kept_on_failure(self.spark, f"{self.folder}/staged/{batch}") as staged:
-            self._publish(batch, storage.write_table(rows, staged), "overwrite")
+            self._publish(batch, storage.write_table(rows, staged))
+
+    def insert_missing(self, batch: Batch, rows: DataFrame, keys: list[str]) -> None:
+        """Append the rows whose keys are not stored yet, to a table that is only ever appended to.
 
-    def insert_missing(self, batch: str | int, rows: DataFrame, keys: list[str]) -> None:
-        """Append the rows whose keys are not stored yet. Doing it again is harmless, so nothing is staged."""
+        A batch has a folder of its own in each partition, which a retry overwrites, so nothing is staged.
+        """
         if not self._is_applied(batch):
-            missing = rows.join(self._neighbours(rows), keys, "left_anti")
-            self._publish(batch, self._arranged(missing), "append")
+            earlier = self._scan(self._to_read_for(rows)).where(F.col("batch") != str(batch))
+            missing = self._arranged(rows.join(earlier.hint("merge"), keys, "left_anti"))
+            self._publish(batch, missing.withColumn("batch", F.lit(batch)), "batch")
 
-    def _neighbours(self, rows: DataFrame) -> DataFrame:
-        return self.read(None if self._is_new() else self.touched_by(rows))
+    @property
+    def _rows(self) -> str:
+        return f"{self.folder}/rows"
+
+    def _stored(self) -> list[str]:
+        return [name.partition("=")[2] for name in storage.list_names(self.spark, self._rows)]
+
+    def _to_read_for(self, rows: DataFrame) -> set[str]:
+        return set() if self._is_new() else self.touched_by(rows)
+
+    def _scan(self, partitions: Collection[str] | None) -> DataFrame:
+        schema = f"{self.schema}, {self.partition} string, batch string"
+        stored = [] if self._is_new() else self._stored()
+        names = [name for name in stored if partitions is None or name in partitions]
+        if not names:
+            return storage.empty_table(self.spark, schema)
+        paths = (f"{self._rows}/{self.partition}={name}" for name in names)
+        return self.spark.read.schema(schema).option("basePath", self._rows).parquet(*paths)
 
     def _is_new(self) -> bool:
         return not storage.exists(self.spark, f"{self.folder}/applied")
 
-    def _is_applied(self, batch: str | int) -> bool:
+    def _is_applied(self, batch: Batch) -> bool:
         return storage.exists(self.spark, f"{self.folder}/applied/{batch}")
 
-    def _parquet(self, path: str) -> DataFrame:
-        return self.spark.read.schema(f"{self.schema}, {self.partition} {self.partition_type}").parquet(path)
-
     def _arranged(self, rows: DataFrame) -> DataFrame:
         return storage.clustered(rows.withColumn(self.partition, self.partition_value), self.partition)
 
-    def _publish(self, batch: str | int, rows: DataFrame, mode: str) -> None:
-        path = f"{self.folder}/rows"
-        if self._is_new():
-            storage.write_table(rows, path, self.partition)
-        else:
-            overwriting = "dynamic" if mode == "overwrite" else "static"
-            rows.write.option("partitionOverwriteMode", overwriting).parquet(path, mode, self.partition)
+    def _publish(self, batch: Batch, rows: DataFrame, *subpartitions: str) -> None:
+        """The first batch replaces everything, and with it whatever a failed first batch left."""
+        writer = rows.write.option("partitionOverwriteMode", "static" if self._is_new() else "dynamic")
+        writer.partitionBy(self.partition, *subpartitions).parquet(self._rows, mode="overwrite")
         storage.touch(self.spark, f"{self.folder}/applied/{batch}")
 
     def _finish_staged(self) -> None:
         for name in storage.list_names(self.spark, f"{self.folder}/staged"):
             batch, staged = name.rpartition(".")[0], f"{self.folder}/staged/{name}"
             if storage.is_complete(self.spark, staged) and not self._is_applied(batch):
-                self._publish(batch, self._parquet(staged), "overwrite")
+                self._publish(batch, self.spark.read.parquet(staged))

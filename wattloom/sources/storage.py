@@ -42,6 +42,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder, unless it is there."""
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     file_system, location = _locate(spark, path)
@@ -51,14 +57,12 @@ def touch(spark: SparkSession, path: str) -> None:
 def _shared_root(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        root = tempfile.mkdtemp(prefix="wattloom-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(root)
-    return root
+    if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return root
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="wattloom-"))
+    return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -103,13 +107,7 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once into a scratch table, which outlives any executor."""
-    return write_table(rows, f"{scratch_folder(rows.sparkSession, label)}/rows")
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of one step of an iteration, reliably."""
-    _shared_root(rows.sparkSession)
-    return rows.checkpoint()
+    return write_table(rows, scratch_folder(rows.sparkSession, label))
 
 
 @contextmanager

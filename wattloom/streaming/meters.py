@@ -8,9 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wattloom.functions.clock import add_hours, day_of, hour_number, wall_time
 from wattloom.functions.values import number
-from wattloom.schemas import DAY, TIME
+from wattloom.operators.joins import union_by_name
+from wattloom.schemas import TIME
 from wattloom.sources import storage
-from wattloom.sources.partitioned import PartitionedTable
+from wattloom.sources.partitioned import NULL_PARTITION, PartitionedTable
 from wattloom.streaming import runner
 
 SILENCE_HOURS = 6
@@ -71,23 +72,26 @@ def silences(arrivals: DataFrame, now: datetime, hours: int) -> DataFrame:
     )
 
 
+def _silences_after(rows: DataFrame, table: PartitionedTable, hours: int) -> DataFrame:
+    """The partitions that a batch changes: the open silences, and the days on which it can close one."""
+    last_seen = table.read([NULL_PARTITION]).select("meter_id", F.col("silent_since").alias("received_at"))
+    arrivals = union_by_name([last_seen, rows.withColumn("batch_day", day_of("received_at"))])
+    first_day, now = arrivals.agg(F.min("batch_day"), F.max("received_at")).first()
+    return table.read(table.days_from(first_day)).unionByName(silences(arrivals, now or datetime.min, hours))
+
+
 def start_silence_watch(
     spark: SparkSession, inbox: str, folder: str, every: str | None = None, hours: int = SILENCE_HOURS
 ) -> list[StreamingQuery]:
     """Alert on meters that send nothing for more than `hours`, from rows in order of `received_at`.
 
-    Time is the newest arrival from any meter, never the machine's clock, so a replay gives the same alerts.
+    Time is the newest arrival from any meter and never the machine's clock, so a replay gives the same
+    alerts.
     """
+    table = _silences_table(spark, folder)
 
-    def review(rows: DataFrame, batch: int) -> None:
-        table = _silences_table(spark, folder)
-
-        def updated() -> DataFrame:
-            last_seen = table.read(F.isnull(DAY)).select("meter_id", F.col("silent_since").alias("received_at"))
-            arrivals = last_seen.withColumn("is_new", F.lit(False)).union(rows.withColumn("is_new", F.lit(True)))
-            since, now = arrivals.agg(F.min(F.when(F.col("is_new"), day_of("received_at"))), F.max("received_at")).first()
-            return table.read(F.col(DAY) >= F.lit(since)).unionByName(silences(arrivals, now or datetime.min, hours))
-
-        table.rewrite(batch, updated)
+    def update_alerts(rows: DataFrame, batch: int) -> None:
+        table.rewrite(batch, lambda: _silences_after(rows, table, hours))
 
-    return [runner.for_each_batch(runner.watch(spark, inbox, "actuals").select("meter_id", "received_at"), review, folder, every)]
+    signs_of_life = runner.watch(spark, inbox, "actuals").select("meter_id", "received_at")
+    return [runner.for_each_batch(signs_of_life, update_alerts, folder, every)]

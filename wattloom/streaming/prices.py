@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wattloom.functions.clock import add_hours, day_of, midnight
 from wattloom.functions.series import overlap_label
 from wattloom.operators.joins import union_by_name
-from wattloom.schemas import DAY, TIME
+from wattloom.schemas import TIME
 from wattloom.sources.partitioned import PartitionedTable
 from wattloom.streaming import runner
 
@@ -55,7 +55,7 @@ def start_episode_watch(spark: SparkSession, inbox: str, folder: str, every: str
 
         def updated() -> DataFrame:
             since = prices.agg(day_of(add_hours(F.min(TIME), -1))).first()[0]
-            reopened = table.read(F.col(DAY) >= F.lit(since))
+            reopened = table.read(table.days_from(since))
             known = reopened.select("resource_node", F.explode("times").alias(TIME), F.col("min_lmp").alias("lmp"))
             # A day whose episodes have all grown past it is overwritten with a row that has no node.
             placeholders = reopened.select(midnight("episode_end").alias("episode_end")).distinct()

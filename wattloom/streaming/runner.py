@@ -7,13 +7,18 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wattloom.operators.batches import time_batches
 from wattloom.schemas import TABLES, ddl
+from wattloom.sources.storage import make_folder
 
 REPLAY_BATCHES = 3
 POLL_SECONDS = 5
 
 
 def watch(spark: SparkSession, inbox: str, table: str) -> DataFrame:
-    """A stream of the Parquet files that land in `inbox`, with the declared schema of a market table."""
+    """A stream of the Parquet files that land in `inbox`, with the declared schema of a market table.
+
+    The folder is made if nothing has landed yet.
+    """
+    make_folder(spark, inbox)
     return spark.readStream.schema(ddl(TABLES[table])).parquet(inbox)
 
 

@@ -21,7 +21,8 @@ KEY_SCHEMA = f"{TIME} timestamp_ntz, {SUBSTATION} string"
 
 def totals_table(spark: SparkSession, folder: str) -> PartitionedTable:
     """The table of `start_totals`."""
-    return PartitionedTable(spark, folder, f"{KEY_SCHEMA}, {TOTAL} double, last_received_at timestamp_ntz", day_of(TIME))
+    schema = f"{KEY_SCHEMA}, {TOTAL} double, last_received_at timestamp_ntz"
+    return PartitionedTable(spark, folder, schema, day_of(TIME))
 
 
 def _closing_after(readings: DataFrame, hours: int) -> DataFrame:
@@ -103,9 +104,9 @@ def start_matching(
     both = union_by_name([runner.watch(spark, actuals_inbox, "actuals"), voltages])
 
     def add(rows: DataFrame, batch: int) -> None:
-        is_voltage = F.isnotnull(SUBSTATION)
-        parts = [actual_parts(rows.where(~is_voltage), register), mean_parts(rows.where(is_voltage), SUBSTATION, "voltage")]
-        _matched_table(spark, folder).merge(batch, union_by_name(parts), lambda *sides: add_up(union_by_name(sides)))
+        readings, measured = rows.where(F.isnull(SUBSTATION)), rows.where(F.isnotnull(SUBSTATION))
+        parts = union_by_name([actual_parts(readings, register), mean_parts(measured, SUBSTATION, "voltage")])
+        _matched_table(spark, folder).merge(batch, parts, lambda *sides: add_up(union_by_name(sides)))
 
     return [runner.for_each_batch(both.drop("meter_id", "received_at"), add, folder, every)]
 
@@ -123,11 +124,12 @@ def start_outlook(
 
     A reissue replaces a unit's forecast, so the current ones are stored too, under `<folder>/units`.
     """
+    units = PartitionedTable(spark, f"{folder}/units", ddl(TABLES["renew_forecast"]), day_of(TIME))
+    outlook = outlook_table(spark, folder)
 
     def reissue(issued: DataFrame, batch: int) -> None:
-        units = PartitionedTable(spark, f"{folder}/units", ddl(TABLES["renew_forecast"]), day_of(TIME))
         days = units.touched_by(issued)
         units.rewrite(batch, lambda: current_forecasts(units.read(days).unionByName(issued)))
-        outlook_table(spark, folder).rewrite(batch, lambda: forecast_outlook(units.read(days), register, "latest_total"))
+        outlook.rewrite(batch, lambda: forecast_outlook(units.read(days), register, "latest_total"))
 
     return [runner.for_each_batch(runner.watch(spark, inbox, "renew_forecast"), reissue, folder, every)]
