@@ -2,7 +2,7 @@
 
 import io
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -96,12 +96,12 @@ class Interruption(Exception):
 
 
 @contextmanager
-def stopped_at(owner: object, name: str, when: Callable[..., bool] = lambda *_: True) -> Iterator[None]:
-    """Expect the block to be stopped, by making it fail where it calls `owner.name` with such arguments."""
+def stopped_at(owner: object, name: str, path: Path | str) -> Iterator[None]:
+    """Expect the block to be stopped, by making it fail where it calls `owner.name` for that path."""
     original = getattr(owner, name)
 
     def failing(*args, **kwargs):
-        if when(*args):
+        if str(path) in repr(args):
             raise Interruption("stopped for the test")
         return original(*args, **kwargs)
 

@@ -15,6 +15,7 @@ from wattloom.models.trees import ForestSettings
 from wattloom.operators.scaling import scaled_columns
 from wattloom.operators.studies import is_test, is_train
 from wattloom.schemas import FEATURES, MissingColumnsError
+from wattloom.sources import storage
 from wattloom.sources.wide_csv import append_wide
 from wattloom.streaming import runner, scoring
 
@@ -105,7 +106,7 @@ def test_scoring_stops_without_an_input_column_or_a_model(sets, folder, tmp_path
 def test_streamed_rows_without_a_model_are_set_aside(spark, sets, folder, tmp_path):
     inbox, job = str(tmp_path / "inbox"), str(tmp_path / "job")
     runner.append_parquet(sets.where(is_test()), inbox)
-    with stopped_at(scoring, "predict"):
+    with stopped_at(storage, "write_table", f"{job}/rows"):
         runner.await_all(scoring.start_scoring(spark, inbox, folder, job))
     runner.await_all(scoring.start_scoring(spark, inbox, folder, job))
     assert scoring.streamed_forecasts(spark, job).count() == 106
@@ -152,7 +153,7 @@ def test_the_chain_resumes_after_a_stop_and_redoes_a_half_written_stage(spark, o
     def run():
         return forecast_from_settlements(spark, str(tmp_path / "wide"), tables, str(work), multi_line=True)
 
-    with stopped_at(forecasting, "train_models"):
+    with stopped_at(forecasting, "train_models", work):
         run()
     finished = file_times(work / "series") | file_times(work / "features")
     (work / "sets" / "_SUCCESS").unlink()

@@ -10,6 +10,10 @@ from tests.odd_market import REGISTER_HEADER, VOLTAGE_FILE
 from tests.support import bag, hour, plan_of, stopped_at
 from wattloom.jobs import datasets, loading
 from wattloom.schemas import MissingColumnsError
+from wattloom.sources import storage
+from wattloom.sources.deliveries import judge_lines
+from wattloom.sources.feeds import FEEDS
+from wattloom.sources.landing import TextFiles
 
 LOADS = {
     "scan_wide_actuals": "actuals_wide",
@@ -63,10 +67,22 @@ def test_a_file_split_among_tasks_or_compressed_keeps_its_header(spark, tmp_path
         ("broken quoting",): 6,
         ("wrong number of fields",): 6,
         ("unreadable value in column voltage",): 6,
-        ("unreadable value in column ts_hour_floor",): 10,
+        ("unreadable value in column ts_hour_floor",): 8,
+        ("repeats the header",): 2,
     }
 
 
+def test_headers_are_found_even_if_the_files_are_split_anew_between_passes(spark, tmp_path):
+    session = spark.newSession()
+    for name in "abc":
+        (tmp_path / f"{name}.csv").write_text(DEMAND.format(1))
+    files = TextFiles.open(session, str(tmp_path))
+    headers = storage.materialize(files.headers(), "headers")
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    judged = judge_lines(files.lines(), headers, FEEDS["zonal_demand"])
+    assert bag(judged.rejected.select("line")) == {("broken",): 3}
+
+
 def test_a_rerun_loads_only_new_files(spark, tmp_path):
     paths = [str(tmp_path / f"{no}.csv") for no in range(2)]
     for no in range(2):
@@ -93,7 +109,7 @@ def test_ingest_neither_loses_nor_repeats_rows_after_a_stop(spark, tmp_path):
     (inbox / "empty.csv").touch()
     ingest()
     (inbox / "second.csv").write_text(DEMAND.format(2))
-    with stopped_at(loading, "_ledger_entries"):
+    with stopped_at(storage, "write_table", tmp_path / "tables" / "ledger"):
         ingest()
     assert loading.LoadedTables(spark, str(tmp_path / "tables")).table("zonal_demand").count() == 1
     (inbox / "resent.csv").write_text(DEMAND.format(1))

@@ -45,7 +45,7 @@ def test_totals_close_by_arrival_and_survive_a_stop(spark, table, register, inbo
     append_parquet(table("actuals", [reading(0, 1), reading(47, 47), reading(1000, 47)]), inbox)
     run()
     append_parquet(table("actuals", [reading(0, 48), reading(0, 48.01), reading(None, 49), reading(60, 61)]), inbox)
-    with stopped_at(storage, "touch"):
+    with stopped_at(storage, "touch", folder):
         run()
     run()
     append_parquet(table("actuals", [reading(60, 62, NAN)]), inbox)
@@ -60,7 +60,7 @@ def test_a_resend_is_dropped_however_late_and_across_a_stop(spark, table, inbox,
     append_parquet(table("actuals", [reading(0, 2), reading(0, 1), reading(0, 2, NAN)]), inbox)
     await_all(meters.start_cleaning(spark, inbox, folder))
     append_parquet(table("actuals", [reading(0, 9000), reading(0, 9000, 2.0)]), inbox)
-    with stopped_at(storage, "touch"):
+    with stopped_at(storage, "touch", folder):
         await_all(meters.start_cleaning(spark, inbox, folder))
     await_all(meters.start_cleaning(spark, inbox, folder))
     clean = meters.clean_table(spark, folder).read().select("actual", "received_at")

@@ -98,7 +98,7 @@ def test_a_stopped_refresh_adds_nothing_twice(spark, table, tmp_path, owner, ste
     actuals = table("actuals", [(hour(at), "B", 1.0, 1, hour(received)) for at, received in arrivals])
     upserts.refresh_totals(actuals, register, folder, through=hour(10))
     untouched = file_times(tmp_path / "rows" / f"market_day={date(2024, 3, 8)}")
-    with stopped_at(owner, step):
+    with stopped_at(owner, step, folder):
         upserts.refresh_totals(actuals, register, folder)
     assert upserts.totals_table(spark, folder).read().count() >= 3
 

@@ -69,13 +69,13 @@ def _delivered(feed_files: DataFrame, feed: str, keys: Sequence[str], folder: st
     """A feed's accepted lines with their `delivered_at`. Rejected and keyless ones are quarantined."""
     files = feed_files.where(F.col("feed") == feed)
     spark, quarantine = files.sparkSession, f"{folder}/quarantine"
-    with storage.cached(deliveries.judge_texts(files, FEEDS[feed], keys)) as judged:
-        rejected = deliveries.rejected(judged)
-        if storage.exists(spark, quarantine):
-            rejected = rejected.exceptAll(spark.read.schema(rejected.schema).parquet(quarantine))
+    judged = deliveries.judge_texts(files, FEEDS[feed], keys)
+    rejected = judged.rejected
+    if storage.exists(spark, quarantine):
+        rejected = rejected.exceptAll(spark.read.schema(rejected.schema).parquet(quarantine))
+    with storage.cached(judged.lines):
         rejected.write.parquet(quarantine, mode="append")
-        times = files.select("file_id", "delivered_at")
-        yield join_lookup(deliveries.accepted(judged), times, "file_id", spread_by=keys)
+        yield join_lookup(judged.accepted, files.select("file_id", "delivered_at"), "file_id", spread_by=keys)
 
 
 def start_settled_series(series: DataFrame, folder: str) -> None:

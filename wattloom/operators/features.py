@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.operators.joins import join_lookup, union_by_name
+from wattloom.operators.joins import fits_broadcast, join_lookup, union_by_name
 from wattloom.operators.register import distinct_pairs, normalize_names
 from wattloom.operators.rollup import actual_parts, add_up, mean_of, mean_parts, price_parts, renew_parts
 from wattloom.operators.scope import Names, Scope
@@ -35,7 +35,8 @@ def hourly_features(tables: MarketTables, features: Sequence[str] = FEATURES, na
     if unknown:
         raise ValueError(f"unknown features: {', '.join(unknown)}")
     scope = Scope(tables.unit_metadata, names)
-    in_scope = normalize_names if names is None else scope.voltages
+    # Voltages without a total fall away in the end, so they are narrowed early only if that takes no shuffle.
+    in_scope = scope.voltages if names is not None and fits_broadcast(scope.register) else normalize_names
     sources = [lambda: actual_parts(tables.actuals, scope.register)]
     if "voltage" in features:
         sources.append(lambda: mean_parts(in_scope(tables.voltages), SUBSTATION, "voltage"))

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.values import number
-from wattloom.operators.joins import join_lookup, keep_listed
+from wattloom.operators.joins import fits_broadcast, join_lookup, keep_listed
 from wattloom.operators.register import distinct_pairs, normalize_names
 from wattloom.operators.rollup import add_up, mean_of, price_parts
 from wattloom.schemas import SUBSTATION, TABLES, TIME, require_columns
-from wattloom.sources.storage import text_table
+from wattloom.sources.storage import materialize, text_table
 
 Names = DataFrame | Sequence[str] | None
 
@@ -35,6 +35,9 @@ class Scope:
             if not isinstance(names, DataFrame):
                 names = text_table(register.sparkSession, SUBSTATION, names)
             chosen = keep_listed(chosen, normalize_names(names), SUBSTATION, spread_by=["unit_id"])
+            if not fits_broadcast(chosen):
+                # Spark sizes a choice like the whole register. Once stored, a small one can be broadcast.
+                chosen = materialize(chosen, "scope")
         self.register = chosen.withColumn("capacity", number("capacity"))
 
     def actuals(self, actuals: DataFrame) -> DataFrame:

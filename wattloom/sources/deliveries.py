@@ -4,12 +4,10 @@ Spark's CSV reader binds all files of a scan to one column order, and mends what
 Deliveries each order their columns in their own way, and a faulty line must be set aside and not
 mended. So files are read as text and every line is matched to its own file's header, all with
 built-in expressions and in one scan, however many layouts there are.
-
-A table of judged lines has `file_id`, the feed's columns, and a `reason` that is null for accepted
-lines. Rejected ones keep their `line`. A file that is rejected whole gives one row, with `whole_file`.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +20,22 @@ from wattloom.sources.feeds import PARSERS, Feed
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 _BYTE_ORDER_MARK = r"\A\ufeff"
-VERDICT = ["whole_file", "line", "reason"]
+_REPEATED_HEADER = "repeats the header"
+
+
+@dataclass(frozen=True)
+class Judged:
+    """The outcome of judging some files of one feed.
+
+    Attributes:
+        lines: the parsed lines behind the other two, to be cached by whoever uses both.
+        accepted: `file_id` and the feed's typed columns.
+        rejected: `file_id`, `line` and `reason`. A file rejected whole has one row, with `whole_file`.
+    """
+
+    lines: DataFrame
+    accepted: DataFrame
+    rejected: DataFrame
 
 
 def _split(line: Column) -> Column:
@@ -53,7 +66,7 @@ def with_layout(files: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def _judge(lines: DataFrame, feed: Feed, keys: Sequence[str] = ()) -> DataFrame:
+def _judge(lines: DataFrame, feed: Feed, keys: Sequence[str] = ()) -> Judged:
     """Type and check lines that carry the layout of their file."""
     texts = F.transform("places", lambda place: _unquote(F.get("fields", place)))
     text_of = {field: F.get("texts", place) for place, field in enumerate(feed.fields)}
@@ -64,6 +77,7 @@ def _judge(lines: DataFrame, feed: Feed, keys: Sequence[str] = ()) -> DataFrame:
     )
     reason = F.coalesce(
         "file_fault",
+        F.when(F.col("line") == F.col("header"), _REPEATED_HEADER),
         F.when(F.isnull("fields"), "broken quoting"),
         F.when(F.size("fields") != F.col("width"), "wrong number of fields"),
         *(
@@ -72,16 +86,18 @@ def _judge(lines: DataFrame, feed: Feed, keys: Sequence[str] = ()) -> DataFrame:
         ),
         *(F.when(F.isnull(key), f"no {key}") for key in keys),
     )
-    return typed.withColumn("reason", reason).select(
-        "file_id",
-        *(field.name for field in feed.fields),
+    columns = ["file_id", *(field.name for field in feed.fields)]
+    parsed = typed.withColumn("reason", reason).select(
+        *columns,
         F.isnotnull("file_fault").alias("whole_file"),
         F.when(F.isnotnull("reason"), F.col("line")).alias("line"),
         "reason",
     )
+    rejected = parsed.where(F.isnotnull("reason")).select("file_id", "whole_file", "line", "reason")
+    return Judged(parsed, parsed.where(F.isnull("reason")).select(columns), rejected)
 
 
-def judge_texts(files: DataFrame, feed: Feed, keys: Sequence[str] = ()) -> DataFrame:
+def judge_texts(files: DataFrame, feed: Feed, keys: Sequence[str] = ()) -> Judged:
     """Judge files held whole, as `file_id` and `csv_text`. Each has its header at hand: no shuffle.
 
     A line is also rejected if one of the columns in `keys` is null.
@@ -92,22 +108,15 @@ def judge_texts(files: DataFrame, feed: Feed, keys: Sequence[str] = ()) -> DataF
     return _judge(with_layout(headed, feed).withColumn("line", F.explode(body)), feed, keys)
 
 
-def judge_lines(lines: DataFrame, headers: DataFrame, feed: Feed) -> DataFrame:
-    """Judge files of any size, from `landing.read_lines` and `landing.find_headers`.
+def judge_lines(lines: DataFrame, headers: DataFrame, feed: Feed) -> Judged:
+    """Judge files of any size, from the `lines` and `headers` of `landing.TextFiles`.
 
-    Only the files in `headers` are judged.
+    Only the files in `headers` are judged. A task cannot tell whether it has a file's first line, so
+    every line that equals the header is rejected, and one of them per file is then taken back.
     """
-    laid_out = join_lookup(lines, with_layout(headers, feed).drop("header"), "path", spread_by=["line"])
-    is_header = F.col("position") == F.col("header_position")
-    is_body = ~is_header & F.isnotnull("line")
-    return _judge(laid_out.where(F.when(F.isnull("file_fault"), is_body).otherwise(is_header)), feed)
-
-
-def accepted(judged: DataFrame) -> DataFrame:
-    """The accepted lines, as `file_id` and the feed's columns."""
-    return judged.where(F.isnull("reason")).drop(*VERDICT)
-
-
-def rejected(judged: DataFrame) -> DataFrame:
-    """The rejected lines and files, with their reasons."""
-    return judged.where(F.isnotnull("reason")).select("file_id", *VERDICT)
+    files = with_layout(headers, feed)
+    judged = _judge(join_lookup(lines, files.where(F.isnull("file_fault")), "path", spread_by=["line"]), feed)
+    reason = F.coalesce("file_fault", F.lit(_REPEATED_HEADER))
+    first_lines = files.select("file_id", F.isnotnull("file_fault").alias("whole_file"), "header", reason)
+    rejected = judged.rejected.exceptAll(first_lines).union(first_lines.where("whole_file"))
+    return Judged(judged.lines, judged.accepted, rejected)

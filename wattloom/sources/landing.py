@@ -28,38 +28,43 @@ def _origin() -> list[Column]:
     return [F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_modification_time").alias("modified_at")]
 
 
+def _line() -> Column:
+    value = F.col("value")
+    bare = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+    return F.nullif(bare, F.lit("")).alias("line")
+
+
 def _listed_paths(scan: DataFrame) -> DataFrame:
     """The paths that Spark listed for a scan. Files of no bytes are among them, though they give no row."""
     paths = [re.sub(r"^(\w+):///", r"\1:/", path) for path in scan.inputFiles()]
     return text_table(scan.sparkSession, "path", paths)
 
 
-def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
-    """The lines of files, folders or globs, with a `position` that orders them within their `path`.
+@dataclass(frozen=True)
+class TextFiles:
+    """Files read by lines. Large ones are split among tasks, and compressed ones are unpacked."""
 
-    Large files are split among tasks, and compressed ones are unpacked. An empty line is null, and
-    every file gets one, so that even a file of no bytes is seen.
-    """
-    scan = spark.read.text(path_list(paths), lineSep="\n", recursiveFileLookup=True)
-    value = F.col("value")
-    line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
-    position = F.struct(
-        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row")
-    )
-    lines = scan.select(*_origin(), position.alias("position"), F.nullif(line, F.lit("")).alias("line"))
-    before_all = F.struct(F.lit(-1).alias("block"), F.lit(0).alias("row"))
-    return union_by_name([lines, _listed_paths(scan).withColumn("position", before_all)])
-
-
-def find_headers(lines: DataFrame) -> DataFrame:
-    """One row per file of `read_lines`: its `file_id`, and its first line that is not empty, if any."""
-    first = F.min(F.struct(F.isnull("line"), "position", "line"))
-    # A file has one time. Taking it from a set makes Spark hash the lines, where `max` would sort them.
-    modified_at = F.get(F.collect_set("modified_at"), 0)
-    files = lines.groupBy("path").agg(
-        first["position"].alias("header_position"), first["line"].alias("header"), modified_at.alias("modified_at")
-    )
-    return files.select(_file_id(), "path", "header_position", "header")
+    scan: DataFrame
+
+    @classmethod
+    def open(cls, spark: SparkSession, paths: Paths) -> "TextFiles":
+        """List some files, folders or globs."""
+        return cls(spark.read.text(path_list(paths), lineSep="\n", recursiveFileLookup=True))
+
+    def lines(self) -> DataFrame:
+        """Each `line` that is not empty, with the `path` of its file."""
+        return self.scan.select(*_origin(), _line()).dropna(subset="line").drop("modified_at")
+
+    def headers(self) -> DataFrame:
+        """Each file's `file_id` and `path`, and as `header` its first line that is not empty, if any."""
+        place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+        lines = union_by_name([self.scan.select(*_origin(), place, _line()), _listed_paths(self.scan)])
+        files = lines.groupBy("path").agg(
+            F.min_by("line", F.when(F.isnotnull("line"), F.col("place"))).alias("header"),
+            # A file has one time. Taking it from a set lets Spark hash the lines; with `max` it sorts them.
+            F.get(F.collect_set("modified_at"), 0).alias("modified_at"),
+        )
+        return files.select(_file_id(), "path", "header")
 
 
 @dataclass(frozen=True)

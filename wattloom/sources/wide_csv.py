@@ -77,8 +77,8 @@ def rejected_days(checked: DataFrame) -> DataFrame:
 
 def append_wide(wide: DataFrame, folder: str) -> None:
     """Add rows of the `actuals_wide` table to a folder as CSV, in the layout that `read_wide` takes."""
-    renamed = wide.withColumnsRenamed(dict(zip(HOUR_COLUMNS, HOUR_HEADERS)))
-    renamed.select(*WIDE_HEADERS).write.options(**DIALECT).csv(folder, mode="append")
+    renamed = wide.withColumnsRenamed(dict(zip(HOUR_COLUMNS, HOUR_HEADERS))).select(*WIDE_HEADERS)
+    renamed.hint("rebalance", "settlement_point").write.options(**DIALECT).csv(folder, mode="append")
 
 
 def write_series(series: DataFrame, folder: str) -> None:
