@@ -46,7 +46,8 @@ def stream_substation_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Substation totals kept from the telemetry stream, each hour closing after two days."""
     (inbox, folder), tables = _folders(spark), MarketTables(spark, data_dir)
     batches = in_time_order(tables.actuals, "received_at")
-    replay(batches, inbox, lambda: totals.start_totals(spark, inbox, tables.unit_metadata, folder))
+    register, cores = tables.unit_metadata, spark.sparkContext.defaultParallelism
+    replay(batches, inbox, lambda: totals.start_totals(spark, inbox, register, folder, state_partitions=cores))
     return totals.totals_table(spark, folder).read()
 
 

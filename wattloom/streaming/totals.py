@@ -11,6 +11,7 @@ from wattloom.operators.register import bid_links
 from wattloom.operators.revisions import current_forecasts
 from wattloom.operators.rollup import actual_parts, add_up, forecast_outlook, mean_of, mean_parts
 from wattloom.schemas import SUBSTATION, SUBSTATION_HOUR, TABLES, TIME, TOTAL, ddl
+from wattloom.session import session_with
 from wattloom.sources import storage
 from wattloom.sources.partitioned import PartitionedTable
 from wattloom.streaming import runner
@@ -45,12 +46,18 @@ def start_totals(
     folder: str,
     every: str | None = None,
     open_hours: int = OPEN_HOURS,
+    state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Keep substation totals from telemetry that lands in order of `received_at`.
 
     An hour closes `open_hours` after it began, and its state is dropped. Readings received later than
     that, or without a time, go to the table `<folder>/set_aside`.
+
+    The first run fixes the number of state stores, and each is committed in every batch. Set
+    `state_partitions` to about the number of cores if the session has far more shuffle partitions.
     """
+    if state_partitions:
+        spark = session_with(spark, {"spark.sql.shuffle.partitions": str(state_partitions)})
     readings = runner.watch(spark, inbox, "actuals")
     too_late = F.col("received_at") > add_hours(TIME, open_hours)
     reason = F.when(F.isnull(TIME), "no time").when(too_late, "too late")
