@@ -81,7 +81,7 @@ class Results:
 
 @pytest.fixture(scope="session")
 def pool() -> Iterable[ThreadPoolExecutor]:
-    threads = ThreadPoolExecutor(6)
+    threads = ThreadPoolExecutor(4)
     yield threads
     threads.shutdown(cancel_futures=True)
 
@@ -96,3 +96,26 @@ def sample(spark, sample_dir, pool) -> Results:
 def odd(large_market_spark, odd_dir, pool) -> Results:
     """Query results on the odd market, by the plans for a very large one."""
     return Results(large_market_spark, odd_dir, pool)
+
+
+@pytest.fixture(params=["odd", "sample"])
+def results(request) -> Results:
+    """Each of the two in turn."""
+    return request.getfixturevalue(request.param)
+
+
+def _queries_of(test: pytest.Item) -> list[str]:
+    return [name for mark in test.iter_markers("queries") for name in mark.args]
+
+
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    """Tests that wait for queries go last, so that those run behind the other tests."""
+    items.sort(key=lambda test: bool(_queries_of(test)))
+
+
+@pytest.fixture(scope="session", autouse=True)
+def start_queries(request) -> None:
+    """Start the queries that the selected tests are marked with."""
+    for test in filter(_queries_of, request.session.items):
+        market = test.callspec.params["results"] if "results" in test.fixturenames else "sample"
+        request.getfixturevalue(market).start(_queries_of(test))

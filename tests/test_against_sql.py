@@ -5,16 +5,10 @@ import pytest
 from tests.support import assert_same_rows, open_duckdb
 from wattloom.plans.catalog import QUERIES
 
+WITH_SQL = [pytest.param(name, marks=pytest.mark.queries(name)) for name, query in QUERIES.items() if query.sql]
 
-@pytest.fixture(scope="module", params=["odd", "sample"])
-def results(request):
-    results = request.getfixturevalue(request.param)
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    results.start(case["name"] for case in cases if case["results"] == request.param)
-    return results
 
-
-@pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if query.sql])
+@pytest.mark.parametrize("name", WITH_SQL)
 def test_query_matches_its_sql(results, name):
     with open_duckdb(results.data_dir) as database:
         expected = database.sql(QUERIES[name].sql).to_arrow_table()

@@ -145,22 +145,21 @@ def test_only_the_model_of_a_changed_plant_is_replaced(spark, table, tmp_path):
     assert bag(saved) == bag([(1, 144), (2, 96), (3, 96), (4, 96)])
 
 
-def test_the_chain_resumes_after_a_stop_and_redoes_a_half_written_stage(spark, odd, tmp_path):
-    odd.start(["settled_actuals_to_forecast"])
-    tables, work = MarketTables(spark, odd.data_dir), tmp_path / "work"
+def test_the_chain_resumes_after_a_stop_and_redoes_a_half_written_stage(spark, odd_dir, tmp_path):
+    tables, work = MarketTables(spark, odd_dir), tmp_path / "work"
     append_wide(tables.actuals_wide, str(tmp_path / "wide"))
 
-    def run():
-        return forecast_from_settlements(spark, str(tmp_path / "wide"), tables, str(work), multi_line=True)
+    def run(folder):
+        return forecast_from_settlements(spark, str(tmp_path / "wide"), tables, str(folder), multi_line=True)
 
     with stopped_at(forecasting, "train_models", work):
-        run()
+        run(work)
     finished = file_times(work / "series") | file_times(work / "features")
     (work / "sets" / "_SUCCESS").unlink()
+    # Damage made up for the test, as a write that was cut short would leave it.
     next((work / "sets").glob("*.parquet")).write_bytes(b"cut short")
 
-    rows = odd["settled_actuals_to_forecast"].to_pylist()
-    unbroken = {(row["study_id"], row["ts_hour_floor"]): row["prediction"] for row in rows}
-    assert unbroken and predictions(run()) == pytest.approx(unbroken, abs=1e-9)
+    unbroken = predictions(run(tmp_path / "unbroken"))
+    assert unbroken and predictions(run(work)) == pytest.approx(unbroken, abs=1e-9)
     assert finished == file_times(work / "series") | file_times(work / "features")
     assert spark.read.parquet(str(work / "quarantine")).count() == 5

@@ -28,18 +28,12 @@ LOADS = {
 DEMAND = "ts_hour_floor,zone_id,zonal_demand\n2024-03-09 00:00:00,Z1,{}\nbroken\n"
 
 
-@pytest.fixture(scope="module", params=["odd", "sample"])
-def results(request):
-    results = request.getfixturevalue(request.param)
-    results.start(["ingest_feed_files", *LOADS])
-    return results
-
-
 @pytest.fixture
 def files(results) -> list[dict]:
     return pq.read_table(f"{results.data_dir}/feed_files.parquet").to_pylist()
 
 
+@pytest.mark.queries(*LOADS)
 @pytest.mark.parametrize(("name", "feed"), LOADS.items())
 def test_a_load_accepts_what_a_plain_reader_does(results, files, name, feed):
     chosen = brute_force.in_delivery_order(files, feed)
@@ -48,6 +42,7 @@ def test_a_load_accepts_what_a_plain_reader_does(results, files, name, feed):
     assert bag(row.values() for row in results[name].to_pylist()) == expected
 
 
+@pytest.mark.queries("ingest_feed_files")
 def test_the_ledger_accounts_for_every_file(results, files):
     assert bag(row.values() for row in results["ingest_feed_files"].to_pylist()) == bag(brute_force.ledger(files))
 

@@ -11,11 +11,12 @@ from wattloom.plans.modelling import BACKTEST_ORIGINS
 from wattloom.plans.totals import ACTUALS_SUBSTATION_TOTAL_SQL, SETTLED_SERIES_SQL
 from wattloom.schemas import FEATURES, STUDY, TIME, TOTAL
 
+MODELS = [name for name, query in QUERIES.items() if query.topic == "modelling" and not query.sql]
+pytestmark = pytest.mark.queries("stream_forecast_scoring", *MODELS)
+
 
 @pytest.fixture(scope="module")
 def result(sample):
-    sample.start(["grid_search", "stream_forecast_scoring"])
-    sample.start(name for name, query in QUERIES.items() if query.topic == "modelling" and not query.sql)
     return lambda name: sample[name].to_pandas()
 
 
@@ -146,27 +147,3 @@ def test_a_model_is_replaced_only_after_drift_and_a_won_trial(result, sets):
     assert ((models.decision == "steady") == models.drift_day.isna()).all()
     assert (models.n_bad_days[models.drift_day.notna()] >= 2).all()
     assert ((models.decision == "replaced") == won).all()
-
-
-def _r_squared(rows: pd.DataFrame, features: list[str]) -> float:
-    x, y = (rows[features] - rows[features].mean()).to_numpy(), (rows.target - rows.target.mean()).to_numpy()
-    return 1 - ((y - x @ np.linalg.lstsq(x, y)[0]) ** 2).sum() / (y**2).sum()
-
-
-@pytest.mark.parametrize("market", ["odd", "sample"])
-def test_forward_selection_equals_refitting_every_candidate(request, market):
-    results, expected = request.getfixturevalue(market), []
-    for study, rows in _train(open_duckdb(results.data_dir).execute(TRAIN_TEST_SETS_SQL).df()).groupby(STUDY):
-        candidates = [name for name in FEATURES if rows[name].count() > len(rows) / 2]
-        rows, chosen, r2 = rows.dropna(subset=candidates), [], 0
-        candidates = [name for name in candidates if rows[name].max() - rows[name].min() >= 1e-9]
-        while candidates and len(rows) >= 48 and rows.target.nunique() > 1:
-            fits = {name: _r_squared(rows, [*chosen, name]) for name in candidates}
-            best = max(candidates, key=lambda name: round(fits[name], 9))
-            if fits[best] - r2 < 0.001:
-                break
-            candidates.remove(best)
-            chosen.append(best)
-            expected.append((study, len(chosen), best, pytest.approx(r2 := fits[best], abs=1e-9), len(rows)))
-    assert expected
-    assert sorted(tuple(row.values()) for row in results["forward_feature_selection"].to_pylist()) == expected

@@ -5,9 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, hour, plan_of, unit
+from tests.support import bag, hour, plan_of
+from wattloom.operators import day_rows
 from wattloom.operators.joins import SALTS, join_lookup
-from wattloom.operators.rollup import MAX_COPIES, actual_parts
 from wattloom.plans.catalog import QUERIES
 from wattloom.sources.storage import scratch_folder
 
@@ -29,10 +29,15 @@ def test_with_a_large_register_readings_are_summed_before_the_join(large_market_
     assert steps.index("HashAggregate") < steps.index("Exchange") < steps.index("SortMergeJoin")
 
 
-def test_the_readings_of_a_widely_shared_bid_are_summed_before_they_are_copied(table):
-    register = table("unit_metadata", [unit(no, "N", f"S{no}", "POOL") for no in range(MAX_COPIES + 1)])
-    actuals = table("actuals", [(hour(0), "POOL", 1.0, meter, hour(1)) for meter in range(100)])
-    assert bag(actual_parts(actuals, register).drop("substation")) == {(hour(0), 100): MAX_COPIES + 1}
+def test_a_busy_bid_is_one_row_a_day_before_it_meets_the_register(table):
+    readings = [(hour(at), "POOL", 1.0, meter, hour(99)) for meter in range(100) for at in (*range(48), 14.5)]
+    days = day_rows.fold(table("actuals", readings), ["bid_mapping"], "actual")
+    assert bag(days.select("day_start", "sum_14")) == bag([(hour(0), 100), (hour(0.5), 100), (hour(24), 100)])
+
+
+def test_a_window_by_substation_reuses_the_partitioning_of_the_roll_up(spark, sample_dir):
+    totals, ramps = (QUERIES[name].run(spark, sample_dir) for name in ("actuals_substation_total", "largest_ramps"))
+    assert steps_of(plan_of(ramps)).count("Exchange") == steps_of(plan_of(totals)).count("Exchange")
 
 
 def test_unpivoting_is_one_scan_without_a_shuffle(spark, sample_dir):

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tests.odd_market import WIDE_HEADER, wide_file
 from tests.support import bag, hour, unit, without_nan
 from wattloom.jobs.preprocess import UnreadableRowError, publish_hourly_series
-from wattloom.operators import reshape
+from wattloom.operators import reshape, rollup
 from wattloom.schemas import MissingColumnsError
 from wattloom.sources.wide_csv import append_wide, read_series
 
@@ -33,7 +33,7 @@ def test_settlement_points_can_match_nodes(table):
     register = table("unit_metadata", [unit(1, "N1", "S1", "B1"), unit(2, "B1", "S2", "B2")])
     days = reshape.with_readable_dates(table("actuals_wide", [("2024-03-10", "N1", None, *[2.0] * 23)]))
     expected = [(hour(24), "S1", 0, 0), *((hour(24 + at), "S1", 2, 1) for at in range(1, 24))]
-    assert bag(reshape.settled_totals(days, register, match_on="resource_node")) == bag(expected)
+    assert bag(rollup.settled_totals(days, register, match_on="resource_node")) == bag(expected)
 
 
 def test_any_point_name_survives_the_way_through_csv(spark, table, tmp_path):

@@ -33,14 +33,13 @@ FROM (SELECT DISTINCT day FROM reported) d JOIN reported r ON r.day <= d.day GRO
 """
 
 
-@pytest.mark.parametrize("market", ["odd", "sample"])
+@pytest.mark.queries("approx_zone_price_quantiles", "approx_output_duration_curve")
 @pytest.mark.parametrize(
     ("name", "exact", "n_percentiles"),
     [("approx_zone_price_quantiles", PRICES, 7), ("approx_output_duration_curve", LOADINGS, 19)],
     ids=["prices", "loadings"],
 )
-def test_percentiles_are_within_half_a_percent_of_their_rank(request, market, name, exact, n_percentiles):
-    results = request.getfixturevalue(market)
+def test_percentiles_are_within_half_a_percent_of_their_rank(results, name, exact, n_percentiles):
     groups = {tuple(key): np.array(values) for *key, values in open_duckdb(results.data_dir).execute(exact).fetchall()}
     assert len(results[name]) == n_percentiles * len(groups)
     for *key, percent, n_values, estimate in (row.values() for row in results[name].to_pylist()):
@@ -51,9 +50,10 @@ def test_percentiles_are_within_half_a_percent_of_their_rank(request, market, na
         assert 100 * np.mean(values < estimate - 1e-9) <= percent + 0.5
 
 
-def test_coverage_is_exact_while_the_sketches_have_room(odd):
-    found = bag(row.values() for row in odd["approx_reporting_coverage"].to_pylist())
-    assert found == bag(open_duckdb(odd.data_dir).execute(COVERAGE).fetchall())
+@pytest.mark.queries("approx_reporting_coverage")
+def test_coverage_is_exact_while_the_sketches_have_room(results):
+    found = bag(row.values() for row in results["approx_reporting_coverage"].to_pylist())
+    assert found == bag(open_duckdb(results.data_dir).execute(COVERAGE).fetchall())
 
 
 def test_coverage_of_many_meters_is_close_and_ignores_repeats(spark):

@@ -16,17 +16,11 @@ from wattloom.sources.partitioned import PartitionedTable
 from wattloom.sources.wide_csv import SERIES_SCHEMA
 
 
-@pytest.fixture(scope="module", params=["odd", "sample"])
-def results(request):
-    results = request.getfixturevalue(request.param)
-    results.start(["upsert_settled_actuals", "upsert_unit_metadata"])
-    return results
-
-
 def _rows(results, name: str) -> list[dict]:
     return pq.read_table(f"{results.data_dir}/{name}.parquet").to_pylist()
 
 
+@pytest.mark.queries("upsert_settled_actuals")
 def test_settlements_equal_applying_the_files_one_by_one(results):
     days = defaultdict(list)
     for at, point, actual in open_duckdb(results.data_dir).execute(SETTLED_SERIES_SQL).fetchall():
@@ -43,6 +37,7 @@ def test_settlements_equal_applying_the_files_one_by_one(results):
     assert merged == bag(row for rows in days.values() for row in rows)
 
 
+@pytest.mark.queries("upsert_unit_metadata")
 def test_register_history_equals_applying_the_files_one_by_one(results):
     stored = {tuple(map(without_nan, row.values())) for row in _rows(results, "unit_metadata")}
     current, ended = {(*row, None, None) for row in stored}, []

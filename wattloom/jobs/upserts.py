@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from wattloom.functions.clock import day_of
 from wattloom.functions.values import number, or_zero
 from wattloom.operators.batches import arrived_between, time_batches
-from wattloom.operators.joins import join_lookup, union_by_name
+from wattloom.operators.joins import join_hourly, join_lookup
 from wattloom.operators.reshape import unpivot_hours
 from wattloom.operators.revisions import as_versions, latest_versions
-from wattloom.operators.rollup import actual_parts, add_up
+from wattloom.operators.rollup import actual_totals
 from wattloom.schemas import SUBSTATION, SUBSTATION_HOUR, TABLES, TIME, TOTAL, ddl
 from wattloom.sources import deliveries, storage
 from wattloom.sources.feeds import FEEDS
@@ -161,9 +161,9 @@ def merge_readings(actuals: DataFrame, folder: str, n_batches: int = 1) -> DataF
     return table.read()
 
 
-def _add_arrivals(stored: DataFrame, parts: DataFrame, refresh: str | None) -> DataFrame:
+def _add_arrivals(stored: DataFrame, arrived: DataFrame, refresh: str | None) -> DataFrame:
     before = stored.select(*SUBSTATION_HOUR, F.col(TOTAL).alias("previous_total"))
-    return add_up(union_by_name([before, parts])).select(
+    return join_hourly(before, arrived, "full").select(
         *SUBSTATION_HOUR,
         (or_zero("previous_total") + or_zero(TOTAL)).alias(TOTAL),
         "previous_total",
@@ -189,6 +189,7 @@ def refresh_totals(actuals: DataFrame, register: DataFrame, folder: str, through
     through = through or arrived_between(actuals, "received_at", after, None).agg(F.max("received_at")).first()[0]
     if through is not None and (after is None or through > after):
         mark = through.strftime(MARK_FORMAT)
-        parts = actual_parts(arrived_between(actuals, "received_at", after, through), register)
-        table.merge(mark, parts, partial(_add_arrivals, refresh=None if after is None else mark))
+        readings = arrived_between(actuals, "received_at", after, through)
+        with storage.cached(actual_totals(readings, register)) as arrived:
+            table.merge(mark, arrived, partial(_add_arrivals, refresh=None if after is None else mark))
     return _with_latest_changes(table)

@@ -13,7 +13,7 @@ from wattloom.functions.clock import Moment
 from wattloom.functions.values import number
 from wattloom.operators.calendar import on_spine
 from wattloom.operators.joins import join_hourly, join_lookup, union_by_name
-from wattloom.operators.rollup import actual_parts, actual_totals, add_up, mean_of, price_parts, renew_totals
+from wattloom.operators.rollup import beside_totals, roll_up
 from wattloom.schemas import RENEW_TOTAL, SUBSTATION, SUBSTATION_HOUR, TIME, TOTAL, require_columns
 from wattloom.sources.tables import MarketTables
 
@@ -58,19 +58,18 @@ def attach_renew_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
 def merged_table(tables: MarketTables, start: Moment, end: Moment) -> DataFrame:
     """Totals with voltages on the spine from `start` to `end`, market prices and renewable totals.
 
-    Further measures of the voltages and prices pass through. Both joins by substation-hour come first,
-    so that they share the partitioning of the roll-up.
+    Further measures of the voltages and prices pass through.
     """
     register, actuals, voltages, prices, forecasts = tables.open(
         "unit_metadata", "actuals", "voltages", "lmps", "renew_forecast"
     )
-    rows = attach_voltages(actual_totals(actuals, register), voltages, start, end)
-    rows = attach_prices(attach_renew_totals(rows, renew_totals(forecasts, register)), prices)
+    totals = beside_totals(register, actuals, **{RENEW_TOTAL: forecasts})
+    rows = attach_prices(attach_voltages(totals, voltages, start, end), prices)
     return rows.select(sorted(rows.columns, key=lambda name: name == RENEW_TOTAL))
 
 
 def totals_with_own_prices(actuals: DataFrame, node_prices: DataFrame, register: DataFrame) -> DataFrame:
     """Each substation's totals beside the mean price of its own nodes, for hours that have either."""
-    sides = add_up(union_by_name([actual_parts(actuals, register), price_parts(node_prices, register)]))
-    found_in = F.when(F.isnull(TOTAL), "prices").when(F.isnull("lmp_count"), "actuals").otherwise("both")
-    return sides.select(SUBSTATION, TIME, TOTAL, mean_of("lmp"), found_in.alias("found_in"))
+    sides = roll_up(register, {TOTAL: actuals, "lmp": node_prices}).dropna(how="all", subset=[TOTAL, "n_lmp"])
+    found_in = F.when(F.isnull(TOTAL), "prices").when(F.isnull("n_lmp"), "actuals").otherwise("both")
+    return sides.select(SUBSTATION, TIME, TOTAL, "lmp", found_in.alias("found_in"))

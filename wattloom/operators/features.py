@@ -3,52 +3,31 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from wattloom.operators.joins import fits_broadcast, join_lookup, union_by_name
-from wattloom.operators.register import distinct_pairs, normalize_names
-from wattloom.operators.rollup import actual_parts, add_up, mean_of, mean_parts, price_parts, renew_parts
+from wattloom.operators.joins import keep_listed
+from wattloom.operators.register import normalize_names
+from wattloom.operators.rollup import MEASURES, beside_totals
 from wattloom.operators.scope import Names, Scope
-from wattloom.schemas import FEATURES, RENEW_TOTAL, SUBSTATION, SUBSTATION_HOUR, TOTAL
-from wattloom.sources.storage import run_together
+from wattloom.schemas import FEATURES, TOTAL
 from wattloom.sources.tables import MarketTables
 
-ZONAL_TABLES = {"zonal_demand": "zonal_demand", "zonal_lmp": "zonal_lmps"}
-
-
-def _zonal_parts(tables: MarketTables, register: DataFrame, features: Sequence[str]) -> DataFrame:
-    """A zone's rows are copied to all its substations, so its feeds become one row an hour first."""
-    feeds = union_by_name(mean_parts(tables[ZONAL_TABLES[name]], "zone_id", name) for name in features)
-    return join_lookup(add_up(feeds, "zone_id"), distinct_pairs(register, "zone_id"), "zone_id").drop("zone_id")
-
 
 def hourly_features(tables: MarketTables, features: Sequence[str] = FEATURES, names: Names = None) -> DataFrame:
     """Output and `features` per upper-cased substation and hour, for the substations in `names`.
 
     Voltage, own price, zonal demand and zonal price are means, and the renewable forecast is a total.
-    Each is null in an hour without it, and none adds or removes a row.
-
-    The feeds are re-keyed by substation, stacked and summed together. That takes one shuffle by
-    substation-hour and no join between feeds. Feeds that no requested feature needs are not read.
+    Each is null in an hour without it, and none adds or removes a row. Feeds that no requested feature
+    needs are not read.
     """
     unknown = sorted(set(features) - set(FEATURES))
     if unknown:
         raise ValueError(f"unknown features: {', '.join(unknown)}")
-    scope = Scope(tables.unit_metadata, names)
-    # Voltages without a total fall away in the end, so they are narrowed early only if that takes no shuffle.
-    in_scope = scope.voltages if names is not None and fits_broadcast(scope.register) else normalize_names
-    sources = [lambda: actual_parts(tables.actuals, scope.register)]
-    if "voltage" in features:
-        sources.append(lambda: mean_parts(in_scope(tables.voltages), SUBSTATION, "voltage"))
-    if "lmp" in features:
-        sources.append(lambda: price_parts(tables.node_lmps, scope.register))
-    if RENEW_TOTAL in features:
-        sources.append(lambda: renew_parts(tables.renew_forecast, scope.register))
-    if zonal := [name for name in features if name in ZONAL_TABLES]:
-        sources.append(lambda: _zonal_parts(tables, scope.register, zonal))
-    measures = (name if name == RENEW_TOTAL else mean_of(name) for name in features)
-    return (
-        add_up(union_by_name(run_together(scope.register.sparkSession, sources)))
-        .where(F.col(TOTAL).isNotNull())
-        .select(*SUBSTATION_HOUR, TOTAL, *measures)
-    )
+    measures = [TOTAL, *features]
+    register, *frames = tables.open("unit_metadata", *(MEASURES[name].table for name in measures))
+    register, feeds = Scope(register, names).register, dict(zip(measures, frames))
+    if "voltage" in feeds:
+        feeds["voltage"] = normalize_names(feeds["voltage"])
+    if isinstance(names, Sequence):
+        # A typed list is a small part of the market, so the rest is dropped as it is scanned.
+        feeds = {name: keep_listed(feed, register, MEASURES[name].key) for name, feed in feeds.items()}
+    return beside_totals(register, feeds.pop(TOTAL), **feeds)

@@ -24,7 +24,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def join_lookup(
     facts: DataFrame,
     lookup: DataFrame,
-    key: str,
+    on: str | Sequence[str],
     how: str = "inner",
     *,
     null_safe: bool = False,
@@ -38,16 +38,17 @@ def join_lookup(
     tasks by a hash of the `spread_by` columns, which is the same when a task is retried. Adaptive
     execution splits whatever is still too large. `where` is a further condition on both sides.
     """
-    lookup = lookup.withColumnRenamed(key, "lookup_key")
-    matches = F.col(key).eqNullSafe(F.col("lookup_key")) if null_safe else F.col(key) == F.col("lookup_key")
-    if where is not None:
-        matches &= where
+    renamed = {key: f"lookup_{key}" for key in ([on] if isinstance(on, str) else on)}
+    lookup = lookup.withColumnsRenamed(renamed)
+    matches = F.lit(True) if where is None else where
+    for ours, theirs in renamed.items():
+        matches &= F.equal_null(ours, theirs) if null_safe else F.col(ours) == F.col(theirs)
     if fits_broadcast(lookup):
         lookup = F.broadcast(lookup)
     else:
         lookup = lookup.withColumn("lookup_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
         matches &= F.pmod(F.hash(*spread_by), F.lit(SALTS)) == F.col("lookup_salt")
-    return facts.join(lookup, matches, how).drop("lookup_key", "lookup_salt")
+    return facts.join(lookup, matches, how).drop(*renamed.values(), "lookup_salt")
 
 
 def keep_listed(facts: DataFrame, listing: DataFrame, key: str, spread_by: Sequence[str] = (TIME,)) -> DataFrame:

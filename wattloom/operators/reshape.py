@@ -5,10 +5,8 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.clock import add_hours, midnight
 from wattloom.functions.parsing import parse_date
-from wattloom.functions.values import number, or_zero
-from wattloom.operators.register import bid_links
-from wattloom.operators.rollup import add_up, to_substations
-from wattloom.schemas import HOUR_COLUMNS, SUBSTATION, TABLES, TIME, TOTAL, require_columns
+from wattloom.functions.values import number
+from wattloom.schemas import HOUR_COLUMNS, TABLES, TIME, require_columns
 
 
 def with_readable_dates(wide: DataFrame) -> DataFrame:
@@ -47,23 +45,3 @@ def sort_by_time(series: DataFrame) -> DataFrame:
 def as_readings(series: DataFrame) -> DataFrame:
     """An hourly series under the column names that the roll-up reads."""
     return series.withColumnsRenamed({"dispatch_date": TIME, "settlement_point": "bid_mapping"})
-
-
-def settled_totals(days: DataFrame, register: DataFrame, match_on: str = "bid_mapping") -> DataFrame:
-    """Hourly substation totals from dated rows, whose points match the register's bids or nodes.
-
-    Days are summed while still wide and unpivoted last, so the join and the shuffle see 24 times fewer
-    rows than the hourly series has.
-    """
-    parts = days.select(
-        midnight("dispatch_date").alias(TIME),
-        F.col("settlement_point").alias(match_on),
-        *(or_zero(number(cell)).alias(cell) for cell in HOUR_COLUMNS),
-        *(number(cell).isNotNull().cast("long").alias(f"n_{cell}") for cell in HOUR_COLUMNS),
-    )
-    summed = add_up(to_substations(parts, bid_links(register, match_on), match_on, null_safe=True))
-    counts = F.array(*(f"n_{cell}" for cell in HOUR_COLUMNS)).alias("counts")
-    hours = summed.select(TIME, SUBSTATION, counts, F.posexplode(F.array(*HOUR_COLUMNS)).alias("hour", TOTAL))
-    return hours.select(
-        add_hours(TIME, F.col("hour")).alias(TIME), SUBSTATION, TOTAL, F.get("counts", "hour").alias("n_values")
-    )

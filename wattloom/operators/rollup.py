@@ -6,89 +6,111 @@ null key. `corrected_totals` and `forecast_outlook` count everything once, and
 `reports.quality.fanout_audit` shows where the two ways differ.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.values import number, or_zero
-from wattloom.operators.joins import fits_broadcast, join_lookup
+from wattloom.operators import day_rows
+from wattloom.operators.day_rows import DAY_START
+from wattloom.operators.joins import join_lookup, union_by_name
 from wattloom.operators.register import bid_links, bid_triples, distinct_pairs, normalize_names, unit_links
 from wattloom.operators.revisions import current_readings, day_ahead_forecasts
 from wattloom.schemas import RENEW_TOTAL, SUBSTATION, SUBSTATION_HOUR, TIME, TOTAL, require_columns
 
-# A raw feed row is copied to at most this many substations. Beyond that the feed is summed first.
-MAX_COPIES = 8
-
-
-def add_up(parts: DataFrame, key: str = SUBSTATION) -> DataFrame:
-    """Sum every other column per time and `key`."""
-    amounts = [name for name in parts.columns if name not in (TIME, key)]
-    return parts.groupBy(TIME, key).agg(*(F.sum(name).alias(name) for name in amounts))
 
+@dataclass(frozen=True)
+class Measure:
+    """How the `value` of a market `table` reaches substations through the register column `key`.
 
-def _can_link_unsummed(links: DataFrame, key: str) -> bool:
-    return fits_broadcast(links) and links.groupBy(key).count().where(F.col("count") > MAX_COPIES).isEmpty()
+    With `summed_by`, which gives the weighted links, it is a total. Otherwise it is the mean over all
+    rows of the substation's distinct keys, and a null key matches nothing.
+    """
 
+    table: str
+    key: str
+    value: str
+    summed_by: Callable[[DataFrame], DataFrame] | None = None
 
-def to_substations(parts: DataFrame, links: DataFrame, key: str, null_safe: bool = False) -> DataFrame:
-    """Re-key rows of a time, a `key` and additive amounts by substation, ready for `add_up`.
+    def rows(self, feed: DataFrame) -> DataFrame:
+        """The feed as a time, a `key` and a `value`."""
+        require_columns(feed, [TIME, self.key, self.value], self.table)
+        return feed.selectExpr(TIME, f"string({self.key}) AS key", f"double({self.value}) AS value")
 
-    Amounts are multiplied by the links' `weight`, if they have one. The rows are first summed per key
-    and time, which shrinks a bid with millions of meters to one row an hour before it meets the join.
-    That shuffle is spared where the links can be broadcast and no key has many substations.
-    """
-    amounts = [name for name in parts.columns if name not in (TIME, key)]
-    parts = parts.where(F.col(TIME).isNotNull())
-    if not _can_link_unsummed(links, key):
-        parts = add_up(parts, key)
-    linked = join_lookup(parts, links, key, null_safe=null_safe)
-    if "weight" in links.columns:
-        linked = linked.withColumns({name: F.col(name) * F.col("weight") for name in amounts})
-    return linked.select(*SUBSTATION_HOUR, *amounts)
-
-
-def mean_parts(feed: DataFrame, key: str, value: str) -> DataFrame:
-    """A feed as the additive amounts of a mean: `<value>_sum` and `<value>_count`."""
-    return require_columns(feed, [TIME, key, value], f"the {value} feed").select(
-        TIME,
-        key,
-        number(value).alias(f"{value}_sum"),
-        number(value).isNotNull().cast("long").alias(f"{value}_count"),
-    )
+    def links(self, register: DataFrame) -> DataFrame:
+        """Each `key` with a substation at which it counts, and as `weight` how often."""
+        key = f"string({self.key}) AS key"
+        if self.summed_by:
+            return self.summed_by(register).selectExpr(key, SUBSTATION, "weight")
+        require_columns(register, [self.key, SUBSTATION], "the register")
+        return register.selectExpr(key, SUBSTATION).dropna().distinct().withColumn("weight", F.lit(1))
 
 
-def mean_of(value: str) -> Column:
-    """The mean, from `mean_parts` that have been added up; null without a value."""
-    return F.try_divide(f"{value}_sum", f"{value}_count").alias(value)
+MEASURES = {
+    TOTAL: Measure("actuals", "bid_mapping", "actual", summed_by=bid_links),
+    RENEW_TOTAL: Measure("renew_forecast", "unit_id", "renew_forecast", summed_by=unit_links),
+    "voltage": Measure("voltages", SUBSTATION, "voltage"),
+    "lmp": Measure("node_lmps", "resource_node", "lmp"),
+    "zonal_demand": Measure("zonal_demand", "zone_id", "zonal_demand"),
+    "zonal_lmp": Measure("zonal_lmps", "zone_id", "zonal_lmp"),
+}
 
 
-def actual_parts(actuals: DataFrame, register: DataFrame) -> DataFrame:
-    """What the readings add to each substation-hour. A reading without a value adds 0."""
-    require_columns(actuals, [TIME, "bid_mapping", "actual"], "the actuals")
-    parts = actuals.select(TIME, "bid_mapping", or_zero(number("actual")).alias(TOTAL))
-    return to_substations(parts, bid_links(register), "bid_mapping", null_safe=True)
+def roll_up(register: DataFrame, feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """Bring feeds, given by the names of their `MEASURES`, to one row per substation and time.
 
+    Each measure gives its column and `n_<name>`, its number of values. Both are null where the feed has
+    no row. A day with any row has all its hours, so callers keep the hours that they need.
 
-def renew_parts(forecasts: DataFrame, register: DataFrame) -> DataFrame:
-    """What the forecasts add to each substation-hour. A forecast without a value adds 0."""
-    require_columns(forecasts, [TIME, "unit_id", "renew_forecast"], "the renewable forecasts")
-    parts = forecasts.select(TIME, "unit_id", or_zero(number("renew_forecast")).alias(RENEW_TOTAL))
-    return to_substations(parts, unit_links(register), "unit_id", null_safe=True)
+    All feeds go through one plan as `day_rows`, with a single join to the register and none between
+    them. The result is partitioned by substation, which later windows and groupings reuse.
+    """
+    rows, links, totals = [], [], []
+    for no, (name, feed) in enumerate(feeds.items()):
+        rows.append(MEASURES[name].rows(feed).withColumn("measure", F.lit(no)))
+        links.append(MEASURES[name].links(register).withColumn("measure", F.lit(no)))
+        totals += [no] if MEASURES[name].summed_by else []
+    keys = ["measure", "key"]
+    days = day_rows.fold(union_by_name(rows), keys, "value")
+    linked = join_lookup(days, union_by_name(links), keys, null_safe=True, spread_by=[DAY_START])
+    values = F.when(F.col("measure").isin(totals), day_rows.sums()).otherwise(day_rows.means())
+    side_by_side = (
+        day_rows.regroup(linked, [SUBSTATION, "measure"])
+        .withColumns({"values": day_rows.sums() if len(totals) == len(feeds) else values, "counts": day_rows.counts()})
+        .repartition(SUBSTATION)
+        .groupBy(SUBSTATION, DAY_START)
+        .pivot("measure", list(range(len(feeds))))
+        .agg(F.first("values").alias("values"), F.first("counts").alias("counts"))
+    )
+    arrays = {name: F.col(f"{no}_values") for no, name in enumerate(feeds)}
+    arrays |= {f"n_{name}": F.col(f"{no}_counts") for no, name in enumerate(feeds)}
+    return day_rows.unfold(side_by_side, [SUBSTATION], arrays)
 
 
-def price_parts(node_prices: DataFrame, register: DataFrame) -> DataFrame:
-    """The `mean_parts` of the price of each substation-hour, from the substation's distinct nodes."""
-    parts = mean_parts(node_prices, "resource_node", "lmp")
-    return to_substations(parts, distinct_pairs(register, "resource_node"), "resource_node")
+def beside_totals(register: DataFrame, actuals: DataFrame, **feeds: DataFrame) -> DataFrame:
+    """Output per substation and time, with further measures beside it. These add and remove no row."""
+    return roll_up(register, {TOTAL: actuals, **feeds}).dropna(subset=TOTAL).select(*SUBSTATION_HOUR, TOTAL, *feeds)
 
 
 def actual_totals(actuals: DataFrame, register: DataFrame) -> DataFrame:
     """Output per substation and time. Resent and corrected readings all count."""
-    return add_up(actual_parts(actuals, register))
+    return beside_totals(register, actuals)
 
 
 def renew_totals(forecasts: DataFrame, register: DataFrame) -> DataFrame:
     """Wind and solar forecast per substation and time. Reissued forecasts all count."""
-    return add_up(renew_parts(forecasts, register))
+    return roll_up(register, {RENEW_TOTAL: forecasts}).select(*SUBSTATION_HOUR, RENEW_TOTAL).dropna()
+
+
+def settled_totals(days: DataFrame, register: DataFrame, match_on: str = "bid_mapping") -> DataFrame:
+    """Hourly totals from dated settlement rows, whose points match the register's bids or its nodes."""
+    points = day_rows.from_wide(days, "dispatch_date", F.col("settlement_point").alias(match_on))
+    points = day_rows.regroup(points.withColumn("weight", F.lit(1)), [match_on])
+    linked = join_lookup(points, bid_links(register, match_on), match_on, null_safe=True, spread_by=[DAY_START])
+    arrays = {TOTAL: day_rows.sums(), "n_values": day_rows.counts()}
+    return day_rows.unfold(day_rows.regroup(linked, [SUBSTATION]), [SUBSTATION], arrays)
 
 
 def corrected_totals(actuals: DataFrame, register: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattloom.functions.values import number
 from wattloom.operators.joins import fits_broadcast, join_lookup, keep_listed
 from wattloom.operators.register import distinct_pairs, normalize_names
-from wattloom.operators.rollup import add_up, mean_of, price_parts
+from wattloom.operators.rollup import roll_up
 from wattloom.schemas import SUBSTATION, TABLES, TIME, require_columns
 from wattloom.sources.storage import materialize, text_table
 
@@ -62,9 +62,8 @@ class Scope:
 
     def lmps(self, node_prices: DataFrame) -> DataFrame:
         """One price per chosen substation and time: the mean over its nodes, and how many it averages."""
-        return add_up(price_parts(node_prices, self.register)).select(
-            SUBSTATION, TIME, mean_of("lmp"), F.col("lmp_count").alias("n_prices")
-        )
+        prices = roll_up(self.register, {"lmp": node_prices}).dropna(subset="n_lmp")
+        return prices.select(SUBSTATION, TIME, "lmp", F.col("n_lmp").alias("n_prices"))
 
     def _keep(self, feed: DataFrame, key: str, value: str) -> DataFrame:
         require_columns(feed, [TIME, key, value], f"the {value} feed")

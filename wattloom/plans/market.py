@@ -73,7 +73,7 @@ FROM ramps QUALIFY rank_no <= 5
 def fuel_mix_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily energy by zone and fuel, by zone, by fuel and for the whole market."""
     tables = MarketTables(spark, data_dir)
-    return output.fuel_mix(tables.actuals, tables.unit_metadata)
+    return output.fuel_mix(actual_totals(tables.actuals, tables.unit_metadata), tables.unit_metadata)
 
 
 FUEL_MIX_ROLLUP_SQL = f"""

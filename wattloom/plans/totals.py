@@ -75,7 +75,7 @@ RENEW_SUBSTATION_TOTAL_SQL = RENEW_TOTALS_TEMPLATE.format(register="FROM unit_me
 def settled_substation_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly substation totals from the billing meters' daily rows."""
     tables = MarketTables(spark, data_dir)
-    return reshape.settled_totals(reshape.with_readable_dates(tables.actuals_wide), tables.unit_metadata)
+    return rollup.settled_totals(reshape.with_readable_dates(tables.actuals_wide), tables.unit_metadata)
 
 
 SETTLED_SUBSTATION_TOTAL_SQL = f"""

@@ -1,10 +1,14 @@
 """Output against prices and demand."""
 
+import operator
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.functions.clock import day_of, week_start
 from wattloom.functions.values import total
+from wattloom.operators import day_rows
+from wattloom.operators.day_rows import DAY_START
 from wattloom.operators.joins import join_lookup, union_by_name
 from wattloom.operators.register import distinct_pairs
 from wattloom.operators.revisions import current_forecasts
@@ -19,8 +23,8 @@ def _usable(feed: DataFrame, key: str, value: str) -> DataFrame:
     return feed.select(TIME, key, value).dropna()
 
 
-def _hourly_mean(feed: DataFrame, key: str, value: str) -> DataFrame:
-    return _usable(feed, key, value).groupBy(TIME, key).agg(F.avg(value).alias(value))
+def _mean_days(feed: DataFrame, key: str, value: str) -> DataFrame:
+    return day_rows.fold(feed, [key], value).select(key, DAY_START, day_rows.means().alias(value))
 
 
 def curtailment(hourly: DataFrame) -> DataFrame:
@@ -55,10 +59,12 @@ def weekly_revenue(hourly: DataFrame) -> DataFrame:
 def daily_basis(node_prices: DataFrame, zone_prices: DataFrame, register: DataFrame) -> DataFrame:
     """How far each node's price departs from its zone's, by day. A wide basis means congestion."""
     zones = distinct_pairs(register, "resource_node", "zone_id")
-    basis = F.col("lmp") - F.col("zonal_lmp")
+    nodes = join_lookup(_mean_days(node_prices, "resource_node", "lmp"), zones, "resource_node", spread_by=[DAY_START])
+    days = nodes.join(_mean_days(zone_prices, "zone_id", "zonal_lmp").hint("merge"), ["zone_id", DAY_START])
+    basis = F.col("basis")
     return (
-        join_lookup(_hourly_mean(node_prices, "resource_node", "lmp"), zones, "resource_node")
-        .join(_hourly_mean(zone_prices, "zone_id", "zonal_lmp"), [TIME, "zone_id"])
+        day_rows.unfold(days, ["resource_node", "zone_id"], {"basis": F.zip_with("lmp", "zonal_lmp", operator.sub)})
+        .dropna(subset="basis")
         .groupBy("resource_node", "zone_id", day_of(TIME).alias(DAY))
         .agg(
             F.count("*").alias("n_hours"),

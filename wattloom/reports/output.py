@@ -7,7 +7,7 @@ from wattloom.functions.clock import day_of, micros
 from wattloom.functions.series import hours_earlier
 from wattloom.operators.joins import join_lookup, keep_listed
 from wattloom.operators.register import capacities, normalize_names, sole_fuel
-from wattloom.operators.rollup import actual_parts, corrected_totals, day_ahead_totals
+from wattloom.operators.rollup import corrected_totals, day_ahead_totals
 from wattloom.schemas import DAY, SUBSTATION, SUBSTATION_HOUR, TIME, TOTAL
 
 RENEWABLE_FUELS = ("solar", "wind")
@@ -62,7 +62,7 @@ def steepest_ramps(totals: DataFrame, top: int = 5) -> DataFrame:
     )
 
 
-def fuel_mix(actuals: DataFrame, register: DataFrame) -> DataFrame:
+def fuel_mix(totals: DataFrame, register: DataFrame) -> DataFrame:
     """Daily energy by zone and fuel, with subtotals. A column that a `grain` sums over holds `all`.
 
     A substation is put in its least zone and has one fuel label, so every grain adds up to the market.
@@ -70,8 +70,7 @@ def fuel_mix(actuals: DataFrame, register: DataFrame) -> DataFrame:
     labels = register.groupBy(SUBSTATION).agg(
         F.coalesce(F.min("zone_id"), F.lit("unknown")).alias("zone_id"), sole_fuel().alias("fuel_type")
     )
-    parts = actual_parts(actuals, register)
-    days = parts.groupBy(SUBSTATION, day_of(TIME).alias(DAY)).agg(F.sum(TOTAL).alias("energy_mwh"))
+    days = totals.groupBy(SUBSTATION, day_of(TIME).alias(DAY)).agg(F.sum(TOTAL).alias("energy_mwh"))
     sets = [[DAY, "zone_id", "fuel_type"], [DAY, "zone_id"], [DAY, "fuel_type"], [DAY]]
     mix = (
         days.join(labels, SUBSTATION)
@@ -82,7 +81,7 @@ def fuel_mix(actuals: DataFrame, register: DataFrame) -> DataFrame:
             F.count("*").alias("n_substations"),
         )
     )
-    # The join is null-safe only so that no filter is inferred for it, and both sides share one scan.
+    # The join is null-safe only so that no filter is inferred for it, and both sides share one roll-up.
     market = days.groupBy(DAY).agg(F.sum("energy_mwh").alias("market_mwh"))
     return join_lookup(mix, market, DAY, null_safe=True, spread_by=["zone_id"]).select(
         DAY,

@@ -9,7 +9,7 @@ from wattloom.functions.values import or_zero, total
 from wattloom.operators.joins import join_lookup, union_by_name
 from wattloom.operators.register import bid_links
 from wattloom.operators.revisions import current_forecasts
-from wattloom.operators.rollup import actual_parts, add_up, forecast_outlook, mean_of, mean_parts
+from wattloom.operators.rollup import forecast_outlook, roll_up
 from wattloom.schemas import SUBSTATION, SUBSTATION_HOUR, TABLES, TIME, TOTAL, ddl
 from wattloom.session import session_with
 from wattloom.sources import storage
@@ -84,15 +84,27 @@ def start_totals(
     ]
 
 
-def _matched_table(spark: SparkSession, folder: str) -> PartitionedTable:
-    schema = f"{KEY_SCHEMA}, {TOTAL} double, voltage_sum double, voltage_count bigint"
+def matched_table(spark: SparkSession, folder: str) -> PartitionedTable:
+    """The table of `start_matching`. It also has the voltages that still wait for their total."""
+    schema = f"{KEY_SCHEMA}, {TOTAL} double, voltage double, n_voltages bigint"
     return PartitionedTable(spark, folder, schema, day_of(TIME))
 
 
 def totals_with_voltages(spark: SparkSession, folder: str) -> DataFrame:
-    """The table of `start_matching`: each total with the mean and number of its voltages so far."""
-    sums = _matched_table(spark, folder).read().where(F.isnotnull(TOTAL))
-    return sums.select(*SUBSTATION_HOUR, TOTAL, mean_of("voltage"), or_zero("voltage_count").alias("n_voltages"))
+    """Each total of `start_matching`, with the mean and number of its voltages so far."""
+    return matched_table(spark, folder).read().dropna(subset=TOTAL)
+
+
+def _add_matches(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    return (
+        union_by_name([stored, arrived])
+        .groupBy(SUBSTATION_HOUR)
+        .agg(
+            F.sum(TOTAL).alias(TOTAL),
+            F.try_divide(F.sum(F.col("voltage") * F.col("n_voltages")), F.sum("n_voltages")).alias("voltage"),
+            or_zero(F.sum("n_voltages")).alias("n_voltages"),
+        )
+    )
 
 
 def start_matching(
@@ -110,10 +122,13 @@ def start_matching(
     voltages = runner.watch(spark, voltages_inbox, "voltages").dropna(subset=SUBSTATION_HOUR)
     both = union_by_name([runner.watch(spark, actuals_inbox, "actuals"), voltages])
 
+    def combine(stored: DataFrame, rows: DataFrame) -> DataFrame:
+        feeds = {TOTAL: rows.where(F.isnull(SUBSTATION)), "voltage": rows.where(F.isnotnull(SUBSTATION))}
+        arrived = roll_up(register, feeds).dropna(how="all", subset=list(feeds))
+        return _add_matches(stored, arrived.withColumnRenamed("n_voltage", "n_voltages"))
+
     def add(rows: DataFrame, batch: int) -> None:
-        readings, measured = rows.where(F.isnull(SUBSTATION)), rows.where(F.isnotnull(SUBSTATION))
-        parts = union_by_name([actual_parts(readings, register), mean_parts(measured, SUBSTATION, "voltage")])
-        _matched_table(spark, folder).merge(batch, parts, lambda *sides: add_up(union_by_name(sides)))
+        matched_table(spark, folder).merge(batch, rows, combine)
 
     return [runner.for_each_batch(both.drop("meter_id", "received_at"), add, folder, every)]
 
