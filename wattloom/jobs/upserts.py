@@ -1,6 +1,7 @@
 """Keeping stored tables current as restatements, corrections and late readings arrive.
 
-Each job rewrites only the partitions that its changes touch, and may be run again after a stop.
+Each job rewrites only the partitions that its changes touch, and may be run again after a stop. The jobs
+on telemetry resume after the last `received_at` they merged, so rows must be added in that order.
 """
 
 import uuid

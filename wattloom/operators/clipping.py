@@ -32,38 +32,43 @@ def _clip_in_tasks(values: DataFrame, deviations: float) -> DataFrame:
     return packed.select(SUBSTATION, clip("voltages").alias("band")).select(SUBSTATION, "band.*")
 
 
+def _measure(kept: DataFrame) -> DataFrame:
+    """The band of the histogram rows still kept. Moments are taken about the last mean, to keep digits."""
+    n, offset = F.col("n"), F.col("voltage") - F.col("mean_kv")
+    shift = F.sum(n * offset) / F.sum(n)
+    variance = F.sum(n * offset * offset) / F.sum(n) - shift * shift
+    return kept.groupBy(SUBSTATION, "n_values", "n_rounds").agg(
+        F.sum(n).alias("n_kept"),
+        (F.first("mean_kv") + shift).alias("mean_kv"),
+        F.sqrt(F.greatest(variance, F.lit(0.0))).alias("sd_kv"),
+        F.min("voltage").alias("least"),
+        F.max("voltage").alias("greatest"),
+    )
+
+
+def _is_near(value: str, deviations: float) -> Column:
+    return F.abs(F.col(value) - F.col("mean_kv")) <= deviations * F.col("sd_kv") + NOISE
+
+
 def _clip_across_tasks(values: DataFrame, deviations: float) -> DataFrame:
-    """Each pass is one aggregation of a histogram. What a substation keeps is always a range of values,
-    so the state between passes is one row for each.
+    """Clip by one aggregation of a histogram per pass.
+
+    What a substation keeps is always a range of values, so the state between passes is one row for each.
     """
     histogram = materialize(values.groupBy(SUBSTATION, "voltage").agg(F.count("*").alias("n")), "histogram")
-    voltage, n, mean = F.col("voltage"), F.col("n"), F.col("mean_kv")
-
-    def measure(kept: DataFrame) -> DataFrame:
-        """Moments are taken about the previous mean, which keeps their digits."""
-        shift = F.sum(n * (voltage - mean)) / F.sum(n)
-        variance = F.sum(n * (voltage - mean) ** 2) / F.sum(n) - shift**2
-        return kept.groupBy(SUBSTATION, "n_values", "n_rounds").agg(
-            F.sum(n).alias("n_kept"),
-            (F.first(mean) + shift).alias("mean_kv"),
-            F.sqrt(F.greatest(variance, F.lit(0.0))).alias("sd_kv"),
-            F.min(voltage).alias("least"),
-            F.max(voltage).alias("greatest"),
-        )
-
-    def is_near(value: Column) -> Column:
-        return F.abs(value - mean) <= deviations * F.col("sd_kv") + NOISE
-
     start = histogram.groupBy(SUBSTATION).agg(
-        F.sum(n).alias("n_values"), F.lit(0).alias("n_rounds"), (F.sum(n * voltage) / F.sum(n)).alias("mean_kv")
+        F.sum("n").alias("n_values"),
+        F.lit(0).alias("n_rounds"),
+        (F.sum(F.col("n") * F.col("voltage")) / F.sum("n")).alias("mean_kv"),
     )
-    bands = materialize(measure(join_lookup(histogram, start, SUBSTATION, spread_by=["voltage"])), "bands")
-    settled = is_near(F.col("least")) & is_near(F.col("greatest"))
+    settled = _is_near("least", deviations) & _is_near("greatest", deviations)
+    stays = F.col("voltage").between(F.col("least"), F.col("greatest")) & _is_near("voltage", deviations)
+
+    bands = materialize(_measure(join_lookup(histogram, start, SUBSTATION, spread_by=["voltage"])), "bands")
     while not bands.where(~settled).isEmpty():
         moving = bands.where(~settled).withColumn("n_rounds", F.col("n_rounds") + 1)
-        stays = voltage.between(F.col("least"), F.col("greatest")) & is_near(voltage)
         kept = join_lookup(histogram, moving, SUBSTATION, where=stays, spread_by=["voltage"])
-        bands = materialize(bands.where(settled).unionByName(measure(kept)), "bands")
+        bands = materialize(bands.where(settled).unionByName(_measure(kept)), "bands")
     return bands.drop("least", "greatest")
 
 

@@ -1,7 +1,9 @@
 """Correlations between the measures of a substation, each search in a single aggregation."""
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +18,9 @@ from wattloom.schemas import FEATURES, RENEW_TOTAL, SUBSTATION, TIME, TOTAL, req
 LAGS = (0, 1, 2, 3, 6, 12, 24, 168)
 
 
-def drop_incomplete_rows(rows: DataFrame, optional: Sequence[str] = ()) -> DataFrame:
-    """The rows without null or NaN in any column but the `optional` ones."""
-    return rows.dropna(subset=[name for name in rows.columns if name not in optional])
+def drop_incomplete_rows(rows: DataFrame) -> DataFrame:
+    """The rows without null or NaN in any column."""
+    return rows.dropna()
 
 
 def drop_zero_totals(rows: DataFrame) -> DataFrame:
@@ -59,6 +61,17 @@ def _pair_labels(labels: Sequence[tuple], *names: str) -> list[Column]:
     return [F.get(F.lit(list(values)), "pair").alias(name) for name, values in zip(names, zip(*labels))]
 
 
+def _present_bits(measures: Sequence[str]) -> Column:
+    """Which of the measures a row has, one bit for each."""
+    return sum((F.isnotnull(number(name)).cast("long") * 2**bit for bit, name in enumerate(measures)), F.lit(0))
+
+
+def _counts(rows: DataFrame) -> Column:
+    """Whether a row would survive `drop_incomplete_rows` and `drop_zero_totals`."""
+    values = (number(name) if kind in ("double", "float") else name for name, kind in rows.dtypes)
+    return reduce(and_, map(F.isnotnull, values), F.col(TOTAL) != 0)
+
+
 def most_correlated(
     merged: DataFrame,
     target: str = TOTAL,
@@ -77,15 +90,11 @@ def most_correlated(
     if not candidates:
         raise ValueError(f"there is no measure to correlate with {target}")
 
-    # Rows are grouped by which optional measures they have, as bits. The rows that count are those with
-    # every bit seen in their group, so the others take part too, but without a value for the target.
-    has = sum((number(name).isNotNull().cast("long") * 2**bit for bit, name in enumerate(optional)), F.lit(0))
-    counts = F.col(TOTAL) != 0
-    for name, kind in merged.drop(*optional).dtypes:
-        counts &= (number(name) if kind in ("double", "float") else F.col(name)).isNotNull()
-    for key in by:
-        merged = merged.where(F.col(key).isNotNull())
-    rows = merged.withColumns({"has": has, target: F.when(counts, F.col(target))})
+    # Each set of optional measures is scored apart, and only the fullest set of a group is kept. Rows
+    # that do not count still show which measures the group has, so they stay, without their target.
+    rows = (merged.dropna(subset=list(by)) if by else merged).withColumns(
+        {"has": _present_bits(optional), target: F.when(_counts(merged.drop(*optional)), F.col(target))}
+    )
     scores = correlate(rows, [*by, "has"], [(target, number(name)) for name in candidates], min_span=0)
 
     feature = F.get(F.lit(candidates), "pair").alias("feature")

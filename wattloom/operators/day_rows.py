@@ -9,7 +9,7 @@ Times are kept exactly: a stamp at 14:30 goes to hour 14 of a day row that start
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wattloom.functions.clock import add_hours, midnight
@@ -22,13 +22,25 @@ SUMS = tuple(f"sum_{hour}" for hour in range(24))
 COUNTS = tuple(f"count_{hour}" for hour in range(24))
 
 
+def _by_day(rows: DataFrame, keys: Sequence[str], value: str) -> GroupedData:
+    timed = rows.where(F.isnotnull(TIME)).select(*keys, TIME, F.hour(TIME).alias("hour"), number(value).alias("value"))
+    return timed.groupBy(*keys, add_hours(TIME, -F.col("hour")).alias(DAY_START))
+
+
+def _for_each_hour(aggregate: str) -> list[Column]:
+    return [F.expr(f"{aggregate} FILTER (WHERE hour = {hour})") for hour in range(24)]
+
+
 def fold(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The day rows of a feed for each combination of `keys`. Rows without a time are left out."""
-    timed = rows.where(F.isnotnull(TIME)).select(*keys, TIME, F.hour(TIME).alias("hour"), number(value).alias("value"))
-    return timed.groupBy(*keys, add_hours(TIME, -F.col("hour")).alias(DAY_START)).agg(
-        *(F.expr(f"sum(nvl(value, 0)) FILTER (WHERE hour = {hour}) AS {name}") for hour, name in enumerate(SUMS)),
-        *(F.expr(f"count(value) FILTER (WHERE hour = {hour}) AS {name}") for hour, name in enumerate(COUNTS)),
-    )
+    slots = _for_each_hour("sum(nvl(value, 0))") + _for_each_hour("count(value)")
+    return _by_day(rows, keys, value).agg(*slots).toDF(*keys, DAY_START, *SUMS, *COUNTS)
+
+
+def day_arrays(feed: DataFrame, key: str, value: str, function: str) -> DataFrame:
+    """Per key and day, an array by hour of a SQL aggregate `function` of the values, such as `max`."""
+    days = _by_day(feed.where(F.isnotnull(key)), [key], value)
+    return days.agg(F.array(_for_each_hour(f"{function}(value)")).alias(value))
 
 
 def from_wide(wide: DataFrame, day: str, *keys: Column) -> DataFrame:
@@ -69,7 +81,7 @@ def unfold(days: DataFrame, keys: Sequence[str], arrays: Mapping[str, Column]) -
     )
 
 
-def hourly_means(feed: DataFrame, key: str, value: str) -> DataFrame:
-    """The mean of a feed per key and time, where it has all three. The result is partitioned by key."""
-    days = fold(feed.dropna(subset=key), [key], value).select(key, DAY_START, means().alias(value))
-    return unfold(days.repartition(key), [key], {value: F.col(value)}).dropna(subset=value)
+def per_hour(feed: DataFrame, key: str, value: str, function: str) -> DataFrame:
+    """`day_arrays` as one row for each key and time that has a value, partitioned by key."""
+    days = day_arrays(feed, key, value, function).repartition(key)
+    return unfold(days, [key], {value: F.col(value)}).dropna(subset=value)

@@ -6,10 +6,10 @@ null key. `corrected_totals` and `forecast_outlook` count everything once, and
 `reports.quality.fanout_audit` shows where the two ways differ.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.values import number, or_zero
@@ -58,6 +58,18 @@ MEASURES = {
 }
 
 
+def _numbered(tables: Iterable[DataFrame]) -> DataFrame:
+    return union_by_name(rows.withColumn("measure", F.lit(no)) for no, rows in enumerate(tables))
+
+
+def _hourly_values(measures: Sequence[Measure]) -> Column:
+    """A day row's sums or means, by its `measure`. Without any mean, Spark need not compute the counts."""
+    averaged = [no for no, measure in enumerate(measures) if not measure.summed_by]
+    if not averaged:
+        return day_rows.sums()
+    return F.when(F.col("measure").isin(averaged), day_rows.means()).otherwise(day_rows.sums())
+
+
 def roll_up(register: DataFrame, feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Bring feeds, given by the names of their `MEASURES`, to one row per substation and time.
 
@@ -67,18 +79,13 @@ def roll_up(register: DataFrame, feeds: Mapping[str, DataFrame]) -> DataFrame:
     All feeds go through one plan as `day_rows`, with a single join to the register and none between
     them. The result is partitioned by substation, which later windows and groupings reuse.
     """
-    rows, links, totals = [], [], []
-    for no, (name, feed) in enumerate(feeds.items()):
-        rows.append(MEASURES[name].rows(feed).withColumn("measure", F.lit(no)))
-        links.append(MEASURES[name].links(register).withColumn("measure", F.lit(no)))
-        totals += [no] if MEASURES[name].summed_by else []
-    keys = ["measure", "key"]
-    days = day_rows.fold(union_by_name(rows), keys, "value")
-    linked = join_lookup(days, union_by_name(links), keys, null_safe=True, spread_by=[DAY_START])
-    values = F.when(F.col("measure").isin(totals), day_rows.sums()).otherwise(day_rows.means())
+    measures, keys = [MEASURES[name] for name in feeds], ["measure", "key"]
+    rows = _numbered(measure.rows(feed) for measure, feed in zip(measures, feeds.values()))
+    links = _numbered(measure.links(register) for measure in measures)
+    linked = join_lookup(day_rows.fold(rows, keys, "value"), links, keys, null_safe=True, spread_by=[DAY_START])
     side_by_side = (
         day_rows.regroup(linked, [SUBSTATION, "measure"])
-        .withColumns({"values": day_rows.sums() if len(totals) == len(feeds) else values, "counts": day_rows.counts()})
+        .withColumns({"values": _hourly_values(measures), "counts": day_rows.counts()})
         .repartition(SUBSTATION)
         .groupBy(SUBSTATION, DAY_START)
         .pivot("measure", list(range(len(feeds))))

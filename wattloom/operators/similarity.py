@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.moments import NOISE, RANKING_DECIMALS
 from wattloom.operators.correlation import drop_zero_totals
-from wattloom.operators.day_rows import hourly_means
+from wattloom.operators.day_rows import per_hour
 from wattloom.operators.joins import join_lookup
 from wattloom.operators.register import distinct_pairs
 from wattloom.schemas import SUBSTATION, TIME, TOTAL
@@ -145,6 +145,6 @@ def closest_nodes(
     totals: DataFrame, node_prices: DataFrame, register: DataFrame, top: int = 3, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """The nodes of the same zone whose price correlates most, either way, with a substation's output."""
-    prices = hourly_means(node_prices, "resource_node", "lmp")
+    prices = per_hour(node_prices, "resource_node", "lmp", "avg")
     ranked = _search(totals, _pack(prices, "resource_node", "lmp"), register, top, block_size)
     return ranked.withColumnRenamed("candidate", "resource_node")

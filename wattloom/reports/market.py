@@ -23,10 +23,6 @@ def _usable(feed: DataFrame, key: str, value: str) -> DataFrame:
     return feed.select(TIME, key, value).dropna()
 
 
-def _mean_days(feed: DataFrame, key: str, value: str) -> DataFrame:
-    return day_rows.fold(feed, [key], value).select(key, DAY_START, day_rows.means().alias(value))
-
-
 def curtailment(hourly: DataFrame) -> DataFrame:
     """Per substation and day, the forecast wind and solar energy not produced at negative prices."""
     shortfall = F.greatest(F.col(RENEW_TOTAL) - F.greatest(TOTAL, F.lit(0.0)), F.lit(0.0))
@@ -59,8 +55,9 @@ def weekly_revenue(hourly: DataFrame) -> DataFrame:
 def daily_basis(node_prices: DataFrame, zone_prices: DataFrame, register: DataFrame) -> DataFrame:
     """How far each node's price departs from its zone's, by day. A wide basis means congestion."""
     zones = distinct_pairs(register, "resource_node", "zone_id")
-    nodes = join_lookup(_mean_days(node_prices, "resource_node", "lmp"), zones, "resource_node", spread_by=[DAY_START])
-    days = nodes.join(_mean_days(zone_prices, "zone_id", "zonal_lmp").hint("merge"), ["zone_id", DAY_START])
+    node_days = day_rows.day_arrays(node_prices, "resource_node", "lmp", "avg")
+    zone_days = day_rows.day_arrays(zone_prices, "zone_id", "zonal_lmp", "avg").hint("merge")
+    days = join_lookup(node_days, zones, "resource_node", spread_by=[DAY_START]).join(zone_days, ["zone_id", DAY_START])
     basis = F.col("basis")
     return (
         day_rows.unfold(days, ["resource_node", "zone_id"], {"basis": F.zip_with("lmp", "zonal_lmp", operator.sub)})

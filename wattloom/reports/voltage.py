@@ -1,24 +1,25 @@
 """Stuck sensors and gaps in the voltage series."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattloom.functions.clock import hour_number, hour_start
+from wattloom.functions.clock import floor_hour, hour_number, hour_start
 from wattloom.functions.series import run_label
+from wattloom.operators.day_rows import per_hour
 from wattloom.operators.register import normalize_names
 from wattloom.schemas import SUBSTATION, TIME
 
 
-def _per_hour(voltages: DataFrame, value: Column) -> DataFrame:
-    """One value per substation and hour, so that a window never holds more than the calendar."""
-    usable = normalize_names(voltages.dropna(subset=[TIME, SUBSTATION, "voltage"]))
-    return usable.groupBy(SUBSTATION, hour_number(TIME).alias("hour")).agg(value.alias("voltage"))
+def _per_hour(voltages: DataFrame, function: str) -> DataFrame:
+    """One value per substation and whole `hour`, so that a window never holds more than the calendar."""
+    floored = normalize_names(voltages).withColumn(TIME, floor_hour(TIME))
+    return per_hour(floored, SUBSTATION, "voltage", function).withColumn("hour", hour_number(TIME))
 
 
 def stuck_runs(voltages: DataFrame, min_hours: int = 6) -> DataFrame:
     """Runs of at least `min_hours` consecutive hours with exactly the same greatest voltage."""
     return (
-        _per_hour(voltages, F.max("voltage"))
+        _per_hour(voltages, "max")
         .withColumn("run", run_label("hour", SUBSTATION, "voltage"))
         .groupBy(SUBSTATION, "voltage", "run")
         .agg(F.min("hour").alias("first"), F.max("hour").alias("last"), F.count("*").alias("n_hours"))
@@ -39,7 +40,7 @@ def fill_gaps(voltages: DataFrame, max_gap_hours: int = 6) -> DataFrame:
     Gaps of up to `max_gap_hours` are `interpolated` on a straight line. Longer ones stay null.
     """
     in_order = Window.partitionBy(SUBSTATION).orderBy("hour")
-    measured = _per_hour(voltages, F.avg("voltage")).withColumns(
+    measured = _per_hour(voltages, "avg").withColumns(
         {
             "stride": F.coalesce(F.lead("hour").over(in_order) - F.col("hour"), F.lit(1)),
             "rise": F.lead("voltage").over(in_order) - F.col("voltage"),

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 Result = TypeVar("Result")
 
 CONCURRENT_ACTIONS = 8
+# Whatever the cluster's defaults, a write replaces all partitions and leaves the mark for `is_complete`.
+WHOLE_TABLE = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -101,7 +103,7 @@ def clustered(rows: DataFrame, partition: str, *then_by: str) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a Parquet table in place of any earlier one, and return it as read back."""
-    rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", partition_by)
+    rows.write.options(**WHOLE_TABLE).parquet(path, "overwrite", partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 

@@ -56,9 +56,11 @@ def start_totals(
     The first run fixes the number of state stores, and each is committed in every batch. Set
     `state_partitions` to about the number of cores if the session has far more shuffle partitions.
     """
+    # In update mode a batch without data has nothing to emit, so closed hours can wait for the next one.
+    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
     if state_partitions:
-        spark = session_with(spark, {"spark.sql.shuffle.partitions": str(state_partitions)})
-    readings = runner.watch(spark, inbox, "actuals")
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    readings = runner.watch(session_with(spark, settings), inbox, "actuals")
     too_late = F.col("received_at") > add_hours(TIME, open_hours)
     reason = F.when(F.isnull(TIME), "no time").when(too_late, "too late")
     timely = _closing_after(readings.where(~too_late), open_hours)
@@ -72,10 +74,9 @@ def start_totals(
     def upsert(changed: DataFrame, batch: int) -> None:
         # Spark commits the state of a batch only as it is read, so even one that is stored is read.
         with storage.cached(changed):
-            if changed.count():
-                totals_table(spark, folder).merge(
-                    batch, changed, lambda stored, new: stored.join(new, SUBSTATION_HOUR, "left_anti").unionByName(new)
-                )
+            table = totals_table(spark, folder)
+            days = table.touched_by(changed)
+            table.rewrite(batch, lambda: table.read(days).join(changed, SUBSTATION_HOUR, "left_anti").union(changed))
 
     set_aside = readings.withColumn("reason", reason).dropna(subset="reason")
     return [
