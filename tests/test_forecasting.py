@@ -41,8 +41,9 @@ def sets(table):
 
 
 @pytest.fixture(scope="module")
-def folder(sets, tmp_path_factory) -> str:
-    forecasting.train_models(sets, folder := str(tmp_path_factory.mktemp("models")))
+def folder(spark, sets, tmp_path_factory) -> str:
+    folder = str(tmp_path_factory.mktemp("models"))
+    forecasting.train_models(sets, folder, studies=spark.range(1, 6).toDF("study_id"))
     return folder
 
 
@@ -73,7 +74,7 @@ def test_saved_models_learn_the_signal_and_skip_short_studies(spark, sets, folde
     assert report[1].test_mae < 0.2 * report[1].baseline_mae
     assert report[3].test_mae == 0
     assert report[4][2:] == (60, 0, None, None)
-    assert bag(spark.read.parquet(f"{folder}/skipped")) == bag([(2, 47)])
+    assert bag(spark.read.parquet(f"{folder}/skipped")) == bag([(2, 47), (5, 0)])
 
 
 def test_forecasts_depend_on_neither_test_targets_nor_row_order_nor_saving(sets, folder, tmp_path):

@@ -84,3 +84,10 @@ def test_a_strict_run_stops_before_it_writes(spark, tmp_path, text, error):
     with pytest.raises(error):
         publish_hourly_series(spark, str(tmp_path / "a.csv"), [str(tmp_path / "x")], strict=True)
     assert not (tmp_path / "x").exists()
+
+
+def test_an_output_folder_may_not_hold_the_input(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(wide_file(("2024-02-29", "A", "1")))
+    with pytest.raises(ValueError, match="would replace the input"):
+        publish_hourly_series(spark, str(tmp_path / "a.csv"), [tmp_path.as_uri()])
+    assert (tmp_path / "a.csv").exists()

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import product
 
 from pyspark.sql import SparkSession
 
@@ -28,11 +29,15 @@ def publish_hourly_series(
     first output. With `strict` such a row stops the job instead, before anything is written. The input
     is parsed once and the series sorted once, however many copies there are.
     """
-    outputs = wide_csv.path_list(outputs)
+    inputs, outputs = wide_csv.path_list(inputs), wide_csv.path_list(outputs)
+    quarantine = quarantine or f"{outputs[0].rstrip('/')}_quarantine"
+    for path, folder in product(inputs, [*outputs, quarantine]):
+        if storage.is_inside(spark, path, folder):
+            raise ValueError(f"writing to {folder} would replace the input {path}")
     with storage.cached(wide_csv.check_wide(wide_csv.read_wide(spark, inputs, multi_line))) as checked:
         rejected = wide_csv.rejected_days(checked)
         if strict and (row := rejected.first()):
             raise UnreadableRowError(f"{row.reason} in the row of {row.settlement_point!r} on {row.dispatch_date!r}")
-        storage.write_table(rejected, quarantine or f"{outputs[0].rstrip('/')}_quarantine")
+        storage.write_table(rejected, quarantine)
         with storage.cached(sort_by_time(unpivot_hours(wide_csv.accepted_days(checked)))) as series:
             storage.run_together(spark, [partial(wide_csv.write_series, series, folder) for folder in outputs])

@@ -35,6 +35,16 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def is_inside(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether the path is the folder or lies under it, however the two are spelled."""
+
+    def qualified(name: str) -> str:
+        file_system, location = _locate(spark, name)
+        return f"{file_system.makeQualified(location).toString().rstrip('/')}/"
+
+    return qualified(path).startswith(qualified(folder))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder, hidden ones aside; none if the folder is absent."""
     file_system, location = _locate(spark, folder)
