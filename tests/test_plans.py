@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, hour, plan_of
 from wattloom.operators import day_rows
-from wattloom.operators.joins import SALTS, join_lookup
+from wattloom.operators.joins import DEFAULT_SALTS, join_lookup
 from wattloom.plans.catalog import QUERIES
 from wattloom.sources.storage import scratch_folder
 
@@ -72,7 +72,7 @@ def test_one_busy_key_is_joined_in_many_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
-    session.conf.set("spark.sql.shuffle.partitions", SALTS)
+    session.conf.set("spark.sql.shuffle.partitions", DEFAULT_SALTS)
     facts = session.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id % 1000) AS key")
     joined = join_lookup(facts, session.range(1000).toDF("key"), "key", spread_by=["id"])
     sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]

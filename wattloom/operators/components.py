@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.values import or_zero
-from wattloom.operators.joins import join_lookup
+from wattloom.operators.joins import join_large_lookup
 from wattloom.operators.register import distinct_pairs
 from wattloom.schemas import SUBSTATION
 from wattloom.sources.storage import materialize
@@ -17,13 +17,13 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Re-attach every node's greater neighbours to its least neighbour."""
     least = _least_neighbours(edges).withColumnRenamed("high", "low")
-    moved = join_lookup(edges, least, "low", "left", spread_by=["high"])
+    moved = join_large_lookup(edges, least, "low", "left", spread_by=["high"])
     return moved.select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Re-attach every node, and its lesser neighbours, to the least of them."""
-    moved = join_lookup(edges, _least_neighbours(edges), "high", spread_by=["low"])
+    moved = join_large_lookup(edges, _least_neighbours(edges), "high", spread_by=["low"])
     high = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return moved.select(high.alias("high"), F.col("least").alias("low")).distinct()
 
@@ -56,7 +56,7 @@ def bid_groups(register: DataFrame) -> DataFrame:
     pairs = distinct_pairs(register, "bid_mapping")
     anchors = pairs.groupBy("bid_mapping").agg(F.min(SUBSTATION).alias("low"))
     edges = (
-        join_lookup(pairs, anchors, "bid_mapping", spread_by=[SUBSTATION])
+        join_large_lookup(pairs, anchors, "bid_mapping", spread_by=[SUBSTATION])
         .select(F.col(SUBSTATION).alias("high"), "low")
         .where(F.col("high") != F.col("low"))
     )
@@ -73,4 +73,4 @@ def bid_groups(register: DataFrame) -> DataFrame:
     groups = members.groupBy("group_name").agg(
         F.count("*").alias("n_substations"), or_zero(F.sum("n_anchored")).alias("n_bids")
     )
-    return join_lookup(members.select(SUBSTATION, "group_name"), groups, "group_name", spread_by=[SUBSTATION])
+    return join_large_lookup(members.select(SUBSTATION, "group_name"), groups, "group_name", spread_by=[SUBSTATION])

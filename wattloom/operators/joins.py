@@ -8,17 +8,29 @@ from pyspark.sql import functions as F
 
 from wattloom.schemas import SUBSTATION, TIME
 
+SALTS_SETTING = "spark.wattloom.join.salts"
 # A lookup has a row per key and a feed a row per key and hour, so this many copies of it stay cheap.
-SALTS = 32
+DEFAULT_SALTS = 32
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark sizes the rows within `spark.sql.autoBroadcastJoinThreshold`. Runs no job.
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions to which the rows' session shuffles."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    The size comes from the files behind the plan. Rows of unknown size never fit.
-    """
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark works out from the files behind the plan, huge if unknown. Runs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark sizes the rows within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(rows) <= limit
+
+
+def _salts(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(SALTS_SETTING, str(DEFAULT_SALTS)))
 
 
 def join_lookup(
@@ -34,9 +46,10 @@ def join_lookup(
     """Join facts to a much smaller table: `inner`, `left`, `left_semi` or `left_anti`.
 
     The register, the studies and the exclusion periods all grow with the market, so a lookup is
-    broadcast only while it fits. Beyond that the join is salted: each key's facts are dealt to `SALTS`
-    tasks by a hash of the `spread_by` columns, which is the same when a task is retried. Adaptive
-    execution splits whatever is still too large. `where` is a further condition on both sides.
+    broadcast only while it fits. Beyond that the join is salted: each key's facts are dealt to
+    `spark.wattloom.join.salts` tasks by a hash of the `spread_by` columns, which is the same when a task
+    is retried. Adaptive execution splits whatever is still too large. `where` is a further condition
+    on both sides.
     """
     renamed = {key: f"lookup_{key}" for key in ([on] if isinstance(on, str) else on)}
     lookup = lookup.withColumnsRenamed(renamed)
@@ -46,11 +59,29 @@ def join_lookup(
     if fits_broadcast(lookup):
         lookup = F.broadcast(lookup)
     else:
-        lookup = lookup.withColumn("lookup_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        matches &= F.pmod(F.hash(*spread_by), F.lit(SALTS)) == F.col("lookup_salt")
+        salts = _salts(facts)
+        lookup = lookup.withColumn("lookup_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        matches &= F.pmod(F.hash(*spread_by), F.lit(salts)) == F.col("lookup_salt")
     return facts.join(lookup, matches, how).drop(*renamed.values(), "lookup_salt")
 
 
+def join_large_lookup(
+    facts: DataFrame, lookup: DataFrame, on: str, how: str = "inner", *, spread_by: Sequence[str]
+) -> DataFrame:
+    """An `inner` or `left` join to a table that has a row per key and may be as large as the facts.
+
+    The join is salted, but a lookup row is copied only to the salts that its key's facts have. A rare
+    key costs one copy and a hot key spreads over all shuffle partitions. The facts are read twice.
+    """
+    if fits_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), on, how)
+    salts = max(_salts(facts), shuffle_partitions(facts))
+    facts = facts.withColumn("lookup_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
+    needed = facts.groupBy(on).agg(F.collect_set("lookup_salt").alias("lookup_salt"))
+    copies = lookup.join(needed, on).withColumn("lookup_salt", F.explode("lookup_salt"))
+    return facts.join(copies, [on, "lookup_salt"], how).drop("lookup_salt")
+
+
 def keep_listed(facts: DataFrame, listing: DataFrame, key: str, spread_by: Sequence[str] = (TIME,)) -> DataFrame:
     """The facts whose `key` occurs in `listing`, each once however often it occurs. Null matches null."""
     keys = listing.select(key)
@@ -76,4 +107,4 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution goes by input size and would otherwise leave that work to a few tasks.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows), *keys)

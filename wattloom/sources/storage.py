@@ -12,6 +12,8 @@ from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from wattloom.session import session_with
+
 Result = TypeVar("Result")
 
 CONCURRENT_ACTIONS = 8
@@ -122,6 +124,19 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return write_table(rows, scratch_folder(rows.sparkSession, label))
 
 
+def materialize_and_release(rows: DataFrame, label: str) -> DataFrame:
+    """`materialize`, and free the plan's shuffle files at once instead of at some later garbage collection."""
+    spark, view = rows.sparkSession, f"wattloom_{uuid.uuid4().hex}"
+    folder = scratch_folder(spark, label)
+    tidy = session_with(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+    rows.createGlobalTempView(view)
+    try:
+        write_table(tidy.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}"), folder)
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for the actions in a block. Lineage stays, so lost blocks are computed again."""
