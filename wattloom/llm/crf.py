@@ -29,7 +29,7 @@ def viterbi(emissions: Sequence[float], transitions: Sequence[Sequence[float]])
         best_0, best_1 = max(best_0 + stay_0, best_1 + fall), max(best_0 + rise, best_1 + stay_1) + emission
     labels = [best_1 > best_0]
     for choices in reversed(came_from):
-        labels.append(choices[labels[-1]])
+        labels.append(choices[1] if labels[-1] else choices[0])
     return labels[::-1]
 
 

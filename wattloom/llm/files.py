@@ -2,27 +2,19 @@
 
 import io
 import posixpath
-import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import SparkSession
 
 from wattloom.sources.storage import list_names, make_folder
+from wattloom.sources.task_files import locate_file
 
 BUFFER_BYTES = 1 << 20
 
 
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a path as Hadoop spells it."""
-    if local := re.fullmatch(r"(?:file:(?://)?)?(/.*)", path):
-        return fs.LocalFileSystem(), local[1]
-    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", path))
-
-
 def new_folder(spark: SparkSession, folder: str) -> None:
     """Create an output folder. One that holds anything is refused, so that nothing is replaced or mixed in."""
     if list_names(spark, folder):
@@ -33,7 +25,7 @@ def new_folder(spark: SparkSession, folder: str) -> None:
 @contextmanager
 def publishing(path: str) -> Iterator[pa.NativeFile]:
     """Write a file under a hidden name and move it into place, so that a lost task leaves no half of one."""
-    file_system, final = _locate(path)
+    file_system, final = locate_file(path)
     hidden = posixpath.join(posixpath.dirname(final), f".{uuid.uuid4().hex}.tmp")
     with file_system.open_output_stream(hidden, compression=None, buffer_size=BUFFER_BYTES) as stream:
         yield stream
@@ -42,5 +34,5 @@ def publishing(path: str) -> Iterator[pa.NativeFile]:
 
 def open_file(path: str) -> io.BufferedReader:
     """Open a file for reading and seeking."""
-    file_system, location = _locate(path)
+    file_system, location = locate_file(path)
     return io.BufferedReader(file_system.open_input_file(location), BUFFER_BYTES)
