@@ -36,11 +36,12 @@ def _letter_words(texts: pa.Array) -> Words:
 
 
 def _ngrams(words: pa.Array, order: int) -> tuple[pa.Array, np.ndarray]:
-    """The n-grams of words with a space at each end, and the word that each comes from.
+    """The n-grams of words, and the word that each comes from. From order 2 on, a word has a space at each end.
 
     Every `order`-th n-gram follows on from the one before, so they are views of the words' own bytes.
     """
-    padded = pc.binary_join_element_wise(" ", words.cast(pa.string()), " ", "")
+    space = " " if order > 1 else ""
+    padded = pc.binary_join_element_wise(space, words.cast(pa.string()), space, "")
     data = padded.buffers()[2][: pc.sum(pc.binary_length(padded)).as_py()]
     starts = np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80)
     bounds = np.append(starts, len(data)).astype(np.int32)
