@@ -95,14 +95,14 @@ def _write_file(blocks: Iterator[pa.Table], folder: str) -> Iterator[Columns]:
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, block_ids: int = BLOCK_IDS
+    docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, block_ids: int = BLOCK_IDS, n_files: int = 0
 ) -> DataFrame:
     """Encode every text, end it with `end_id`, and write the ids in the order of the integer `doc_id`.
 
-    Returns the table of blocks. There is a file for each shuffle partition that has rows, and `folder`
-    must be empty or new. A null or blank text is just the end id. Null ids come first, rows with the
-    same id follow a hash of their texts, and repeated rows are all written. A document is never cut, so
-    a very long one makes a larger block. No rows give no files. Other columns are ignored.
+    Returns the table of blocks. There are up to `n_files` files, by default as many as Spark sees fit, and
+    `folder` must be empty or new. A null or blank text is just the end id. Null ids come first, rows with
+    the same id follow a hash of their texts, and repeated rows are all written. A document is never cut,
+    so a very long one makes a larger block. No rows give no files. Other columns are ignored.
     """
     if block_ids < 1 or not 0 <= end_id < range_coder.MAX_IDS:
         raise ValueError(f"block_ids must be positive, and end_id at least 0 and below {range_coder.MAX_IDS}")
@@ -111,7 +111,7 @@ def write_token_files(
     new_folder(spark, folder)
     order = (DOC_ID, F.xxhash64(TEXT))
     texts = docs.select(F.col(DOC_ID).cast("long"), F.col(TEXT).cast("string"))
-    texts = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    texts = texts.repartitionByRange(*([n_files] if n_files else []), *order).sortWithinPartitions(*order)
     written = map_batches(texts, lambda batches: _write_file(blocks_of(batches), folder), BLOCKS)
     return write_table(written, f"{folder}/blocks")
 

@@ -2,6 +2,9 @@
 
 import json
 import os
+import re
+import string
+from array import array
 from itertools import chain
 from pathlib import Path
 
@@ -18,32 +21,29 @@ from wattloom.llm.words import split_words
 # Each worker remembers the ids of so many words. Those that it meets first are the frequent ones.
 REMEMBERED_WORDS = 400_000
 LONGEST_REMEMBERED = 64
-WORDS_PER_CALL = 256
-# The split pattern of word-level BPE tokenizers. None of its matches holds white space.
+# What word-level BPE tokenizers do before their model. None of the steps looks across white space.
 WORD_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+WORD_LEVEL_STEPS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+    {"type": "Split", "pattern": {"Regex": WORD_PIECES}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+# Those steps treat each of these characters on its own, and keep a run of either kind as one piece.
+PLAIN_LETTERS = "".join(letter for letter in map(chr, range(0x530)) if letter.lower().isalpha())
+PLAIN_MARKS = re.sub("['<]", "", string.punctuation)
+PLAIN_WORD = re.compile(f"([{PLAIN_LETTERS}]*+)([{re.escape(PLAIN_MARKS)}]*+)")
 
 
 def encodes_words_apart(definition: dict) -> bool:
-    """Whether a tokenizer is known to drop white space and never look across it.
-
-    A text's ids are then those of its words one after another, and a word has to be encoded only once.
-    """
-
-    def steps(part: str, plural: str) -> list[dict]:
-        return definition[part].get(plural, [definition[part]]) if definition.get(part) else []
-
-    keeps_pieces = {"type": "Split", "pattern": {"Regex": WORD_PIECES}, "behavior": "Removed", "invert": True}
-    squeezes_space = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
-    splitters = steps("pre_tokenizer", "pretokenizers")
-    return (
-        splitters[:1] == [keeps_pieces]
-        and all(step["type"] == "ByteLevel" for step in splitters[1:])
-        and all(
-            step in ({"type": "NFC"}, {"type": "Lowercase"}, squeezes_space)
-            for step in steps("normalizer", "normalizers")
-        )
-        and all(token["content"].split() == [token["content"]] for token in definition["added_tokens"])
-    )
+    """Whether a text's ids are known to be those of its words, so that a word has to be encoded only once."""
+    steps = [
+        *(definition["normalizer"] or {}).get("normalizers", []),
+        *(definition["pre_tokenizer"] or {}).get("pretokenizers", []),
+    ]
+    added = (token["content"] for token in definition["added_tokens"])
+    return steps == WORD_LEVEL_STEPS and all(re.fullmatch(r"<\S*", content) for content in added)
 
 
 class TextEncoder:
@@ -56,6 +56,8 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._by_word = by_word
         self._remembered: dict[str, bytes] = {}
+        self._tokenize_piece = self._tokenizer.model.tokenize
+        self._spellings = {ord(plain): self._as_piece(plain) for plain in PLAIN_LETTERS + PLAIN_MARKS if by_word}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All the texts' ids, and their offsets. A null text has none."""
@@ -71,19 +73,22 @@ class TextEncoder:
     def _look_up(self, words: list[str]) -> list[bytes]:
         packed = list(map(self._remembered.get, words))
         unknown = [place for place, ids in enumerate(packed) if ids is None]
-        for start in range(0, len(unknown), WORDS_PER_CALL):
-            places = unknown[start : start + WORDS_PER_CALL]
-            for place, ids in zip(places, self._encode_words([words[place] for place in places])):
-                packed[place] = ids
+        for place in unknown:
+            packed[place] = self._encode_word(words[place])
         room = unknown[: max(REMEMBERED_WORDS - len(self._remembered), 0)]
         self._remembered.update((words[i], packed[i]) for i in room if len(words[i]) <= LONGEST_REMEMBERED)
         return packed
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, np.int32).tobytes()
-        cuts = (4 * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))).tolist()
-        return [ids[start:end] for start, end in zip(cuts, cuts[1:])]
+    def _encode_word(self, word: str) -> bytes:
+        """A plain word's pieces go straight to the model, which takes a third of the time of all the steps."""
+        if not (plain := PLAIN_WORD.fullmatch(word)):
+            return array("i", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        pieces = [piece.translate(self._spellings) for piece in plain.groups() if piece]
+        return array("i", [token.id for piece in pieces for token in self._tokenize_piece(piece)]).tobytes()
+
+    def _as_piece(self, character: str) -> str:
+        ((piece, _),) = self._tokenizer.pre_tokenizer.pre_tokenize_str(self._tokenizer.normalizer.normalize_str(character))
+        return piece
 
 
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
