@@ -59,6 +59,8 @@ def _any_of(lists: Iterable[str]) -> str:
 
 
 _SHAPED = "|".join(PATTERNS.values())
+# Nearly every such entity has or follows one of these, which are quick to look for.
+_CUE = "[0123456789@:=_-]"
 _GIVEN = {kind: _any_of(scripts.values()) for kind, scripts in GIVEN_NAMES.items()}
 _TITLE = rf"{_any_of(TITLES.values())}\.? "
 _NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}\p{L}{0,29}(?:-\p{Lu}\p{L}{1,29})?"
@@ -96,7 +98,7 @@ def iban_remainder(iban: Column) -> Column:
 
 def has_shaped_entity(text: Column) -> Column:
     """Whether anything in the text looks like an entity other than a name."""
-    return text.rlike(f"{_START}(?:{_SHAPED}){_END}")
+    return (text.rlike(_CUE) | text.contains("AKIA")) & text.rlike(f"{_START}(?:{_SHAPED}){_END}")
 
 
 def names_in(text: Column) -> Column:
