@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattloom.functions.clock import day_of
 from wattloom.schemas import SUBSTATION, TIME
 
 SALTS_SETTING = "spark.wattloom.join.salts"
@@ -97,6 +98,14 @@ def join_hourly(left: DataFrame, right: DataFrame, how: str, key: str = SUBSTATI
     return left.join(right.hint("merge"), [TIME, key], how)
 
 
+def within_hours_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored rows of the hours in which a batch has a row. Only one number per day is broadcast."""
+    hours = F.bit_or(F.call_function("shiftleft", F.lit(1), F.hour(TIME))).alias("batch_hours")
+    days = batch.groupBy(day_of(TIME).alias("batch_day")).agg(hours)
+    is_within = (day_of(TIME) == F.col("batch_day")) & (F.getbit("batch_hours", F.hour(TIME)) == 1)
+    return stored.join(F.broadcast(days), is_within, "left_semi")
+
+
 def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name, keeping repeated rows. A column that a table lacks is null there."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)

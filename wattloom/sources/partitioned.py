@@ -7,15 +7,23 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattloom.operators.joins import estimated_bytes, within_hours_of
 from wattloom.schemas import DAY
 from wattloom.sources import storage
 
 # Spark's name for the partition of null values.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+MIN_BUCKETS, MAX_BUCKETS = 16, 1 << 16
+
 Batch = str | int
 
 
+def bucket_count(rows: DataFrame, bucket_bytes: int) -> int:
+    """How many buckets of about that size the rows need, within what a folder lists well."""
+    return min(max(estimated_bytes(rows) // bucket_bytes, MIN_BUCKETS), MAX_BUCKETS)
+
+
 @dataclass(frozen=True, eq=False)
 class PartitionedTable:
     """Plain Parquet under `<folder>/rows`, changed by dynamic partition overwrite. It has one writer.
@@ -40,6 +48,10 @@ class PartitionedTable:
         """All the rows, or those of some partitions, without listing the files of any other."""
         return self._scan(partitions).drop(self.partition, "batch")
 
+    def partitions(self) -> list[str]:
+        """The names of the stored partitions."""
+        return [name.partition("=")[2] for name in storage.list_names(self.spark, self._rows)]
+
     def touched_by(self, rows: DataFrame) -> set[str]:
         """The partitions in which these rows belong."""
         values = rows.select(self.partition_value.alias("value")).dropna().distinct()
@@ -47,12 +59,16 @@ class PartitionedTable:
 
     def days_from(self, first: date | None) -> set[str]:
         """The stored days from `first` on; none if that is `None`."""
-        return {name for name in self._stored() if first and name != NULL_PARTITION and name >= str(first)}
+        return {name for name in self.partitions() if first and name != NULL_PARTITION and name >= str(first)}
+
+    def last_applied(self) -> str | None:
+        """The greatest name among the batches applied."""
+        return max(storage.list_names(self.spark, f"{self.folder}/applied"), default=None)
 
     def last_batch(self) -> str | None:
-        """The greatest name among the batches applied, once any interrupted one is finished."""
+        """The same for the writer, who first finishes any batch that was interrupted."""
         self._finish_staged()
-        return max(storage.list_names(self.spark, f"{self.folder}/applied"), default=None)
+        return self.last_applied()
 
     def create(self, rows: DataFrame) -> None:
         """Store the starting rows, unless the table exists. Columns that they lack are null."""
@@ -76,28 +92,25 @@ class PartitionedTable:
             self._publish(batch, storage.write_table(rows, staged))
 
     def insert_missing(self, batch: Batch, rows: DataFrame, keys: list[str]) -> None:
-        """Append the rows whose keys are not stored yet, to a table that is only ever appended to.
+        """Append the hourly rows whose keys are not stored yet, to a table that is only ever appended to.
 
         A batch has a folder of its own in each partition, which a retry overwrites, so nothing is staged.
         """
         if not self._is_applied(batch):
             earlier = self._scan(self._to_read_for(rows)).where(F.col("batch") != str(batch))
-            missing = self._arranged(rows.join(earlier.hint("merge"), keys, "left_anti"))
+            missing = self._arranged(rows.join(within_hours_of(earlier, rows).hint("merge"), keys, "left_anti"))
             self._publish(batch, missing.withColumn("batch", F.lit(batch)), "batch")
 
     @property
     def _rows(self) -> str:
         return f"{self.folder}/rows"
 
-    def _stored(self) -> list[str]:
-        return [name.partition("=")[2] for name in storage.list_names(self.spark, self._rows)]
-
     def _to_read_for(self, rows: DataFrame) -> set[str]:
         return set() if self._is_new() else self.touched_by(rows)
 
     def _scan(self, partitions: Collection[str] | None) -> DataFrame:
         schema = f"{self.schema}, {self.partition} string, batch string"
-        stored = [] if self._is_new() else self._stored()
+        stored = [] if self._is_new() else self.partitions()
         names = [name for name in stored if partitions is None or name in partitions]
         if not names:
             return storage.empty_table(self.spark, schema)

@@ -1,26 +1,39 @@
 """Tables and scratch space on the cluster's shared file system, whichever Hadoop scheme it has."""
 
+import json
+import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import product
 from typing import TypeVar
 
 import pyarrow as pa
 from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattloom.session import session_with
 
 Result = TypeVar("Result")
+Paths = str | Sequence[str]
 
 CONCURRENT_ACTIONS = 8
 # Whatever the cluster's defaults, a write replaces all partitions and leaves the mark for `is_complete`.
 WHOLE_TABLE = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
+def path_list(paths: Paths) -> list[str]:
+    """One path or several as a list. No path at all is an error, since it would load nothing."""
+    listed = [paths] if isinstance(paths, str) else list(paths)
+    if not listed:
+        raise ValueError("the list of files is empty")
+    return listed
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -37,14 +50,35 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
-def is_inside(spark: SparkSession, path: str, folder: str) -> bool:
-    """Whether the path is the folder or lies under it, however the two are spelled."""
+def _uri(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    return re.sub(":///", ":/", file_system.makeQualified(location).toUri().toString()).rstrip("/")
+
+
+def protect_inputs(spark: SparkSession, inputs: Iterable[str], outputs: Iterable[str]) -> None:
+    """Raise if an input is one of the outputs or lies under one, however the two are spelled."""
+    for path, folder in product(inputs, outputs):
+        if f"{_uri(spark, path)}/".startswith(f"{_uri(spark, folder)}/"):
+            raise ValueError(f"writing to {folder} would replace the input {path}")
+
+
+def listed_files(rows: DataFrame) -> DataFrame:
+    """The `path` of each file behind a plan, taken from Spark's own listing without leaving the JVM.
 
-    def qualified(name: str) -> str:
-        file_system, location = _locate(spark, name)
-        return f"{file_system.makeQualified(location).toString().rstrip('/')}/"
+    Files of no bytes are among them, though they give no row.
+    """
+    spark = rows.sparkSession
+    names = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(rows._jdf.inputFiles())
+    paths = spark._jsparkSession.createDataset(names, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(paths.toDF(), spark).selectExpr("replace(value, ':///', ':/') AS path")
 
-    return qualified(path).startswith(qualified(folder))
+
+def hidden_files(spark: SparkSession, pattern: str) -> list[str]:
+    """The files that match a glob but that Spark's readers pass over, its own marks and checksums aside."""
+    file_system, location = _locate(spark, pattern)
+    found = file_system.globStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter("[_.]*")) or []
+    paths = (status.getPath().toString() for status in found if status.isFile())
+    return [path for path in paths if not path.endswith(("/_SUCCESS", ".crc"))]
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -68,6 +102,37 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
+def write_note(spark: SparkSession, path: str, note: object) -> None:
+    """Store a few values as a JSON file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location)
+    stream.write(json.dumps(note).encode())
+    stream.close()
+
+
+def read_note(spark: SparkSession, path: str) -> object:
+    """What `write_note` stored, or `None` if it did not get that far."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    stream = file_system.open(location)
+    text = stream.readAllBytes()
+    stream.close()
+    return json.loads(text or "null")
+
+
+def newest_version(spark: SparkSession, folder: str) -> int:
+    """The greatest number under `<folder>/versions` whose writing ran to its end, or 0."""
+    versions = sorted((int(name) for name in list_names(spark, f"{folder}/versions")), reverse=True)
+    return next((no for no in versions if is_complete(spark, f"{folder}/versions/{no}")), 0)
+
+
+def _remove_at_exit(spark: SparkSession, folder: str) -> str:
+    file_system, location = _locate(spark, folder)
+    file_system.deleteOnExit(location)
+    return folder
+
+
 def _shared_root(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
@@ -75,17 +140,15 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="wattloom-"))
+    context.setCheckpointDir(_remove_at_exit(spark, f"file:{tempfile.mkdtemp(prefix='wattloom-')}"))
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder under `spark.checkpoint.dir`. It is removed when the application ends."""
     folder = f"{_shared_root(spark)}/wattloom-{label}-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return folder
+    make_folder(spark, folder)
+    return _remove_at_exit(spark, folder)
 
 
 @contextmanager
@@ -119,6 +182,14 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
+def write_output(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """`write_table` to a path that a user chose, unless that would replace a file the rows are read from."""
+    is_replaced = F.concat("path", F.lit("/")).startswith(f"{_uri(rows.sparkSession, path)}/")
+    if source := listed_files(rows).where(is_replaced).first():
+        raise ValueError(f"writing to {path} would replace the input {source.path}")
+    return write_table(rows, path, partition_by)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once into a scratch table, which outlives any executor."""
     return write_table(rows, scratch_folder(rows.sparkSession, label))
