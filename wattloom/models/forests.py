@@ -1,8 +1,9 @@
 """A random forest for each study, all fitted and scored in one Spark job.
 
-Spark learns each study's scaling, fills and scales its rows, and deals them to tasks in groups of
-bounded size. The models are an ordinary table with one row per study and shard. It holds the input
-names with their means and scales, the statistics of the target, and the trees.
+Spark learns each study's scaling, fills and scales its rows, and deals the studies to tasks. A study has
+one row per time, so the calendar bounds a task: twenty years are about 5 MB. The models are an ordinary
+table with one row per study. It holds the input names with their means and scales, the statistics of the
+target, and the trees.
 """
 
 from collections.abc import Sequence
@@ -30,7 +31,7 @@ SCORING_HOURS = 4096
 # Z-scores are rounded to this many steps per deviation. The last bits of a mean depend on the order of
 # summation, and would otherwise make two runs grow different trees.
 Z_STEPS = 4096
-# What a task returns for its shard. The last two are in z-scores, for the rows that some tree left out.
+# What a task returns for its study. The last two are in z-scores, for the rows that some tree left out.
 FOREST_COLUMNS = {
     "n_trees": "bigint",
     "nodes": "binary",
@@ -58,22 +59,16 @@ def _matrix(rows: pa.Table) -> np.ndarray:
     return rows["x"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
 
 
-def _fit_shard(rows: pa.Table, keys: list[str], settings: ForestSettings) -> pa.Table:
+def _fit_group(rows: pa.Table, keys: list[str], settings: ForestSettings) -> pa.Table:
     rows = rows.sort_by(TIME)
-    x, y = _matrix(rows), rows["y"].to_numpy()
-    rng = np.random.default_rng([settings.seed, rows["shard"][0].as_py()])
-    n_trees = -(-settings.n_trees // rows["n_shards"][0].as_py())
-    draws = rng.multinomial(len(y), np.full(len(y), 1 / len(y)), n_trees)
-    nodes, gains = trees.grow(x, y, draws, settings, rng)
-
-    unseen = draws == 0
-    held_out = unseen.any(axis=0)
-    fit = np.mean(trees.leaf_values(nodes, n_trees, x[held_out]), axis=0, where=unseen[:, held_out])
+    y = rows["y"].to_numpy()
+    nodes, gains, fit = trees.grow_forest(_matrix(rows), y, settings)
+    held_out = ~np.isnan(fit)
     forest = {
-        "n_trees": n_trees,
+        "n_trees": settings.n_trees,
         "nodes": nodes.tobytes(),
         "gains": gains,
-        "held_out_fit": fit.astype(np.float32),
+        "held_out_fit": fit[held_out].astype(np.float32),
         "held_out_target": y[held_out].astype(np.float32),
     }
     return pa.table({**{key: rows[key][:1] for key in keys}, **{name: [value] for name, value in forest.items()}})
@@ -92,7 +87,7 @@ def fit_forests(
     """
     if not inputs:
         raise ValueError("a model needs at least one input")
-    keys, shard_keys = list(keys), [*keys, "shard"]
+    keys = list(keys)
     train = require_columns(with_calendar(train), [*keys, target, *inputs], "the train rows").dropna(subset=target)
     summaries = train.groupBy(keys).agg(
         F.count("*").alias("n_train"),
@@ -104,26 +99,20 @@ def fit_forests(
         scaling_of(inputs),
     )
     summaries = materialize(summaries.where(F.col("n_train") >= MIN_TRAIN_ROWS), "scaling")
-    n_shards = F.ceil(F.col("n_train") / settings.task_rows)
     prepared = train.join(summaries, keys).select(
-        *keys,
-        F.pmod(F.xxhash64(TIME), n_shards).alias("shard"),
-        n_shards.alias("n_shards"),
-        TIME,
-        _model_inputs(inputs),
-        model_value(z_score(target, F.col("target_scaling"))).alias("y"),
+        *keys, TIME, _model_inputs(inputs), model_value(z_score(target, F.col("target_scaling"))).alias("y")
     )
-    schema = ddl(dict(prepared.select(shard_keys).dtypes) | FOREST_COLUMNS)
+    schema = ddl(dict(prepared.select(keys).dtypes) | FOREST_COLUMNS)
 
     def fit(rows: pa.Table) -> pa.Table:
-        return _fit_shard(rows, shard_keys, settings)
+        return _fit_group(rows, keys, settings)
 
-    return summaries.join(spread(prepared, *shard_keys).groupBy(shard_keys).applyInArrow(fit, schema), keys)
+    return summaries.join(spread(prepared, *keys).groupBy(keys).applyInArrow(fit, schema), keys)
 
 
 def model_summaries(models: DataFrame) -> DataFrame:
-    """One row per model, without its trees."""
-    return models.where(F.col("shard") == 0).drop("shard", *FOREST_COLUMNS)
+    """The models without their trees."""
+    return models.drop(*FOREST_COLUMNS)
 
 
 def within_train_range(value: Column) -> Column:
@@ -135,13 +124,10 @@ def _in_target_units(z: str) -> Column:
     return within_train_range(F.col("target_scaling.mean") + F.col("target_scaling.scale") * F.col(z))
 
 
-def _score_block(rows: pa.Table, shards: pa.Table) -> pa.Table:
-    x = _matrix(rows)
-    votes = [
-        trees.leaf_values(np.frombuffer(shard["nodes"], trees.NODE), shard["n_trees"], x).mean(axis=0)
-        for shard in shards.sort_by("shard").to_pylist()
-    ]
-    return rows.drop_columns("x").append_column("fit", pa.array(np.mean(votes, axis=0)))
+def _score_block(rows: pa.Table, models: pa.Table) -> pa.Table:
+    (model,) = models.to_pylist()
+    votes = trees.leaf_values(np.frombuffer(model["nodes"], trees.NODE), model["n_trees"], _matrix(rows))
+    return rows.drop_columns("x").append_column("fit", pa.array(votes.mean(axis=0)))
 
 
 def predict(rows: DataFrame, models: DataFrame, keys: Sequence[str] = (STUDY,)) -> DataFrame:
@@ -161,7 +147,7 @@ def predict(rows: DataFrame, models: DataFrame, keys: Sequence[str] = (STUDY,))
         .select(*kept, block.alias("block"), *units, _model_inputs(inputs))
     )
     blocks = rows.select(*keys, block.alias("block")).distinct()
-    forests = models.select(*keys, "shard", "n_trees", "nodes").join(blocks, keys)
+    forests = models.select(*keys, "n_trees", "nodes").join(blocks, keys)
     schema = prepared.drop("x").withColumn("fit", F.lit(0.0)).schema
     groups = prepared.groupBy(*keys, "block").cogroup(forests.groupBy(*keys, "block"))
     return groups.applyInArrow(_score_block, schema).select(*kept, _in_target_units("fit").alias("prediction"))
@@ -187,8 +173,6 @@ def importances(models: DataFrame) -> DataFrame:
         for place, name in enumerate(inputs)
     )
     all_gains = F.aggregate("gains", F.lit(0.0), lambda so_far, gain: so_far + gain)
-    return (
-        models.select(STUDY, all_gains.alias("all_gains"), F.inline(F.array(*per_input)))
-        .groupBy(STUDY, "feature", "n_values")
-        .agg(or_zero(F.try_divide(F.sum("gain"), F.sum("all_gains"))).alias("importance"))
+    return models.select(STUDY, all_gains.alias("all_gains"), F.inline(F.array(*per_input))).select(
+        STUDY, "feature", "n_values", or_zero(F.try_divide("gain", "all_gains")).alias("importance")
     )
