@@ -63,8 +63,11 @@ def test_settlements_may_come_twice_or_out_of_order_and_spare_other_days(spark,
     assert bag(spark.read.parquet(f"{folder}/quarantine").select("reason")) == {("no dispatch_date",): 1}
 
 
-def test_a_register_update_applied_twice_changes_nothing(table, tmp_path):
-    upserts.start_register_history(table("unit_metadata", [unit(1, "N", "S", "B", capacity=NAN)]), str(tmp_path))
+@pytest.mark.parametrize("n_buckets", [None, 1000])
+def test_a_register_update_applied_twice_changes_nothing(table, tmp_path, n_buckets):
+    register = table("unit_metadata", [unit(1, "N", "S", "B", capacity=NAN)])
+    upserts.start_register_history(register, str(tmp_path), n_buckets)
+    upserts.start_register_history(register, str(tmp_path), 3)
     files = table("feed_files", [(7, "metadata", hour(1), f"{REGISTER_HEADER}\n1,N,S,B,Z1,5,wind")])
     upserts.merge_register(files, str(tmp_path))
     history = upserts.merge_register(files, str(tmp_path)).select("capacity", "valid_from", "valid_to", "is_current")
@@ -82,6 +85,25 @@ def test_reading_batches_may_be_merged_in_any_order(spark, table, tmp_path):
     assert spark.read.parquet(str(tmp_path / "quarantine")).count() == 1
 
 
+def test_readings_that_tie_with_the_last_arrival_are_merged_once(spark, table, tmp_path):
+    register = table("unit_metadata", [unit(1, "N", "S", "B")])
+    tied = [(hour(0), 1.0, 1), (None, 5.0, 4), (hour(0), 10.0, 2), (hour(0), 1.0, 1), (hour(0), 100.0, 3)]
+    rows = [(at, "B", actual, meter, hour(1)) for at, actual, meter in tied]
+    for n_landed, expected in [(2, 1), (4, 12), (5, 112), (5, 112)]:
+        actuals = table("actuals", rows[:n_landed])
+        current = upserts.merge_readings(actuals, str(tmp_path / "readings"))
+        assert upserts.refresh_totals(actuals, register, str(tmp_path / "totals")).first()[2] == expected
+    assert bag(current.select("meter_id", "actual")) == bag([(1, 1), (2, 10), (3, 100)])
+    assert spark.read.parquet(str(tmp_path / "readings" / "quarantine")).count() == 1
+
+
+def test_a_refresh_through_a_time_beyond_the_data_loses_nothing(table, tmp_path):
+    register = table("unit_metadata", [unit(1, "N", "S", "B")])
+    rows = [(hour(0), "B", 1.0, 1, hour(1)), (hour(0), "B", 10.0, 2, hour(2))]
+    upserts.refresh_totals(table("actuals", rows[:1]), register, str(tmp_path), through=hour(99))
+    assert upserts.refresh_totals(table("actuals", rows), register, str(tmp_path)).first()[2:] == (11, 1, "updated")
+
+
 @pytest.mark.parametrize(
     ("owner", "step"),
     [(storage, "write_table"), (PartitionedTable, "_publish"), (storage, "touch")],

@@ -1,7 +1,8 @@
 """Keeping stored tables current as restatements, corrections and late readings arrive.
 
 Each job rewrites only the partitions that its changes touch, and may be run again after a stop. The jobs
-on telemetry resume after the last `received_at` they merged, so rows must be added in that order.
+on telemetry resume at the last `received_at` they merged, so rows must be added in that order. Rows may tie
+with that time: those already merged are kept under `<folder>/last_arrivals`, to tell them from new ones.
 """
 
 import uuid
@@ -13,7 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattloom.functions.clock import day_of
+from wattloom.functions.clock import day_of, wall_time
 from wattloom.functions.values import number, or_zero
 from wattloom.operators.batches import arrived_between, time_batches
 from wattloom.operators.joins import join_hourly, join_lookup
@@ -23,11 +24,12 @@ from wattloom.operators.rollup import actual_totals
 from wattloom.schemas import SUBSTATION, SUBSTATION_HOUR, TABLES, TIME, TOTAL, ddl
 from wattloom.sources import deliveries, storage
 from wattloom.sources.feeds import FEEDS
-from wattloom.sources.partitioned import PartitionedTable
+from wattloom.sources.partitioned import PartitionedTable, bucket_count
 from wattloom.sources.wide_csv import SERIES_SCHEMA
 
-REGISTER_BUCKETS = 16
-# A batch of readings is named after the last arrival it covers, in a form that sorts by time.
+# A register update touches units at random, so its buckets are small.
+REGISTER_BUCKET_BYTES = 1 << 20
+# A batch of readings is named after the last arrival it covers and its number, in a form that sorts by time.
 MARK_FORMAT = "%Y%m%dT%H%M%S%f"
 
 
@@ -40,7 +42,9 @@ def settled_series_table(spark: SparkSession, folder: str) -> PartitionedTable:
 def register_history_table(spark: SparkSession, folder: str) -> PartitionedTable:
     """Every version of every unit's register rows, with the time for which it held."""
     validity = "file_id bigint, valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean"
-    bucket = F.pmod(F.xxhash64("unit_id"), F.lit(REGISTER_BUCKETS))
+    if not (layout := storage.read_note(spark, f"{folder}/layout.json")):
+        raise FileNotFoundError(f"no register history has been started in {folder}")
+    bucket = F.pmod(F.xxhash64("unit_id"), F.lit(layout["n_buckets"]))
     return PartitionedTable(spark, folder, f"{ddl(TABLES['unit_metadata'])}, {validity}", bucket, "bucket")
 
 
@@ -61,8 +65,29 @@ def totals_table(spark: SparkSession, folder: str) -> PartitionedTable:
 
 def merged_through(table: PartitionedTable) -> datetime | None:
     """The last time of arrival that a table of readings or totals covers."""
-    mark = table.last_batch()
-    return None if mark is None else datetime.strptime(mark, MARK_FORMAT)
+    batch = table.last_batch()
+    return None if batch is None else datetime.strptime(batch.partition("-")[0], MARK_FORMAT)
+
+
+def _received_at(actuals: DataFrame, moment: datetime) -> DataFrame:
+    return actuals.where(F.col("received_at") == wall_time(moment)).select(*TABLES["actuals"])
+
+
+def _unmerged(actuals: DataFrame, table: PartitionedTable) -> DataFrame:
+    """The readings that the table does not cover yet. Of identical ones, as many as it has not seen."""
+    if (mark := merged_through(table)) is None:
+        return actuals.select(*TABLES["actuals"])
+    tied = _received_at(actuals, mark)
+    merged = table.spark.read.schema(tied.schema).parquet(f"{table.folder}/last_arrivals/{table.last_batch()}")
+    return arrived_between(actuals, "received_at", mark, None).select(tied.columns).union(tied.exceptAll(merged))
+
+
+def _open_batch(actuals: DataFrame, table: PartitionedTable, end: datetime) -> str:
+    """Name the table's next batch, and keep the readings at its `end`, all of which it will cover."""
+    last = table.last_batch()
+    batch = f"{end.strftime(MARK_FORMAT)}-{int(last.partition('-')[2]) + 1 if last else 1:09d}"
+    storage.write_table(_received_at(actuals, end), f"{table.folder}/last_arrivals/{batch}")
+    return batch
 
 
 @contextmanager
@@ -113,8 +138,15 @@ def merge_settlements(feed_files: DataFrame, folder: str) -> DataFrame:
     return table.read().drop("delivered_at")
 
 
-def start_register_history(register: DataFrame, folder: str) -> None:
-    """Store a register's distinct rows as the first version of each unit, unless there is a history."""
+def start_register_history(register: DataFrame, folder: str, n_buckets: int | None = None) -> None:
+    """Store a register's distinct rows as the first version of each unit, unless there is a history.
+
+    Units are hashed to `n_buckets` partitions, by default as many as the register's size calls for. The
+    number is kept with the table.
+    """
+    if not storage.read_note(register.sparkSession, f"{folder}/layout.json"):
+        layout = {"n_buckets": n_buckets or bucket_count(register, REGISTER_BUCKET_BYTES)}
+        storage.write_note(register.sparkSession, f"{folder}/layout.json", layout)
     rows = register.select(*TABLES["unit_metadata"]).withColumn("capacity", number("capacity")).distinct()
     register_history_table(register.sparkSession, folder).create(rows.withColumn("is_current", F.lit(True)))
 
@@ -155,10 +187,9 @@ def merge_readings(actuals: DataFrame, folder: str, n_batches: int = 1) -> DataF
     With several batches, a stop costs only the one under way.
     """
     table = current_readings_table(actuals.sparkSession, folder)
-    arrivals = arrived_between(actuals, "received_at", merged_through(table), None)
-    for end, readings in time_batches(arrivals, "received_at", n_batches):
+    for end, readings in time_batches(_unmerged(actuals, table), "received_at", n_batches):
         if end is not None:
-            merge_reading_batch(readings, folder, end.strftime(MARK_FORMAT))
+            merge_reading_batch(readings, folder, _open_batch(actuals, table, end))
     return table.read()
 
 
@@ -186,11 +217,9 @@ def refresh_totals(actuals: DataFrame, register: DataFrame, folder: str, through
     to each row: its `previous_total`, and a `change_kind` of `inserted`, `updated` or `untouched`.
     """
     table = totals_table(actuals.sparkSession, folder)
-    after = merged_through(table)
-    through = through or arrived_between(actuals, "received_at", after, None).agg(F.max("received_at")).first()[0]
-    if through is not None and (after is None or through > after):
-        mark = through.strftime(MARK_FORMAT)
-        readings = arrived_between(actuals, "received_at", after, through)
+    readings = arrived_between(_unmerged(actuals, table), "received_at", None, through)
+    if end := readings.agg(F.max("received_at")).first()[0]:
+        batch = _open_batch(actuals, table, end)
         with storage.cached(actual_totals(readings, register)) as arrived:
-            table.merge(mark, arrived, partial(_add_arrivals, refresh=None if after is None else mark))
+            table.merge(batch, arrived, partial(_add_arrivals, refresh=table.last_batch() and batch))
     return _with_latest_changes(table)
