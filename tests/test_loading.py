@@ -1,6 +1,7 @@
 """Loading delivered files: what is accepted, and that each file is loaded exactly once."""
 
 import gzip
+import os
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,7 +14,7 @@ from wattloom.schemas import MissingColumnsError
 from wattloom.sources import storage
 from wattloom.sources.deliveries import judge_lines
 from wattloom.sources.feeds import FEEDS
-from wattloom.sources.landing import TextFiles
+from wattloom.sources.landing import TextFiles, with_headers
 
 LOADS = {
     "scan_wide_actuals": "actuals_wide",
@@ -72,7 +73,7 @@ def test_headers_are_found_even_if_the_files_are_split_anew_between_passes(spark
     for name in "abc":
         (tmp_path / f"{name}.csv").write_text(DEMAND.format(1))
     files = TextFiles.open(session, str(tmp_path))
-    headers = storage.materialize(files.headers(), "headers")
+    headers = storage.materialize(with_headers(files.filled()), "headers")
     session.conf.set("spark.sql.files.minPartitionNum", "1")
     judged = judge_lines(files.lines(), headers, FEEDS["zonal_demand"])
     assert bag(judged.rejected.select("line")) == {("broken",): 3}
@@ -88,6 +89,39 @@ def test_a_rerun_loads_only_new_files(spark, tmp_path):
     assert loaded.quarantine().count() == 2
 
 
+def test_an_old_file_is_never_opened_again(spark, tmp_path):
+    inbox = tmp_path / "landing" / "zonal_demand"
+    inbox.mkdir(parents=True)
+
+    def load_both_ways():
+        listed = loading.load_feed(spark, "zonal_demand", str(inbox), str(tmp_path / "listed"))
+        landed = loading.ingest_landing_folder(spark, str(inbox.parent), str(tmp_path / "landed"))
+        return [loaded.table("zonal_demand").count() for loaded in (listed, landed)]
+
+    old = inbox / "old.csv.gz"
+    old.write_bytes(gzip.compress(DEMAND.format(1).encode()))
+    assert load_both_ways() == [1, 1]
+    written = old.stat()
+    # Damage made up for the test: whoever opens the file now fails.
+    old.write_bytes(b"x" * written.st_size)
+    os.utime(old, ns=(written.st_atime_ns, written.st_mtime_ns))
+    (inbox / "new.csv").write_text(DEMAND.format(2))
+    assert load_both_ways() == [2, 2]
+
+
+def test_ingest_splits_a_large_file_and_accounts_for_hidden_ones(spark, tmp_path):
+    session, inbox = spark.newSession(), tmp_path / "landing" / "voltages"
+    session.conf.set("spark.sql.files.maxPartitionBytes", "100")
+    inbox.mkdir(parents=True)
+    for name in ("a.csv", "_b.csv", ".c.csv"):
+        (inbox / name).write_bytes(VOLTAGE_FILE.encode())
+    loaded = loading.ingest_landing_folder(session, str(inbox.parent), str(tmp_path / "tables"))
+    assert bag(loaded.table("voltages").drop("file_id")) == bag(brute_force.judge_file("voltages", VOLTAGE_FILE)[0])
+    statuses = {row.path.rpartition("/")[2]: row.status for row in loaded.ledger().collect()}
+    assert statuses == {"a.csv": "loaded", "_b.csv": "rejected", ".c.csv": "rejected"}
+    assert bag(loaded.quarantine().where("whole_file").select("reason")) == {("hidden name",): 2}
+
+
 def test_an_empty_list_of_files_is_an_error(spark, tmp_path):
     with pytest.raises(ValueError, match="list of files is empty"):
         loading.load_feed(spark, "voltages", [], str(tmp_path))
@@ -116,7 +150,8 @@ def test_ingest_neither_loses_nor_repeats_rows_after_a_stop(spark, tmp_path):
     assert loaded.quarantine().count() == 4
 
 
-def test_training_inputs_are_gathered_from_files_and_read_by_substation(spark, table, tmp_path):
+@pytest.mark.parametrize("n_buckets", [None, 1000])
+def test_training_inputs_are_gathered_from_files_and_read_by_substation(spark, table, tmp_path, n_buckets):
     texts = {
         "metadata": f"{REGISTER_HEADER}\n1,N1,Alder,B1,Z1,1,gas\n2,N2,Birch,B1,Z1,1,gas\n3,N3,Cedar,B1,Z1,1,gas",
         "actuals": "dispatch_date,settlement_point,actual\n2024-03-09 00:20:00,B1,4",
@@ -127,7 +162,7 @@ def test_training_inputs_are_gathered_from_files_and_read_by_substation(spark, t
     files = {feed: [str(tmp_path / f"{feed}.csv")] for feed in texts} | {"zonal_lmps": str(tmp_path / "z.parquet")}
     table("zonal_lmps", [(hour(0), "Z1", 30.0)]).write.parquet(files["zonal_lmps"])
     path = str(tmp_path / "inputs")
-    assert datasets.gather_training_inputs(spark, ["alder", "BIRCH"], path, **files).count() == 2
+    assert datasets.gather_training_inputs(spark, ["alder", "BIRCH"], path, n_buckets=n_buckets, **files).count() == 2
     alder = datasets.read_substation(spark, path, "Alder")
     assert bag(alder) == bag([(hour(0), "ALDER", 4, 900, 30)])
     assert "PartitionFilters: [isnotnull(bucket" in plan_of(alder)

@@ -58,16 +58,16 @@ def test_the_series_is_published_twice_in_time_order(spark, tmp_path):
     (tmp_path / "a.csv").write_text(wide_file(("", "A", "1"), ("3/10/2024", " A", "N/A"), ("TOTAL", "A", "9")))
     reordered = ",".join(["remark", *reversed(WIDE_HEADER.split(","))])
     (tmp_path / "b.csv").write_text(f"{reordered}\nok,{','.join(map(str, range(123, 99, -1)))},B,2024-03-09\n")
-    inputs, outputs = [str(tmp_path / name) for name in ("a.csv", "b.csv")], [tmp_path / "x", tmp_path / "y"]
-    publish_hourly_series(spark, inputs[1], [str(outputs[0])])
-    publish_hourly_series(spark, inputs, list(map(str, outputs)))
+    outputs = [tmp_path / "x", tmp_path / "y"]
+    publish_hourly_series(spark, str(tmp_path / "b.csv"), [str(outputs[0])])
+    publish_hourly_series(spark, str(tmp_path / "*.csv"), list(map(str, outputs)))
 
     expected = [[str(hour(at)), "B", f"{100 + at}.0"] for at in range(24)]
     expected += [[str(hour(24 + at)), " A", ""] for at in range(24)] + [["", "A", "1.0"]] * 24
     assert _published(outputs[0]) == _published(outputs[1]) == expected
     assert (hour(26), " A", None) in bag(read_series(spark, str(outputs[1])))
-    quarantined = spark.read.parquet(str(tmp_path / "x_quarantine")).select("dispatch_date", "reason")
-    assert bag(quarantined) == bag([("TOTAL", "unreadable date")])
+    quarantined = spark.read.parquet(str(tmp_path / "x_quarantine")).select("line", "reason")
+    assert bag(quarantined) == bag([("TOTAL,A" + ",9" * 24, "unreadable value in column dispatch_date")])
 
 
 @pytest.mark.parametrize(
@@ -75,9 +75,12 @@ def test_the_series_is_published_twice_in_time_order(spark, tmp_path):
     [
         (wide_file(("2024-02-30", "A", "1")), UnreadableRowError),
         (wide_file(("2024-02-29", "A", "--")), UnreadableRowError),
+        (wide_file(("2024-02-29", "A", "12d")), UnreadableRowError),
+        (f"{WIDE_HEADER}\n2024-02-29,A,1,2", UnreadableRowError),
+        (wide_file(("2024-02-29", "A", "1")) + ",1,1", UnreadableRowError),
         (WIDE_HEADER.removesuffix(",23"), MissingColumnsError),
     ],
-    ids=["date", "number", "column"],
+    ids=["date", "number", "suffix", "short", "long", "column"],
 )
 def test_a_strict_run_stops_before_it_writes(spark, tmp_path, text, error):
     (tmp_path / "a.csv").write_text(text)

@@ -3,6 +3,8 @@
 A cast alone is too forgiving: it trims, and takes `2024-03` for a date and `12d` for a number.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,9 +21,9 @@ _INTEGER = r"\A[+-]?\d+\z"
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
 
-def blank_missing(text: ColumnOrName) -> Column:
-    """The text, or null if it is one of the `MISSING_TOKENS`."""
-    return F.when(~column(text).isin(*MISSING_TOKENS), column(text))
+def blank_missing(text: ColumnOrName, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
+    """The text, or null if it is one of the tokens."""
+    return F.when(~column(text).isin(*tokens), column(text))
 
 
 def parse_date(text: ColumnOrName) -> Column:

@@ -3,32 +3,53 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattloom.jobs import datasets, forecasting
+from wattloom.operators.joins import estimated_bytes, union_by_name
 from wattloom.operators.reshape import as_readings, unpivot_hours
+from wattloom.operators.rollup import MEASURES
 from wattloom.operators.studies import cut_sets
+from wattloom.schemas import FEATURES
 from wattloom.sources import storage, wide_csv
+from wattloom.sources.landing import TextFiles
 from wattloom.sources.tables import MarketTables
 
+INPUT_TABLES = ("unit_metadata", "studies", "exclude_periods", *(MEASURES[name].table for name in FEATURES))
+
+
+def _hold_to_first_inputs(spark: SparkSession, wide_files: storage.Paths, tables: MarketTables, folder: str) -> None:
+    """Note the settlement files' names and times and the tables' file names and sizes, or compare with the note."""
+    frames = tables.open(*INPUT_TABLES)
+    files = union_by_name([TextFiles.open(spark, wide_files).filled(), *map(storage.listed_files, frames)])
+    inputs = [files.agg(F.bit_xor(F.xxhash64("path", "modified_at"))).first()[0], *map(estimated_bytes, frames)]
+    if (noted := storage.read_note(spark, f"{folder}/inputs.json")) is None:
+        storage.write_note(spark, f"{folder}/inputs.json", inputs)
+    elif noted != inputs:
+        raise ValueError(f"{folder} holds the work on other inputs; new inputs need a new folder")
+
 
 def forecast_from_settlements(
-    spark: SparkSession, wide_files: wide_csv.Paths, tables: MarketTables, folder: str, multi_line: bool = False
+    spark: SparkSession, wide_files: storage.Paths, tables: MarketTables, folder: str, multi_line: bool = False
 ) -> DataFrame:
     """Build `series`, `features`, `sets`, `models` and `forecasts` under `folder`, and return the last.
 
     Settled output from `wide_files` takes the place of telemetry; the other inputs come from `tables`.
     Rows that cannot be read go to `quarantine`. Run again on the same folder, the job skips the stages
-    whose write finished and redoes one that did not. New inputs need a new folder.
+    whose write finished and redoes one that did not. Inputs whose files have changed are refused.
     """
+    storage.protect_inputs(spark, storage.path_list(wide_files), [folder])
+    _hold_to_first_inputs(spark, wide_files, tables, folder)
 
     def stage(name: str, write: Callable[[str], DataFrame]) -> DataFrame:
         path = f"{folder}/{name}"
         return spark.read.parquet(path) if storage.is_complete(spark, path) else write(path)
 
     def write_series(path: str) -> DataFrame:
-        with storage.cached(wide_csv.check_wide(wide_csv.read_wide(spark, wide_files, multi_line))) as checked:
-            storage.write_table(wide_csv.rejected_days(checked), f"{folder}/quarantine")
-            return storage.write_table(as_readings(unpivot_hours(wide_csv.accepted_days(checked))), path)
+        days = wide_csv.read_wide(spark, wide_files, multi_line)
+        with storage.cached(days.lines):
+            storage.write_table(days.rejected, f"{folder}/quarantine")
+            return storage.write_table(as_readings(unpivot_hours(days.accepted)), path)
 
     def write_sets(path: str) -> DataFrame:
         return storage.write_table(cut_sets(hourly, *tables.open("studies", "exclude_periods")), path)

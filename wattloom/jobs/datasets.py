@@ -4,45 +4,57 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.functions.values import ColumnOrName, normalize_name
-from wattloom.jobs.loading import read_feed
 from wattloom.operators.features import hourly_features
 from wattloom.operators.scaling import apply_scaling, fit_scaling
 from wattloom.operators.scope import Names
 from wattloom.operators.studies import SET_NAME, is_train, study_sets
 from wattloom.schemas import FEATURES, STUDY, SUBSTATION, TIME, TOTAL
 from wattloom.sources import storage
+from wattloom.sources.deliveries import judge_files
+from wattloom.sources.feeds import FEEDS
+from wattloom.sources.partitioned import bucket_count
+from wattloom.sources.storage import Paths, path_list
 from wattloom.sources.tables import MarketTables
-from wattloom.sources.wide_csv import Paths, path_list
 
-# A folder for every substation would mean millions of small files, so substations share this many.
-SUBSTATION_BUCKETS = 16
+# A folder for every substation would mean millions of small files, so substations share buckets.
+BUCKET_BYTES = 256 << 20
 TRAINING_INPUT_SCHEMA = (
     f"{TIME} timestamp_ntz, {SUBSTATION} string, {TOTAL} double, zonal_demand double, zonal_lmp double, bucket bigint"
 )
 
 
-def _bucket(name: ColumnOrName) -> Column:
-    return F.pmod(F.xxhash64(name), F.lit(SUBSTATION_BUCKETS))
+def _bucket(name: ColumnOrName, n_buckets: int) -> Column:
+    return F.pmod(F.xxhash64(name), F.lit(n_buckets))
 
 
-def store_training_inputs(tables: MarketTables, names: Names, path: str) -> DataFrame:
-    """Write output, zonal demand and zonal price of the named substations, for `read_substation`."""
-    rows = hourly_features(tables, ["zonal_demand", "zonal_lmp"], names).withColumn("bucket", _bucket(SUBSTATION))
-    return storage.write_table(storage.clustered(rows, "bucket", SUBSTATION), path, "bucket").drop("bucket")
+def store_training_inputs(tables: MarketTables, names: Names, path: str, n_buckets: int | None = None) -> DataFrame:
+    """Write output, zonal demand and zonal price of the named substations, for `read_substation`.
+
+    Substations are hashed to `n_buckets` folders, by default as many as the size of the telemetry calls
+    for. The number is kept with the table.
+    """
+    n_buckets = n_buckets or bucket_count(tables.actuals, BUCKET_BYTES)
+    rows = hourly_features(tables, ["zonal_demand", "zonal_lmp"], names)
+    rows = storage.clustered(rows.withColumn("bucket", _bucket(SUBSTATION, n_buckets)), "bucket", SUBSTATION)
+    stored = storage.write_output(rows, path, "bucket")
+    storage.write_note(rows.sparkSession, f"{path}/_layout.json", {"n_buckets": n_buckets})
+    return stored.drop("bucket")
 
 
 def read_substation(spark: SparkSession, path: str, name: str) -> DataFrame:
     """One substation's training inputs. Only its bucket is opened, and there only its row groups."""
+    if not (layout := storage.read_note(spark, f"{path}/_layout.json")):
+        raise FileNotFoundError(f"{path} holds no finished training inputs")
     wanted = normalize_name(F.lit(name))
-    rows = spark.read.schema(TRAINING_INPUT_SCHEMA).parquet(path)
-    return rows.where((F.col("bucket") == _bucket(wanted)) & (F.col(SUBSTATION) == wanted)).drop("bucket")
+    rows = spark.read.schema(TRAINING_INPUT_SCHEMA).parquet(path).where(F.col(SUBSTATION) == wanted)
+    return rows.where(F.col("bucket") == _bucket(wanted, layout["n_buckets"])).drop("bucket")
 
 
 def _read_files(spark: SparkSession, feed: str, paths: Paths) -> DataFrame:
     paths = path_list(paths)
     if all(path.rstrip("/").endswith(".parquet") for path in paths):
         return spark.read.parquet(*paths)
-    return read_feed(spark, feed, paths)
+    return judge_files(spark, paths, FEEDS[feed]).accepted
 
 
 def gather_training_inputs(
@@ -54,6 +66,7 @@ def gather_training_inputs(
     actuals: Paths,
     zonal_demand: Paths,
     zonal_lmps: Paths,
+    n_buckets: int | None = None,
 ) -> DataFrame:
     """`store_training_inputs` from a list of files per feed: CSV deliveries, or `.parquet` tables."""
     tables = MarketTables(
@@ -63,17 +76,17 @@ def gather_training_inputs(
         zonal_demand=_read_files(spark, "zonal_demand", zonal_demand),
         zonal_lmps=_read_files(spark, "zonal_lmps", zonal_lmps),
     )
-    return store_training_inputs(tables, names, path)
+    return store_training_inputs(tables, names, path, n_buckets)
 
 
 def store_features(tables: MarketTables, path: str) -> DataFrame:
     """Write the modelling table in place of an earlier one, and return it as read back."""
-    return storage.write_table(hourly_features(tables), path)
+    return storage.write_output(hourly_features(tables), path)
 
 
 def store_sets(tables: MarketTables, path: str, split: bool = True) -> DataFrame:
     """Write the studies' rows, the train and test sets each in a folder of its own unless unsplit."""
-    return storage.write_table(study_sets(tables, split=split), path, SET_NAME if split else None)
+    return storage.write_output(study_sets(tables, split=split), path, SET_NAME if split else None)
 
 
 def standardize(sets: DataFrame, statistics_path: str) -> DataFrame:
@@ -81,5 +94,5 @@ def standardize(sets: DataFrame, statistics_path: str) -> DataFrame:
 
     Later rows are scaled with `apply_scaling(rows, spark.read.parquet(statistics_path))`.
     """
-    statistics = storage.write_table(fit_scaling(sets.where(is_train()), FEATURES), statistics_path)
+    statistics = storage.write_output(fit_scaling(sets.where(is_train()), FEATURES), statistics_path)
     return apply_scaling(sets.select(STUDY, TIME, SET_NAME, *FEATURES), statistics)

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from functools import partial
-from itertools import product
 
 from pyspark.sql import SparkSession
 
@@ -16,7 +15,7 @@ class UnreadableRowError(ValueError):
 
 def publish_hourly_series(
     spark: SparkSession,
-    inputs: wide_csv.Paths,
+    inputs: storage.Paths,
     outputs: Sequence[str],
     quarantine: str | None = None,
     *,
@@ -25,19 +24,18 @@ def publish_hourly_series(
 ) -> None:
     """Reshape wide CSV to 24 rows per input row, and write them in time order to each of `outputs`.
 
-    Rows with an unreadable date or number go to the Parquet table `quarantine`, by default beside the
-    first output. With `strict` such a row stops the job instead, before anything is written. The input
-    is parsed once and the series sorted once, however many copies there are.
+    Lines with an unreadable date or number, or with too few or too many fields, go to the Parquet table
+    `quarantine`, by default beside the first output. With `strict` such a line stops the job instead,
+    before anything is written. The input is parsed once and the series sorted once, however many copies
+    there are.
     """
-    inputs, outputs = wide_csv.path_list(inputs), wide_csv.path_list(outputs)
+    inputs, outputs = storage.path_list(inputs), storage.path_list(outputs)
     quarantine = quarantine or f"{outputs[0].rstrip('/')}_quarantine"
-    for path, folder in product(inputs, [*outputs, quarantine]):
-        if storage.is_inside(spark, path, folder):
-            raise ValueError(f"writing to {folder} would replace the input {path}")
-    with storage.cached(wide_csv.check_wide(wide_csv.read_wide(spark, inputs, multi_line))) as checked:
-        rejected = wide_csv.rejected_days(checked)
-        if strict and (row := rejected.first()):
-            raise UnreadableRowError(f"{row.reason} in the row of {row.settlement_point!r} on {row.dispatch_date!r}")
-        storage.write_table(rejected, quarantine)
-        with storage.cached(sort_by_time(unpivot_hours(wide_csv.accepted_days(checked)))) as series:
+    storage.protect_inputs(spark, inputs, [*outputs, quarantine])
+    days = wide_csv.read_wide(spark, inputs, multi_line)
+    with storage.cached(days.lines):
+        if strict and (row := days.rejected.first()):
+            raise UnreadableRowError(f"{row.reason} in the line {row.line!r}")
+        storage.write_table(days.rejected, quarantine)
+        with storage.cached(sort_by_time(unpivot_hours(days.accepted))) as series:
             storage.run_together(spark, [partial(wide_csv.write_series, series, folder) for folder in outputs])

@@ -30,10 +30,11 @@ READING_BATCHES = 3
 
 def preprocess_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily settlement rows, read as CSV, published twice as an hourly series in time order."""
-    folder = scratch_folder(spark, "preprocess")
-    wide_csv.append_wide(MarketTables(spark, data_dir).actuals_wide, f"{folder}/wide")
-    publish_hourly_series(spark, f"{folder}/wide", [f"{folder}/series", f"{folder}/copy"], multi_line=True)
-    return wide_csv.read_series(spark, f"{folder}/series", multi_line=True)
+    folder, wide = scratch_folder(spark, "preprocess"), MarketTables(spark, data_dir).actuals_wide
+    wide_csv.append_wide(wide, f"{folder}/wide")
+    multi_line = wide_csv.needs_multi_line(wide)
+    publish_hourly_series(spark, f"{folder}/wide", [f"{folder}/series", f"{folder}/copy"], multi_line=multi_line)
+    return wide_csv.read_series(spark, f"{folder}/series", multi_line)
 
 
 PREPROCESS_ACTUALS_SQL = SETTLED_SERIES_SQL

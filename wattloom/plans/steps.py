@@ -72,7 +72,7 @@ def sink_long_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly settlement series as a reader of the published CSV files gets it."""
     folder = scratch_folder(spark, "series")
     wide_csv.write_series(sort_by_time(spark, data_dir), folder)
-    return wide_csv.read_series(spark, folder, multi_line=True)
+    return wide_csv.read_series(spark, folder, wide_csv.needs_multi_line(MarketTables(spark, data_dir).actuals_wide))
 
 
 SINK_LONG_ACTUALS_SQL = SETTLED_SERIES_SQL

@@ -16,7 +16,7 @@ from wattloom.plans.totals import ACTUALS_SUBSTATION_TOTAL_SQL, OUTLOOK_TEMPLATE
 from wattloom.schemas import DAY, TIME
 from wattloom.sources.storage import scratch_folder
 from wattloom.sources.tables import MarketTables
-from wattloom.sources.wide_csv import append_wide
+from wattloom.sources.wide_csv import append_wide, needs_multi_line
 from wattloom.streaming import meters, prices, scoring, settlement, totals
 from wattloom.streaming.runner import append_parquet, await_all, in_time_order, replay
 
@@ -32,7 +32,8 @@ def stream_preprocess_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     inbox, folder = _folders(spark)
     wide = MarketTables(spark, data_dir).actuals_wide
     batches = in_time_order(wide.withColumn(DAY, parse_date("dispatch_date")), DAY)
-    replay(batches, inbox, lambda: settlement.start_reshaping(spark, inbox, folder), land=append_wide)
+    multi_line = needs_multi_line(wide)
+    replay(batches, inbox, lambda: settlement.start_reshaping(spark, inbox, folder, None, multi_line), land=append_wide)
     return settlement.hourly_readings(spark, folder).drop(DAY)
 
 

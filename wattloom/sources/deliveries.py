@@ -9,11 +9,13 @@ built-in expressions and in one scan, however many layouts there are.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.functions.parsing import blank_missing
 from wattloom.operators.joins import join_lookup
+from wattloom.schemas import MissingColumnsError
+from wattloom.sources import landing, storage
 from wattloom.sources.feeds import PARSERS, Feed
 
 # A field is either quoted, with its quotes doubled, or free of quotes and commas (RFC 4180).
@@ -68,11 +70,15 @@ def with_layout(files: DataFrame, feed: Feed) -> DataFrame:
 
 def _judge(lines: DataFrame, feed: Feed, keys: Sequence[str] = ()) -> Judged:
     """Type and check lines that carry the layout of their file."""
+
+    def blanked(text: Column, place: Column) -> Column:
+        return F.when(place < feed.n_verbatim, blank_missing(text, [""])).otherwise(blank_missing(text))
+
     texts = F.transform("places", lambda place: _unquote(F.get("fields", place)))
     text_of = {field: F.get("texts", place) for place, field in enumerate(feed.fields)}
     typed = (
         lines.withColumn("fields", _split(F.col("line")))
-        .withColumn("texts", F.transform(texts, blank_missing))
+        .withColumn("texts", F.transform(texts, blanked))
         .withColumns({field.name: PARSERS[field.sql_type](text) for field, text in text_of.items()})
     )
     reason = F.coalesce(
@@ -108,15 +114,27 @@ def judge_texts(files: DataFrame, feed: Feed, keys: Sequence[str] = ()) -> Judge
     return _judge(with_layout(headed, feed).withColumn("line", F.explode(body)), feed, keys)
 
 
-def judge_lines(lines: DataFrame, headers: DataFrame, feed: Feed) -> Judged:
-    """Judge files of any size, from the `lines` and `headers` of `landing.TextFiles`.
+def judge_lines(lines: DataFrame, headers: DataFrame, feed: Feed, keys: Sequence[str] = ()) -> Judged:
+    """Judge files of any size, from `landing.TextFiles.lines` and `landing.with_headers`.
 
     Only the files in `headers` are judged. A task cannot tell whether it has a file's first line, so
     every line that equals the header is rejected, and one of them per file is then taken back.
     """
-    files = with_layout(headers, feed)
-    judged = _judge(join_lookup(lines, files.where(F.isnull("file_fault")), "path", spread_by=["line"]), feed)
+    files = with_layout(headers.select("file_id", "path", "header"), feed)
+    judged = _judge(join_lookup(lines, files.where(F.isnull("file_fault")), "path", spread_by=["line"]), feed, keys)
     reason = F.coalesce("file_fault", F.lit(_REPEATED_HEADER))
     first_lines = files.select("file_id", F.isnotnull("file_fault").alias("whole_file"), "header", reason)
     rejected = judged.rejected.exceptAll(first_lines).union(first_lines.where("whole_file"))
     return Judged(judged.lines, judged.accepted, rejected)
+
+
+def judge_files(spark: SparkSession, paths: storage.Paths, feed: Feed, multi_line: bool = False) -> Judged:
+    """Judge some files, folders or globs in one scan, without a ledger.
+
+    As nothing would record it, a file whose header lacks the feed's columns is an error here.
+    """
+    files = landing.TextFiles.open(spark, paths, multi_line)
+    headers = storage.materialize(landing.with_headers(files.filled()).dropna(subset="header"), "headers")
+    if faulty := with_layout(headers, feed).dropna(subset="file_fault").first():
+        raise MissingColumnsError(f"{faulty.path}: {faulty.file_fault}")
+    return judge_lines(files.lines(), headers, feed)

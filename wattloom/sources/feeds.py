@@ -29,10 +29,11 @@ class Field:
 
 @dataclass(frozen=True)
 class Feed:
-    """A kind of delivered file."""
+    """A kind of delivered file. In its first `n_verbatim` fields, text such as `NA` does not mean "missing"."""
 
     name: str
     fields: tuple[Field, ...]
+    n_verbatim: int = 0
 
     @property
     def headers(self) -> list[str]:

@@ -4,107 +4,138 @@ A file under a folder `file_id=<n>` has that id. Any other gets one from its pat
 time, so a file that is sent again under its old name counts as a new delivery.
 """
 
-import re
+import codecs
+import hashlib
+import io
+from collections.abc import Iterable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.functions.clock import from_micros
-from wattloom.operators.joins import join_lookup, spread, union_by_name
-from wattloom.sources.storage import text_table
-from wattloom.sources.wide_csv import Paths, path_list
+from wattloom.operators.joins import spread, union_by_name
+from wattloom.sources import storage
+from wattloom.sources.task_files import locate_file
 
 # An archive is unpacked into this many folders, which Spark then lists side by side.
 LOTS = 40
+READ_BYTES = 1 << 16
+# A record runs to the first line feed outside quotes.
+_RECORD = r'(?:[^"\n]++|"[^"]*+"|")++'
 
 
-def _file_id() -> Column:
+def _origin() -> list[Column]:
+    return [F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_modification_time").alias("modified_at")]
+
+
+def with_ids(files: DataFrame) -> DataFrame:
+    """Give rows of `path` and `modified_at` a `file_id`, and the `file_key` by which a scan finds the file."""
+    key = F.xxhash64("path", "modified_at")
     given = F.regexp_extract("path", r"/file_id=(-?\d+)/", 1).try_cast("bigint")
-    return F.coalesce(given, F.xxhash64("path", "modified_at")).alias("file_id")
+    return files.withColumns({"file_id": F.coalesce(given, key), "file_key": key})
 
 
-def _origin() -> list[Column]:
-    return [F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_modification_time").alias("modified_at")]
+def is_hidden() -> Column:
+    """Whether a file's name starts with `_` or `.`, which marks an unfinished file and keeps Spark from it."""
+    return F.col("path").rlike(r"/[_.][^/]*$")
+
 
+def split_lines(scan: DataFrame, multi_line: bool = False) -> DataFrame:
+    """Each `line` of a text scan that is not empty, with its file's `path` and `modified_at`.
 
-def _line() -> Column:
+    With `multi_line` the scan gives whole files, and a line may hold line breaks inside quotes.
+    """
     value = F.col("value")
+    records = F.explode(F.regexp_extract_all(F.regexp_replace(value, r"\A\ufeff", ""), F.lit(_RECORD), 0))
     bare = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
-    return F.nullif(bare, F.lit("")).alias("line")
+    lines = scan.select(*_origin(), (records if multi_line else value).alias("value"))
+    return lines.select("path", "modified_at", bare.alias("line")).where(F.col("line") != "")
 
 
-def _listed_paths(scan: DataFrame) -> DataFrame:
-    """The paths that Spark listed for a scan. Files of no bytes are among them, though they give no row."""
-    paths = [re.sub(r"^(\w+):///", r"\1:/", path) for path in scan.inputFiles()]
-    return text_table(scan.sparkSession, "path", paths)
+def _inspect(path: str, digests: bool) -> tuple[bytes | None, str | None]:
+    file_system, location = locate_file(unquote(path))
+    header, digest = None, hashlib.sha256()
+    with io.BufferedReader(file_system.open_input_stream(location), READ_BYTES) as stream:
+        for number, line in enumerate(stream):
+            digest.update(line)
+            if header := line.removeprefix(b"" if number else codecs.BOM_UTF8).removesuffix(b"\n").removesuffix(b"\r"):
+                break
+        while digests and (data := stream.read(READ_BYTES)):
+            digest.update(data)
+    return header or None, digest.hexdigest() if digests else None
 
 
-@dataclass(frozen=True)
-class TextFiles:
-    """Files read by lines. Large ones are split among tasks, and compressed ones are unpacked."""
+def with_headers(files: DataFrame, digests: bool = False) -> DataFrame:
+    """Add as `header` each file's first line that is not empty, if any. Tasks read no further than that.
 
-    scan: DataFrame
+    With `digests` they stream the rest too, for the SHA-256 `digest`. Hidden files are not opened.
+    """
+
+    @F.arrow_udf("header binary, digest string")
+    def inspect(paths: pa.Array) -> pa.Array:
+        found = [_inspect(path, digests) if path else (None, None) for path in paths.to_pylist()]
+        return pa.array(found, pa.struct({"header": pa.binary(), "digest": pa.string()}))
+
+    inspected = spread(files, "path").withColumn("found", inspect.asNondeterministic()(F.when(~is_hidden(), files.path)))
+    return inspected.select(*files.columns, F.col("found.header").cast("string").alias("header"), "found.digest")
 
-    @classmethod
-    def open(cls, spark: SparkSession, paths: Paths) -> "TextFiles":
-        """List some files, folders or globs."""
-        return cls(spark.read.text(path_list(paths), lineSep="\n", recursiveFileLookup=True))
-
-    def lines(self) -> DataFrame:
-        """Each `line` that is not empty, with the `path` of its file."""
-        return self.scan.select(*_origin(), _line()).dropna(subset="line").drop("modified_at")
-
-    def headers(self) -> DataFrame:
-        """Each file's `file_id` and `path`, and as `header` its first line that is not empty, if any."""
-        place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
-        lines = union_by_name([self.scan.select(*_origin(), place, _line()), _listed_paths(self.scan)])
-        files = lines.groupBy("path").agg(
-            F.min_by("line", F.when(F.isnotnull("line"), F.col("place"))).alias("header"),
-            # A file has one time. Taking it from a set lets Spark hash the lines; with `max` it sorts them.
-            F.get(F.collect_set("modified_at"), 0).alias("modified_at"),
-        )
-        return files.select(_file_id(), "path", "header")
+
+def with_feeds(files: DataFrame, manifest: DataFrame | None = None) -> DataFrame:
+    """Add each file's `feed` and `delivered_at`.
+
+    They are the name of its folder and its modification time in UTC, unless a `manifest` has a row with
+    its `file_id`.
+    """
+    found = {
+        "feed": F.regexp_extract("path", r"([^/]*)/(?:file_id=[^/]*/)?[^/]*$", 1),
+        "delivered_at": from_micros(F.unix_micros("modified_at")),
+    }
+    if manifest is None:
+        return files.withColumns(found)
+    stated = manifest.select("file_id", F.struct(*found).alias("stated"))
+    overrides = {name: F.coalesce(f"stated.{name}", value) for name, value in found.items()}
+    return files.join(stated, "file_id", "left").withColumns(overrides).drop("stated")
 
 
 @dataclass(frozen=True)
-class LandingFolder:
-    """A folder of mixed deliveries, laid out as `<feed>/<file>`. Each file is read whole by one task."""
+class TextFiles:
+    """Files read by lines. Large ones are split among tasks, and compressed ones are unpacked."""
 
+    paths: list[str]
+    listing: DataFrame
     scan: DataFrame
+    multi_line: bool
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str) -> "LandingFolder":
-        """List the folder once. Files that arrive later are left for the next run."""
-        return cls(spark.read.load(folder, "binaryFile", recursiveFileLookup=True))
-
-    def files(self, manifest: DataFrame | None = None) -> DataFrame:
-        """Each file's `file_id`, `path`, `feed`, `delivered_at` and `modified_at`, without reading it.
-
-        The feed is the name of its folder and the delivery time its modification time in UTC, unless a
-        `manifest` has a row with its `file_id`.
-        """
-        dated = _listed_paths(self.scan).join(self.scan.select(_origin()), "path", "left")
-        files = dated.select(
-            _file_id(),
-            "path",
-            F.regexp_extract("path", r"([^/]*)/(?:file_id=[^/]*/)?[^/]*$", 1).alias("feed"),
-            from_micros(F.unix_micros("modified_at")).alias("delivered_at"),
-            "modified_at",
-        )
-        if manifest is None:
-            return files
-        stated = manifest.select("file_id", F.struct("feed", "delivered_at").alias("stated"))
-        overrides = {name: F.coalesce(f"stated.{name}", name) for name in ("feed", "delivered_at")}
-        return files.join(stated, "file_id", "left").withColumns(overrides).drop("stated")
-
-    def with_texts(self, files: DataFrame) -> DataFrame:
-        """Add `csv_text` to some rows of `files()`. Files older than all of them are not opened."""
-        (oldest,) = files.agg(F.min(F.unix_micros("modified_at"))).first()
-        recent = self.scan.where(F.unix_micros("_metadata.file_modification_time") >= F.lit(oldest))
-        texts = recent.selectExpr("_metadata.file_path AS path", "string(content) AS csv_text")
-        without_bytes = files.where(F.isnull("modified_at")).withColumn("csv_text", F.lit(""))
-        return join_lookup(texts, files, "path", spread_by=["path"]).unionByName(without_bytes)
+    def open(cls, spark: SparkSession, paths: storage.Paths, multi_line: bool = False) -> "TextFiles":
+        """List some files, folders or globs. Files that arrive later are left for the next run."""
+        paths = storage.path_list(paths)
+        listing = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        return cls(paths, listing, spark.read.text(paths, multi_line, "\n", recursiveFileLookup=True), multi_line)
+
+    def filled(self) -> DataFrame:
+        """The files that Spark can read a byte of, `with_ids`. None is opened."""
+        return with_ids(self.listing.select(_origin()))
+
+    def all_files(self) -> DataFrame:
+        """The same, with the empty files, and with the hidden ones of the paths and of their subfolders."""
+        spark = self.scan.sparkSession
+        patterns = (f"{path}{below}" for path in self.paths for below in ("", "/*", "/*/*"))
+        hidden = [path for pattern in patterns for path in storage.hidden_files(spark, pattern)]
+        names = [self.listing.select(_origin()), storage.listed_files(self.listing)]
+        files = union_by_name([*names, storage.text_table(spark, "path", hidden)] if hidden else names)
+        return with_ids(files.groupBy("path").agg(F.max("modified_at").alias("modified_at")))
+
+    def lines(self, file_keys: Iterable[int] | None = None) -> DataFrame:
+        """`split_lines` of all files or of some. Spark drops the others from its listing, unopened."""
+        if file_keys is None:
+            return split_lines(self.scan, self.multi_line)
+        keys = ", ".join(f"{key}L" for key in file_keys)
+        wanted = f"xxhash64(_metadata.file_path, _metadata.file_modification_time) IN ({keys})" if keys else "false"
+        return split_lines(self.scan.where(wanted), self.multi_line)
 
 
 def unpack_archive(feed_files: DataFrame, folder: str) -> None:

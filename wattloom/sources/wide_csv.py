@@ -1,17 +1,16 @@
 """CSV files of settled output: daily rows with 24 hour columns in, an hourly series out."""
 
-from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.functions.parsing import blank_missing, parse_date
-from wattloom.operators.joins import union_by_name
-from wattloom.schemas import HOUR_COLUMNS, ddl, require_columns
+from wattloom.sources.deliveries import Judged, judge_files
+from wattloom.sources.feeds import FEEDS
+from wattloom.sources.storage import Paths
 
-HOUR_HEADERS = tuple(str(hour) for hour in range(24))
-WIDE_HEADERS = ("dispatch_date", "settlement_point", *HOUR_HEADERS)
-WIDE_TEXT_SCHEMA = ddl(dict.fromkeys(WIDE_HEADERS, "string"))
+# A point may be called `NA`, and a date written so is unreadable rather than missing.
+SETTLEMENTS = replace(FEEDS["actuals_wide"], n_verbatim=2)
 SERIES_SCHEMA = "dispatch_date timestamp_ntz, settlement_point string, actual double"
 
 # Standard CSV: a header, quotes doubled and not backslashed, and white space kept.
@@ -23,61 +22,24 @@ DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
-Paths = str | Sequence[str]
 
+def read_wide(spark: SparkSession, paths: Paths, multi_line: bool = False) -> Judged:
+    """Wide files as accepted days with the numbers `h0` to `h23`, and rejected lines with their reasons.
 
-def path_list(paths: Paths) -> list[str]:
-    """One path or several as a list. No path at all is an error, since it would load nothing."""
-    listed = [paths] if isinstance(paths, str) else list(paths)
-    if not listed:
-        raise ValueError("the list of files is empty")
-    return listed
-
-
-def read_wide(spark: SparkSession, paths: Paths, multi_line: bool = False) -> DataFrame:
-    """The required columns of wide files as text, found by header name.
-
-    Each path may order its columns in its own way. The files under one path must agree, and Spark stops
-    if they do not. `multi_line` allows line breaks inside quotes, but then a file cannot be split.
+    Each file may order its columns in its own way and have others. `multi_line` allows line breaks
+    inside quotes, but then a file cannot be split and is read whole.
     """
-    reader = spark.read.options(**DIALECT, enforceSchema=False, multiLine=multi_line)
-    return union_by_name(
-        require_columns(reader.csv(path), WIDE_HEADERS, path).select(*WIDE_HEADERS) for path in path_list(paths)
-    )
-
-
-def check_wide(text: DataFrame, date_required: bool = False) -> DataFrame:
-    """Type rows of text. A row that cannot be typed gets a `reason`, and keeps what was `written`."""
-    typed = text.select(
-        parse_date("dispatch_date").alias("dispatch_date"),
-        F.nullif("settlement_point", F.lit("")).alias("settlement_point"),
-        *(F.col(header).try_cast("double").alias(name) for header, name in zip(HOUR_HEADERS, HOUR_COLUMNS)),
-        F.struct(*WIDE_HEADERS).alias("written"),
-        F.array(*HOUR_HEADERS).alias("cells"),
-    )
-    lost = F.zip_with("cells", F.array(*HOUR_COLUMNS), lambda cell, value: F.when(value.isNull(), cell))
-    reason = (
-        F.when(F.isnull("dispatch_date") & (F.col("written.dispatch_date") != ""), "unreadable date")
-        .when(F.isnull("dispatch_date") & F.lit(date_required), "no date")
-        .when(F.exists(lost, lambda cell: blank_missing(cell).isNotNull()), "unreadable number")
-    )
-    checked = typed.withColumn("reason", reason).drop("cells")
-    return checked.withColumn("written", F.when(F.isnotnull("reason"), F.col("written")))
-
-
-def accepted_days(checked: DataFrame) -> DataFrame:
-    """The rows without a `reason`, with a date, a point and the numbers `h0` to `h23`."""
-    return checked.where(F.isnull("reason")).drop("written", "reason")
+    return judge_files(spark, paths, SETTLEMENTS, multi_line)
 
 
-def rejected_days(checked: DataFrame) -> DataFrame:
-    """The rows with a `reason`, as they were written."""
-    return checked.where(F.isnotnull("reason")).select("written.*", "reason")
+def needs_multi_line(rows: DataFrame) -> bool:
+    """Whether a settlement point holds a line break, so that CSV files of these rows cannot be split."""
+    return not rows.where(F.col("settlement_point").rlike(r"[\r\n]")).isEmpty()
 
 
 def append_wide(wide: DataFrame, folder: str) -> None:
     """Add rows of the `actuals_wide` table to a folder as CSV, in the layout that `read_wide` takes."""
-    renamed = wide.withColumnsRenamed(dict(zip(HOUR_COLUMNS, HOUR_HEADERS))).select(*WIDE_HEADERS)
+    renamed = wide.select(*(F.col(field.name).alias(field.header) for field in SETTLEMENTS.fields))
     renamed.hint("rebalance", "settlement_point").write.options(**DIALECT).csv(folder, mode="append")
 
 

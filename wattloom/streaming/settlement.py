@@ -6,28 +6,35 @@ from pyspark.sql.streaming import StreamingQuery
 from wattloom.functions.clock import day_of
 from wattloom.operators.reshape import as_readings, unpivot_hours
 from wattloom.schemas import DAY, TIME
-from wattloom.sources import wide_csv
+from wattloom.sources import deliveries, landing, storage
+from wattloom.sources.wide_csv import SETTLEMENTS
 from wattloom.streaming import runner
 
 
 def hourly_readings(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly table of `start_reshaping`. A filter on `market_day` reads only that day."""
     schema = f"{TIME} timestamp_ntz, bid_mapping string, actual double, {DAY} date"
-    return spark.read.schema(schema).parquet(f"{folder}/rows")
+    return spark.read.schema(schema).parquet(f"{folder}/rows").drop("batch")
 
 
-def start_reshaping(spark: SparkSession, inbox: str, folder: str, every: str | None = None) -> list[StreamingQuery]:
-    """Append 24 readings for each dated row of the wide CSV files in `inbox`; quarantine the other rows.
+def start_reshaping(
+    spark: SparkSession, inbox: str, folder: str, every: str | None = None, multi_line: bool = False
+) -> list[StreamingQuery]:
+    """Append 24 readings for each dated row of the wide CSV files in `inbox`, as `wide_csv.read_wide` reads them.
 
-    The two file sinks are queries of their own, each exactly-once. A file whose header is not the
-    declared one stops them, where it would otherwise be read into the wrong columns.
+    Other lines go to `<folder>/quarantine`, and so does a file that lacks a column, without holding up
+    the rest. A batch has a folder of its own in both tables, which a retry overwrites.
     """
-    reader = spark.readStream.schema(wide_csv.WIDE_TEXT_SCHEMA)
-    text = reader.options(**wide_csv.DIALECT, enforceSchema=False, multiLine=True).csv(inbox)
-    checked = wide_csv.check_wide(text, date_required=True)
-    days = wide_csv.accepted_days(checked).hint("rebalance", "dispatch_date")
-    readings = as_readings(unpivot_hours(days)).withColumn(DAY, day_of(TIME))
-    return [
-        runner.append_to(readings, folder, "rows", every, DAY),
-        runner.append_to(wide_csv.rejected_days(checked), folder, "quarantine", every),
-    ]
+
+    def reshape(lines: DataFrame, batch: int) -> None:
+        with storage.cached(lines):
+            files = landing.with_ids(lines.select("path", "modified_at").distinct())
+            headers = storage.materialize(landing.with_headers(files), "headers")
+            days = deliveries.judge_lines(lines, headers, SETTLEMENTS, ["dispatch_date"])
+            with storage.cached(days.lines):
+                storage.write_table(days.rejected, f"{folder}/quarantine/batch={batch}")
+                readings = as_readings(unpivot_hours(days.accepted.hint("rebalance", "dispatch_date")))
+                storage.write_table(readings.withColumn(DAY, day_of(TIME)), f"{folder}/rows/batch={batch}", DAY)
+
+    texts = spark.readStream.text(inbox, multi_line, "\n")
+    return [runner.for_each_batch(landing.split_lines(texts, multi_line), reshape, folder, every)]
