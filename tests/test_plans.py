@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, hour, plan_of
+from wattloom import MarketTables
 from wattloom.operators import day_rows
-from wattloom.operators.joins import DEFAULT_SALTS, join_lookup
+from wattloom.operators.features import hourly_features
+from wattloom.operators.joins import SALTS_SETTING, join_large_lookup, join_lookup
 from wattloom.plans.catalog import QUERIES
 from wattloom.sources.storage import scratch_folder
 
@@ -35,9 +37,19 @@ def test_a_busy_bid_is_one_row_a_day_before_it_meets_the_register(table):
     assert bag(days.select("day_start", "sum_14")) == bag([(hour(0), 100), (hour(0.5), 100), (hour(24), 100)])
 
 
-def test_a_window_by_substation_reuses_the_partitioning_of_the_roll_up(spark, sample_dir):
-    totals, ramps = (QUERIES[name].run(spark, sample_dir) for name in ("actuals_substation_total", "largest_ramps"))
-    assert steps_of(plan_of(ramps)).count("Exchange") == steps_of(plan_of(totals)).count("Exchange")
+@pytest.mark.parametrize(("name", "n_shuffles"), [("actuals_substation_total", 1), ("largest_ramps", 2)])
+def test_plain_totals_take_one_shuffle_and_a_window_one_more(spark, sample_dir, name, n_shuffles):
+    steps = steps_of(plan_of(QUERIES[name].run(spark, sample_dir)))
+    assert "SortAggregate" not in steps
+    assert "Exchange" not in steps[: steps.index("Scan", 1)]
+    assert steps[steps.index("BroadcastHashJoin") :].count("Exchange") == n_shuffles
+
+
+def test_the_feeds_are_narrowed_to_the_studies_before_their_first_shuffle(spark, sample_dir):
+    tables = MarketTables(spark, sample_dir)
+    plan = plan_of(hourly_features(tables, ["lmp"], tables.studies.where("study_id = 1")))
+    joined_on = re.findall(r"Left keys \[\d\]: \[coalesce\((\w+)#", plan[: plan.index("partial_sum(")])
+    assert {"bid_mapping", "resource_node"} <= set(joined_on)
 
 
 def test_unpivoting_is_one_scan_without_a_shuffle(spark, sample_dir):
@@ -68,13 +80,16 @@ def test_nothing_is_crossed_broadcast_or_gathered_in_a_large_market(large_market
     assert not re.search("Cartesian|Broadcast|SinglePartition|BatchEvalPython", plan)
 
 
-def test_one_busy_key_is_joined_in_many_tasks(spark):
+@pytest.mark.parametrize("join", [join_lookup, join_large_lookup])
+@pytest.mark.parametrize("salts", [32, 200])
+def test_one_busy_key_is_joined_in_many_tasks(spark, join, salts):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
-    session.conf.set("spark.sql.shuffle.partitions", DEFAULT_SALTS)
+    session.conf.set("spark.sql.shuffle.partitions", 32)
+    session.conf.set(SALTS_SETTING, salts)
     facts = session.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id % 1000) AS key")
-    joined = join_lookup(facts, session.range(1000).toDF("key"), "key", spread_by=["id"])
+    joined = join(facts, session.range(1000).toDF("key"), "key", spread_by=["id"])
     sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 30_000 and max(sizes) < 3_000
 

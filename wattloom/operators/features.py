@@ -4,11 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from wattloom.operators.joins import keep_listed
+from wattloom.operators.joins import fits_broadcast, keep_listed
 from wattloom.operators.register import normalize_names
-from wattloom.operators.rollup import MEASURES, beside_totals
+from wattloom.operators.rollup import MEASURES, roll_up
 from wattloom.operators.scope import Names, Scope
-from wattloom.schemas import FEATURES, TOTAL
+from wattloom.schemas import FEATURES, SUBSTATION_HOUR, TOTAL
 from wattloom.sources.tables import MarketTables
 
 
@@ -19,6 +19,11 @@ def hourly_features(tables: MarketTables, features: Sequence[str] = FEATURES, na
     Each is null in an hour without it, and none adds or removes a row. Feeds that no requested feature
     needs are not read.
     """
+    return hourly_measures(tables, features, names).dropna(subset=TOTAL)
+
+
+def hourly_measures(tables: MarketTables, features: Sequence[str] = FEATURES, names: Names = None) -> DataFrame:
+    """The same, but also for the hours that have features and no output yet."""
     unknown = sorted(set(features) - set(FEATURES))
     if unknown:
         raise ValueError(f"unknown features: {', '.join(unknown)}")
@@ -27,7 +32,7 @@ def hourly_features(tables: MarketTables, features: Sequence[str] = FEATURES, na
     register, feeds = Scope(register, names).register, dict(zip(measures, frames))
     if "voltage" in feeds:
         feeds["voltage"] = normalize_names(feeds["voltage"])
-    if isinstance(names, Sequence):
-        # A typed list is a small part of the market, so the rest is dropped as it is scanned.
+    if features and names is not None and fits_broadcast(register):
+        # The rest of the market is dropped as it is scanned, before it is folded and shuffled.
         feeds = {name: keep_listed(feed, register, MEASURES[name].key) for name, feed in feeds.items()}
-    return beside_totals(register, feeds.pop(TOTAL), **feeds)
+    return roll_up(register, feeds).select(*SUBSTATION_HOUR, *measures)

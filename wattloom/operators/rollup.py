@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wattloom.functions.values import number, or_zero
 from wattloom.operators import day_rows
 from wattloom.operators.day_rows import DAY_START
-from wattloom.operators.joins import join_lookup, union_by_name
+from wattloom.operators.joins import fits_broadcast, join_lookup, union_by_name
 from wattloom.operators.register import bid_links, bid_triples, distinct_pairs, normalize_names, unit_links
 from wattloom.operators.revisions import current_readings, day_ahead_forecasts
 from wattloom.schemas import RENEW_TOTAL, SUBSTATION, SUBSTATION_HOUR, TIME, TOTAL, require_columns
@@ -70,15 +70,31 @@ def _hourly_values(measures: Sequence[Measure]) -> Column:
     return F.when(F.col("measure").isin(averaged), day_rows.means()).otherwise(day_rows.sums())
 
 
+def _roll_up_one(register: DataFrame, name: str, feed: DataFrame) -> DataFrame:
+    """A single measure needs one shuffle while its links can be broadcast. Beyond that it is summed first."""
+    measure, value = MEASURES[name], number("value")
+    rows, links = measure.rows(feed).dropna(subset=TIME), measure.links(register)
+    if fits_broadcast(links):
+        rows = rows.select(TIME, "key", value.alias("sum"), value.isNotNull().cast("long").alias("count"))
+    else:
+        rows = rows.groupBy(TIME, "key").agg(F.sum(value).alias("sum"), F.count(value).alias("count"))
+    total, count = (F.sum(F.col(part) * F.col("weight")) for part in ("sum", "count"))
+    result = or_zero(total) if measure.summed_by else F.try_divide(total, count)
+    linked = join_lookup(rows, links, "key", null_safe=True)
+    return linked.groupBy(SUBSTATION_HOUR).agg(result.alias(name), count.alias(f"n_{name}"))
+
+
 def roll_up(register: DataFrame, feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Bring feeds, given by the names of their `MEASURES`, to one row per substation and time.
 
     Each measure gives its column and `n_<name>`, its number of values. Both are null where the feed has
-    no row. A day with any row has all its hours, so callers keep the hours that they need.
+    no row. There may be hours in which no feed has one, so callers keep the hours that they need.
 
-    All feeds go through one plan as `day_rows`, with a single join to the register and none between
-    them. The result is partitioned by substation, which later windows and groupings reuse.
+    Several feeds go through one plan as `day_rows`, with a single join to the register and none between
+    them. That result is partitioned by substation, which later windows and groupings reuse.
     """
+    if len(feeds) == 1:
+        return _roll_up_one(register, *next(iter(feeds.items())))
     measures, keys = [MEASURES[name] for name in feeds], ["measure", "key"]
     rows = _numbered(measure.rows(feed) for measure, feed in zip(measures, feeds.values()))
     links = _numbered(measure.links(register) for measure in measures)
