@@ -3,8 +3,9 @@
 import pytest
 
 from tests.odd_market import wide_file
-from tests.support import NAN, bag, hour, stopped_at, unit
+from tests.support import NAN, bag, file_times, hour, stopped_at, unit
 from wattloom.sources import storage
+from wattloom.sources.logged import COMPACTION_SETTING
 from wattloom.streaming import meters, prices, settlement, totals
 from wattloom.streaming.runner import append_parquet, await_all
 
@@ -19,6 +20,13 @@ def folder(tmp_path) -> str:
     return str(tmp_path / "job")
 
 
+@pytest.fixture(params=[1, 32], ids=["compacted at once", "never compacted"])
+def session(spark, request):
+    session = spark.newSession()
+    session.conf.set(COMPACTION_SETTING, request.param)
+    return session
+
+
 @pytest.fixture
 def register(table):
     return table("unit_metadata", [unit(1, "N", "S", "B"), unit(2, "N", "S", "B")])
@@ -28,32 +36,35 @@ def reading(at, received, actual=1.0, meter=1) -> tuple:
     return None if at is None else hour(at), "B", actual, meter, hour(received)
 
 
-def test_settlement_files_are_reshaped_once_and_undated_rows_set_aside(spark, tmp_path, inbox, folder):
+def test_settlement_files_are_reshaped_once_and_odd_ones_set_aside(spark, tmp_path, inbox, folder):
     (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "odd.csv").write_text("dispatch_date,0\n2024-03-09,1")
+    (tmp_path / "inbox" / "wider.csv").write_text(wide_file(("2024-03-11", "B", "1")).replace("\n", ",note\n") + ",x")
     for name, date in [("a", "3/10/2024"), ("b", "2024-03-09")]:
         (tmp_path / "inbox" / f"{name}.csv").write_text(wide_file((date, "B", "1"), ("", "B", "1")))
         await_all(settlement.start_reshaping(spark, inbox, folder))
-    assert bag(settlement.hourly_readings(spark, folder).select("ts_hour_floor")) == bag(zip(map(hour, range(48))))
-    assert bag(spark.read.parquet(f"{folder}/quarantine").select("reason")) == {("no date",): 2}
+    assert bag(settlement.hourly_readings(spark, folder).select("ts_hour_floor")) == bag(zip(map(hour, range(72))))
+    reasons = spark.read.parquet(f"{folder}/quarantine").selectExpr("left(reason, 16)")
+    assert bag(reasons) == {("no dispatch_date",): 2, ("absent or repeat",): 1}
 
 
-def test_totals_close_by_arrival_and_survive_a_stop(spark, table, register, inbox, folder):
+def test_totals_close_by_arrival_and_survive_a_stop(session, table, register, inbox, folder):
     def run():
-        await_all(queries := totals.start_totals(spark, inbox, register, folder))
+        await_all(queries := totals.start_totals(session, inbox, register, folder))
         return queries[0].lastProgress["stateOperators"][0]["numRowsTotal"]
 
     append_parquet(table("actuals", [reading(0, 1), reading(47, 47), reading(1000, 47)]), inbox)
     run()
     append_parquet(table("actuals", [reading(0, 48), reading(0, 48.01), reading(None, 49), reading(60, 61)]), inbox)
-    with stopped_at(storage, "touch", folder):
+    with stopped_at(storage, "touch" if session.conf.get(COMPACTION_SETTING) == "1" else "write_table", folder):
         run()
     run()
     append_parquet(table("actuals", [reading(60, 62, NAN)]), inbox)
     assert run() == 3
-    assert bag(totals.totals_table(spark, folder).read().drop("substation")) == bag(
+    assert bag(totals.totals_table(session, folder).read().drop("substation")) == bag(
         [(hour(0), 2, hour(48)), (hour(47), 1, hour(47)), (hour(60), 1, hour(62)), (hour(1000), 1, hour(47))]
     )
-    assert bag(spark.read.parquet(f"{folder}/set_aside").select("reason")) == bag([("too late",), ("no time",)])
+    assert bag(session.read.parquet(f"{folder}/set_aside").select("reason")) == bag([("too late",), ("no time",)])
 
 
 def test_a_resend_is_dropped_however_late_and_across_a_stop(spark, table, inbox, folder):
@@ -80,31 +91,45 @@ def test_an_alert_is_stored_during_the_silence_and_closed_after_it(spark, table,
     assert alerts_after((2, 35)) == bag([(1, hour(22), hour(29)), (2, hour(28.5), hour(35))])
 
 
-def test_an_older_issue_that_comes_later_replaces_nothing(spark, table, register, inbox, folder):
+def test_an_older_issue_that_comes_later_replaces_nothing(session, table, register, inbox, folder):
     for issues in ([(1, 10.0, -5), (2, 1.0, -5)], [(1, 99.0, -9), (2, 2.0, -4), (2, NAN, -1)]):
         append_parquet(table("renew_forecast", [(hour(0), no, mw, hour(at)) for no, mw, at in issues]), inbox)
-        await_all(totals.start_outlook(spark, inbox, register, folder))
-    assert bag(totals.outlook_table(spark, folder).read()) == bag([(hour(0), "S", 12, 2, hour(-4))])
+        await_all(totals.start_outlook(session, inbox, register, folder))
+    assert bag(totals.outlook_table(session, folder).read()) == bag([(hour(0), "S", 12, 2, hour(-4))])
 
 
-def test_either_of_totals_and_voltages_may_come_first(spark, table, register, inbox, folder):
+def test_either_of_totals_and_voltages_may_come_first(session, table, register, inbox, folder):
     def matched_after(actuals_at, voltages):
         append_parquet(table("actuals", [reading(actuals_at, 500)]), f"{inbox}/a")
         append_parquet(table("voltages", [(hour(at), "S", kv) for at, kv in voltages]), f"{inbox}/v")
-        await_all(totals.start_matching(spark, f"{inbox}/a", f"{inbox}/v", register, folder))
-        return bag(totals.totals_with_voltages(spark, folder).drop("substation"))
+        await_all(totals.start_matching(session, f"{inbox}/a", f"{inbox}/v", register, folder))
+        return bag(totals.totals_with_voltages(session, folder).drop("substation"))
 
     assert matched_after(0, [(400, 10.0)]) == bag([(hour(0), 1, None, 0)])
     assert matched_after(400, [(0, 7.0), (400, 20.0)]) == bag([(hour(0), 1, 7, 1), (hour(400), 1, 15, 2)])
 
 
-def test_a_late_price_unites_episodes_of_two_days(spark, table, inbox, folder):
+def test_a_late_price_unites_episodes_of_two_days(session, table, inbox, folder):
     def episodes_after(*rows):
         append_parquet(table("node_lmps", [(hour(at), "N", lmp) for at, lmp in rows]), inbox)
-        await_all(prices.start_episode_watch(spark, inbox, folder))
-        return bag(prices.negative_episodes(spark, folder).drop("resource_node"))
+        await_all(prices.start_episode_watch(session, inbox, folder))
+        return bag(prices.negative_episodes(session, folder).drop("resource_node"))
 
     apart = bag([(hour(22), hour(23), 2, -5), (hour(25), hour(26), 2, -2)])
     assert episodes_after((22, -5.0), (23, -1.0), (25, -1.0), (26, -2.0)) == apart
     assert episodes_after((24, 3.0)) == apart
     assert episodes_after((24, -1.0), (25, -9.0)) == bag([(hour(22), hour(26), 5, -9)])
+
+
+def test_a_batch_writes_only_the_rows_that_it_changes(spark, table, tmp_path):
+    register = table("unit_metadata", [unit(no, "N", f"S{no}", f"B{no}") for no in range(20)])
+    history = [(hour(24 * day), f"B{no}", -1.0) for day in range(30) for no in range(20)]
+    for rows in (history, [(hour(24 * 29 + 1), "B7", -2.0), (hour(1), "B7", -2.0)]):
+        written = file_times(tmp_path / "jobs")
+        append_parquet(table("node_lmps", rows), f"{tmp_path}/prices")
+        append_parquet(table("actuals", [(*row, 1, hour(24 * 30)) for row in rows]), f"{tmp_path}/actuals")
+        await_all(prices.start_episode_watch(spark, f"{tmp_path}/prices", f"{tmp_path}/jobs/episodes"))
+        await_all(totals.start_totals(spark, f"{tmp_path}/actuals", register, f"{tmp_path}/jobs/totals"))
+    assert written.items() <= file_times(tmp_path / "jobs").items()
+    assert spark.read.parquet(f"{tmp_path}/jobs/totals/changes/1").count() == 1
+    assert bag(spark.read.parquet(f"{tmp_path}/jobs/episodes/changes/1").select("n_hours")) == {(2,): 2, (None,): 2}

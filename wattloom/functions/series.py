@@ -22,7 +22,7 @@ def run_label(hour: str, *series: str) -> Column:
 
 
 def overlap_label(series: str, start: str, reach: ColumnOrName) -> Column:
-    """A label shared by the intervals that are chained together. Starts must be distinct in a series.
+    """A label shared by the intervals that are chained together.
 
     An interval continues the chain if it starts no later than the `reach` of any interval before it.
     """

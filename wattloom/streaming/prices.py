@@ -4,64 +4,76 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wattloom.functions.clock import add_hours, day_of, midnight
+from wattloom.functions.clock import add_hours, day_of
 from wattloom.functions.series import overlap_label
 from wattloom.operators.joins import union_by_name
 from wattloom.schemas import TIME
-from wattloom.sources.partitioned import PartitionedTable
+from wattloom.sources import storage
+from wattloom.sources.logged import LoggedTable
 from wattloom.streaming import runner
 
+NODE, START, END = "resource_node", "episode_start", "episode_end"
 
-def _episodes_table(spark: SparkSession, folder: str) -> PartitionedTable:
-    """Episodes by the day they end. Each keeps its `times`, so that a repeated price counts once."""
-    schema = (
-        "resource_node string, episode_start timestamp_ntz, episode_end timestamp_ntz, n_hours bigint, "
-        "min_lmp double, times array<timestamp_ntz>"
-    )
-    return PartitionedTable(spark, folder, schema, day_of("episode_end"))
+
+def _episodes_table(spark: SparkSession, folder: str) -> LoggedTable:
+    """Episodes by their end. One that has since grown past it is left there without `n_hours`."""
+    schema = f"{NODE} string, {START} timestamp_ntz, {END} timestamp_ntz, n_hours bigint, min_lmp double"
+    return LoggedTable(spark, folder, schema, [END, NODE])
 
 
 def negative_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """The episodes of `start_episode_watch`, those still going on included."""
-    return _episodes_table(spark, folder).read().dropna(subset="resource_node").drop("times")
+    return _episodes_table(spark, folder).read().dropna(subset="n_hours")
 
 
-def episodes(prices: DataFrame) -> DataFrame:
-    """Chain each node's distinct times for as long as each is within an hour of the one before."""
+def _as_episodes(prices: DataFrame, seen: DataFrame) -> DataFrame:
+    """Each node and time of a batch as an episode of its own, of no hours if that time has been counted."""
     return (
-        prices.groupBy("resource_node", TIME)
-        .agg(F.min("lmp").alias("lmp"))
-        .withColumn("episode", overlap_label("resource_node", TIME, add_hours(TIME, 1)))
-        .groupBy("resource_node", "episode")
+        union_by_name([prices, seen])
+        .groupBy(NODE, TIME)
+        .agg(F.min("lmp").alias("min_lmp"), F.every(F.isnotnull("lmp")).cast("long").alias("n_hours"))
+        .dropna(subset="min_lmp")
+        .withColumns({START: F.col(TIME), END: F.col(TIME)})
+    )
+
+
+def _changed_episodes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The episodes that new prices are part of, and a row without `n_hours` for each that they swallow."""
+    spans = arrived.groupBy(F.col(NODE).alias("node")).agg(F.min(TIME).alias("first"), F.max(TIME).alias("last"))
+    is_near = (F.col(START) <= add_hours("last", 1)) & (F.col(END) >= add_hours("first", -1))
+    reopened = stored.dropna(subset="n_hours").join(spans, (F.col(NODE) == F.col("node")) & is_near, "left_semi")
+    chains = (
+        union_by_name([reopened, arrived])
+        .withColumn("chain", overlap_label(NODE, START, add_hours(END, 1)))
+        .groupBy(NODE, "chain")
         .agg(
-            F.min(TIME).alias("episode_start"),
-            F.max(TIME).alias("episode_end"),
-            F.count("*").alias("n_hours"),
-            F.min("lmp").alias("min_lmp"),
-            F.collect_list(TIME).alias("times"),
+            F.min(START).alias(START),
+            F.max(END).alias("new_end"),
+            F.sum("n_hours").alias("n_hours"),
+            F.min("min_lmp").alias("min_lmp"),
+            F.count(TIME).alias("n_arrived"),
+            F.collect_list(F.when(F.isnull(TIME), F.col(END))).alias("old_ends"),
         )
-        .drop("episode")
     )
+    ends = F.explode(F.array_union("old_ends", F.array("new_end")))
+    n_hours = F.when(F.col(END) == F.col("new_end"), F.col("n_hours")).alias("n_hours")
+    return chains.where(F.col("n_arrived") > 0).withColumn(END, ends).select(NODE, START, END, n_hours, "min_lmp")
 
 
 def start_episode_watch(spark: SparkSession, inbox: str, folder: str, every: str | None = None) -> list[StreamingQuery]:
     """Keep a table of each node's spells of negative prices. A late price can extend one or unite two.
 
-    A batch reopens only the episodes that end no earlier than an hour before its oldest price.
+    A batch writes only the episodes that its prices touch. The times already counted are kept under
+    `<folder>/seen`, so that a repeated price counts once.
     """
+    episodes = _episodes_table(spark, folder)
+    seen = LoggedTable(spark, f"{folder}/seen", f"{TIME} timestamp_ntz, {NODE} string", [TIME, NODE])
 
     def extend(prices: DataFrame, batch: int) -> None:
-        table = _episodes_table(spark, folder)
-
-        def updated() -> DataFrame:
-            since = prices.agg(day_of(add_hours(F.min(TIME), -1))).first()[0]
-            reopened = table.read(table.days_from(since))
-            known = reopened.select("resource_node", F.explode("times").alias(TIME), F.col("min_lmp").alias("lmp"))
-            # A day whose episodes have all grown past it is overwritten with a row that has no node.
-            placeholders = reopened.select(midnight("episode_end").alias("episode_end")).distinct()
-            return union_by_name([episodes(known.unionByName(prices)), placeholders])
-
-        table.rewrite(batch, updated)
+        with storage.cached(_as_episodes(prices, seen.read_hours_of(prices, batch))) as arrived:
+            since = arrived.agg(day_of(add_hours(F.min(TIME), -1))).first()[0]
+            episodes.append(_changed_episodes(episodes.read_from(since, batch), arrived), batch)
+            seen.append(arrived.where(F.col("n_hours") > 0).select(TIME, NODE), batch)
 
     negative = runner.watch(spark, inbox, "node_lmps").dropna().where(F.col("lmp") < 0)
     return [runner.for_each_batch(negative, extend, folder, every)]

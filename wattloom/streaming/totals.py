@@ -4,26 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wattloom.functions.clock import add_hours, day_of, micros
+from wattloom.functions.clock import add_hours, micros
 from wattloom.functions.values import or_zero, total
-from wattloom.operators.joins import join_lookup, union_by_name
-from wattloom.operators.register import bid_links
+from wattloom.operators.joins import join_hourly, join_lookup, union_by_name
+from wattloom.operators.register import bid_links, distinct_pairs
 from wattloom.operators.revisions import current_forecasts
 from wattloom.operators.rollup import forecast_outlook, roll_up
 from wattloom.schemas import SUBSTATION, SUBSTATION_HOUR, TABLES, TIME, TOTAL, ddl
 from wattloom.session import session_with
 from wattloom.sources import storage
-from wattloom.sources.partitioned import PartitionedTable
+from wattloom.sources.logged import LoggedTable
 from wattloom.streaming import runner
 
 OPEN_HOURS = 48
 KEY_SCHEMA = f"{TIME} timestamp_ntz, {SUBSTATION} string"
 
 
-def totals_table(spark: SparkSession, folder: str) -> PartitionedTable:
+def totals_table(spark: SparkSession, folder: str) -> LoggedTable:
     """The table of `start_totals`."""
     schema = f"{KEY_SCHEMA}, {TOTAL} double, last_received_at timestamp_ntz"
-    return PartitionedTable(spark, folder, schema, day_of(TIME))
+    return LoggedTable(spark, folder, schema, SUBSTATION_HOUR)
 
 
 def _closing_after(readings: DataFrame, hours: int) -> DataFrame:
@@ -71,24 +71,17 @@ def start_totals(
         .drop("event_time")
     )
 
-    def upsert(changed: DataFrame, batch: int) -> None:
-        # Spark commits the state of a batch only as it is read, so even one that is stored is read.
-        with storage.cached(changed):
-            table = totals_table(spark, folder)
-            days = table.touched_by(changed)
-            table.rewrite(batch, lambda: table.read(days).join(changed, SUBSTATION_HOUR, "left_anti").union(changed))
-
     set_aside = readings.withColumn("reason", reason).dropna(subset="reason")
     return [
-        runner.for_each_batch(totals, upsert, folder, every),
+        runner.for_each_batch(totals, totals_table(spark, folder).append, folder, every),
         runner.append_to(set_aside, folder, "set_aside", every),
     ]
 
 
-def matched_table(spark: SparkSession, folder: str) -> PartitionedTable:
+def matched_table(spark: SparkSession, folder: str) -> LoggedTable:
     """The table of `start_matching`. It also has the voltages that still wait for their total."""
     schema = f"{KEY_SCHEMA}, {TOTAL} double, voltage double, n_voltages bigint"
-    return PartitionedTable(spark, folder, schema, day_of(TIME))
+    return LoggedTable(spark, folder, schema, SUBSTATION_HOUR)
 
 
 def totals_with_voltages(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,14 +90,18 @@ def totals_with_voltages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _add_matches(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The new rows of the substation-hours for which something has arrived."""
     return (
-        union_by_name([stored, arrived])
+        union_by_name([stored, arrived.withColumn("has_changed", F.lit(True))])
         .groupBy(SUBSTATION_HOUR)
         .agg(
             F.sum(TOTAL).alias(TOTAL),
             F.try_divide(F.sum(F.col("voltage") * F.col("n_voltages")), F.sum("n_voltages")).alias("voltage"),
             or_zero(F.sum("n_voltages")).alias("n_voltages"),
+            F.bool_or("has_changed").alias("has_changed"),
         )
+        .where("has_changed")
+        .drop("has_changed")
     )
 
 
@@ -123,21 +120,20 @@ def start_matching(
     voltages = runner.watch(spark, voltages_inbox, "voltages").dropna(subset=SUBSTATION_HOUR)
     both = union_by_name([runner.watch(spark, actuals_inbox, "actuals"), voltages])
 
-    def combine(stored: DataFrame, rows: DataFrame) -> DataFrame:
-        feeds = {TOTAL: rows.where(F.isnull(SUBSTATION)), "voltage": rows.where(F.isnotnull(SUBSTATION))}
-        arrived = roll_up(register, feeds).dropna(how="all", subset=list(feeds))
-        return _add_matches(stored, arrived.withColumnRenamed("n_voltage", "n_voltages"))
-
     def add(rows: DataFrame, batch: int) -> None:
-        matched_table(spark, folder).merge(batch, rows, combine)
+        feeds = {TOTAL: rows.where(F.isnull(SUBSTATION)), "voltage": rows.where(F.isnotnull(SUBSTATION))}
+        arrived = union_by_name(roll_up(register, {name: feed}) for name, feed in feeds.items())
+        table = matched_table(spark, folder)
+        stored = table.read_hours_of(rows, batch)
+        table.append(_add_matches(stored, arrived.withColumnRenamed("n_voltage", "n_voltages")), batch)
 
     return [runner.for_each_batch(both.drop("meter_id", "received_at"), add, folder, every)]
 
 
-def outlook_table(spark: SparkSession, folder: str) -> PartitionedTable:
+def outlook_table(spark: SparkSession, folder: str) -> LoggedTable:
     """The table of `start_outlook`."""
     schema = f"{KEY_SCHEMA}, latest_total double, n_units bigint, last_issued_at timestamp_ntz"
-    return PartitionedTable(spark, folder, schema, day_of(TIME))
+    return LoggedTable(spark, folder, schema, SUBSTATION_HOUR)
 
 
 def start_outlook(
@@ -146,13 +142,16 @@ def start_outlook(
     """Keep each substation's total of the latest unit forecasts, which may land in any order.
 
     A reissue replaces a unit's forecast, so the current ones are stored too, under `<folder>/units`.
+    A batch reads those of its own hours, and writes the totals of its own substations.
     """
-    units = PartitionedTable(spark, f"{folder}/units", ddl(TABLES["renew_forecast"]), day_of(TIME))
-    outlook = outlook_table(spark, folder)
+    units = LoggedTable(spark, f"{folder}/units", ddl(TABLES["renew_forecast"]), [TIME, "unit_id"])
 
     def reissue(issued: DataFrame, batch: int) -> None:
-        days = units.touched_by(issued)
-        units.rewrite(batch, lambda: current_forecasts(units.read(days).unionByName(issued)))
-        outlook.rewrite(batch, lambda: forecast_outlook(units.read(days), register, "latest_total"))
+        stored = units.read_hours_of(issued, batch)
+        touched = join_lookup(issued, distinct_pairs(register, "unit_id"), "unit_id").select(SUBSTATION_HOUR).distinct()
+        with storage.cached(current_forecasts(stored.unionByName(issued))) as current:
+            units.append(join_hourly(current, issued, "left_semi", "unit_id"), batch)
+            changed = join_hourly(forecast_outlook(current, register, "latest_total"), touched, "left_semi")
+            outlook_table(spark, folder).append(changed, batch)
 
     return [runner.for_each_batch(runner.watch(spark, inbox, "renew_forecast"), reissue, folder, every)]
