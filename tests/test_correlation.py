@@ -52,8 +52,8 @@ def test_rolling_correlation_keeps_its_digits_in_a_quiet_week_after_a_busy_one(t
         assert row.r == (pytest.approx(np.corrcoef(x[inside], y[inside])[0, 1], abs=1e-10) if defined else None)
 
 
-@pytest.mark.parametrize("block_size", [3, 512])
-def test_peers_do_not_depend_on_how_a_zone_is_cut_into_blocks(table, block_size):
+@pytest.mark.parametrize(("block_size", "chunk_hours"), [(3, 2048), (512, 2048), (512, 7), (3, 50)])
+def test_peers_do_not_depend_on_how_a_zone_and_its_history_are_cut(table, block_size, chunk_hours):
     rng = np.random.default_rng(1)
     series = rng.normal(size=(20, 3)) @ rng.normal(size=(3, 120)) + rng.normal(size=(20, 120))
     series[rng.random(series.shape) < 0.15] = 0
@@ -76,7 +76,8 @@ def test_peers_do_not_depend_on_how_a_zone_is_cut_into_blocks(table, block_size)
                 scores.append((peer, np.corrcoef(own[both], other[both])[0, 1], both.sum()))
         scores.sort(key=lambda score: (-round(score[1], 9), score[0]))
         expected += [(name, no, peer, pytest.approx(r, abs=1e-10), n) for no, (peer, r, n) in enumerate(scores[:3], 1)]
-    assert sorted(map(tuple, similarity.closest_peers(totals, register, block_size=block_size).collect())) == expected
+    peers = similarity.closest_peers(totals, register, block_size=block_size, chunk_hours=chunk_hours)
+    assert sorted(map(tuple, peers.collect())) == expected
 
 
 def test_a_zone_without_nodes_or_without_output_gives_no_rows(table):

@@ -1,18 +1,23 @@
 """Exact search for the best-correlated series within a zone.
 
 Every candidate of the zone is scored, but pairs never become rows and no task sees a whole zone. A
-zone's series are dealt into blocks of about `block_size`. A task multiplies one block of subjects by
-one block of candidates and returns the few best for each subject, and Spark ranks those.
+zone's series are dealt into blocks of about `block_size`, and their history is cut into chunks of
+`chunk_hours`. A task multiplies one block of subjects by one block of candidates, a chunk at a time, and
+returns the few best for each subject. Spark ranks those. Neither size changes the result.
 """
 
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import groupby
+from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattloom.functions.clock import hour_number
 from wattloom.functions.moments import NOISE, RANKING_DECIMALS
 from wattloom.operators.correlation import drop_zero_totals
 from wattloom.operators.day_rows import per_hour
@@ -21,91 +26,144 @@ from wattloom.operators.register import distinct_pairs
 from wattloom.schemas import SUBSTATION, TIME, TOTAL
 
 BLOCK_SIZE = 512
+CHUNK_HOURS = 2048
 MIN_PAIRS = 48
 TILE = ["zone_id", "subject_block", "candidate_block"]
 # A variance below this share of its sum of squares has lost too many digits, and is computed afresh.
 CANCELLATION = 1e-3
 
 
-def _as_matrix(block: pa.Table, times: np.ndarray) -> np.ndarray:
-    """One row per series and one column per time, NaN where the series has no value."""
-    points = block["points"].combine_chunks()
-    time, value = (field.to_numpy() for field in points.flatten().flatten())
-    shared = np.isin(time, times)
-    series = pc.list_parent_indices(points).to_numpy()
-    matrix = np.full((len(block), len(times)), np.nan)
-    matrix[series[shared], np.searchsorted(times, time[shared])] = value[shared]
-    return matrix
+class _Piece(NamedTuple):
+    """One series' points within one chunk of time, on the side of the subjects (0) or the candidates (1)."""
 
+    tile: tuple
+    chunk: int
+    side: int
+    name: str
+    times: np.ndarray
+    values: np.ndarray
 
-def _centred(matrix: np.ndarray, present: np.ndarray) -> np.ndarray:
-    """Each row less the mean of its `present` values, and 0 elsewhere."""
-    mean = np.sum(matrix, axis=1, where=present) / np.maximum(present.sum(axis=1), 1)
-    return np.where(present, matrix - mean[:, None], 0.0)
 
+class _Moments(NamedTuple):
+    """Of each subject and candidate, over the times that they share. The last four have an entry for each of them.
 
-def _rowwise_pearson(x: np.ndarray, y: np.ndarray, min_span: float) -> np.ndarray:
-    """The correlation of each row of `x` with the same row of `y`, NaN unless both vary where they meet."""
-    both = ~np.isnan(x + y)
-    span = np.minimum(*(np.nanmax(side, axis=1) - np.nanmin(side, axis=1) for side in np.where(both, [x, y], np.nan)))
-    dx, dy = _centred(x, both), _centred(y, both)
-    r = (dx * dy).sum(axis=1) / np.sqrt((dx**2).sum(axis=1) * (dy**2).sum(axis=1))
-    return np.where((span > 0) & (span >= min_span), r, np.nan)
+    Squares and products are about the means. Where the values clearly vary, the range is infinite.
+    """
 
+    n: np.ndarray
+    products: np.ndarray
+    means: np.ndarray
+    squares: np.ndarray
+    lows: np.ndarray
+    highs: np.ndarray
 
-def _pairwise_pearson(x: np.ndarray, y: np.ndarray, min_span: float) -> tuple[np.ndarray, np.ndarray]:
-    """For every row of `x` and row of `y`: their correlation over shared times or NaN, and the count."""
-    dx, dy = _centred(x, ~np.isnan(x)), _centred(y, ~np.isnan(y))
+
+def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[_Piece]:
+    for batch in batches:
+        cuts = np.cumsum(batch["points"].value_lengths().to_numpy())[:-1]
+        points = (np.split(field.to_numpy(), cuts) for field in batch["points"].flatten().flatten())
+        tiles = zip(*(batch[name].to_pylist() for name in TILE))
+        yield from map(_Piece, tiles, *(batch[name].to_pylist() for name in ("chunk", "side", "name")), *points)
+
+
+def _centred(values: np.ndarray, present: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The mean of each row's `present` values, and the row less that mean, with 0 elsewhere."""
+    means = np.sum(values, axis=-1, where=present) / np.maximum(present.sum(axis=-1), 1)
+    return means, np.where(present, values - means[..., None], 0.0)
+
+
+def _moments(x: np.ndarray, y: np.ndarray, min_span: float) -> _Moments:
+    """For every row of `x` and row of `y`, which are NaN where they have no value."""
+    (centre_x, dx), (centre_y, dy) = _centred(x, ~np.isnan(x)), _centred(y, ~np.isnan(y))
     has_x, has_y = 1.0 - np.isnan(x), 1.0 - np.isnan(y)
     n = has_x @ has_y.T
-    sum_x, sum_y = dx @ has_y.T, has_x @ dy.T
-    squares_x, squares_y = dx**2 @ has_y.T, has_x @ (dy**2).T
-    with np.errstate(divide="ignore", invalid="ignore"):
-        spread_x, spread_y = squares_x - sum_x**2 / n, squares_y - sum_y**2 / n
-        r = np.where(n >= MIN_PAIRS, (dx @ dy.T - sum_x * sum_y / n) / np.sqrt(spread_x * spread_y), np.nan)
-        margin = np.minimum(spread_x - CANCELLATION * squares_x, spread_y - CANCELLATION * squares_y)
-        doubtful = np.argwhere((margin <= n * min_span**2) & (n >= MIN_PAIRS))
-        for first in range(0, len(doubtful), BLOCK_SIZE):
-            i, j = doubtful[first : first + BLOCK_SIZE].T
-            r[i, j] = _rowwise_pearson(x[i], y[j], min_span)
-    return r, n
-
-
-def _best_of_tile(subjects: pa.Table, candidates: pa.Table, *, top: int, peers: bool) -> pa.Table:
-    candidates = candidates.sort_by("name")
-    seen = (pc.unique(pc.struct_field(pc.list_flatten(side["points"]), TIME)) for side in (subjects, candidates))
-    times = np.intersect1d(*(side.to_numpy() for side in seen))
-    r, n = _pairwise_pearson(_as_matrix(subjects, times), _as_matrix(candidates, times), 0 if peers else NOISE)
-    if peers:
-        r[subjects["name"].to_numpy()[:, None] == candidates["name"].to_numpy()] = np.nan
+    sums, raw = np.array([dx @ has_y.T, has_x @ dy.T]), np.array([dx**2 @ has_y.T, has_x @ (dy**2).T])
+    shifts = sums / np.maximum(n, 1)
+    products, squares = dx @ dy.T - sums[0] * shifts[1], raw - sums * shifts
+    means = shifts + np.broadcast_arrays(centre_x[:, None], centre_y)
+    highs = np.where([n > 0] * 2, np.inf, np.nan)
+    lows = -highs
+    doubtful = np.argwhere(((squares - CANCELLATION * raw).min(axis=0) <= n * min_span**2) & (n > 0))
+    for first in range(0, len(doubtful), BLOCK_SIZE):
+        i, j = doubtful[first : first + BLOCK_SIZE].T
+        both = ~np.isnan(x[i] + y[j])
+        pairs = np.where(both, [x[i], y[j]], np.nan)
+        means[:, i, j], deviations = _centred(pairs, both)
+        products[i, j], squares[:, i, j] = deviations.prod(axis=0).sum(axis=-1), (deviations**2).sum(axis=-1)
+        lows[:, i, j], highs[:, i, j] = np.nanmin(pairs, axis=-1), np.nanmax(pairs, axis=-1)
+    return _Moments(n, products, means, squares, lows, highs)
+
+
+def _pooled(earlier: _Moments, later: _Moments) -> _Moments:
+    """The moments of two stretches of time together (Chan and others, 1979). The later may have more series."""
+    known = np.s_[..., : earlier.n.shape[0], : earlier.n.shape[1]]
+    n, products, means, squares, lows, highs = (values[known] for values in later)
+    share, gaps = earlier.n / np.maximum(earlier.n + n, 1), earlier.means - means
+    products += earlier.products + gaps[0] * gaps[1] * n * share
+    squares += earlier.squares + gaps**2 * n * share
+    means += gaps * share
+    n += earlier.n
+    np.fmin(lows, earlier.lows, out=lows)
+    np.fmax(highs, earlier.highs, out=highs)
+    return later
+
+
+def _best_of_tile(tile: Iterable[_Piece], top: int, peers: bool) -> pa.RecordBatch:
+    min_span, total = 0 if peers else NOISE, None
+    places: tuple[dict[str, int], dict[str, int]] = ({}, {})
+    for _, chunk in groupby(tile, attrgetter("chunk")):
+        pieces = [(piece, places[piece.side].setdefault(piece.name, len(places[piece.side]))) for piece in chunk]
+        times = np.unique(np.concatenate([piece.times for piece, _ in pieces]))
+        sides = [np.full((len(names), len(times)), np.nan) for names in places]
+        for piece, place in pieces:
+            sides[piece.side][place, np.searchsorted(times, piece.times)] = piece.values
+        moments = _moments(*sides, min_span)
+        total = _pooled(total, moments) if total else moments
+
+    subjects, candidates = (np.array(list(names), object) for names in places)
+    span = (total.highs - total.lows).min(axis=0)
+    defined = (total.n >= MIN_PAIRS) & (span > 0) & (span >= min_span) & ~(peers & (subjects[:, None] == candidates))
+    r = total.products / np.sqrt(np.where(defined, total.squares.prod(axis=0), np.nan))
     score = np.round(r if peers else np.abs(r), RANKING_DECIMALS)
-    best = np.argsort(-score, axis=1, kind="stable")[:, :top]
+    by_name = np.argsort(candidates)
+    best = by_name[np.argsort(-score[:, by_name], axis=1, kind="stable")[:, :top]]
     i, rank = np.nonzero(~np.isnan(np.take_along_axis(score, best, axis=1)))
     j = best[i, rank]
-    return pa.table(
+    return pa.record_batch(
         {
-            SUBSTATION: subjects["name"].take(i),
-            "candidate": candidates["name"].take(j),
+            SUBSTATION: pa.array(subjects[i], pa.string()),
+            "candidate": pa.array(candidates[j], pa.string()),
             "score": score[i, j],
             "r": r[i, j],
-            "n_pairs": n[i, j].astype(np.int64),
+            "n_pairs": total.n[i, j].astype(np.int64),
         }
     )
 
 
-def _pack(rows: DataFrame, name: str, value: str) -> DataFrame:
-    """One row per series that is long enough and not constant, with its points: one for each time."""
-    series = rows.groupBy(F.col(name).alias("name")).agg(F.collect_list(F.struct(TIME, value)).alias("points"))
-    values = F.col("points")[value]
-    return series.where((F.size("points") >= MIN_PAIRS) & (F.array_max(values) > F.array_min(values)))
+def _best_of_tiles(batches: Iterable[pa.RecordBatch], top: int, peers: bool) -> Iterator[pa.RecordBatch]:
+    return (_best_of_tile(tile, top, peers) for _, tile in groupby(_pieces(batches), attrgetter("tile")))
+
+
+def _pack(rows: DataFrame, name: str, value: str, chunk_hours: int) -> DataFrame:
+    """The series that are long enough and not constant, as one row of points for each chunk of time."""
+    series, values = Window.partitionBy("name"), F.col("points")["value"]
+    is_long = F.sum(F.size("points")).over(series) >= MIN_PAIRS
+    varies = F.max(F.array_max(values)).over(series) > F.min(F.array_min(values)).over(series)
+    return (
+        rows.repartition(name)
+        .groupBy(F.col(name).alias("name"), F.floor(hour_number(TIME) / chunk_hours).alias("chunk"))
+        .agg(F.collect_list(F.struct(TIME, F.col(value).alias("value"))).alias("points"))
+        .withColumn("is_usable", is_long & varies)
+        .where("is_usable")
+    )
 
 
 def _search(
-    totals: DataFrame, candidates: DataFrame | None, register: DataFrame, top: int, block_size: int
+    totals: DataFrame, candidates: DataFrame | None, register: DataFrame, top: int, block_size: int, chunk_hours: int
 ) -> DataFrame:
     """Rank packed node prices, or without them the other substations, for every substation."""
     peers = candidates is None
-    subjects = _pack(drop_zero_totals(totals), SUBSTATION, TOTAL)
+    subjects = _pack(drop_zero_totals(totals), SUBSTATION, TOTAL, chunk_hours)
     keys = {"subject": SUBSTATION, "candidate": SUBSTATION if peers else "resource_node"}
     block_counts = register.groupBy("zone_id").agg(
         *(F.ceil(F.count_distinct(key) / block_size).alias(f"{side}_blocks") for side, key in keys.items())
@@ -114,17 +172,18 @@ def _search(
     def tiles(series: DataFrame, side: str, other: str) -> DataFrame:
         members = distinct_pairs(register, keys[side], "zone_id").withColumnRenamed(keys[side], "name")
         placed = join_lookup(members, block_counts, "zone_id", spread_by=["name"])
-        # Fresh aliases tell the two sides apart when both come from the same series.
         return series.join(placed, "name").select(
-            *(F.col(name).alias(name) for name in ("zone_id", "name", "points")),
+            *("zone_id", "name", "chunk", "points"),
+            F.lit(list(keys).index(side)).alias("side"),
             F.pmod(F.xxhash64("name"), f"{side}_blocks").alias(f"{side}_block"),
             F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(f"{other}_block"),
         )
 
-    left = tiles(subjects, "subject", "candidate").groupBy(TILE)
-    right = tiles(subjects if peers else candidates, "candidate", "subject").groupBy(TILE)
-    finalists = left.cogroup(right).applyInArrow(
-        partial(_best_of_tile, top=top, peers=peers),
+    pieces = tiles(subjects, "subject", "candidate")
+    pieces = pieces.unionByName(tiles(subjects if peers else candidates, "candidate", "subject"))
+    in_order = pieces.repartition(*TILE).sortWithinPartitions(*TILE, "chunk")
+    finalists = in_order.mapInArrow(
+        partial(_best_of_tiles, top=top, peers=peers),
         f"{SUBSTATION} string, candidate string, score double, r double, n_pairs bigint",
     )
     order = Window.partitionBy(SUBSTATION).orderBy(F.desc("score"), "candidate")
@@ -136,15 +195,22 @@ def _search(
     )
 
 
-def closest_peers(totals: DataFrame, register: DataFrame, top: int = 3, block_size: int = BLOCK_SIZE) -> DataFrame:
+def closest_peers(
+    totals: DataFrame, register: DataFrame, top: int = 3, block_size: int = BLOCK_SIZE, chunk_hours: int = CHUNK_HOURS
+) -> DataFrame:
     """The substations of the same zone whose output, while both run, moves most like each one's own."""
-    return _search(totals, None, register, top, block_size).withColumnRenamed("candidate", "peer")
+    return _search(totals, None, register, top, block_size, chunk_hours).withColumnRenamed("candidate", "peer")
 
 
 def closest_nodes(
-    totals: DataFrame, node_prices: DataFrame, register: DataFrame, top: int = 3, block_size: int = BLOCK_SIZE
+    totals: DataFrame,
+    node_prices: DataFrame,
+    register: DataFrame,
+    top: int = 3,
+    block_size: int = BLOCK_SIZE,
+    chunk_hours: int = CHUNK_HOURS,
 ) -> DataFrame:
     """The nodes of the same zone whose price correlates most, either way, with a substation's output."""
     prices = per_hour(node_prices, "resource_node", "lmp", "avg")
-    ranked = _search(totals, _pack(prices, "resource_node", "lmp"), register, top, block_size)
+    ranked = _search(totals, _pack(prices, "resource_node", "lmp", chunk_hours), register, top, block_size, chunk_hours)
     return ranked.withColumnRenamed("candidate", "resource_node")

@@ -17,6 +17,7 @@ from wattloom.schemas import DAY, RENEW_TOTAL, SUBSTATION, SUBSTATION_HOUR, TIME
 
 # A mean price is rounded to this many decimals before its sign is read, so that noise is not negative.
 PRICE_DECIMALS = 6
+LOT_NODES = 4096
 
 
 def _usable(feed: DataFrame, key: str, value: str) -> DataFrame:
@@ -56,8 +57,16 @@ def daily_basis(node_prices: DataFrame, zone_prices: DataFrame, register: DataFr
     """How far each node's price departs from its zone's, by day. A wide basis means congestion."""
     zones = distinct_pairs(register, "resource_node", "zone_id")
     node_days = day_rows.day_arrays(node_prices, "resource_node", "lmp", "avg")
-    zone_days = day_rows.day_arrays(zone_prices, "zone_id", "zonal_lmp", "avg").hint("merge")
-    days = join_lookup(node_days, zones, "resource_node", spread_by=[DAY_START]).join(zone_days, ["zone_id", DAY_START])
+    zone_days = day_rows.day_arrays(zone_prices, "zone_id", "zonal_lmp", "avg")
+    # A large zone's nodes are dealt into lots, each of which gets its own copy of the zone's prices.
+    lots = zones.groupBy("zone_id").agg(F.ceil(F.count("*") / LOT_NODES).alias("n_lots"))
+    nodes = join_lookup(zones, lots, "zone_id", spread_by=["resource_node"])
+    node_days = join_lookup(node_days, nodes, "resource_node", spread_by=[DAY_START])
+    zone_days = join_lookup(zone_days, lots, "zone_id", spread_by=[DAY_START])
+    days = node_days.withColumn("lot", F.pmod(F.xxhash64("resource_node"), "n_lots")).join(
+        zone_days.withColumn("lot", F.explode(F.sequence(F.lit(0), F.col("n_lots") - 1))).hint("merge"),
+        ["zone_id", DAY_START, "lot"],
+    )
     basis = F.col("basis")
     return (
         day_rows.unfold(days, ["resource_node", "zone_id"], {"basis": F.zip_with("lmp", "zonal_lmp", operator.sub)})

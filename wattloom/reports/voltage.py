@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattloom.functions.clock import floor_hour, hour_number, hour_start
+from wattloom.functions.clock import add_hours, floor_hour, hour_number, hour_start
 from wattloom.functions.series import run_label
+from wattloom.operators.calendar import with_each_hour
 from wattloom.operators.day_rows import per_hour
 from wattloom.operators.register import normalize_names
 from wattloom.schemas import SUBSTATION, TIME
@@ -37,7 +38,8 @@ def stuck_runs(voltages: DataFrame, min_hours: int = 6) -> DataFrame:
 def fill_gaps(voltages: DataFrame, max_gap_hours: int = 6) -> DataFrame:
     """An unbroken hourly series per substation, from its first measured hour to its last.
 
-    Gaps of up to `max_gap_hours` are `interpolated` on a straight line. Longer ones stay null.
+    Gaps of up to `max_gap_hours` are `interpolated` on a straight line. Longer ones stay null, and are
+    laid out in pieces, so that a mistyped year cannot swamp one task.
     """
     in_order = Window.partitionBy(SUBSTATION).orderBy("hour")
     measured = _per_hour(voltages, "avg").withColumns(
@@ -49,9 +51,14 @@ def fill_gaps(voltages: DataFrame, max_gap_hours: int = 6) -> DataFrame:
     step, stride = F.col("step"), F.col("stride")
     is_short = stride - 1 <= max_gap_hours
     on_the_line = F.col("voltage") + F.col("rise") * step / stride
-    return measured.withColumn("step", F.explode(F.sequence(F.lit(0), stride - 1))).select(
+    steps = F.sequence(F.lit(0), F.when(is_short, stride - 1).otherwise(0))
+    filled = measured.withColumn("step", F.explode(steps)).select(
         SUBSTATION,
-        hour_start(F.col("hour") + step).alias(TIME),
-        F.when(step == 0, F.col("voltage")).when(is_short, on_the_line).alias("voltage"),
-        F.when(step == 0, "measured").when(is_short, "interpolated").otherwise("gap").alias("fill_kind"),
+        add_hours(TIME, step).alias(TIME),
+        F.when(step == 0, F.col("voltage")).otherwise(on_the_line).alias("voltage"),
+        F.when(step == 0, "measured").otherwise("interpolated").alias("fill_kind"),
     )
+    gaps = measured.where(~is_short).select(
+        SUBSTATION, add_hours(TIME, 1).alias("first"), add_hours(TIME, stride - 1).alias("last")
+    )
+    return filled.union(with_each_hour(gaps, "first", "last").select(SUBSTATION, TIME, F.lit(None), F.lit("gap")))
