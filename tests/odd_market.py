@@ -193,6 +193,9 @@ def write_odd_market(folder: Path) -> str:
         "studies": STUDIES,
         "exclude_periods": PERIODS,
         "feed_files": FILES,
+        "monitored_hours": _soiled(
+            [(hour(at), study, 400.0, *[None] * 5) for study in (1, 7, 99) for at in range(200, 400)], rng
+        ),
     }
     for name, rows in tables.items():
         pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")

@@ -4,11 +4,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, file_times, hour, stopped_at
+from tests.support import bag, file_times, hour, stopped_at, unit
 from wattloom import MarketTables
 from wattloom.jobs import forecasting
 from wattloom.jobs.chain import forecast_from_settlements
+from wattloom.jobs.daily import forecast_from_deliveries, forecast_table
 from wattloom.jobs.drift import replace_drifted_models
+from wattloom.jobs.scenarios import Adjustment, simulate
 from wattloom.models import evaluation, forests, trees
 from wattloom.models.pooled import PooledForest
 from wattloom.models.trees import ForestSettings
@@ -51,15 +53,11 @@ def predictions(scored) -> dict:
     return {(row.study_id, row.ts_hour_floor): row.prediction for row in scored.collect()}
 
 
-def mean_error(scored) -> float:
-    return scored.where("study_id = 1").agg(F.avg(F.abs(F.col("prediction") - F.col("target")))).first()[0]
-
-
 def test_a_tree_takes_the_split_that_removes_most_squared_error():
     rng = np.random.default_rng(0)
     x, y = rng.integers(0, 6, (200, 3)).astype(np.float32), rng.normal(size=200)
     settings = ForestSettings(max_depth=1, min_leaf=1, input_share=1)
-    nodes, gains = trees.grow(x, y, np.ones((1, 200), int), settings, rng)
+    nodes, gains = trees.grow(x, y, np.ones((1, 200), int), settings, [rng])
     sides = [x[:, column] <= bound for column in range(3) for bound in range(5)]
     fits = [np.where(left, y[left].mean(), y[~left].mean()) for left in sides]
     best = min(fits, key=lambda fit: ((y - fit) ** 2).sum())
@@ -86,10 +84,16 @@ def test_forecasts_depend_on_neither_test_targets_nor_row_order_nor_saving(sets,
     assert predictions(saved) == pytest.approx(predictions(unsaved), abs=1e-9)
 
 
-def test_a_long_history_is_fitted_in_shards(sets):
-    models = forests.fit_forests(sets.where(is_train()), settings=ForestSettings(task_rows=100))
-    assert bag(models.where("study_id = 1").select("n_trees")) == {(5,): 4}
-    assert mean_error(forests.predict(sets.where(is_test()), models)) < 15
+def test_a_long_history_gives_the_same_forest_under_any_memory_setting(table):
+    rows, scored = storage.materialize(table(SETS, study(1, 100_001, 50)), "long"), []
+    for task_draws in (1, 10**9):
+        settings = ForestSettings(n_trees=3, max_depth=4, task_draws=task_draws)
+        models = storage.materialize(forests.fit_forests(rows.where(is_train()), settings=settings), "models")
+        ((n_trees, n_held_out),) = models.select("n_trees", F.size("held_out_fit")).collect()
+        # A row escapes one draw from all rows with a chance of 1/e.
+        assert (n_trees, n_held_out) == (3, pytest.approx(100_001 * (1 - (1 - 1 / np.e) ** 3), rel=0.01))
+        scored.append(predictions(forests.predict(rows.where(is_test()), models)))
+    assert len(scored[0]) == 50 and scored[0] == pytest.approx(scored[1], abs=1e-9)
 
 
 def test_target_and_dropped_columns_are_parameters(sets, tmp_path):
@@ -129,6 +133,35 @@ def test_the_pooled_forest_is_the_same_for_the_same_train_rows(spark, sets, tmp_
     assert len(scored[0]) == 111
     assert scored[0] == pytest.approx(scored[1], abs=1e-9)
 
+    with stopped_at(storage, "touch", tmp_path):
+        PooledForest.train(sets.where("study_id = 3"), str(tmp_path / "a"), max_depth=1, n_trees=1)
+    assert predictions(PooledForest.load(spark, str(tmp_path / "a")).predict(sets.where(is_test()))) == scored[0]
+
+
+def test_scenarios_are_summed_by_zone_against_the_base(table, folder):
+    hours = [(1, "S", 1.0), (3, "S", 50.0), (2, "T", 50.0), (3, "T", 2.0), (3, "U", 4.0)]
+    rows = table(SETS, [(no, hour(0), name, "test", mw, 138.0, 5.0, 900.0, None, None) for no, name, mw in hours])
+    register = table("unit_metadata", [unit(1, "N", "s", "B", "Z2"), unit(2, "N", "S", "B"), unit(3, "N", "T", "B")])
+    simulated = simulate(rows, register, folder, {"dear": {"lmp": Adjustment(2, 45)}}).drop("ts_hour_floor")
+    zones = {row[:2]: row[2:] for row in simulated.collect()}
+    assert zones["base", "unknown"] == zones["dear", "unknown"] == (1, 4, 7, 0)
+    assert zones["base", "Z1"] == (2, 3, pytest.approx(7, abs=10), 0)
+    assert zones["dear", "Z1"][:3] == (2, 3, pytest.approx(107, abs=10)) and len(zones) == 4
+    with pytest.raises(ValueError, match="unknown features: wind"):
+        simulate(rows, register, folder, {"calm": {"wind": Adjustment(0)}})
+
+
+def test_the_daily_forecast_needs_no_readings_and_replaces_only_its_own_hours(spark, table, folder, tmp_path):
+    register, inbox = table("unit_metadata", [unit(1, "N", "s", "B")]), tmp_path / "landing" / "node_lmps"
+    inbox.mkdir(parents=True)
+    for name, lmp, last in [("early", 5, 2), ("late", 105, 0)]:
+        (inbox / f"{name}.csv").write_text(f"ts_hour_floor,ResourceNode,lmp\n{hour(0)},N,{lmp}\n{hour(1)},N,{lmp}")
+        due = forecast_from_deliveries(str(inbox.parent), register, folder, hour(0), hour(last), str(tmp_path))
+    assert bag(due.select("study_id", "ts_hour_floor")) == bag((no, hour(0)) for no in (1, 3, 4))
+    published = forecast_table(spark, str(tmp_path)).read().where("study_id = 1").orderBy("ts_hour_floor").collect()
+    assert [(row.actuals_substation_total, row.lmp) for row in published] == [(None, 55), (None, 5), (None, None)]
+    assert published[0].prediction > 80 > 20 > published[1].prediction and published[2].prediction is not None
+
 
 def test_only_the_model_of_a_changed_plant_is_replaced(spark, table, tmp_path):
     def enlarged(at, lmp):
@@ -143,7 +176,20 @@ def test_only_the_model_of_a_changed_plant_is_replaced(spark, table, tmp_path):
     decisions = dict(replace_drifted_models(sets, folder).select("study_id", "decision").collect())
     assert decisions == {1: "replaced", 2: "kept", 3: "steady", 4: "awaiting_trial"}
     saved = forecasting.load_models(spark, folder).select("study_id", "n_train")
-    assert bag(saved) == bag([(1, 144), (2, 96), (3, 96), (4, 96)])
+    assert bag(saved) == bag([(1, 48), (2, 96), (3, 96), (4, 96)])
+
+
+def test_a_false_alarm_does_not_hide_a_later_change(table, tmp_path):
+    def plant(final_mw):
+        return lambda at, lmp: 0.0 if 96 <= at < 144 else final_mw if at >= 240 else 10.0
+
+    sets, folder = table(SETS, study(1, 96, 300, plant(90.0)) + study(2, 96, 300, plant(10.0))), str(tmp_path)
+    forecasting.train_models(sets, folder)
+    decisions = [
+        dict(replace_drifted_models(rows, folder).select("study_id", "decision").collect())
+        for rows in (sets.where(f"ts_hour_floor < '{hour(240)}'"), sets, sets)
+    ]
+    assert decisions == [{1: "kept", 2: "kept"}, {1: "replaced", 2: "kept"}, {1: "steady", 2: "kept"}]
 
 
 def test_the_chain_resumes_after_a_stop_and_redoes_a_half_written_stage(spark, odd_dir, tmp_path):
@@ -164,3 +210,7 @@ def test_the_chain_resumes_after_a_stop_and_redoes_a_half_written_stage(spark, o
     assert unbroken and predictions(run(work)) == pytest.approx(unbroken, abs=1e-9)
     assert finished == file_times(work / "series") | file_times(work / "features")
     assert spark.read.parquet(str(work / "quarantine")).count() == 5
+
+    append_wide(tables.actuals_wide, str(tmp_path / "wide"))
+    with pytest.raises(ValueError, match="other inputs"):
+        run(work)

@@ -2,14 +2,17 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import open_duckdb
+from tests import brute_force
+from tests.support import arrow_table, open_duckdb
+from wattloom.operators.rollup import MEASURES
 from wattloom.plans.catalog import QUERIES
-from wattloom.plans.features import TRAIN_TEST_SETS_SQL
+from wattloom.plans.features import SUBSTATION_HOURLY_FEATURES_SQL, TRAIN_TEST_SETS_SQL
 from wattloom.plans.modelling import BACKTEST_ORIGINS
 from wattloom.plans.totals import ACTUALS_SUBSTATION_TOTAL_SQL, SETTLED_SERIES_SQL
-from wattloom.schemas import FEATURES, STUDY, TIME, TOTAL
+from wattloom.schemas import FEATURES, STUDY, TABLES, TIME, TOTAL
 
 MODELS = [name for name, query in QUERIES.items() if query.topic == "modelling" and not query.sql]
 pytestmark = pytest.mark.queries("stream_forecast_scoring", *MODELS)
@@ -143,7 +146,43 @@ def test_shapes_are_clustered_tightly_around_their_nearest_mean(result, sample_d
 def test_a_model_is_replaced_only_after_drift_and_a_won_trial(result, sets):
     models = result("retrain_on_drift")
     won = (models.n_trial_hours >= 24) & (models.successor_mae < models.incumbent_mae)
+    won &= models.incumbent_mae > 1.5 * models.expected_mae
     assert sorted(models[STUDY]) == sorted(_train(sets)[STUDY].unique())
     assert ((models.decision == "steady") == models.drift_day.isna()).all()
     assert (models.n_bad_days[models.drift_day.notna()] >= 2).all()
     assert ((models.decision == "replaced") == won).all()
+
+
+def test_replacing_models_in_service_removes_most_of_their_error(result, sets):
+    checks = result("retrain_in_service")
+    replaced = checks[checks.decision == "replaced"]
+    assert len(checks) == 4 * _train(sets)[STUDY].nunique() == len(checks.drop_duplicates([STUDY, "checked_at"]))
+    assert 0.15 < replaced[STUDY].nunique() / checks[STUDY].nunique() < 0.6
+    assert replaced.successor_mae.sum() < 0.5 * replaced.incumbent_mae.sum()
+
+
+def test_scenarios_move_output_from_the_plain_forecast(result):
+    sums = result("simulate_market_scenarios").groupby("scenario").sum(numeric_only=True)
+    plain = result("forecast_actuals").sort_values(STUDY).drop_duplicates(["substation", TIME])
+    assert sums.loc["base"].tolist() == pytest.approx([len(plain), plain.target.sum(), plain.prediction.sum(), 0])
+    assert min(sums.change_mw["tight"], -sums.change_mw["low_renewables"]) > 0.02 * sums.simulated_mw["base"]
+
+
+def test_the_daily_forecast_takes_its_features_from_the_delivered_files(result, sets, sample_dir):
+    files, database = pq.read_table(f"{sample_dir}/feed_files.parquet").to_pylist(), open_duckdb(sample_dir)
+    loaded = {file_id for file_id, _, status, *_ in brute_force.ledger(files) if status == "loaded"}
+    for feed in (measure.table for measure in MEASURES.values()):
+        own = (file for file in files if file["feed"] == feed and file["file_id"] in loaded)
+        schema = ", ".join(f"{name} {sql_type}" for name, sql_type in list(TABLES[feed].items())[:3])
+        lines = arrow_table(schema, (row for file in own for row in brute_force.accepted_rows(file)))
+        database.from_arrow(lines).create_view(feed)
+    daily = result("deliveries_to_forecast").join(_train(sets).groupby(STUDY).target.mean(), STUDY, how="outer")
+    assert len(daily) == 48 * daily[STUDY].nunique() and daily[["prediction", "target"]].notna().all(axis=None)
+
+    expected = database.execute(SUBSTATION_HOURLY_FEATURES_SQL).df()
+    metered = daily.merge(expected, on=[TIME, "substation"], suffixes=("", "_expected"))
+    assert len(metered) == daily[TOTAL].count() < len(daily)
+    for name in (TOTAL, *FEATURES):
+        np.testing.assert_allclose(metered[name], metered[f"{name}_expected"], atol=1e-9)
+    errors = metered[["prediction", "target"]].sub(metered[TOTAL], axis=0).abs().sum()
+    assert errors.prediction < 0.8 * errors.target

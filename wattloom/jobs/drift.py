@@ -3,17 +3,29 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattloom.functions.clock import day_of
+from wattloom.functions.clock import day_of, floor_hour
+from wattloom.functions.values import number
 from wattloom.jobs.forecasting import load_models, save_models
 from wattloom.models import forests
 from wattloom.models.trees import ForestSettings
 from wattloom.operators.scaling import scaled_columns
-from wattloom.schemas import DAY, STUDY, TARGET, TIME
+from wattloom.schemas import DAY, FEATURES, STUDY, TARGET, TIME
 from wattloom.sources import storage
 
 # A day's error says little with fewer hours than this, and so does a trial.
 MIN_DAY_HOURS = 12
 MIN_TRIAL_HOURS = 24
+# A successor is fitted on this share of the days since the change, and tried on the rest.
+FITTING_SHARE = 2 / 3
+
+
+def logged_hours(log: DataFrame) -> DataFrame:
+    """The log of the studies in service as one row per study and whole hour that has a target.
+
+    Several values for one hour are averaged, and rows without a study or a time are left out.
+    """
+    means = (F.avg(number(name)).alias(name) for name in (TARGET, *FEATURES))
+    return log.groupBy(STUDY, floor_hour(TIME).alias(TIME)).agg(*means).dropna(subset=[STUDY, TIME, TARGET])
 
 
 def _error() -> Column:
@@ -35,22 +47,34 @@ def _daily_errors(rows: DataFrame, models: DataFrame) -> DataFrame:
 
 
 def _drift_days(days: DataFrame, models: DataFrame, tolerance: float, patience: int) -> DataFrame:
-    """Per model: its out-of-bag error, its bad days, and the first day that ends `patience` in a row."""
+    """Per model: its out-of-bag error, its bad days, and the day on which its latest drift showed."""
     expected = forests.out_of_bag(models).groupBy(STUDY).agg(F.avg(_error()).alias("expected_mae"))
-    is_bad = (F.col("n_hours") >= MIN_DAY_HOURS) & (F.col("mae") > tolerance * F.col("expected_mae"))
-    lately = Window.partitionBy(STUDY).orderBy(F.unix_date(DAY)).rangeBetween(1 - patience, 0)
+    is_bad = F.when(F.col("n_hours") >= MIN_DAY_HOURS, F.col("mae") > tolerance * F.col("expected_mae"))
+    so_far = Window.partitionBy(STUDY).orderBy(F.unix_date(DAY))
+    lately = so_far.rangeBetween(1 - patience, 0)
+    latest_spell_first_day = F.when(F.col("has_drifted"), F.struct("spell", -F.unix_date(DAY)))
     return (
         expected.join(days, STUDY, "left")
         .withColumn("has_drifted", F.count_if(is_bad).over(lately) == patience)
+        .withColumn("has_recovered", F.count_if(~is_bad).over(lately) == patience)
+        .withColumn("spell", F.count_if("has_recovered").over(so_far))
         .groupBy(STUDY, "expected_mae")
         .agg(
             F.count(DAY).alias("n_days"),
             F.count_if(is_bad).alias("n_bad_days"),
-            F.min(F.when(F.col("has_drifted"), F.col(DAY))).alias("drift_day"),
+            F.max_by(DAY, latest_spell_first_day).alias("drift_day"),
+            F.max(DAY).alias("last_day"),
         )
     )
 
 
+def _since_the_change(rows: DataFrame, watched: DataFrame, patience: int) -> DataFrame:
+    """The rows that successors are fitted on. Earlier ones describe a plant that is no more."""
+    onset = F.date_sub("drift_day", patience - 1)
+    n_days = F.greatest(F.floor(FITTING_SHARE * (F.date_diff("last_day", onset) + 1)), F.lit(patience))
+    return rows.join(watched, STUDY).where(F.date_diff(day_of(TIME), onset).between(0, n_days - 1))
+
+
 def _trials(successor_days: DataFrame, incumbent_days: DataFrame) -> DataFrame:
     """Per study, the errors of both models over the hours that neither was fitted on."""
     hours = F.col("n_hours")
@@ -75,9 +99,12 @@ def replace_drifted_models(
     """Check the saved models of `target` against the studies' stored rows, and replace the worsened.
 
     A day after a model's training is bad if its mean absolute error is over `tolerance` times the
-    model's out-of-bag error, and the model has drifted after `patience` bad days in a row. A successor
-    is fitted on all rows up to then. Both are tried on the later days, which neither has seen, and only
-    a successor that wins is saved.
+    model's out-of-bag error. The model has drifted after `patience` bad days in a row, and has recovered
+    after as many good ones. Only its latest drift counts, so an outage never hides a later change.
+
+    A successor is fitted on the first two thirds of the days since that drift began, and both are tried
+    on the rest, which neither has seen. It is saved only if the model is still bad there and it does
+    better.
 
     Returns the table `<folder>/decisions`: for each model `steady`, `awaiting_trial`, `kept` or
     `replaced`. The errors behind it are in `<folder>/daily_errors`.
@@ -86,13 +113,12 @@ def replace_drifted_models(
     days = storage.write_table(_daily_errors(rows, models), f"{folder}/daily_errors")
     watched = storage.materialize(_drift_days(days, models, tolerance, patience), "drift")
 
-    history = rows.join(watched, STUDY).where(day_of(TIME) <= F.col("drift_day"))
-    refits = forests.fit_forests(history, scaled_columns(models), settings=settings)
+    refits = forests.fit_forests(_since_the_change(rows, watched, patience), scaled_columns(models), settings=settings)
     successors = storage.materialize(refits, "successors")
     decision = (
         F.when(F.isnull("drift_day"), "steady")
         .when(F.col("n_trial_hours") < MIN_TRIAL_HOURS, "awaiting_trial")
-        .when(F.col("successor_mae") < F.col("incumbent_mae"), "replaced")
+        .when(F.col("incumbent_mae") > F.greatest("successor_mae", tolerance * F.col("expected_mae")), "replaced")
         .otherwise("kept")
     )
     tried = watched.join(_trials(_daily_errors(rows, successors), days), STUDY, "left").fillna(0, "n_trial_hours")
@@ -101,5 +127,6 @@ def replace_drifted_models(
     replaced = decisions.where(F.col("decision") == "replaced")
     if not replaced.isEmpty():
         kept = models.join(replaced, STUDY, "left_anti")
-        save_models(kept.unionByName(successors.join(replaced, STUDY, "left_semi")), folder)
+        names = models.select(STUDY, *(name for name in models.columns if name not in successors.columns))
+        save_models(kept.unionByName(successors.join(replaced, STUDY, "left_semi").join(names, STUDY)), folder)
     return decisions

@@ -3,26 +3,35 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattloom.functions.clock import Moment
 from wattloom.jobs import forecasting
 from wattloom.jobs.chain import forecast_from_settlements
+from wattloom.jobs.daily import forecast_from_deliveries
 from wattloom.jobs.datasets import store_sets
-from wattloom.jobs.drift import replace_drifted_models
+from wattloom.jobs.drift import logged_hours, replace_drifted_models
+from wattloom.jobs.scenarios import simulate
 from wattloom.models import baselines, evaluation, forests
 from wattloom.models.clusters import cluster_shapes
 from wattloom.models.pooled import PooledForest, search_forest_size
+from wattloom.operators.batches import arrived_between, time_batches
+from wattloom.operators.joins import union_by_name
 from wattloom.operators.studies import is_test, is_train, study_sets
 from wattloom.plans.correlations import R_UNLESS_FLAT
 from wattloom.plans.features import TRAIN_TEST_SETS_SQL, train_test_sets
 from wattloom.plans.totals import actuals_substation_total
 from wattloom.schemas import FEATURES, STUDY, TARGET, TIME
-from wattloom.sources.storage import scratch_folder
+from wattloom.sources.landing import unpack_archive
+from wattloom.sources.storage import materialize, scratch_folder
 from wattloom.sources.tables import MarketTables
-from wattloom.sources.wide_csv import append_wide
+from wattloom.sources.wide_csv import append_wide, needs_multi_line
 
 # The Mondays on which weekly retraining is replayed by default.
 BACKTEST_ORIGINS = ("2024-02-26", "2024-03-04", "2024-03-11")
+# The first and last hour of the daily forecast by default: the two days after the history.
+FORECAST_HOURS = ("2024-03-18 00:00:00", "2024-03-19 23:00:00")
+SERVICE_CHECKS = 4
 
 
 def _trained(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
@@ -49,7 +58,23 @@ def settled_actuals_to_forecast(spark: SparkSession, data_dir: str) -> DataFrame
     """Forecasts of settled output, by the restartable job that starts from the wide CSV files."""
     tables, folder = MarketTables(spark, data_dir), scratch_folder(spark, "chain")
     append_wide(tables.actuals_wide, f"{folder}/wide")
-    return forecast_from_settlements(spark, f"{folder}/wide", tables, f"{folder}/work", multi_line=True)
+    multi_line = needs_multi_line(tables.actuals_wide)
+    return forecast_from_settlements(spark, f"{folder}/wide", tables, f"{folder}/work", multi_line)
+
+
+def deliveries_to_forecast(spark: SparkSession, data_dir: str, hours: Sequence[Moment] = FORECAST_HOURS) -> DataFrame:
+    """The daily forecast: every hour of the coming days for each saved model, from the delivered files alone."""
+    tables, folder = MarketTables(spark, data_dir), scratch_folder(spark, "daily")
+    _, models = _trained(spark, data_dir)
+    archive, landing = tables.feed_files, f"{folder}/landing"
+    unpack_archive(archive, landing)
+    return forecast_from_deliveries(landing, tables.unit_metadata, models, *hours, f"{folder}/work", manifest=archive)
+
+
+def simulate_market_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone's forecast output in the test hours, in a tighter market and with less wind and sun."""
+    sets, folder = _trained(spark, data_dir)
+    return simulate(sets.where(is_test()), MarketTables(spark, data_dir).unit_metadata, folder)
 
 
 def retrain_on_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +83,18 @@ def retrain_on_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_drifted_models(sets, folder)
 
 
+def retrain_in_service(spark: SparkSession, data_dir: str, n_checks: int = SERVICE_CHECKS) -> DataFrame:
+    """The decisions of regular drift checks on the log of the studies in service, each building on the last."""
+    _, folder = _trained(spark, data_dir)
+    log = materialize(logged_hours(MarketTables(spark, data_dir).monitored_hours), "log")
+    checks = []
+    for end, _ in time_batches(log, TIME, n_checks):
+        decisions = replace_drifted_models(arrived_between(log, TIME, None, end), folder)
+        checked_at = F.lit(end and str(end)).cast("timestamp_ntz")
+        checks.append(materialize(decisions.withColumn("checked_at", checked_at), "decisions"))
+    return union_by_name(checks)
+
+
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each study's forest relies on each of the five features."""
     train = train_test_sets(spark, data_dir).where(is_train())

@@ -64,6 +64,7 @@ TABLES = {
         "delivered_at": "timestamp_ntz",
         "csv_text": "string",
     },
+    "monitored_hours": {TIME: "timestamp_ntz", STUDY: "bigint", **dict.fromkeys((TARGET, *FEATURES), "double")},
 }
 
 
