@@ -87,8 +87,8 @@ class TextEncoder:
         return array("i", [token.id for piece in pieces for token in self._tokenize_piece(piece)]).tobytes()
 
     def _as_piece(self, character: str) -> str:
-        ((piece, _),) = self._tokenizer.pre_tokenizer.pre_tokenize_str(self._tokenizer.normalizer.normalize_str(character))
-        return piece
+        normalized = self._tokenizer.normalizer.normalize_str(character)
+        return self._tokenizer.pre_tokenizer.pre_tokenize_str(normalized)[0][0]
 
 
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
