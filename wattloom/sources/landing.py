@@ -79,7 +79,8 @@ def with_headers(files: DataFrame, digests: bool = False) -> DataFrame:
         found = [_inspect(path, digests) if path else (None, None) for path in paths.to_pylist()]
         return pa.array(found, pa.struct({"header": pa.binary(), "digest": pa.string()}))
 
-    inspected = spread(files, "path").withColumn("found", inspect.asNondeterministic()(F.when(~is_hidden(), files.path)))
+    found = inspect.asNondeterministic()(F.when(~is_hidden(), F.col("path")))
+    inspected = spread(files, "path").withColumn("found", found)
     return inspected.select(*files.columns, F.col("found.header").cast("string").alias("header"), "found.digest")
 
 
