@@ -73,4 +73,4 @@ def bid_groups(register: DataFrame) -> DataFrame:
     groups = members.groupBy("group_name").agg(
         F.count("*").alias("n_substations"), or_zero(F.sum("n_anchored")).alias("n_bids")
     )
-    return join_large_lookup(members.select(SUBSTATION, "group_name"), groups, "group_name", spread_by=[SUBSTATION])
+    return join_large_lookup(members, groups, "group_name", spread_by=[SUBSTATION]).select(SUBSTATION, *groups.columns)
