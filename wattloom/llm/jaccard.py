@@ -12,7 +12,8 @@ After Wang and others, "Leveraging Set Relations in Exact Set Similarity Join",
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from functools import partial
-from itertools import islice
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ from wattloom.sources.storage import materialize, materialize_and_release
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75
 FAMILIES_PER_BATCH = 32
+# A family's id is its partition and its place there. Without the last six bits of each, at most 4,096 are alike.
+LOT_MASK = ~(63 << 33 | 63)
 
 
 def _form_families(batches: Iterator[pa.RecordBatch], threshold: Fraction, max_members: int) -> Iterator[Columns]:
@@ -42,7 +45,7 @@ def _form_families(batches: Iterator[pa.RecordBatch], threshold: Fraction, max_m
     while runs := list(islice(all_runs, FAMILIES_PER_BATCH)):
         tokens, reaches = zip(*(prefix_of(run, threshold) for run in runs))
         yield {
-            "members": [family_of(run) for run in runs],
+            "members": [family_of(run, threshold) for run in runs],
             "size": [min(member.size for member in run) for run in runs],
             "token": tokens,
             "reach": reaches,
@@ -114,33 +117,32 @@ def _candidates(families: DataFrame, segment_entries: int) -> DataFrame:
 
 
 def _derive_links(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[Columns]:
-    for batch in batches:
-        lefts, rights = (map(Family, *map(each_list, batch[side].flatten())) for side in ("left", "right"))
-        found = (
-            link
-            for left, right in zip(lefts, rights)
-            for link in links(left, right if len(right.keys) else None, threshold)
-        )
-        while part := list(islice(found, 1 << 16)):
-            yield dict(zip(("set_key", "anchor", "n_links"), zip(*part)))
+    def meetings() -> Iterator[tuple[tuple[int, int], Family]]:
+        for batch in batches:
+            members = map(Family, *map(each_list, batch["members"].flatten()))
+            yield from zip(zip(batch["host"].to_pylist(), batch["lot"].to_pylist()), members)
+
+    lots = (map(itemgetter(1), lot) for _, lot in groupby(meetings(), itemgetter(0)))
+    found = (link for lot in lots for link in links(next(lot), lot, threshold))
+    while part := list(islice(found, 1 << 16)):
+        yield dict(zip(("set_key", "anchor", "n_links"), zip(*part)))
 
 
 def _links(families: DataFrame, candidates: DataFrame, threshold: Fraction) -> DataFrame:
-    pairs = materialize(candidates, "candidates")
-    ends = pairs.select("*", F.explode(F.array("left_family", "right_family")).alias("family"))
-    ends = join_large_lookup(ends, families.select("family", "members"), "family", spread_by=pairs.columns)
-    between = (
-        spread(ends, *pairs.columns)
-        .groupBy(*pairs.columns)
-        .agg(F.min_by("members", "family").alias("left"), F.max_by("members", "family").alias("right"))
-    )
-    within = families.select(F.col("members").alias("left"))
-    found = map_batches(
-        between.select("left", "right").unionByName(within, allowMissingColumns=True),
+    """The links within families, and those that each family finds as the host of its partners, a lot at a time."""
+    pairs = materialize(candidates.toDF("host", "family"), "candidates")
+    guests = pairs.union(pairs.select("family", "host")).withColumn("lot", F.col("family").bitwiseAND(LOT_MASK))
+    seats = guests.union(guests.withColumn("family", F.col("host")).distinct())
+    seats = join_large_lookup(seats, families.select("family", "members"), "family", spread_by=["host", "lot"])
+    between = map_batches(
+        spread(seats, "host", "lot").sortWithinPartitions("host", "lot", F.col("family") != F.col("host")),
         partial(_derive_links, threshold=threshold),
         "set_key binary, anchor binary, n_links long",
     )
-    return materialize(found, "links")
+    members = F.col("members")
+    anchors = F.transform(members["anchors"], lambda place: members["keys"][place])
+    within = families.select(F.inline(F.arrays_zip(members["keys"], anchors, members["n_links"])))
+    return materialize(between.union(within.toDF(*between.columns).where(F.col("n_links") > 0)), "links")
 
 
 def _linked_sets(found: DataFrame) -> DataFrame:

@@ -30,7 +30,10 @@ class SharedSet(NamedTuple):
 
 
 class Family(NamedTuple):
-    """Member `editors[i]` has `edits[i]` though the leader has not if `signs[i]` is 1, and lacks it if -1."""
+    """Member `editors[i]` has `edits[i]` though the leader has not if `signs[i]` is 1, and lacks it if -1.
+
+    Within the family, each document of a member has `n_links`, and they lead to the member `anchors`.
+    """
 
     keys: np.ndarray
     copies: np.ndarray
@@ -39,12 +42,11 @@ class Family(NamedTuple):
     editors: np.ndarray
     edits: np.ndarray
     signs: np.ndarray
+    anchors: np.ndarray
+    n_links: np.ndarray
 
 
-FAMILY_TYPE = (
-    "struct<keys: array<binary>, copies: array<long>, sizes: array<long>, leader: array<long>, "
-    "editors: array<long>, edits: array<long>, signs: array<long>>"
-)
+FAMILY_TYPE = f"struct<keys: array<binary>, {', '.join(f'{name}: array<long>' for name in Family._fields[1:])}>"
 
 
 def _resembles(leader: SharedSet, other: SharedSet) -> bool:
@@ -66,15 +68,20 @@ def similar_runs(sets: Iterable[SharedSet], max_members: int) -> Iterator[list[S
         yield run
 
 
-def family_of(run: list[SharedSet]) -> Family:
-    """Store a run as edits to its first set, with the members in the order of their keys."""
+def family_of(run: list[SharedSet], threshold: Fraction) -> Family:
+    """Store a run as edits to its first set, with the members in the order of their keys, and link them."""
     leader = run[0].tokens
     keys, copies, sizes, sets = zip(*sorted(run, key=lambda member: member.key))
     added = [tokens[~locate(leader, tokens)[0]] for tokens in sets]
     removed = [leader[~locate(tokens, leader)[0]] for tokens in sets]
     is_removal, editors = np.divmod(owners([len(edits) for edits in added + removed]), len(run))
-    edits = np.concatenate(added + removed)
-    return Family(np.array(keys, object), np.array(copies), np.array(sizes), leader, editors, edits, 1 - 2 * is_removal)
+    members = np.array(keys, object), np.array(copies), np.array(sizes)
+    edits = editors, np.concatenate(added + removed), 1 - 2 * is_removal
+    family = Family(*members, leader, *edits, anchors=np.arange(len(run)), n_links=np.array(copies) - 1)
+    if len(run) == 1:
+        return family
+    linked = _linked(family, family, threshold) | np.eye(len(run), dtype=bool)
+    return family._replace(anchors=_first_rows(linked)[0], n_links=linked @ family.copies - 1)
 
 
 def prefix_of(run: list[SharedSet], threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
@@ -121,6 +128,11 @@ def overlaps(left: Family, right: Family) -> np.ndarray:
     return common
 
 
+def _linked(left: Family, right: Family, threshold: Fraction) -> np.ndarray:
+    common = overlaps(left, right)
+    return common * threshold.denominator >= (left.sizes[:, None] + right.sizes - common) * threshold.numerator
+
+
 def _first_rows(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each row and each column of a matrix of links, the first row that links lead to."""
     rows = np.arange(len(linked), dtype=np.int32)
@@ -132,23 +144,18 @@ def _first_rows(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         rows = lowered
 
 
-def links(left: Family, right: Family | None, threshold: Fraction) -> Iterator[tuple[bytes, bytes, int]]:
-    """The links between two families, or within one, without listing them as pairs.
+def links(family: Family, partners: Iterable[Family], threshold: Fraction) -> Iterator[tuple[bytes, bytes, int]]:
+    """A family's links with some others, as rows of a key, a key connected with it, and a number of links.
 
-    Each linked set yields its key, the key of a set that stands for all those connected with it here,
-    and the number of other documents here that each of its documents links with.
+    Pairs are never listed. A partner adds only the rows that tie its anchors to the family's, mostly one,
+    and at the end each linked member has one row with its number of links to all the partners.
     """
-    other = left if right is None else right
-    common = overlaps(left, other)
-    union = left.sizes[:, None] + other.sizes - common
-    linked = common * threshold.denominator >= union * threshold.numerator
-    if right is None:
-        np.fill_diagonal(linked, True)
-    rows, columns = _first_rows(linked)
-    if right is None:
-        sides = [(left, rows, linked @ left.copies - 1)]
-    else:
-        sides = [(left, rows, linked @ right.copies), (right, columns, left.copies @ linked)]
-    for family, anchors, n_links in sides:
-        found = n_links > 0
-        yield from zip(family.keys[found], left.keys[anchors[found]], n_links[found].tolist())
+    n_links = np.zeros(len(family.keys), np.int64)
+    for partner in partners:
+        linked = _linked(family, partner, threshold)
+        n_links += linked @ partner.copies
+        for side, firsts in zip((family, partner), _first_rows(linked)):
+            reached = firsts < len(linked)
+            ties = set(zip(side.keys[side.anchors[reached]], family.keys[family.anchors[firsts[reached]]]))
+            yield from ((key, anchor, 0) for key, anchor in ties if key != anchor)
+    yield from ((key, key, count) for key, count in zip(family.keys, n_links.tolist()) if count)
