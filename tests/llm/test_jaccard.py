@@ -3,6 +3,7 @@
 import random
 from fractions import Fraction
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from hypothesis import strategies as st
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, prose
 from tests.support import bag
+from wattloom.llm import jaccard
 from wattloom.llm.jaccard import drop_near_duplicates, jaccard_join, scan_list
 from wattloom.llm.set_families import SharedSet, family_of, overlaps
 
@@ -38,6 +40,15 @@ def test_links_and_components_equal_brute_force_at_any_tile(corpus, tile):
     assert bag(jaccard_join(corpus(rows), tile=tile)) == bag(brute_force.jaccard_join(rows))
 
 
+def test_without_counting_links_a_crowd_of_near_copies_is_not_compared_in_pairs(corpus):
+    rows = [(-no, f"{prose(500, 60)} variant{no}") for no in range(1, 601)] + near_copies()
+    rows += [(2000 + n_words, " ".join(prose(500, 60).split()[:n_words])) for n_words in (20, 38, 48)]
+    with mock.patch.object(jaccard, "_links", wraps=jaccard._links) as compare:
+        found = jaccard_join(corpus(rows), tile=3, count_links=False)
+    assert bag(found) == bag((*row[:3], row[4]) for row in brute_force.jaccard_join(rows))
+    assert sum(call.args[1].count() for call in compare.call_args_list) < 200 * 199 / 2 / 10
+
+
 def test_a_similarity_of_exactly_the_threshold_links(corpus):
     rows = [(1, "a b c"), (2, "a b c d e"), (3, "p q r s"), (4, "p q r s t u v")]
     found = jaccard_join(corpus(rows), shingle_words=1, threshold=0.6)
@@ -46,8 +57,7 @@ def test_a_similarity_of_exactly_the_threshold_links(corpus):
 
 def test_one_row_of_each_group_stays_with_its_columns(corpus):
     text = prose(1, 60)
-    rows = [(7, text), (3, f"{text} more"), (3, f"{text} more"), (None, text), (8, None), (9, None), (9, None), (7, "a")]
-    docs = corpus(rows)
+    docs = corpus([(7, text), (None, text), (8, None), (7, "a"), *[(3, f"{text} more"), (9, None)] * 2])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     expected = [(3, f"{text} more"), (8, None), (9, None), (7, "a")]

@@ -30,21 +30,30 @@ from wattloom.sources.storage import materialize, materialize_and_release
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75
+TILE = 1024
 FAMILIES_PER_BATCH = 32
 # A family's id is its partition and its place there. Without the last six bits of each, at most 4,096 are alike.
 LOT_MASK = ~(63 << 33 | 63)
+# Sets with one least hash that fill more families than this are worth a first pass of their own.
+CROWD_FAMILIES = 8
 
 
 def _form_families(batches: Iterator[pa.RecordBatch], threshold: Fraction, max_members: int) -> Iterator[Columns]:
-    def sets() -> Iterator[SharedSet]:
+    def sets() -> Iterator[tuple[int | None, SharedSet]]:
         for batch in batches:
-            scalars = (batch[name].to_pylist() for name in ("set_key", "copies", "size"))
-            yield from map(SharedSet, *scalars, each_list(batch["tokens"]))
+            circles, *scalars = (batch[name].to_pylist() for name in ("circle", "set_key", "copies", "size"))
+            yield from zip(circles, map(SharedSet, *scalars, each_list(batch["tokens"])))
 
-    all_runs = similar_runs(sets(), max_members)
-    while runs := list(islice(all_runs, FAMILIES_PER_BATCH)):
+    all_runs = (
+        (circle, run)
+        for circle, members in groupby(sets(), itemgetter(0))
+        for run in similar_runs(map(itemgetter(1), members), max_members)
+    )
+    while part := list(islice(all_runs, FAMILIES_PER_BATCH)):
+        circles, runs = zip(*part)
         tokens, reaches = zip(*(prefix_of(run, threshold) for run in runs))
         yield {
+            "circle": circles,
             "members": [family_of(run, threshold) for run in runs],
             "size": [min(member.size for member in run) for run in runs],
             "token": tokens,
@@ -54,15 +63,14 @@ def _form_families(batches: Iterator[pa.RecordBatch], threshold: Fraction, max_m
 
 def _families(sets: DataFrame, threshold: Fraction, max_members: int) -> DataFrame:
     """Sorting by signature makes similar sets neighbours, and cuts a large group of them evenly."""
-    distinct = (
-        sets.where(F.col("tokens").isNotNull())
-        .groupBy("signature", "set_key")
-        .agg(F.count("*").alias("copies"), F.first("size").alias("size"), F.first("tokens").alias("tokens"))
+    order = ["circle", "signature", "set_key"]
+    distinct = sets.groupBy(order).agg(
+        F.count("*").alias("copies"), F.first("size").alias("size"), F.first("tokens").alias("tokens")
     )
     families = map_batches(
-        distinct.repartitionByRange("signature", "set_key").sortWithinPartitions("signature", "set_key"),
+        distinct.repartitionByRange(*order).sortWithinPartitions(order),
         partial(_form_families, threshold=threshold, max_members=max_members),
-        f"members {FAMILY_TYPE}, size long, token array<long>, reach array<long>",
+        f"circle long, members {FAMILY_TYPE}, size long, token array<long>, reach array<long>",
     )
     return materialize_and_release(families.withColumn("family", F.monotonically_increasing_id()), "families")
 
@@ -102,14 +110,25 @@ def _scan_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
 
 def _candidates(families: DataFrame, segment_entries: int) -> DataFrame:
-    """The pairs of families that may hold a link. A long list is scanned two segments at a time."""
-    entries = families.select("family", "size", F.inline(F.arrays_zip("token", "reach")))
-    lists = entries.groupBy("token").count().where(F.col("count") > 1)
-    n_segments = F.ceil(F.col("count") / segment_entries)
+    """The pairs of families that may hold a link. A long list is scanned two segments at a time.
+
+    If a list has just one circle, that gets segments of its own, which meet only the others.
+    """
+    entries = families.select("family", "circle", "size", F.inline(F.arrays_zip("token", "reach")))
+    n_settled = F.when(F.min("circle") == F.max("circle"), F.count("circle")).otherwise(0)
+    lists = entries.groupBy("token").agg(
+        F.count("*").alias("length"),
+        F.ceil(n_settled / segment_entries).alias("settled_segments"),
+        F.ceil((F.count("*") - n_settled) / segment_entries).alias("open_segments"),
+    )
+    settled_segments, open_segments, lot = F.col("settled_segments"), F.col("open_segments"), F.xxhash64("family")
+    lists = lists.where((F.col("length") > 1) & (open_segments > 0))
+    is_settled = F.col("circle").isNotNull() & (settled_segments > 0)
+    own = F.when(is_settled, -1 - F.pmod(lot, settled_segments)).otherwise(F.pmod(lot, open_segments))
+    others = F.sequence(F.when(is_settled, 0).otherwise(-settled_segments), open_segments - 1)
     tiles = (
         join_large_lookup(entries, lists, "token", spread_by=["family"])
-        .withColumn("own", F.pmod(F.xxhash64("family"), n_segments))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), n_segments - 1)))
+        .withColumns({"own": own, "other": F.explode(others)})
         .groupBy("token", F.least("own", "other"), F.greatest("own", "other"))
         .agg(F.sort_array(F.collect_list(F.struct("size", -F.col("reach"), "family"))).alias("entries"))
     )
@@ -158,14 +177,45 @@ def _linked_sets(found: DataFrame) -> DataFrame:
     )
 
 
-def _grouped_rows(docs: DataFrame, shingle_words: int, threshold: float, tile: int) -> tuple[DataFrame, DataFrame]:
+def _circles(families: DataFrame, threshold: Fraction, tile: int) -> DataFrame:
+    """Name as a `circle` each large group of sets that one partner per family is enough to connect.
+
+    That partner is the largest family on the longest list that the family is on.
+    """
+    entries = families.select("family", F.size("members.keys").alias("n_members"), F.explode("token").alias("token"))
+    largest = F.max_by("family", F.struct("n_members", "family"))
+    lists = entries.groupBy("token").agg(F.count("*").alias("length"), largest.alias("hub"))
+    spokes = (
+        join_large_lookup(entries, lists, "token", spread_by=["family"])
+        .groupBy("family")
+        .agg(F.max_by("hub", F.struct("length", "hub")).alias("hub"))
+    )
+    linked = _linked_sets(_links(families, spokes.where(F.col("family") != F.col("hub")), threshold))
+    large = linked.dropna().groupBy("root").count().where(F.col("count") > tile)
+    members = join_large_lookup(linked, large, "root", spread_by=["set_key"])
+    return materialize(members.selectExpr("set_key", "root AS anchor", "xxhash64(root) AS circle"), "circles")
+
+
+def _all_links(sets: DataFrame, threshold: Fraction, tile: int, count_links: bool) -> DataFrame:
+    """Unless links are counted, sets that are known to be connected are not compared with each other."""
+    families = _families(sets.withColumn("circle", F.lit(None).cast("long")), threshold, tile)
+    crowds = sets.groupBy(F.col("signature")[0]).agg(F.count_distinct("set_key").alias("n_sets"))
+    if count_links or crowds.where(F.col("n_sets") > CROWD_FAMILIES * tile).isEmpty():
+        return _links(families, _candidates(families, tile), threshold)
+    circles = _circles(families, threshold, tile)
+    families = _families(join_large_lookup(sets, circles, "set_key", "left", spread_by=[ROW_KEY]), threshold, tile)
+    return _links(families, _candidates(families, tile), threshold).unionByName(circles, allowMissingColumns=True)
+
+
+def _grouped_rows(
+    docs: DataFrame, shingle_words: int, threshold: float, tile: int, count_links: bool
+) -> tuple[DataFrame, DataFrame]:
     """Every row with its `root`, and every root with its number of rows and its `first` row."""
     exact = Fraction(str(threshold)).limit_denominator(1_000_000)
     if not 0 < exact <= 1 or shingle_words < 1 or tile < 1:
         raise ValueError("the threshold must be above 0 and at most 1, and shingle_words and tile positive")
     sets = materialize_and_release(shared_shingles(docs, shingle_words, exact), "shingle-sets")
-    families = _families(sets, exact, tile)
-    linked = _linked_sets(_links(families, _candidates(families, tile), exact))
+    linked = _linked_sets(_all_links(sets.dropna(subset="tokens"), exact, tile, count_links))
     rows = join_large_lookup(sets.drop("tokens", "signature"), linked, "set_key", "left", spread_by=[ROW_KEY])
     rows = materialize(rows.withColumn("root", F.coalesce("root", "set_key")).drop("set_key"), "linked-rows")
     first = F.min(F.struct(F.col(DOC_ID).isNull(), DOC_ID, ROW_KEY))
@@ -173,7 +223,11 @@ def _grouped_rows(docs: DataFrame, shingle_words: int, threshold: float, tile: i
 
 
 def jaccard_join(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD, tile: int = 1024
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    threshold: float = THRESHOLD,
+    tile: int = TILE,
+    count_links: bool = True,
 ) -> DataFrame:
     """One row per row of `docs`: `doc_id`, `n_shingles`, `component_id`, `n_links` and `component_size`.
 
@@ -186,27 +240,29 @@ def jaccard_join(
     component only if all its ids are null. Other columns are ignored.
 
     `tile` is the number of sets in a family and of entries in a list segment. It bounds what a task
-    holds and never changes the result. Copies cost nothing however many they are. A group of distinct
-    near copies costs one matrix product for each pair of its families, since all its links are counted.
+    holds and never changes the result. Copies are compared once, however many they are. Counting the links
+    within a group of distinct near copies takes a matrix product for each pair of its families. Without
+    `count_links` there is no `n_links`, and the same components take about one product for each family.
     """
-    rows, components = _grouped_rows(docs, shingle_words, threshold, tile)
-    return join_large_lookup(rows, components, "root", spread_by=[ROW_KEY]).select(
+    rows, components = _grouped_rows(docs, shingle_words, threshold, tile, count_links)
+    joined = join_large_lookup(rows, components, "root", spread_by=[ROW_KEY]).select(
         DOC_ID,
         F.col("size").alias("n_shingles"),
         F.col("first")[DOC_ID].alias("component_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.when(F.col("size") > 0, F.col("component_size")).otherwise(1).alias("component_size"),
     )
+    return joined if count_links else joined.drop("n_links")
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD, tile: int = 1024
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD, tile: int = TILE
 ) -> DataFrame:
     """Keep one row of each component of `jaccard_join`, with all its columns: that with the least id.
 
     A null id comes last. Of rows with the same id and text one stays, even if the text is blank.
     """
     key = spare_name()
-    _, components = _grouped_rows(docs, shingle_words, threshold, tile)
+    _, components = _grouped_rows(docs, shingle_words, threshold, tile, count_links=False)
     keepers = components.select(F.col("first")[ROW_KEY].alias(key))
     return docs.withColumn(key, row_key()).dropDuplicates([key]).join(keepers, key, "left_semi").select(docs["*"])
