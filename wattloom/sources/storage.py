@@ -50,6 +50,12 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system, so that it means the same inside a task."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def _uri(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     return re.sub(":///", ":/", file_system.makeQualified(location).toUri().toString()).rstrip("/")
@@ -179,7 +185,8 @@ def clustered(rows: DataFrame, partition: str, *then_by: str) -> DataFrame:
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a Parquet table in place of any earlier one, and return it as read back."""
     rows.write.options(**WHOLE_TABLE).parquet(path, "overwrite", partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select([f"`{name.replace('`', '``')}`" for name in rows.columns]) if partition_by else stored
 
 
 def write_output(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
