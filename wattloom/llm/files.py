@@ -9,17 +9,18 @@ from contextlib import contextmanager
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-from wattloom.sources.storage import list_names, make_folder
+from wattloom.sources.storage import list_names, make_folder, qualified
 from wattloom.sources.task_files import locate_file
 
 BUFFER_BYTES = 1 << 20
 
 
-def new_folder(spark: SparkSession, folder: str) -> None:
-    """Create an output folder. One that holds anything is refused, so that nothing is replaced or mixed in."""
+def new_folder(spark: SparkSession, folder: str) -> str:
+    """Create an output folder and return its full path. One that holds anything is refused, never replaced."""
     if list_names(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
     make_folder(spark, folder)
+    return qualified(spark, folder)
 
 
 @contextmanager

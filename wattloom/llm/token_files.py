@@ -27,7 +27,7 @@ from wattloom.llm.documents import DOC_ID, TEXT, Columns, map_batches, slices
 from wattloom.llm.files import new_folder, open_file, publishing
 from wattloom.llm.tokenizing import encoder_of, share_tokenizer
 from wattloom.operators.joins import spread
-from wattloom.sources.storage import is_complete, write_table
+from wattloom.sources.storage import is_complete, qualified, write_table
 
 MAGIC = b"WLT1"
 HEADER = "<4sIQIII"
@@ -108,7 +108,7 @@ def write_token_files(
         raise ValueError(f"block_ids must be positive, and end_id at least 0 and below {range_coder.MAX_IDS}")
     spark = docs.sparkSession
     blocks_of = partial(_blocks, tokenizer=share_tokenizer(spark, tokenizer_path), end_id=end_id, block_ids=block_ids)
-    new_folder(spark, folder)
+    folder = new_folder(spark, folder)
     order = (DOC_ID, F.xxhash64(TEXT))
     texts = docs.select(F.col(DOC_ID).cast("long"), F.col(TEXT).cast("string"))
     texts = texts.repartitionByRange(*([n_files] if n_files else []), *order).sortWithinPartitions(*order)
@@ -147,6 +147,5 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     files = files.select("file", (F.sum("total").over(Window.orderBy("file")) - F.col("total")).alias("start"))
     within_file = F.sum("n_tokens").over(Window.partitionBy("file").orderBy("offset")) - F.col("n_tokens")
     blocks = blocks.join(files, "file").withColumn("start", F.col("start") + within_file)
-    return map_batches(
-        spread(blocks), partial(_read_blocks, folder=folder), "doc_id long, start long, n_tokens long, ids binary"
-    )
+    decode = partial(_read_blocks, folder=qualified(spark, folder))
+    return map_batches(spread(blocks), decode, "doc_id long, start long, n_tokens long, ids binary")

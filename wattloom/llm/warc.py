@@ -107,7 +107,7 @@ def write_warc(
     escaped. A null id is the least. Rows that tie for the greatest id are all responses, and repeated
     rows share a record id. No rows give no archives. Other columns are ignored.
     """
-    new_folder(pages.sparkSession, folder)
+    folder = new_folder(pages.sparkSession, folder)
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), payload.alias("payload"))
     pages = pages.withColumn("content", F.unhex(F.sha2("payload", 256)))
@@ -120,6 +120,8 @@ def write_warc(
     pages = join_lookup(pages, materialize(originals, "originals"), "content", "left", spread_by=["page_id", "url"])
     original = F.when(~F.col("page_id").eqNullSafe(F.col("original.page_id")), F.col("original"))
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
+    # The order makes a task that is run again write the same files.
+    pages = pages.sortWithinPartitions("page_id", "url", "content")
     files = map_batches(
         pages.select("page_id", "url", "payload", original.alias("original")),
         partial(_write_files, folder=folder, date=date, compress=compress, file_bytes=file_bytes),
