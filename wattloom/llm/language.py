@@ -89,6 +89,7 @@ def train_language_model(labelled: DataFrame, max_order: int = 4, min_share: flo
     A language knows the features that make up `min_share` or more of their order, so it has at most
     `1 / min_share` of each however large the corpus is. Rarer words are scored by their n-grams. The
     weight is the log10 frequency above that assumed for unknown features, a tenth of `min_share`.
+    Rows without a text or a language teach nothing, and repeated rows count each time.
     """
     total = F.sum("count").alias("count")
     texts = labelled.select(F.col("lang").cast("string"), F.col(TEXT).cast("string")).dropna()
@@ -169,7 +170,8 @@ def identify_languages(docs: DataFrame, model: DataFrame, max_model_rows: int =
     likelihood of an average word: near 1 for plain text, near 0.5 for an even mix of two languages.
     Ties, as for an unknown script, go to the language with most training words and then to the first
     name. A text that is null or has no letter is `und` with score 0, as is any text if the model is
-    empty. Repeated rows get the same answer. A model of over `max_model_rows` is refused.
+    empty. Repeated rows get the same answer, and no rows give no rows. Input columns of the two names
+    are replaced. A model of over `max_model_rows` is refused.
     """
     return with_fields(docs, _prediction(model, max_model_rows)[0])
 

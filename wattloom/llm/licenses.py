@@ -128,8 +128,8 @@ def scan_licenses(
     `license_dice` are those of the best match, and `license_category` is the most restrictive of all.
 
     Ties go to the earlier passage and then to the earlier template. A null, blank or unlicensed text has
-    no matches and nulls in the other three. Repeated rows get the same answer. A template of fewer than
-    two words matches nothing.
+    no matches and nulls in the other three. Repeated rows get the same answer, and no rows give no rows.
+    Input columns of the four names are replaced. A template of fewer than two words matches nothing.
     """
     templates = default_templates() if templates is None else templates
     if not 0 < min_dice <= 1 or not all(template.category in CATEGORIES for template in templates):

@@ -78,7 +78,8 @@ def pack_sequences(items: DataFrame, capacity: int = SEQUENCE_TOKENS, pool_piece
 
     A null source or cluster conflicts with nothing. An item whose length is null or not positive has no
     pieces. Repeated rows are each placed, and told apart by `copy`. Equal lengths are taken in the order
-    of a hash, so the result does not depend on how rows are partitioned. Other columns are ignored.
+    of a hash, so the result does not depend on how rows are partitioned. No rows give no pieces. Other
+    columns are ignored.
     """
     if capacity < 1 or pool_pieces < 1:
         raise ValueError("capacity and pool_pieces must be positive")

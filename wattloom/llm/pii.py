@@ -128,8 +128,9 @@ def replace_pii(docs: DataFrame, key: str, report_as: str | None = None) -> Data
     originals. If `report_as` is given, that column lists each replacement's `kind` and `surrogate` in
     order. An integer `n_chars` follows a changed text, and all other columns pass through.
 
-    Null, blank and clean texts stay as they are and are not shuffled. Repeated rows get the same text.
-    The scratch tables hold the original texts until the application ends.
+    Null, blank and clean texts stay as they are and are not shuffled. Repeated rows get the same text,
+    ids may be null, and no rows give no rows. The scratch tables hold the original texts until the
+    application ends.
     """
     found = spare_name()
     rows = _rewritten(docs, key, found)

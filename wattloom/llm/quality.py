@@ -176,7 +176,8 @@ def judge_quality(docs: DataFrame, model: crf.ChainModel, min_content_share: flo
 
     `content_lines` says of each line whether it is content, and `content_share` is the share of
     `word_chars` in those. `kept` needs `min_content_share` and no base failure. A null or blank text has
-    only zeros and is not kept. Repeated rows get the same answer.
+    only zeros and is not kept. A tie between labellings goes to boilerplate. Repeated rows get the same
+    answer, and no rows give no rows. Input columns of any of these names are replaced.
     """
     schema = "".join(f"{name} long, " for name in BASE_COUNTS) + "content_lines array<boolean>, content_share double"
     n_words = F.col("n_words")
