@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes `(spark, docs, sf_dir)`, works on all that the stage before it kept, and but for the last
-returns the columns that it was given. An empty table gives an empty table. How each treats null, blank and
-repeated rows is said by the operator that it calls.
+returns the columns that it was given, whatever their names. Every stage reads whole texts, however long, and
+turns an empty table into an empty table.
 
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <tables> <output>
 """
@@ -23,27 +23,40 @@ from wattloom.sources.storage import scratch_folder, write_table
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the documents' own labels, and drop texts that are clearly in none of them."""
+    """Learn the languages from the documents' own labels, and drop texts that are not clearly in one of them.
+
+    Null and letterless texts go. A row without a label is judged like any other, and repeated rows alike.
+    """
     return keep_identified(docs, train_language_model(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies."""
+    """Keep the document with the least id of each group of exact and near copies.
+
+    A null id comes last, and of repeated rows one stays. Null and blank texts are copies of nothing.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that have a twentieth or more of their words in passages of the benchmark."""
+    """Drop documents that have a twentieth or more of their words in passages of the benchmark.
+
+    Null and blank texts stay. Repeated rows share their fate, and rows that only share an id do not.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def anonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by surrogates."""
+    """Replace personal data by surrogates. Every row stays, null, blank and repeated ones too."""
     return replace_pii(docs, surrogate_key(spark))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's tokens in training sequences."""
+    """Place every document's tokens in training sequences, one row per piece.
+
+    A null or blank text takes just its end token, a null source conflicts with nothing, and repeated rows are
+    each placed.
+    """
     return pack_documents(docs, tokenizer_path())
 
 
