@@ -39,15 +39,16 @@ CROWD_FAMILIES = 8
 
 
 def _form_families(batches: Iterator[pa.RecordBatch], threshold: Fraction, max_members: int) -> Iterator[Columns]:
-    def sets() -> Iterator[tuple[int | None, SharedSet]]:
+    def sets() -> Iterator[tuple[int | None, int, SharedSet]]:
         for batch in batches:
-            circles, *scalars = (batch[name].to_pylist() for name in ("circle", "set_key", "copies", "size"))
-            yield from zip(circles, map(SharedSet, *scalars, each_list(batch["tokens"])))
+            scalars = batch.select(["circle", "least_hash", "set_key", "copies", "size"]).to_pydict()
+            circles, least_hashes, *described = scalars.values()
+            yield from zip(circles, least_hashes, map(SharedSet, *described, each_list(batch["tokens"])))
 
     all_runs = (
         (circle, run)
-        for circle, members in groupby(sets(), itemgetter(0))
-        for run in similar_runs(map(itemgetter(1), members), max_members)
+        for (circle, _), members in groupby(sets(), itemgetter(0, 1))
+        for run in similar_runs(map(itemgetter(2), members), max_members)
     )
     while part := list(islice(all_runs, FAMILIES_PER_BATCH)):
         circles, runs = zip(*part)
@@ -62,13 +63,17 @@ def _form_families(batches: Iterator[pa.RecordBatch], threshold: Fraction, max_m
 
 
 def _families(sets: DataFrame, threshold: Fraction, max_members: int) -> DataFrame:
-    """Sorting by signature makes similar sets neighbours, and cuts a large group of them evenly."""
+    """Sorting by signature makes similar sets neighbours, and cuts a large group of them evenly.
+
+    A family cannot span tasks, so there are no more tasks than it takes to fill one in each.
+    """
     order = ["circle", "signature", "set_key"]
     distinct = sets.groupBy(order).agg(
         F.count("*").alias("copies"), F.first("size").alias("size"), F.first("tokens").alias("tokens")
     )
+    dealt = distinct.repartitionByRange(*order).coalesce(1 + distinct.count() // max_members)
     families = map_batches(
-        distinct.repartitionByRange(*order).sortWithinPartitions(order),
+        dealt.sortWithinPartitions(order).withColumn("least_hash", F.col("signature")[0]),
         partial(_form_families, threshold=threshold, max_members=max_members),
         f"circle long, members {FAMILY_TYPE}, size long, token array<long>, reach array<long>",
     )

@@ -14,8 +14,10 @@ import numpy as np
 from wattloom.llm.arrays import locate, owners
 from wattloom.llm.shingles import EXACT_FREQUENCIES, HASH_BITS
 
-# A family that holds this many tokens takes no further member.
+# A family that holds about this many tokens takes no further member.
 FAMILY_TOKENS = 1 << 20
+# So many families take members at a time, so that an odd set does not cut a large one short.
+OPEN_FAMILIES = 8
 # Edits are multiplied as dense matrices of this many tokens.
 SLAB_TOKENS = 2048
 
@@ -50,22 +52,24 @@ FAMILY_TYPE = f"struct<keys: array<binary>, {', '.join(f'{name}: array<long>' fo
 
 
 def _resembles(leader: SharedSet, other: SharedSet) -> bool:
-    """Whether the edits that make the other from the leader are fewer than the tokens they have in common."""
-    common = np.count_nonzero(locate(leader.tokens, other.tokens)[0])
-    return leader.size + other.size - 2 * common < common
+    """Whether half of their tokens are in both."""
+    return 4 * np.count_nonzero(locate(leader.tokens, other.tokens)[0]) >= len(leader.tokens) + len(other.tokens)
 
 
 def similar_runs(sets: Iterable[SharedSet], max_members: int) -> Iterator[list[SharedSet]]:
-    """Cut a stream of sets into runs that resemble their first."""
-    run, n_tokens = [], 0
+    """Deal a stream of sets into runs that resemble their first. A set joins the longest run that it can."""
+    runs: list[list[SharedSet]] = []
     for member in sets:
-        if run and not (len(run) < max_members and n_tokens < FAMILY_TOKENS and _resembles(run[0], member)):
-            yield run
-            run, n_tokens = [], 0
+        place = next((place for place, run in enumerate(runs) if _resembles(run[0], member)), None)
+        run = [] if place is None else runs.pop(place)
         run.append(member)
-        n_tokens += len(member.tokens)
-    if run:
-        yield run
+        if len(runs) == OPEN_FAMILIES:
+            yield runs.pop()
+        if len(run) == max_members or len(run) * len(run[0].tokens) >= FAMILY_TOKENS:
+            yield run
+        else:
+            runs = sorted([run, *runs], key=len, reverse=True)
+    yield from runs
 
 
 def family_of(run: list[SharedSet], threshold: Fraction) -> Family:
