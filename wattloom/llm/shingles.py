@@ -7,6 +7,7 @@ passage in a third of all documents therefore weighs one posting a chunk, and no
 """
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
@@ -75,7 +76,9 @@ def _ask(batches: Iterator[pa.RecordBatch], width: int, n_buckets: int) -> Itera
             "size": np.bincount(postings & ROW_MASK, minlength=len(chunk)),
             "repeated": postings[~alone],
         }
-        yield {"chunk": [number], "bucket": [~number], "single": [[]], "repeated": [[]], "note": [note]}
+        # Notes pass through buckets of their own, which have negative numbers.
+        bucket = ~(zlib.crc32(number.to_bytes(8)) >> 1)
+        yield {"chunk": [number], "bucket": [bucket], "single": [[]], "repeated": [[]], "note": [note]}
 
 
 def _answer(questions: pa.Table) -> Columns:
@@ -137,10 +140,10 @@ def shared_shingles(docs: DataFrame, width: int, threshold: Fraction) -> DataFra
     questions = map_batches(
         texts,
         partial(_ask, width=width, n_buckets=BUCKETS_PER_PARTITION * shuffle_partitions(docs)),
-        f"chunk long, bucket long, single array<long>, repeated array<long>, {note}",
+        f"chunk long, bucket int, single array<long>, repeated array<long>, {note}",
     )
     answers = map_groups(
-        questions,
+        questions.repartitionById(shuffle_partitions(docs), "bucket"),
         "bucket",
         _answer,
         f"chunk long, single array<long>, single_classes array<byte>, repeated array<long>, {note}",
