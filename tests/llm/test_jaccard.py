@@ -14,7 +14,8 @@ from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, prose
 from tests.support import bag
 from wattloom.llm import jaccard
-from wattloom.llm.jaccard import drop_near_duplicates, jaccard_join, scan_list
+from wattloom.llm.jaccard import drop_near_duplicates, jaccard_join
+from wattloom.llm.prefix_index import scan_list
 from wattloom.llm.set_families import SharedSet, family_of, overlaps
 
 

@@ -4,24 +4,26 @@ After Wang and others, "Leveraging Set Relations in Exact Set Similarity Join",
 
 1. `shingles` orders each set rarest first and sets aside those that share too little to link at all.
 2. Equal sets become one, and highly similar sets a family (`set_families`).
-3. Families are indexed by their prefixes. An index list is cut into blocks by size and ordered by
-   position within them, so the first entry that fails the position filter skips the rest of its block.
+3. Families are indexed by their prefixes, and the lists are scanned block by block (`prefix_index`).
 4. For the pairs of families that remain, each set's answers are derived from its leader's.
+
+If only components are wanted, a very large group of near copies is first connected cheaply into a *circle*,
+within which nothing more has to be compared.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 from itertools import groupby, islice
 from operator import itemgetter
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.llm.arrays import each_list, offsets_of
+from wattloom.llm.arrays import each_list
 from wattloom.llm.documents import DOC_ID, ROW_KEY, Columns, map_batches, row_key, spare_name
+from wattloom.llm.prefix_index import candidate_pairs
 from wattloom.llm.set_families import FAMILY_TYPE, Family, SharedSet, family_of, links, prefix_of, similar_runs
 from wattloom.llm.shingles import shared_shingles
 from wattloom.operators.components import connected_components
@@ -80,66 +82,6 @@ def _families(sets: DataFrame, threshold: Fraction, max_members: int) -> DataFra
     return materialize_and_release(families.withColumn("family", F.monotonically_increasing_id()), "families")
 
 
-def scan_list(entries: Sequence[Sequence[int]]) -> Iterator[tuple[int, int]]:
-    """The pairs of families in an index list that reach each other's size.
-
-    Entries are `(size, reach, family)`, by size and then by position, which is by falling reach. Each
-    probes the blocks of those before it, and then joins its own block.
-    """
-    blocks: dict[int, list[tuple[int, int]]] = {}
-    for size, reach, family in entries:
-        for block_size, block in list(blocks.items()):
-            if block_size > reach:
-                break
-            if block[0][0] < size:
-                del blocks[block_size]
-            for other_reach, other in block:
-                if other_reach < size:
-                    break
-                yield min(family, other), max(family, other)
-        if reach >= size:
-            blocks.setdefault(size, []).append((reach, family))
-
-
-def _scan_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for batch in batches:
-        entries = np.column_stack(batch["entries"].flatten().flatten())
-        entries[:, 1] *= -1
-        offsets = offsets_of(batch["entries"].value_lengths().to_numpy())
-        pairs: set[tuple[int, int]] = set()
-        for start, end in zip(offsets[:-1], offsets[1:]):
-            pairs.update(scan_list(entries[start:end].tolist()))
-            if pairs and (len(pairs) >= 1 << 16 or end == len(entries)):
-                yield dict(zip(("left_family", "right_family"), zip(*pairs)))
-                pairs = set()
-
-
-def _candidates(families: DataFrame, segment_entries: int) -> DataFrame:
-    """The pairs of families that may hold a link. A long list is scanned two segments at a time.
-
-    If a list has just one circle, that gets segments of its own, which meet only the others.
-    """
-    entries = families.select("family", "circle", "size", F.inline(F.arrays_zip("token", "reach")))
-    n_settled = F.when(F.min("circle") == F.max("circle"), F.count("circle")).otherwise(0)
-    lists = entries.groupBy("token").agg(
-        F.count("*").alias("length"),
-        F.ceil(n_settled / segment_entries).alias("settled_segments"),
-        F.ceil((F.count("*") - n_settled) / segment_entries).alias("open_segments"),
-    )
-    settled_segments, open_segments, lot = F.col("settled_segments"), F.col("open_segments"), F.xxhash64("family")
-    lists = lists.where((F.col("length") > 1) & (open_segments > 0))
-    is_settled = F.col("circle").isNotNull() & (settled_segments > 0)
-    own = F.when(is_settled, -1 - F.pmod(lot, settled_segments)).otherwise(F.pmod(lot, open_segments))
-    others = F.sequence(F.when(is_settled, 0).otherwise(-settled_segments), open_segments - 1)
-    tiles = (
-        join_large_lookup(entries, lists, "token", spread_by=["family"])
-        .withColumns({"own": own, "other": F.explode(others)})
-        .groupBy("token", F.least("own", "other"), F.greatest("own", "other"))
-        .agg(F.sort_array(F.collect_list(F.struct("size", -F.col("reach"), "family"))).alias("entries"))
-    )
-    return map_batches(tiles.select("entries"), _scan_lists, "left_family long, right_family long").distinct()
-
-
 def _derive_links(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[Columns]:
     def meetings() -> Iterator[tuple[tuple[int, int], Family]]:
         for batch in batches:
@@ -206,10 +148,10 @@ def _all_links(sets: DataFrame, threshold: Fraction, tile: int, count_links: boo
     families = _families(sets.withColumn("circle", F.lit(None).cast("long")), threshold, tile)
     crowds = sets.groupBy(F.col("signature")[0]).agg(F.count_distinct("set_key").alias("n_sets"))
     if count_links or crowds.where(F.col("n_sets") > CROWD_FAMILIES * tile).isEmpty():
-        return _links(families, _candidates(families, tile), threshold)
+        return _links(families, candidate_pairs(families, tile), threshold)
     circles = _circles(families, threshold, tile)
     families = _families(join_large_lookup(sets, circles, "set_key", "left", spread_by=[ROW_KEY]), threshold, tile)
-    return _links(families, _candidates(families, tile), threshold).unionByName(circles, allowMissingColumns=True)
+    return _links(families, candidate_pairs(families, tile), threshold).unionByName(circles, allowMissingColumns=True)
 
 
 def _grouped_rows(
