@@ -34,8 +34,8 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.75
 TILE = 1024
 FAMILIES_PER_BATCH = 32
-# A family's id is its partition and its place there. Without the last six bits of each, at most 4,096 are alike.
-LOT_MASK = ~(63 << 33 | 63)
+# A family meets its partners in lots of up to this many consecutive ids, each lot in any task.
+LOT_FAMILIES = 16
 # Sets with one least hash that fill more families than this are worth a first pass of their own.
 CROWD_FAMILIES = 8
 
@@ -97,7 +97,7 @@ def _derive_links(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Ite
 def _links(families: DataFrame, candidates: DataFrame, threshold: Fraction) -> DataFrame:
     """The links within families, and those that each family finds as the host of its partners, a lot at a time."""
     pairs = materialize(candidates.toDF("host", "family"), "candidates")
-    guests = pairs.union(pairs.select("family", "host")).withColumn("lot", F.col("family").bitwiseAND(LOT_MASK))
+    guests = pairs.union(pairs.select("family", "host")).withColumn("lot", F.expr(f"family DIV {LOT_FAMILIES}"))
     seats = guests.union(guests.withColumn("family", F.col("host")).distinct())
     seats = join_large_lookup(seats, families.select("family", "members"), "family", spread_by=["host", "lot"])
     between = map_batches(
