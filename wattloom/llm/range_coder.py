@@ -9,17 +9,24 @@ import numpy as np
 
 from wattloom.llm.arrays import offsets_of
 
-MAX_IDS = 1 << 20
-LANE_IDS = 512
+ID_BITS = 20
+MAX_IDS = 1 << ID_BITS
+# Below 512, so that a step fits into the nine bits that a 32-bit entry has left.
+LANE_IDS = 496
 # A range is at most 62 bits wide, and grows by one 32-bit digit whenever it has fallen below 30.
 FULL_RANGE, LEAST_RANGE, DIGIT_BITS = 1 << 62, 1 << 30, 32
 DIGIT_MASK = (1 << DIGIT_BITS) - 1
-ORDER_2_SLOTS = 1 << 18
+ORDER_2_SLOTS, ORDER_2_STRIDE = 1 << 18, 162_013
+# The counts of order 0 are halved until they add up to less than this.
+ORDER_0_TOTAL = 1 << 20
 # A guess weighs at most this many times all of order 0, which keeps the total below the least range.
 MAX_ODDS = 63
 REFRESH_STEPS = 64
-# A guess's next confidence, at twice its present one after a miss and at one more after a hit.
-NEXT_CONFIDENCE = np.array([0, 1, 0, 2, 1, 3, 2, 3])
+
+
+def _all_ones_if_negative(values: np.ndarray) -> np.ndarray:
+    """A mask for 32-bit values, which is much cheaper to apply than a boolean."""
+    return values >> 31
 
 
 class ContextMixer:
@@ -35,10 +42,10 @@ class ContextMixer:
         self._counts = np.zeros(n_ids, np.int64)
         self._uncounted: list[np.ndarray] = []
         # An entry holds the step that wrote it, the confidence and the guess. The greatest entry wins a slot.
-        self._entries = np.zeros(ORDER_2_SLOTS + n_ids, np.int64)
-        self._last = np.zeros(n_lanes, np.int64)
-        self._slots = np.zeros((2, n_lanes), np.int64)
-        self._outcomes = np.tile([16, 1, 1, 0], 32)
+        self._entries = np.zeros(ORDER_2_SLOTS + n_ids, np.int32)
+        self._last = np.zeros(n_lanes, np.int32)
+        self._slots = np.zeros((2, n_lanes), np.intp)
+        self._outcomes = np.tile([0, 1, 1, 16], 32)
         self._refresh()
         self._predict()
 
@@ -46,48 +53,54 @@ class ContextMixer:
         if self._uncounted:
             self._counts += np.bincount(np.concatenate(self._uncounted), minlength=len(self._counts))
             self._uncounted = []
-        self._frequencies = (self._counts >> (int(self._counts.sum()) // MAX_IDS).bit_length()) + 1
-        self._cumulative = offsets_of(self._frequencies)
+        frequencies = (self._counts >> (int(self._counts.sum()) // ORDER_0_TOTAL).bit_length()) + 1
+        self._cumulative = offsets_of(frequencies).astype(np.int32)
         self._id_at: np.ndarray | None = None
 
     def _predict(self) -> None:
         entries = self._entries[self._slots]
-        self._guesses, self._confidences = entries & DIGIT_MASK, entries >> 32 & 3
-        self._states = self._confidences[0] * 8 + self._confidences[1] * 2 + (self._guesses[0] == self._guesses[1])
-        neither, first, second, both = self._outcomes.reshape(-1, 4).T
-        order_0 = self._cumulative[-1]
+        self._guesses, self._confidences = entries & (MAX_IDS - 1), entries >> ID_BITS & 3
+        self._states = self._confidences[0] << 3 | self._confidences[1] << 1 | (self._guesses[0] == self._guesses[1])
+        both, second, first, neither = self._outcomes.reshape(-1, 4).T
+        order_0 = int(self._cumulative[-1])
         weights = np.minimum(order_0 * np.array([first, second + both]) // neither, order_0 * MAX_ODDS)
-        self._weights = weights.take(self._states, axis=1)
+        self._weights = weights.astype(np.int32).take(self._states, axis=1, mode="wrap")
         self.totals = self._weights[0] + self._weights[1] + order_0
 
     def find(self, targets: np.ndarray) -> np.ndarray:
         """The ids whose intervals hold the targets."""
         if self._id_at is None:
-            self._id_at = np.repeat(np.arange(len(self._counts), dtype=np.int32), self._frequencies)
+            self._id_at = np.repeat(np.arange(len(self._counts), dtype=np.int32), np.diff(self._cumulative))
         # Taking out what the guesses add below a target leaves its place in order 0.
-        beyond = targets - self._cumulative[self._guesses]
-        second_is_lower = self._guesses[1] < self._guesses[0]
-        beyond[0] -= self._weights[1] * second_is_lower
-        beyond[1] -= self._weights[0] * ~second_is_lower
-        added = np.minimum(np.maximum(beyond, 0), self._weights)
-        return self._id_at[targets - added[0] - added[1]].astype(np.int64)
+        beyond = targets - self._cumulative.take(self._guesses, mode="wrap")
+        second_is_lower = _all_ones_if_negative(self._guesses[1] - self._guesses[0])
+        beyond[0] -= self._weights[1] & second_is_lower
+        beyond[1] -= self._weights[0] & ~second_is_lower
+        added = np.minimum(beyond & _all_ones_if_negative(~beyond), self._weights)
+        return self._id_at.take(targets - added[0] - added[1], mode="wrap")
 
     def advance(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and width of each id's interval within `totals`. Learns the ids and predicts the next."""
-        hits = self._guesses == ids
-        below, within = self._weights * (self._guesses < ids), self._weights * hits
-        interval = self._cumulative[ids] + below[0] + below[1], self._frequencies[ids] + within[0] + within[1]
+        errors = self._guesses - ids
+        too_low = _all_ones_if_negative(errors)
+        missed = too_low | _all_ones_if_negative(-errors)
+        below, within, places = self._weights & too_low, self._weights & ~missed, ids.astype(np.intp)
+        starts, ends = self._cumulative[places], self._cumulative[1:][places]
+        interval = starts + below[0] + below[1], ends - starts + within[0] + within[1]
 
         self._step += 1
-        self._outcomes += np.bincount(self._states * 4 + hits[1] * 2 + hits[0], minlength=len(self._outcomes))
-        guesses = ids + (self._guesses - ids) * np.minimum(self._confidences, 1)
-        marks = (self._step << 34 | NEXT_CONFIDENCE << 32)[self._confidences * 2 + hits]
-        np.maximum.at(self._entries, self._slots.ravel(), (marks | guesses).ravel())
+        self._outcomes += np.bincount(self._states << 2 | missed[1] & 2 | missed[0] & 1, minlength=len(self._outcomes))
+        # A hit raises the confidence and a miss lowers it. A guess that has none left gives way to the id.
+        confidences = self._confidences + (missed | 1)
+        kept = _all_ones_if_negative(~confidences)
+        confidences -= confidences >> 2
+        entries = (((confidences << ID_BITS) + errors) & kept) + (ids | self._step << (ID_BITS + 2))
+        np.maximum.at(self._entries, self._slots.ravel(), entries.ravel())
         self._uncounted.append(ids)
         if self._step % REFRESH_STEPS == 0 or self._step.bit_count() == 1:
             self._refresh()
         self._slots[0] = ids + ORDER_2_SLOTS
-        self._slots[1] = (self._last * 0x9E3779B1 >> 12) + ids & ORDER_2_SLOTS - 1
+        self._slots[1] = (self._last * ORDER_2_STRIDE + ids) & (ORDER_2_SLOTS - 1)
         self._last = ids
         self._predict()
         return interval
@@ -105,23 +118,25 @@ def encode(ids: np.ndarray, n_ids: int) -> bytes:
     model = ContextMixer(n_ids, n_lanes)
     lows, ranges = np.zeros(n_lanes, np.int64), np.full(n_lanes, FULL_RANGE)
     # Each lane's low ends, one for each position of its range. They overlap by a digit and are added up later.
-    parts, n_parts = np.zeros((n_lanes, n_steps + 2), np.int64), np.ones(n_lanes, np.int64)
+    parts, n_digits = [], np.full(n_lanes, 2)
     for column in np.pad(ids, (0, n_lanes * n_steps - len(ids))).reshape(n_lanes, n_steps).T:
         units = ranges // model.totals
-        starts, widths = model.advance(column.astype(np.int64))
+        starts, widths = model.advance(column.astype(np.int32))
         lows += units * starts
         ranges = units * widths
         narrow = np.flatnonzero(ranges < LEAST_RANGE)
-        parts[narrow, n_parts[narrow]] = lows[narrow]
-        n_parts[narrow] += 1
+        parts.append((narrow, lows[narrow]))
+        n_digits[narrow] += 1
         lows[narrow] = 0
         ranges[narrow] <<= DIGIT_BITS
-    parts[np.arange(n_lanes), n_parts] = lows
-    digits = parts[np.arange(n_steps + 2) <= n_parts[:, None]]
+    digits, places = np.zeros(n_digits.sum(), np.int64), offsets_of(n_digits)
+    for lanes, values in [*parts, (np.arange(n_lanes), lows)]:
+        places[lanes] += 1
+        digits[places[lanes]] = values
     while (carries := digits >> DIGIT_BITS).any():
         digits &= DIGIT_MASK
         digits[:-1] += carries[1:]
-    return (n_parts + 1).astype("<u2").tobytes() + digits.astype("<u4").tobytes()
+    return n_digits.astype("<u2").tobytes() + digits.astype("<u4").tobytes()
 
 
 def decode(coded: bytes, count: int, n_ids: int) -> np.ndarray:
@@ -134,7 +149,7 @@ def decode(coded: bytes, count: int, n_ids: int) -> np.ndarray:
     ids = np.empty((n_steps, n_lanes), np.int32)
     for step in range(n_steps):
         units = ranges // model.totals
-        ids[step] = column = model.find(codes // units)
+        ids[step] = column = model.find((codes // units).astype(np.int32))
         starts, widths = model.advance(column)
         codes -= units * starts
         ranges = units * widths
