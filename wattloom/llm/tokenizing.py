@@ -5,6 +5,7 @@ import os
 import re
 import string
 from array import array
+from collections.abc import Sequence
 from itertools import chain
 from pathlib import Path
 
@@ -18,8 +19,8 @@ from wattloom.llm.arrays import offsets_of, take_rows
 from wattloom.llm.documents import of_each_text
 from wattloom.llm.words import split_words
 
-# Each worker remembers the ids of so many words. Those that it meets first are the frequent ones.
-REMEMBERED_WORDS = 400_000
+# Each worker remembers the ids of so many words, about 120 MB. Those that it meets first are the frequent ones.
+REMEMBERED_WORDS = 800_000
 LONGEST_REMEMBERED = 64
 # What word-level BPE tokenizers do before their model. None of the steps looks across white space.
 WORD_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -70,21 +71,21 @@ class TextEncoder:
         positions, offsets = take_rows(offsets_of(np.fromiter(map(len, packed), np.int64) // 4), words.ids)
         return np.frombuffer(b"".join(packed), np.int32)[positions], offsets[words.offsets]
 
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        packed = list(map(self._remembered.get, words))
-        unknown = [place for place, ids in enumerate(packed) if ids is None]
-        for place in unknown:
-            packed[place] = self._encode_word(words[place])
-        room = unknown[: max(REMEMBERED_WORDS - len(self._remembered), 0)]
-        self._remembered.update((words[i], packed[i]) for i in room if len(words[i]) <= LONGEST_REMEMBERED)
-        return packed
+    def _look_up(self, words: Sequence[str]) -> list[bytes]:
+        return [ids or self._encode_word(word) for word, ids in zip(words, map(self._remembered.get, words))]
 
     def _encode_word(self, word: str) -> bytes:
         """A plain word's pieces go straight to the model, which takes a third of the time of all the steps."""
         if not (plain := PLAIN_WORD.fullmatch(word)):
-            return array("i", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-        pieces = [piece.translate(self._spellings) for piece in plain.groups() if piece]
-        return array("i", [token.id for piece in pieces for token in self._tokenize_piece(piece)]).tobytes()
+            ids = array("i", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        elif plain[1] and plain[2]:
+            ids = b"".join(self._look_up(plain.groups()))
+        else:
+            piece = word.lower() if word.isascii() else word.translate(self._spellings)
+            ids = array("i", [token.id for token in self._tokenize_piece(piece)]).tobytes()
+        if len(self._remembered) < REMEMBERED_WORDS and len(word) <= LONGEST_REMEMBERED:
+            self._remembered[word] = ids
+        return ids
 
     def _as_piece(self, character: str) -> str:
         normalized = self._tokenizer.normalizer.normalize_str(character)
