@@ -7,6 +7,8 @@ fingerprint inside them. Each shared fingerprint is then extended word by word,
 
 import math
 import string
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +19,11 @@ from wattloom.sources.storage import materialize
 
 WINDOW_WORDS = 13
 MIN_HIT_PERCENT = 5
-# A word is a run of anything but ASCII controls, spaces and punctuation.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of anything but ASCII controls, spaces and punctuation. Java tests a list faster than ranges.
+WORD = "[^" + "".join(f"\\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]+"
 # Texts are cut into overlapping segments, so that no step copies a long text once per fingerprint.
 SEGMENT_WORDS = 512
+MAX_WINDOW_WORDS = 64
 # A pick packs a fingerprint, its k and its position, so that one minimum finds all three, leftmost on ties.
 POSITION_BITS, K_BITS = 10, 6
 # The benchmark's fingerprints are marked in a bitmap of at most this many 64-bit words.
@@ -28,8 +31,7 @@ BITMAP_WORDS = 1 << 20
 
 
 def _words() -> Column:
-    lowered = F.translate(F.coalesce(TEXT, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
+    return F.regexp_extract_all(F.coalesce(TEXT, F.lit("")), F.lit(WORD), 0)
 
 
 def _segments(texts: DataFrame, window: int) -> DataFrame:
@@ -44,31 +46,37 @@ def _segments(texts: DataFrame, window: int) -> DataFrame:
     return texts.select("*", F.inline(segments)).drop("words")
 
 
-def _winnow(guarantee: int) -> Column:
-    """Picks from `segment` such that any run of `guarantee` words holds one, whatever surrounds the run."""
-    k = math.ceil(0.6 * guarantee)
-    w = guarantee - k + 1
-    n_words = F.size("segment")
-    grams = F.transform(
-        F.sequence(F.lit(1), n_words - k + 1),
-        lambda at: F.shiftleft(F.xxhash64(F.slice("segment", at, k)), POSITION_BITS + K_BITS).bitwiseOR(
-            at + (k << POSITION_BITS)
-        ),
-    )
-    # Passing the k-grams through an array of one binds them to a name, so that they are hashed only once.
-    minima = F.transform(
-        F.array(grams),
-        lambda hashed: F.transform(
-            F.sequence(F.lit(1), n_words - guarantee + 1), lambda at: F.array_min(F.slice(hashed, at, w))
-        ),
-    )
-    return F.when(n_words >= guarantee, F.array_distinct(minima[0])).otherwise(F.array())
+def _pick(guarantee: int) -> Column:
+    """The least k-gram of the `guarantee` words from `at` on, or null if it was also that of the words before."""
+    k, at = math.ceil(0.6 * guarantee), F.col("at")
 
+    def gram(start: int) -> Column:
+        mixed = reduce(lambda a, b: a.bitwiseXOR(b), (F.shiftright(f"hash_{start + i}", i) for i in range(k)))
+        return F.shiftleft(mixed, POSITION_BITS + K_BITS).bitwiseOR(at + (k << POSITION_BITS | start))
 
-def _fingerprints(segments: DataFrame, picks: Column) -> DataFrame:
-    # Spark would evaluate the picks a second time for the filter that it infers under a plain explode.
-    picked = segments.withColumn("pick", picks).withColumn("pick", F.explode_outer("pick"))
-    return picked.withColumn("fingerprint", F.shiftrightunsigned("pick", POSITION_BITS + K_BITS))
+    leaving, *staying, entering = map(gram, range(guarantee - k + 2))
+    least, least_before = (reduce(F.least, [*staying, edge]) for edge in (entering, leaving))
+    return F.when((least != least_before) | (at == 0), F.when(at + guarantee <= F.size("hashes"), least))
+
+
+def _winnow(segments: DataFrame, guarantees: Sequence[int]) -> DataFrame:
+    """A row for each place `at` in a segment and each `tier` of the guarantees, most with a null `fingerprint`.
+
+    Any run of as many words as a guarantee holds a fingerprint, whatever surrounds the run. Words are hashed
+    once, and the rest is arithmetic in generated code. Even a segment without words has a row.
+    """
+    at = F.col("at")
+    places = F.sequence(F.lit(0), F.greatest(F.size("hashes") - min(guarantees), F.lit(0)))
+    nearby = {f"hash_{i}": F.coalesce(F.get("hashes", at + (i - 1)), F.lit(0)) for i in range(max(guarantees) + 1)}
+    return (
+        segments.withColumn("hashes", F.transform("segment", lambda word: F.xxhash64(F.lower(word))))
+        .withColumn("at", F.explode(places))
+        .withColumns(nearby)
+        .withColumn("picks", F.array(*map(_pick, guarantees)))
+        # Under a plain explode Spark would infer a filter, and evaluate the picks once more for it.
+        .select(*segments.columns, at, F.posexplode_outer("picks").alias("tier", "pick"))
+        .withColumn("fingerprint", F.shiftrightunsigned("pick", POSITION_BITS + K_BITS))
+    )
 
 
 def _with_context(fingerprints: DataFrame, window: int) -> DataFrame:
@@ -76,24 +84,48 @@ def _with_context(fingerprints: DataFrame, window: int) -> DataFrame:
     at = F.col("pick").bitwiseAND((1 << POSITION_BITS) - 1).cast("int")
     k = F.shiftright("pick", POSITION_BITS).bitwiseAND((1 << K_BITS) - 1).cast("int")
     first = F.greatest(at - (window - k), F.lit(1))
+
+    def lowered(words: Column) -> Column:
+        return F.transform(words, lambda word: F.translate(word, string.ascii_uppercase, string.ascii_lowercase))
+
     context = {
         "position": F.col("offset") + at - 1,
-        "before": F.reverse(F.slice("segment", first, at - first)),
-        "onward": F.slice("segment", at, window),
+        "before": lowered(F.reverse(F.slice("segment", first, at - first))),
+        "onward": lowered(F.slice("segment", at, window)),
     }
-    return fingerprints.withColumns(context).drop("segment", "offset", "pick")
+    return fingerprints.withColumns(context).drop("segment", "offset", "at", "tier", "pick")
 
 
-def _index(benchmark: DataFrame, window: int) -> DataFrame:
-    """The benchmark's fingerprints. An item shorter than a window is winnowed to a power of two that it holds."""
-    guarantees = sorted({window, *(1 << power for power in range(window.bit_length()))}, reverse=True)
+def _index(benchmark: DataFrame, window: int) -> tuple[DataFrame, list[int]]:
+    """The benchmark's fingerprints, and the guarantees they need: the window, and powers of two for shorter items."""
     items = benchmark.select("item_id", _words().alias("words"))
     items = items.withColumn("needed", F.least(F.size("words"), F.lit(window)))
-    items = items.withColumn("guarantee", F.coalesce(*(F.when(F.col("needed") >= each, each) for each in guarantees)))
-    picks = F.coalesce(*(F.when(F.col("guarantee") == each, _winnow(each)) for each in guarantees))
-    index = _with_context(_fingerprints(_segments(items, window), picks), window).dropna(subset="fingerprint")
+    choices = [window, *(1 << power for power in reversed(range(window.bit_length())))]
+    items = items.withColumn("guarantee", F.coalesce(*(F.when(F.col("needed") >= each, each) for each in choices)))
+    guarantees = sorted(items.agg(F.collect_set("guarantee")).first()[0]) or [window]
+    is_own = F.lit(guarantees)[F.col("tier")] == F.col("guarantee")
+    index = _with_context(_winnow(_segments(items, window), guarantees).dropna(subset="pick").where(is_own), window)
     index = index.drop("position").withColumnsRenamed({"before": "item_before", "onward": "item_onward"})
-    return materialize(index.distinct(), "benchmark-index")
+    return materialize(index.distinct(), "benchmark-index"), guarantees
+
+
+def _scan(docs: DataFrame, index: DataFrame, guarantees: Sequence[int], window: int) -> DataFrame:
+    """One pass over the texts, for one row of each that `is_first`, and the fingerprints that the index may have.
+
+    Those are told by a bitmap, so whatever the benchmark's size, no other fingerprint reaches a shuffle.
+    """
+    slot = F.shiftright("fingerprint", 6).bitwiseAND(BITMAP_WORDS - 1)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("fingerprint").bitwiseAND(63).cast("int"))
+    bitmap = index.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits"))
+    texts = docs.select(DOC_ID, row_key().alias(ROW_KEY), _words().alias("words"))
+    kept = (
+        _winnow(_segments(texts.withColumn("n_words", F.size("words").cast("long")), window), guarantees)
+        .join(F.broadcast(bitmap), (slot == F.col("slot")) & (F.col("bits").bitwiseAND(bit) != 0), "left")
+        .withColumn("is_first", F.greatest("offset", "at", "tier") == 0)
+        .where(F.col("is_first") | F.col("bits").isNotNull())
+        .withColumn("pick", F.when(F.col("bits").isNotNull(), F.col("pick")))
+    )
+    return materialize(_with_context(kept.drop("slot", "bits"), window), "fingerprints")
 
 
 def _agreeing(ours: str, theirs: str) -> Column:
@@ -102,35 +134,27 @@ def _agreeing(ours: str, theirs: str) -> Column:
     return F.array_position(F.array_append(equal, False), False) - 1
 
 
-def _hits(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
-    """The rows with a hit: `row_key`, `n_words`, the sorted positions of `hit_words`, and `item_ids`."""
-    if not 1 <= window <= 100:
-        raise ValueError("a window must have between 1 and 100 words")
-    index = _index(benchmark, window)
-    guarantees = sorted(row.guarantee for row in index.select("guarantee").distinct().collect()) or [window]
-    texts = docs.select(row_key().alias(ROW_KEY), _words().alias("words")).withColumn("n_words", F.size("words"))
-    fingerprints = _fingerprints(_segments(texts, window), F.concat(*map(_winnow, guarantees)))
-
-    # Whatever the benchmark's size, only the few fingerprints that pass its bitmap can reach a shuffle.
-    slot = F.shiftright("fingerprint", 6).bitwiseAND(BITMAP_WORDS - 1)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("fingerprint").bitwiseAND(63).cast("int"))
-    bitmap = index.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits"))
-    marked = fingerprints.join(F.broadcast(bitmap), (slot == F.col("slot")) & (F.col("bits").bitwiseAND(bit) != 0))
-    shared = join_lookup(_with_context(marked, window), index, "fingerprint", spread_by=[ROW_KEY])
-
+def _hits(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
+    """All rows, and for those with a hit the sorted positions of their `hit_words` and their `item_ids`."""
+    if not 1 <= window <= MAX_WINDOW_WORDS:
+        raise ValueError(f"a window must have between 1 and {MAX_WINDOW_WORDS} words")
+    index, guarantees = _index(benchmark, window)
+    scanned = _scan(docs, index, guarantees, window)
+    shared = join_lookup(scanned.dropna(subset="position"), index, "fingerprint", spread_by=[ROW_KEY])
     start = F.col("position") - _agreeing("before", "item_before")
     end = F.col("position") + _agreeing("onward", "item_onward")
     positions = F.array_distinct(F.flatten(F.collect_set(F.sequence(start, end - 1))))
-    return (
+    hits = (
         shared.where(end - start >= F.col("needed"))
         .groupBy(ROW_KEY, "n_words")
         .agg(F.sort_array(positions).alias("hit_words"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
+    return scanned.where("is_first").select(DOC_ID, ROW_KEY, "n_words"), hits
 
 
 def _is_contaminated(min_hit_percent: float) -> Column:
     n_hit = F.size("hit_words").cast("long")
-    return (n_hit > 0) & (100 * n_hit >= min_hit_percent * F.col("n_words").cast("long"))
+    return (n_hit > 0) & (100 * n_hit >= min_hit_percent * F.col("n_words"))
 
 
 def _spans(positions: Column) -> Column:
@@ -153,9 +177,8 @@ def find_contamination(
     is not listed, and a repeated id is listed once. Repeated documents each get the same answer. An
     empty benchmark finds nothing. Other columns are ignored.
     """
-    n_words = F.regexp_count(F.coalesce(TEXT, F.lit("")), F.lit(WORD)).cast("long")
-    rows = docs.select(DOC_ID, row_key().alias(ROW_KEY), n_words.alias("n_words"))
-    rows = rows.join(_hits(docs, benchmark, window).drop("n_words"), ROW_KEY, "left")
+    rows, hits = _hits(docs, benchmark, window)
+    rows = rows.join(hits.drop("n_words"), ROW_KEY, "left")
     return rows.withColumns({name: F.coalesce(name, F.array()) for name in ("hit_words", "item_ids")}).select(
         DOC_ID,
         "n_words",
@@ -175,6 +198,6 @@ def drop_contaminated(
     leaves the texts where they are.
     """
     key = spare_name()
-    contaminated = _hits(docs, benchmark, window).where(_is_contaminated(min_hit_percent))
+    contaminated = _hits(docs, benchmark, window)[1].where(_is_contaminated(min_hit_percent))
     keys = materialize(contaminated.select(F.col(ROW_KEY).alias(key)), "contaminated")
     return docs.withColumn(key, row_key()).join(keys, key, "left_anti").drop(key)
