@@ -46,7 +46,10 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES, max_rows: int = 1 << 16) -> Iterator[slice]:
-    """Runs of whole texts within both limits. A longer text is a run of its own."""
+    """Runs of whole texts within both limits. A longer text is a run of its own.
+
+    After the last, Arrow returns the memory that the work on them took, which an idle worker would keep.
+    """
     ends = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())
     start = 0
     while start < len(texts):
@@ -54,6 +57,7 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES, max_rows: int = 1 << 1
         stop = min(max(fitting, start + 1), start + max_rows)
         yield slice(start, stop)
         start = stop
+    pa.default_memory_pool().release_unused()
 
 
 def arrow_schema(schema: str) -> pa.Schema:

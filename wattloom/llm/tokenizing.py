@@ -19,8 +19,8 @@ from wattloom.llm.arrays import offsets_of, take_rows
 from wattloom.llm.documents import of_each_text
 from wattloom.llm.words import split_words
 
-# Each worker remembers the ids of so many words, about 120 MB. Those that it meets first are the frequent ones.
-REMEMBERED_WORDS = 800_000
+# Each worker remembers the ids of so many words, about 70 MB. Those that it meets first are the frequent ones.
+REMEMBERED_WORDS = 300_000
 LONGEST_REMEMBERED = 64
 # What word-level BPE tokenizers do before their model. None of the steps looks across white space.
 WORD_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
