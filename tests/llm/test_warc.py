@@ -8,6 +8,7 @@ import io
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import prose
 from tests.support import bag
@@ -110,3 +111,33 @@ def test_gaps_are_logged_beside_the_recovered_records(spark, tmp_path):
     records, gaps = salvage_warc(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     assert bag(records.select("offset", "payload")) == bag([(0, b"kept"), (len(member) + 5, b"kept")])
     assert bag(gaps.drop("path")) == bag([(len(member), 5, "bad_version_line"), (2 * len(member) + 5, 20, "truncated")])
+
+
+@pytest.mark.parametrize("split_bytes", [97, 1500])
+def test_a_file_shared_among_tasks_gives_the_same_rows(spark, tmp_path, split_bytes):
+    plain = [record(prose(no, 5 + 7 * no).encode()) for no in range(12)]
+    zipped = list(map(gzip.compress, plain))
+    nested = {"a.warc": record(b"".join(plain)), "b c.warc.gz": gzip.compress(record(b"".join(zipped)), 0)}
+    for (name, archive), parts in zip(nested.items(), (plain, zipped)):
+        damaged = [b"noise", *parts[:4], archive, bytes(4000), *parts[4:8], parts[8][:-30], archive, *parts[9:], b"W"]
+        (tmp_path / name).write_bytes(b"".join(damaged))
+    (tmp_path / "noise.warc").write_bytes(bytes(5000))
+    (tmp_path / "small.warc").write_bytes(record(b""))
+
+    columns = ["path", "offset", "length", "problem", "payload_digest"]
+    whole = read_warc(spark, str(tmp_path)).select(columns).collect()
+    shared = read_warc(spark, str(tmp_path), split_bytes=split_bytes).select(*columns, F.spark_partition_id()).collect()
+    assert bag(row[:-1] for row in shared) == bag(whole)
+    assert bag((row.problem is None,) for row in whole) == {(True,): 2 * 13 + 1, (False,): 2 * 4 + 1}
+    assert len({row[-1] for row in shared if row.path.endswith("/a.warc")}) > 1
+
+
+def test_a_forged_record_that_misplaces_a_cut_stops_a_shared_read(spark, tmp_path):
+    second = record(b"\r\n\r\n" + bytes(2000))
+    reach = len(b"\r\n\r\n") + second.index(b"\r\n\r\n\x00")
+    forged = b"WARC/1.1\r\nWARC-Type: a\r\nWARC-Record-ID: b\r\nWARC-Date: c\r\nContent-Length: %d\r\n\r\n" % reach
+    first = record(bytes(5000) + forged)
+    (tmp_path / "a.warc").write_bytes(first + second)
+    assert read_warc(spark, str(tmp_path)).count() == 2
+    with pytest.raises(Exception, match="intact records overlap"):
+        read_warc(spark, str(tmp_path), split_bytes=len(first) // 3).collect()

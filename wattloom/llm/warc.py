@@ -11,13 +11,13 @@ from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattloom.llm.documents import SLICE_BYTES, Columns, map_batches, slices
 from wattloom.llm.files import new_folder, open_file, publishing
 from wattloom.llm.warc_records import BLANK_LINE, GZIP_WINDOW, Entry, format_record, salvage, sha1_base32
-from wattloom.operators.joins import join_lookup
+from wattloom.operators.joins import join_lookup, spread
 from wattloom.sources.storage import materialize, write_table
 
 FILE_BYTES = 1 << 30
@@ -143,11 +143,47 @@ def _describe(entry: Entry) -> dict:
     return described | {"payload_bytes": size and int(size[1]), "payload_digest": digest and digest[1].upper()}
 
 
-def _read_files(batches: Iterator[pa.RecordBatch], max_record_bytes: int) -> Iterator[Columns]:
+def _each_stretch(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, int]]:
+    return chain.from_iterable(zip(*batch.select(["uri", "start", "stop"]).to_pydict().values()) for batch in batches)
+
+
+def _find_seams(batches: Iterator[pa.RecordBatch], max_record_bytes: int) -> Iterator[Columns]:
+    for uri, start, stop in _each_stretch(batches):
+        with open_file(unquote(uri)) as stream:
+            records = (entry for entry in salvage(stream, max_record_bytes, start, stop) if entry.fields)
+            seam = max((record.offset + record.length for record in records), default=0)
+        yield {"uri": [uri], "cut": [stop], "seam": [seam]}
+
+
+def _split_at_seams(files: DataFrame, split_bytes: int, max_record_bytes: int) -> DataFrame:
+    """Cut files into stretches that each end with a record, so that no record and no gap lies in two.
+
+    Tasks search even parts of a file for the end of their last record. A part that lies within a record may
+    find only records of an archive in its payload. Those end before a seam found earlier, and do not count.
+    """
+    step = F.lit(split_bytes).cast("long")
+    parts = files.select("uri", F.explode(F.sequence(step, F.col("length") - step, step)).alias("stop"))
+    seams = map_batches(
+        spread(parts.withColumn("start", F.col("stop") - step)),
+        partial(_find_seams, max_record_bytes=max_record_bytes),
+        "uri string, cut long, seam long",
+    )
+    in_order = Window.partitionBy("uri").orderBy("cut")
+    return (
+        seams.union(files.select("uri", "length", "length"))
+        .withColumn("stop", F.max("seam").over(in_order))
+        .select("uri", F.lag("stop", default=0).over(in_order).alias("start"), "stop")
+        .where(F.col("start") < F.col("stop"))
+    )
+
+
+def _read_stretches(batches: Iterator[pa.RecordBatch], max_record_bytes: int) -> Iterator[Columns]:
     rows, n_bytes = [], 0
-    for path in map(unquote, chain.from_iterable(batch["path"].to_pylist() for batch in batches)):
-        with open_file(path) as stream:
-            for entry in salvage(stream, max_record_bytes):
+    for uri, start, stop in _each_stretch(batches):
+        with open_file(path := unquote(uri)) as stream:
+            for entry in salvage(stream, max_record_bytes, start, stop):
+                if entry.offset + entry.length > stop:
+                    raise ValueError(f"intact records overlap at byte {stop} of {path}: read it without splitting")
                 rows.append({"path": path, **entry._asdict(), **(_describe(entry) if entry.fields else {})})
                 n_bytes += entry.length + len(entry.block or b"")
                 if n_bytes >= SLICE_BYTES:
@@ -156,7 +192,9 @@ def _read_files(batches: Iterator[pa.RecordBatch], max_record_bytes: int) -> Ite
     yield {name: [row.get(name) for row in rows] for name in ENTRY_COLUMNS}
 
 
-def read_warc(spark: SparkSession, folder: str, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
+def read_warc(
+    spark: SparkSession, folder: str, max_record_bytes: int = MAX_RECORD_BYTES, split_bytes: int = FILE_BYTES
+) -> DataFrame:
     """One row for each intact record of the `.warc` and `.warc.gz` files under a folder, and one for each gap.
 
     Both have `path`, `offset` and `length`, and together they cover every byte. A gap has the `problem`
@@ -165,12 +203,21 @@ def read_warc(spark: SparkSession, folder: str, max_record_bytes: int = MAX_RECO
 
     A task streams one file at a time and holds one record of it. A record or gzip member above
     `max_record_bytes`, such as a decompression bomb, is a gap. An empty file has no rows.
+
+    A file of twice `split_bytes` or more is shared among tasks, at the price of a first pass that finds where
+    its records end. The rows are the same. Should a payload forge a record that reaches beyond its own and
+    so misplace a cut, the job stops rather than return any byte twice.
     """
+    if split_bytes < 1:
+        raise ValueError("split_bytes must be positive")
     listing = {"pathGlobFilter": "*.{warc,warc.gz}", "recursiveFileLookup": "true"}
-    files = spark.read.format("binaryFile").options(**listing).load(folder).select("path")
+    files = spark.read.format("binaryFile").options(**listing).load(folder).selectExpr("path AS uri", "length")
+    is_large = F.col("length") >= 2 * split_bytes
+    whole = files.where(~is_large).selectExpr("uri", "0L AS start", "length AS stop")
+    stretches = whole.union(spread(_split_at_seams(files.where(is_large), split_bytes, max_record_bytes)))
     schema = ", ".join(f"{name} {kind}" for name, kind in ENTRY_COLUMNS.items())
     fields = F.col("fields")
-    return map_batches(files, partial(_read_files, max_record_bytes=max_record_bytes), schema).withColumns(
+    return map_batches(stretches, partial(_read_stretches, max_record_bytes=max_record_bytes), schema).withColumns(
         {
             "url": fields["warc-target-uri"],
             "page_id": fields["warc-page-id"].try_cast("long"),

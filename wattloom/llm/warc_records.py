@@ -113,25 +113,26 @@ def _read_member(stream: BinaryIO, max_bytes: int) -> list[tuple[dict[str, str],
     return records
 
 
-def _next_start(stream: BinaryIO, offset: int, size: int) -> int:
-    """Where the next gzip member or version line seems to begin, or the end of the file."""
-    for start in range(offset, size, READ_BYTES):
+def _next_start(stream: BinaryIO, offset: int, stop: int) -> int:
+    """Where the next gzip member or version line seems to begin, or else `stop`."""
+    for start in range(offset, stop, READ_BYTES):
         stream.seek(start)
         found = RECORD_START.search(stream.read(READ_BYTES + START_BYTES))
         if found and found.start() < READ_BYTES:
-            return start + found.start()
-    return size
+            return min(start + found.start(), stop)
+    return stop
 
 
-def salvage(stream: BinaryIO, max_record_bytes: int) -> Iterator[Entry]:
+def salvage(stream: BinaryIO, max_record_bytes: int, start: int = 0, stop: int | None = None) -> Iterator[Entry]:
     """Every intact record of a plain or gzipped file, and the gaps between them. Together they cover it.
 
     After a failed check the search goes on from the record's second byte, so that a wrong length cannot
-    hide later records. A start that fails too only widens the gap.
+    hide later records. A start that fails too only widens the gap. With `start` and `stop`, only records
+    that begin between them are read, the last one to its end.
     """
     size = stream.seek(0, io.SEEK_END)
-    offset, gap = 0, None
-    while offset < size:
+    offset, stop, gap = start, size if stop is None else stop, None
+    while offset < stop:
         stream.seek(offset)
         is_member = stream.read(len(GZIP_MAGIC)) == GZIP_MAGIC
         stream.seek(offset)
@@ -142,7 +143,7 @@ def salvage(stream: BinaryIO, max_record_bytes: int) -> Iterator[Entry]:
                 records = [_read_record(stream, size, max_record_bytes)]
         except Damage as damage:
             gap = gap or Entry(offset, 0, problem=str(damage))
-            offset = _next_start(stream, offset + 1, size)
+            offset = _next_start(stream, offset + 1, stop)
             continue
         end = stream.tell()
         if gap:
@@ -150,4 +151,4 @@ def salvage(stream: BinaryIO, max_record_bytes: int) -> Iterator[Entry]:
         yield from (Entry(offset, end - offset, *record) for record in records)
         offset, gap = end, None
     if gap:
-        yield gap._replace(length=size - gap.offset)
+        yield gap._replace(length=stop - gap.offset)
