@@ -7,9 +7,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, document
+from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, document, prose
 from tests.support import bag
-from wattloom.llm.packing import best_fit, pack_documents, pack_sequences
+from wattloom.llm.packing import best_fit, fill_sequences, pack_documents, pack_sequences
 from wattloom.llm.queries import tokenizer_path
 
 ITEMS = "doc_id long, n_tokens long, source string, cluster long"
@@ -66,5 +66,30 @@ def test_documents_take_their_tokens_and_copies_are_kept_apart(corpus):
     assert sequence_of[-(2**63)] != sequence_of[2**63 - 1]
 
 
+def test_filled_sequences_hold_every_token_where_the_packing_places_it(corpus):
+    rows = [(no, prose(no, no)) for no in range(60)] + ODD_TEXTS
+    docs = corpus([document(*row, source=row[1] and row[1][:2]) for row in rows], DOCUMENTS)
+    sequences = fill_sequences(docs, tokenizer_path(), end_id=1, capacity=100).collect()
+    pieces = [(sequence, piece) for sequence in sequences for piece in sequence.pieces]
+    places = pack_documents(docs, tokenizer_path(), 100).select("sequence_id", *pieces[0][1].asDict())
+    assert bag((sequence.sequence_id, *piece) for sequence, piece in pieces) == bag(places)
+    assert all(len(each.ids) == sum(piece.n_tokens for piece in each.pieces) <= 100 for each in sequences)
+
+    tokenizer = Tokenizer.from_file(tokenizer_path())
+    encoded = [(no, [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]) for no, text in rows]
+    expected = ((no, start, *ids[start : start + 100]) for no, ids in encoded for start in range(0, len(ids), 100))
+    found = ((no, start, *sequence.ids[offset : offset + n]) for sequence, (no, start, n, offset) in pieces)
+    assert bag(found) == bag(expected)
+
+
+def test_a_given_column_of_clusters_keeps_near_copies_apart(corpus):
+    rows = [(1, "a b c", None, 1), (2, "a b d", None, 1), (3, "e f", None, 3)]
+    docs = corpus(rows, "doc_id long, text string, source string, component_id long")
+    pieces = pack_documents(docs, tokenizer_path(), cluster="component_id")
+    sequence_of = dict(pieces.select("doc_id", "sequence_id").collect())
+    assert sequence_of[1] != sequence_of[2] and len(set(sequence_of.values())) == 2
+
+
 def test_no_rows_give_no_pieces(corpus):
     assert pack_sequences(corpus([], ITEMS)).isEmpty()
+    assert fill_sequences(corpus([], DOCUMENTS), tokenizer_path(), end_id=1).isEmpty()

@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattloom.llm.arrays import from_lists, offsets_of, to_lists
 from wattloom.llm.documents import DOC_ID, TEXT, Columns, map_groups
-from wattloom.llm.tokenizing import token_count
+from wattloom.llm.tokenizing import token_count, token_ids
 from wattloom.operators.joins import spread
 from wattloom.sources.storage import materialize
 
@@ -62,6 +63,15 @@ def _pack_pool(pool: pa.Table, capacity: int) -> Columns:
     return {**pieces, "sequence_id": pool["pool"].to_numpy() << 32 | bins, "offset": offsets}
 
 
+def _fill_pool(pool: pa.Table, capacity: int) -> Columns:
+    placed = pa.table(_pack_pool(pool, capacity)).sort_by([("sequence_id", "ascending"), ("offset", "ascending")])
+    sequence_ids, n_pieces = np.unique(placed["sequence_id"].to_numpy(), return_counts=True)
+    firsts = offsets_of(n_pieces)
+    ids, offsets = from_lists(placed["ids"])
+    pieces = placed.select([DOC_ID, "token_start", "n_tokens", "offset"]).to_struct_array().combine_chunks()
+    return {"sequence_id": sequence_ids, "ids": to_lists(ids, offsets[firsts]), "pieces": to_lists(pieces, firsts)}
+
+
 def _numbered(rows: DataFrame, count: Column, name: str) -> DataFrame:
     """Repeat each row `count` times, numbered from 0, without building an array of that length."""
     first = F.explode(F.sequence(F.lit(0), count - 1, F.lit(NUMBERS_PER_ARRAY)))
@@ -69,6 +79,29 @@ def _numbered(rows: DataFrame, count: Column, name: str) -> DataFrame:
     return rows.withColumn(name, first).withColumn(name, F.explode(numbers))
 
 
+def _pools(items: DataFrame, capacity: int, pool_pieces: int, **carried: Column) -> DataFrame:
+    """Cut items into pieces and deal those to pools. `carried` gives a piece its share of further columns."""
+    if capacity < 1 or pool_pieces < 1:
+        raise ValueError("capacity and pool_pieces must be positive")
+    labels = [F.col(name).cast("string") for name in ("source", "cluster")]
+    items = items.select(DOC_ID, F.col("n_tokens").cast("long").alias("length"), *labels, *carried)
+    distinct = materialize(items.groupBy(items.columns).count(), "lengths").where(F.col("length") > 0)
+    n_pieces = F.ceil(F.col("length") / capacity)
+    n_pools = -(-(distinct.agg(F.sum(n_pieces * F.col("count"))).first()[0] or 1) // pool_pieces)
+    pieces = (
+        _numbered(_numbered(distinct, F.col("count"), "copy"), n_pieces, "piece")
+        .withColumn("token_start", F.col("piece") * capacity)
+        .withColumns({"n_tokens": F.least(F.col("length") - F.col("token_start"), F.lit(capacity)), **carried})
+        .withColumn("lot", F.xxhash64(F.to_json(F.struct(DOC_ID, "length", "source", "cluster", "copy", "piece"))))
+        .withColumn("pool", F.pmod("lot", F.lit(n_pools)))
+    )
+    return spread(pieces, "pool")
+
+
+def _id_type(items: DataFrame) -> str:
+    return items.select(DOC_ID).dtypes[0][1]
+
+
 def pack_sequences(items: DataFrame, capacity: int = SEQUENCE_TOKENS, pool_pieces: int = POOL_PIECES) -> DataFrame:
     """Place items of `doc_id`, `n_tokens`, `source` and `cluster` in sequences of `capacity` tokens.
 
@@ -81,35 +114,49 @@ def pack_sequences(items: DataFrame, capacity: int = SEQUENCE_TOKENS, pool_piece
     of a hash, so the result does not depend on how rows are partitioned. No rows give no pieces. Other
     columns are ignored.
     """
-    if capacity < 1 or pool_pieces < 1:
-        raise ValueError("capacity and pool_pieces must be positive")
-    labels = [F.col(name).cast("string") for name in ("source", "cluster")]
-    items = items.select(DOC_ID, F.col("n_tokens").cast("long").alias("length"), *labels)
-    distinct = materialize(items.groupBy(items.columns).count(), "lengths").where(F.col("length") > 0)
-    n_pieces = F.ceil(F.col("length") / capacity)
-    n_pools = -(-(distinct.agg(F.sum(n_pieces * F.col("count"))).first()[0] or 1) // pool_pieces)
-    pieces = (
-        _numbered(_numbered(distinct, F.col("count"), "copy"), n_pieces, "piece")
-        .withColumn("token_start", F.col("piece") * capacity)
-        .withColumn("n_tokens", F.least(F.col("length") - F.col("token_start"), F.lit(capacity)))
-        .withColumn("lot", F.xxhash64(F.to_json(F.struct(*items.columns, "copy", "piece"))))
-        .withColumn("pool", F.pmod("lot", F.lit(n_pools)))
-    )
     return map_groups(
-        spread(pieces, "pool"),
+        _pools(items, capacity, pool_pieces),
         "pool",
         partial(_pack_pool, capacity=capacity),
-        f"doc_id {items.dtypes[0][1]}, copy long, token_start long, n_tokens long, sequence_id long, offset long, "
+        f"doc_id {_id_type(items)}, copy long, token_start long, n_tokens long, sequence_id long, offset long, "
         "source string, cluster string",
     )
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def _as_items(docs: DataFrame, cluster: str | None, tokens: Column) -> DataFrame:
+    label = F.col(cluster) if cluster else F.md5(F.lower(F.regexp_replace(TEXT, r"\s+", "")))
+    return docs.select(DOC_ID, "source", tokens, label.alias("cluster"))
+
+
+def pack_documents(
+    docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS, cluster: str | None = None
+) -> DataFrame:
     """`pack_sequences` for rows of `doc_id`, `text` and `source`. No text is shuffled.
 
-    A document takes its tokens and one more to end it, so a null or blank text takes one. Texts that
+    A document takes its tokens and one more to end it, so a null or blank text takes one. `cluster` names
+    the column that tells duplicates, such as the similarity join's `component_id`. Without it, texts that
     differ only in case and white space are one cluster.
     """
     n_tokens = token_count(docs.sparkSession, tokenizer_path) + 1
-    cluster = F.md5(F.lower(F.regexp_replace(TEXT, r"\s+", "")))
-    return pack_sequences(docs.select(DOC_ID, "source", n_tokens.alias("n_tokens"), cluster.alias("cluster")), capacity)
+    return pack_sequences(_as_items(docs, cluster, n_tokens.alias("n_tokens")), capacity)
+
+
+def fill_sequences(
+    docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = SEQUENCE_TOKENS, cluster: str | None = None
+) -> DataFrame:
+    """The packing of `pack_documents` as a trainer reads it: one row of `sequence_id`, `ids` and `pieces` each.
+
+    `ids` are not padded. `pieces` lists the `doc_id`, `token_start`, `n_tokens` and `offset` of each piece
+    in order, for masking attention between them. A null or blank text is just `end_id`, repeated rows are
+    each placed, and no rows give no sequences. Other columns are ignored. A task holds the ids of one pool.
+    """
+    ids = F.array_append(token_ids(docs.sparkSession, tokenizer_path), end_id)
+    items = _as_items(docs, cluster, ids.alias("ids")).withColumn("n_tokens", F.size("ids"))
+    own_ids = F.slice("ids", F.col("token_start").cast("int") + 1, capacity)
+    return map_groups(
+        _pools(items, capacity, POOL_PIECES, ids=own_ids),
+        "pool",
+        partial(_fill_pool, capacity=capacity),
+        "sequence_id long, ids array<int>, "
+        f"pieces array<struct<doc_id: {_id_type(items)}, token_start: long, n_tokens: long, offset: long>>",
+    )

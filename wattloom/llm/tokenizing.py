@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
-from wattloom.llm.arrays import offsets_of, take_rows
+from wattloom.llm.arrays import offsets_of, take_rows, to_lists
 from wattloom.llm.documents import of_each_text
 from wattloom.llm.words import split_words
 
@@ -109,3 +109,9 @@ def token_count(spark: SparkSession, tokenizer_path: str) -> Column:
     """The number of ids in `text`, 0 if it is null."""
     shared = share_tokenizer(spark, tokenizer_path)
     return of_each_text(lambda texts: {"n": np.diff(encoder_of(shared).encode(texts)[1])}, "n long")["n"]
+
+
+def token_ids(spark: SparkSession, tokenizer_path: str) -> Column:
+    """The ids of `text`, none if it is null."""
+    shared = share_tokenizer(spark, tokenizer_path)
+    return of_each_text(lambda texts: {"ids": to_lists(*encoder_of(shared).encode(texts))}, "ids array<int>")["ids"]
