@@ -10,9 +10,17 @@ from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, prose
 from tests.support import bag
 from wattloom.llm import crf
-from wattloom.llm.quality import BASE_COUNTS, PRIOR, content_text, judge_quality, train_line_model
+from wattloom.llm.quality import (
+    BASE_COUNTS,
+    PRIOR,
+    content_text,
+    judge_quality,
+    train_line_model,
+    train_on_annotated_lines,
+)
 
 LABELS = "doc_id long, quality int"
+ANNOTATED = "text string, content_lines array<boolean>"
 
 
 def menu(seed: int, n_words: int) -> str:
@@ -69,7 +77,23 @@ def test_a_fitted_field_finds_the_content_of_a_page(corpus):
     assert bag(judged) == bag([(96, True, prose(102, 96)), (24, False, prose(102, 24)), (0, False, None)])
 
 
+def test_annotated_lines_teach_what_the_prior_gets_wrong(corpus):
+    def page(seed: int) -> tuple[str, list[bool]]:
+        """An article between short notices that read like sentences, made up for the test."""
+        notices = [prose(1000 * seed + no, 3) for no in range(5)]
+        text = "\n".join([*notices[:2], "", prose(seed, 72), *notices[2:]])
+        return text, [False] * 3 + [True] * 6 + [False] * 3
+
+    unusable = [(None, [True]), ("a\nb", [True]), ("a\nb", [True, None]), ("a", None), ("", [False])]
+    model = train_on_annotated_lines(corpus([*map(page, range(1, 40)), page(1), *unusable], ANNOTATED))
+    held_out = dict(map(page, range(40, 60)))
+    docs = corpus(held_out.items(), ANNOTATED)
+    fitted, prior = (judge_quality(docs, each).select("text", "content_lines").collect() for each in (model, PRIOR))
+    assert dict(fitted) == held_out != dict(prior)
+
+
 def test_empty_tables_leave_the_prior(corpus):
+    assert train_on_annotated_lines(corpus([], ANNOTATED)) is PRIOR
     assert train_line_model(corpus(ODD_TEXTS), corpus([], LABELS)) is PRIOR
     assert train_line_model(corpus([]), corpus([(1, 1)], LABELS)) is PRIOR
     assert judge_quality(corpus([]), PRIOR).isEmpty()

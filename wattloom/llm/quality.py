@@ -3,7 +3,7 @@
 Words are split at ASCII white space and lines at line feeds. Lines without a word are passed over.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
@@ -108,7 +108,18 @@ def measure_lines(texts: pa.Array) -> Lines:
     return Lines(offsets, counts, np.column_stack([np.asarray(features[name]) for name in PRIOR_WEIGHTS]))
 
 
-def _labelled_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+Labeller = Callable[[pa.RecordBatch, Lines], np.ndarray]
+
+
+def _by_document(rows: pa.RecordBatch, lines: Lines) -> np.ndarray:
+    return np.repeat(np.asarray(rows["is_good"]), np.diff(lines.offsets)) & ~lines.counts["n_dup_lines"]
+
+
+def _as_annotated(rows: pa.RecordBatch, _: Lines) -> np.ndarray:
+    return from_lists(rows["content_lines"])[0]
+
+
+def _labelled_lines(batches: Iterator[pa.RecordBatch], label: Labeller) -> Iterator[Columns]:
     for rows in (batch[part] for batch in batches for part in slices(batch[TEXT])):
         lines = measure_lines(rows[TEXT])
         worded = np.flatnonzero(lines.counts["n_words"])
@@ -117,10 +128,24 @@ def _labelled_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             "document": rows["document"].take(text_of),
             "line": worded - lines.offsets[text_of],
             "features": to_lists(lines.features[worded].ravel(), np.arange(len(worded) + 1) * len(PRIOR_WEIGHTS)),
-            "is_content": np.asarray(rows["is_good"])[text_of] & ~lines.counts["n_dup_lines"][worded],
+            "is_content": label(rows, lines)[worded],
         }
 
 
+def _fit(texts: DataFrame, label: Labeller, run_lines: int, max_lines: int) -> crf.ChainModel:
+    """Fit the field on chains that are spliced from runs of consecutive lines, chosen by hash."""
+    schema = "document long, line long, features array<double>, is_content boolean"
+    lines = map_batches(texts, partial(_labelled_lines, label=label), schema)
+    run = F.xxhash64("document", F.floor(F.col("line") / run_lines))
+    table = lines.orderBy(run, "line").limit(max_lines).toArrow()
+    if not len(table):
+        return PRIOR
+    n_steps = min(CHAIN_LINES, len(table))
+    table = table[: len(table) // n_steps * n_steps]
+    features = from_lists(table["features"])[0].reshape(-1, n_steps, len(PRIOR_WEIGHTS)).swapaxes(0, 1).copy()
+    return crf.fit(features, table["is_content"].to_numpy().reshape(-1, n_steps).T.astype(np.int64), PRIOR)
+
+
 def train_line_model(
     docs: DataFrame, labels: DataFrame, max_documents: int = 4000, max_lines: int = 32_000
 ) -> crf.ChainModel:
@@ -134,19 +159,21 @@ def train_line_model(
     verdicts = labels.select(DOC_ID, "quality").dropna().groupBy(DOC_ID).agg((F.min("quality") > 0).alias("is_good"))
     sample = verdicts.orderBy(F.xxhash64(DOC_ID), DOC_ID).limit(max_documents)
     texts = docs.select(DOC_ID, F.col(TEXT).cast("string")).join(F.broadcast(sample), DOC_ID)
-    lines = map_batches(
-        texts.select(F.xxhash64(DOC_ID, TEXT).alias("document"), TEXT, "is_good"),
-        _labelled_lines,
-        "document long, line long, features array<double>, is_content boolean",
-    )
-    run = F.xxhash64("document", F.floor(F.col("line") / RUN_LINES))
-    table = lines.orderBy(run, "line").limit(max_lines).toArrow()
-    if not len(table):
-        return PRIOR
-    n_steps = min(CHAIN_LINES, len(table))
-    table = table[: len(table) // n_steps * n_steps]
-    features = from_lists(table["features"])[0].reshape(-1, n_steps, len(PRIOR_WEIGHTS)).swapaxes(0, 1).copy()
-    return crf.fit(features, table["is_content"].to_numpy().reshape(-1, n_steps).T.astype(np.int64), PRIOR)
+    texts = texts.select(F.xxhash64(DOC_ID, TEXT).alias("document"), TEXT, "is_good")
+    return _fit(texts, _by_document, RUN_LINES, max_lines)
+
+
+def train_on_annotated_lines(annotated: DataFrame, max_lines: int = 32_000) -> crf.ChainModel:
+    """Fit the field on at most `max_lines` lines that have labels of their own, chosen by hash.
+
+    `annotated` has `text` and `content_lines`, such as rows from `judge_quality` that were corrected by
+    hand. Lines stay in their order, so the transitions are those of real pages. A row that does not have
+    exactly one label for each line is ignored, repeated rows count once, and without any the model is `PRIOR`.
+    """
+    labels = F.col("content_lines")
+    is_whole = (F.size(labels) == F.regexp_count(TEXT, F.lit("\n")) + 1) & F.forall(labels, F.isnotnull)
+    texts = annotated.select(F.col(TEXT).cast("string"), labels).where(is_whole).distinct()
+    return _fit(texts.withColumn("document", F.xxhash64(TEXT, labels)), _as_annotated, CHAIN_LINES, max_lines)
 
 
 def _label_lines(texts: pa.Array, model: crf.ChainModel) -> Columns:
