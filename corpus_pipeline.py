@@ -8,18 +8,20 @@ turns an empty table into an empty table.
 """
 
 import argparse
+import hashlib
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom import build_session
 from wattloom.llm.contamination import drop_contaminated
-from wattloom.llm.files import new_folder
 from wattloom.llm.jaccard import drop_near_duplicates
 from wattloom.llm.language import keep_identified, train_language_model
 from wattloom.llm.packing import pack_documents
 from wattloom.llm.pii import replace_pii
 from wattloom.llm.queries import read_table, read_texts, surrogate_key, tokenizer_path
-from wattloom.sources.storage import scratch_folder, write_table
+from wattloom.llm.stages import claim_folder, files_digest, run_stages
+from wattloom.sources.storage import scratch_folder
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,23 +71,32 @@ STAGES = [
 ]
 
 
+def _inputs(spark: SparkSession, sf_dir: str) -> dict:
+    """What decides the stages' tables. The surrogate key is there as a digest that is slow to guess from."""
+    return {
+        **{name: files_digest(read_table(spark, sf_dir, name)) for name in ("documents", "benchmark")},
+        "stages": [name for name, _ in STAGES],
+        "surrogates": hashlib.pbkdf2_hmac("sha256", surrogate_key(spark).encode(), b"inputs", 200_000).hex(),
+        "tokens": hashlib.sha256(Path(tokenizer_path()).read_bytes()).hexdigest(),
+    }
+
+
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the folder's `documents`, and return the last one's table.
 
     Each stage is written as Parquet to `<output>/<name>` and read from there by the next, so the texts that
-    the packing refers to are in `<output>/pii`. `output` must be empty or new, and is scratch space if not given.
+    the packing refers to are in `<output>/pii`. `output` is scratch space if not given. Otherwise it must be
+    empty or new, or that of an earlier run on the same inputs, whose finished stages are then skipped. A stage
+    that was stopped while it wrote is written again as `<name>.1`.
     """
-    output = output or scratch_folder(spark, "corpus")
-    new_folder(spark, output)
-    docs = read_texts(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{output}/{name}")
-    return docs
+    if output:
+        claim_folder(spark, output, _inputs(spark, sf_dir))
+    return run_stages(read_texts(spark, sf_dir), STAGES, sf_dir, output or scratch_folder(spark, "corpus"))
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
-    parser.add_argument("output", help="a new folder, which gets a table for each stage")
+    parser.add_argument("output", help="a new folder, which gets a table for each stage, or that of a stopped run")
     arguments = parser.parse_args()
     run(build_session(), arguments.tables, arguments.output)
