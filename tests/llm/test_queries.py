@@ -14,8 +14,9 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tests.llm import brute_force
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, document
-from tests.support import bag
+from tests.support import bag, file_times
 from wattloom.llm import queries
+from wattloom.llm.quality import judge_quality, train_line_model
 from wattloom.sources.storage import materialize
 
 EMAIL = re.compile(r"[\w.]+@[\w.]+\w")
@@ -52,6 +53,14 @@ def test_quality_verdicts_follow_the_labels(spark, sample_dir, texts):
     assert np.mean([judged[no].kept == good for no, good, _ in labels if not judged[no].base_failed]) > 0.98
 
 
+def test_quality_verdicts_follow_labels_that_were_held_out(spark, sample_dir):
+    docs, labels = (queries.read_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    judged = judge_quality(docs, train_line_model(docs, labels.where("doc_id % 2 = 0"))).where("NOT base_failed")
+    verdicts = judged.join(labels.where("doc_id % 2 = 1"), "doc_id").select("quality", "kept").collect()
+    for good in (0, 1):
+        assert np.mean([kept == good for quality, kept in verdicts if quality == good]) > 0.95
+
+
 def test_near_duplicates_equal_brute_force(spark, sample_dir, texts):
     assert bag(queries.near_duplicates(spark, sample_dir)) == bag(brute_force.jaccard_join(texts))
 
@@ -107,6 +116,13 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, sample_dir, docs
     assert all(len(text) == n_chars and "example.com" not in text for _, text, *_, n_chars in private)
     assert {row.doc_id for row in packed.collect()} == {row[0] for row in clean}
 
+    written = file_times(tmp_path)
+    assert bag(corpus_pipeline.run(spark, sample_dir, str(tmp_path))) == bag(packed) and file_times(tmp_path) == written
+    other = spark.newSession()
+    other.conf.set(queries.SURROGATE_KEY_SETTING, "made up for the test")
+    with pytest.raises(ValueError, match="other surrogates"):
+        corpus_pipeline.run(other, sample_dir, str(tmp_path))
+
 
 @pytest.mark.parametrize(
     ("rows", "expected"), [(ODD_TEXTS, {None, -5, -7, -8, -9, -(2**63)}), ([], set())], ids=["odd", "empty"]
