@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, prose
 from tests.support import bag
-from wattloom.llm import jaccard
+from wattloom.llm import jaccard, shingles
 from wattloom.llm.jaccard import drop_near_duplicates, jaccard_join
 from wattloom.llm.prefix_index import scan_list
 from wattloom.llm.set_families import SharedSet, family_of, overlaps
@@ -50,6 +50,19 @@ def test_without_counting_links_a_crowd_of_near_copies_is_not_compared_in_pairs(
     assert sum(call.args[1].count() for call in compare.call_args_list) < 200 * 199 / 2 / 10
 
 
+def test_buckets_grow_in_number_with_the_text_and_never_change_a_set(corpus):
+    rows = near_copies() + ODD_TEXTS
+    docs, n_bytes = corpus(rows), sum(len((text or "").encode()) for _, text in rows)
+
+    def sets() -> list[str]:
+        return sorted(map(repr, shingles.shared_shingles(docs, 5, Fraction(3, 4)).collect()))
+
+    in_few = sets()
+    with mock.patch.object(shingles, "BUCKET_TEXT_BYTES", 500):
+        assert 0 <= shingles.bucket_count(docs) - n_bytes / 500 < 2
+        assert sets() == in_few
+
+
 def test_a_similarity_of_exactly_the_threshold_links(corpus):
     rows = [(1, "a b c"), (2, "a b c d e"), (3, "p q r s"), (4, "p q r s t u v")]
     found = jaccard_join(corpus(rows), shingle_words=1, threshold=0.6)

@@ -33,6 +33,8 @@ HASH_MASK = (1 << HASH_BITS) - 1
 # Below this, the class is the exact number of documents. From here on it grows with the logarithm.
 EXACT_FREQUENCIES = 64
 BUCKETS_PER_PARTITION = 4
+# A task holds one bucket at a time, so a corpus gets at least one for each so many bytes of its text.
+BUCKET_TEXT_BYTES = 16 << 20
 SIGNATURE_HASHES = 3
 
 
@@ -50,24 +52,28 @@ def _postings(texts: pa.Array, width: int) -> np.ndarray:
 
 
 def _ask(batches: Iterator[pa.RecordBatch], width: int, n_buckets: int) -> Iterator[Columns]:
-    """A chunk's questions to the buckets, and one note to itself with what it must remember meanwhile."""
-    cuts = np.array([(bucket << 64) // n_buckets - (1 << 63) for bucket in range(n_buckets)]) & ~ROW_MASK
+    """A chunk's questions to the buckets, and one note to itself with what it must remember meanwhile.
 
-    def by_bucket(postings: np.ndarray) -> pa.ListArray:
-        return to_lists(postings, np.append(np.searchsorted(postings, cuts), len(postings)))
+    A chunk costs as much as its own shingles, however many buckets there are.
+    """
+
+    def bucket_of(postings: np.ndarray) -> np.ndarray:
+        return ((postings >> 32) + (1 << 31)) * n_buckets >> 32
+
+    def by_bucket(postings: np.ndarray, buckets: np.ndarray) -> pa.ListArray:
+        return to_lists(postings, np.append(np.searchsorted(bucket_of(postings), buckets), len(postings)))
 
     chunks = (batch[part] for batch in batches for part in slices(batch[TEXT], max_rows=1 << ROW_BITS))
     for number, chunk in enumerate(chunks, TaskContext.get().partitionId() << 32):
         postings = _postings(chunk[TEXT], width)
         shingles, counts = np.unique(postings & ~ROW_MASK, return_counts=True)
         alone = np.repeat(counts == 1, counts)
-        single, repeated = by_bucket(postings[alone]), by_bucket((shingles | counts - 1)[counts > 1])
-        asked = np.flatnonzero(single.value_lengths().to_numpy() + repeated.value_lengths().to_numpy())
+        asked = sorted_distinct(bucket_of(shingles))
         yield {
             "chunk": np.full(len(asked), number),
             "bucket": asked,
-            "single": single.take(asked),
-            "repeated": repeated.take(asked),
+            "single": by_bucket(postings[alone], asked),
+            "repeated": by_bucket((shingles | counts - 1)[counts > 1], asked),
             "note": [None] * len(asked),
         }
         note = {
@@ -123,6 +129,13 @@ def _assemble(answers: pa.Table, threshold: Fraction) -> Columns:
     return {**note, "set_key": keys, "tokens": sets, "signature": signatures}
 
 
+def bucket_count(docs: DataFrame) -> int:
+    """Enough buckets to bound each one even with few shuffle partitions, and equally many for each of those."""
+    n_bytes = docs.agg(F.sum(F.octet_length(F.col(TEXT).cast("string")))).first()[0] or 0
+    n_partitions = shuffle_partitions(docs)
+    return n_partitions * max(BUCKETS_PER_PARTITION, -(-n_bytes // (BUCKET_TEXT_BYTES * n_partitions)))
+
+
 def shared_shingles(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """One row per row of `docs`: `doc_id`, `row_key`, `size`, `set_key`, `tokens` and `signature`.
 
@@ -139,7 +152,7 @@ def shared_shingles(docs: DataFrame, width: int, threshold: Fraction) -> DataFra
     texts = docs.select(DOC_ID, row_key().alias(ROW_KEY), F.col(TEXT).cast("string")).sortWithinPartitions(ROW_KEY)
     questions = map_batches(
         texts,
-        partial(_ask, width=width, n_buckets=BUCKETS_PER_PARTITION * shuffle_partitions(docs)),
+        partial(_ask, width=width, n_buckets=bucket_count(docs)),
         f"chunk long, bucket int, single array<long>, repeated array<long>, {note}",
     )
     answers = map_groups(
