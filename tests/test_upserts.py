@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from datetime import date, datetime, time
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -85,6 +86,18 @@ def test_reading_batches_may_be_merged_in_any_order(spark, table, tmp_path):
     assert spark.read.parquet(str(tmp_path / "quarantine")).count() == 1
 
 
+def test_the_last_batch_is_found_without_listing_the_others(spark, table, tmp_path):
+    readings, folder = table("actuals", [(hour(0), "B", 5.0, 1, hour(1))]), str(tmp_path)
+    stored = upserts.current_readings_table(spark, folder)
+    for batch in ("2", "1"):
+        upserts.merge_reading_batch(readings, folder, batch)
+    with mock.patch.object(storage, "list_names", side_effect=AssertionError):
+        assert stored.last_applied() == "2"
+    with stopped_at(storage, "touch", folder):
+        upserts.merge_reading_batch(readings, folder, "3")
+    assert (stored.last_applied(), stored.last_batch()) == ("2", "3")
+
+
 def test_readings_that_tie_with_the_last_arrival_are_merged_once(spark, table, tmp_path):
     register = table("unit_metadata", [unit(1, "N", "S", "B")])
     tied = [(hour(0), 1.0, 1), (None, 5.0, 4), (hour(0), 10.0, 2), (hour(0), 1.0, 1), (hour(0), 100.0, 3)]

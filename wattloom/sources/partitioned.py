@@ -62,7 +62,12 @@ class PartitionedTable:
         return {name for name in self.partitions() if first and name != NULL_PARTITION and name >= str(first)}
 
     def last_applied(self) -> str | None:
-        """The greatest name among the batches applied."""
+        """The greatest name among the batches applied.
+
+        It is noted just ahead of each batch's marker, so the markers are listed only after a stop between the two.
+        """
+        if (noted := storage.read_note(self.spark, self._latest)) and self._is_applied(noted):
+            return noted
         return max(storage.list_names(self.spark, f"{self.folder}/applied"), default=None)
 
     def last_batch(self) -> str | None:
@@ -105,6 +110,10 @@ class PartitionedTable:
     def _rows(self) -> str:
         return f"{self.folder}/rows"
 
+    @property
+    def _latest(self) -> str:
+        return f"{self.folder}/_latest.json"
+
     def _to_read_for(self, rows: DataFrame) -> set[str]:
         return set() if self._is_new() else self.touched_by(rows)
 
@@ -130,6 +139,7 @@ class PartitionedTable:
         """The first batch replaces everything, and with it whatever a failed first batch left."""
         writer = rows.write.option("partitionOverwriteMode", "static" if self._is_new() else "dynamic")
         writer.partitionBy(self.partition, *subpartitions).parquet(self._rows, mode="overwrite")
+        storage.write_note(self.spark, self._latest, max(str(batch), self.last_applied() or ""))
         storage.touch(self.spark, f"{self.folder}/applied/{batch}")
 
     def _finish_staged(self) -> None:
