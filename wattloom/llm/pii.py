@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.llm.documents import TEXT, spare_name
-from wattloom.llm.pii_entities import has_shaped_entity, is_valid, kind_of, mention_pattern, names_in, value_of
+from wattloom.llm.pii_entities import folded, has_shaped_entity, is_valid, kind_of, mention_pattern, names_in, value_of
 from wattloom.llm.pii_surrogates import draft, interleave, spelled_like, with_check_digits
 from wattloom.operators.joins import join_large_lookup, union_by_name
 from wattloom.sources.storage import materialize
@@ -72,11 +72,13 @@ def _mentions(suspects: DataFrame) -> DataFrame:
     """Each `mention` by `row_id` and `position`, with its `kind` and, unless its check digits fail, its `value`."""
     names, mention, kind = F.col("names"), F.col("mention"), F.col("kind")
 
-    def with_name_kind(found: Column) -> Column:
-        place = F.array_position(names["word"], F.lower(found)).cast("int") - 1
-        return F.struct(found.alias("mention"), F.get(names, place)["kind"].alias("kind"))
+    def with_known_kind(found: Column, secret: Column) -> Column:
+        place = F.array_position(names["word"], folded(found)).cast("int") - 1
+        known_kind = F.when(secret != "", "secret").otherwise(F.get(names, place)["kind"])
+        return F.struct(found.alias("mention"), known_kind.alias("kind"))
 
-    found = F.transform(F.regexp_extract_all(F.col("row")[TEXT], mention_pattern(names), 0), with_name_kind)
+    whole, secrets = (F.regexp_extract_all(F.col("row")[TEXT], mention_pattern(names), group) for group in (0, 1))
+    found = F.zip_with(whole, secrets, with_known_kind)
     return (
         suspects.select("row_id", F.posexplode(found).alias("position", "found"))
         .select("row_id", "position", "found.*")

@@ -40,16 +40,17 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"\p{XDigit}{1,4}"
 _SECRET_LABEL = r"""(?i:token|secret|password|passwd|api[_-]?key|access[_-]?key)["']? ?[:=] ?["']?"""
 # Java patterns of the entities that their shape gives away. The first that matches wins.
+# Only a secret is captured: its label tells it, and it may look like any number. A mere blank to fill in is none.
 PATTERNS = {
     "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
+    "secret": r"(?=[\w+/-]{16})(AKIA[A-Z\d]{16}|(?:gh[pousr]_|sk-|xox[bp]-)[\w-]{20,}+"
+    rf"|(?<={_SECRET_LABEL})[_+/-]*+[\w+/-]++(?:\.[\w+/-]{{16,}}+){{0,4}})",
     "ipv4": rf"(?=\d)(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
     "ipv6": rf"(?={_HEXTET}+:)(?:(?:{_HEXTET}:){{7}}{_HEXTET}|(?:{_HEXTET}:){{2,6}}(?::{_HEXTET}){{1,5}})",
     "iban": r"[A-Z]{2}\d{2}(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)",
     "card": r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})",
     "ssn": r"\d{3}-\d{2}-\d{4}",
     "phone": r"(?=[+(\d])(?:(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ ().-]{0,2}\d){7,14})",
-    "secret": r"(?=[\w+/-]{16})(?:AKIA[A-Z\d]{16}|(?:gh[pousr]_|sk-|xox[bp]-)[\w-]{20,}+"
-    rf"|(?<={_SECRET_LABEL})[\w+/-]++(?:\.[\w+/-]{{16,}}+){{0,4}})",
 }
 COUNTRY_CODE = r"^(?:\+?1(?=(?:\D*\d){10}$)|\+\d{1,3}(?=\D)|\+\d{2})"
 
@@ -96,6 +97,12 @@ def iban_remainder(iban: Column) -> Column:
     )
 
 
+def folded(name: Column) -> Column:
+    """One spelling for a name and its capitals, also where lower-casing does not undo those, as with ß."""
+    # Without a step between them, Spark would take the two conversions for the last one alone.
+    return F.lower(F.trim(F.upper(name)))
+
+
 def has_shaped_entity(text: Column) -> Column:
     """Whether anything in the text looks like an entity other than a name."""
     return (text.rlike(_CUE) | text.contains("AKIA")) & text.rlike(f"{_START}(?:{_SHAPED}){_END}")
@@ -111,7 +118,7 @@ def names_in(text: Column) -> Column:
             known = [(word.rlike(f"^{names}$"), kind) for kind, names in _GIVEN.items()]
             titled = [(person.rlike(rf"^{_any_of([titles])}\.? "), kind) for kind, titles in TITLES.items()]
             kind = first_of([(i == F.size(words) - 1, SURNAME), *known, *titled])
-            return F.struct(F.lower(word).alias("word"), kind.alias("kind"), word.alias("spelling"))
+            return F.struct(folded(word).alias("word"), kind.alias("kind"), word.alias("spelling"))
 
         return F.transform(words, part)
 
@@ -125,10 +132,10 @@ def mention_pattern(names: Column) -> Column:
     return F.concat(F.lit(f"{_START}(?:{_SHAPED}"), longest_first, F.lit(f"){_END}"))
 
 
-def kind_of(mention: Column, name_kind: Column) -> Column:
-    """The kind of a mention. A secret is told by its surroundings, so it is whatever is nothing else."""
+def kind_of(mention: Column, known_kind: Column) -> Column:
+    """The kind of a mention: that which its surroundings gave away, or else that of its shape."""
     shapes = [(mention.rlike(f"^(?:{pattern})$"), kind) for kind, pattern in PATTERNS.items()]
-    return F.coalesce(name_kind, first_of(shapes), F.lit("secret"))
+    return F.coalesce(known_kind, first_of(shapes), F.lit("secret"))
 
 
 def country_code(mention: Column, kind: Column) -> Column:
@@ -139,7 +146,7 @@ def country_code(mention: Column, kind: Column) -> Column:
 def value_of(mention: Column, kind: Column) -> Column:
     """What all mentions of one entity have in common, whatever their case, separators or country code."""
     national = F.substr(mention, F.length(country_code(mention, kind)) + 1)
-    cases = {SEPARATED_KINDS: F.regexp_replace(national, r"\P{Alnum}", ""), "secret": mention}
+    cases = {SEPARATED_KINDS: F.regexp_replace(national, r"\P{Alnum}", ""), NAME_KINDS: folded(mention), "secret": mention}
     return by_kind(kind, cases).otherwise(F.lower(mention))
 
 

@@ -116,8 +116,10 @@ def draft(value: Column, kind: Column, attempt: Column, seed: Column) -> Column:
     heads = {"card": F.left(value, F.lit(1)), "iban": F.left(value, F.lit(2))}
     head = by_kind(kind, {**heads, "secret": F.regexp_extract(value, ISSUER, 0)}).otherwise("")
     tail = by_kind(kind, {"email": F.regexp_extract(value, r"\.[^.]+$", 0)}).otherwise("")
-    n_added = by_kind(kind, {("email", "phone", "ssn"): attempt - EXACT_ATTEMPTS + 1}).otherwise(0)
+    n_added = by_kind(kind, {("email", "phone", "ssn", "secret"): attempt - EXACT_ATTEMPTS + 1}).otherwise(0)
     body = F.substr(value, F.length(head) + 1, F.length(value) - F.length(head) - F.length(tail))
+    full_hextets = F.regexp_replace(body, r"\p{XDigit}+", "a000")
+    body = F.when((kind == "ipv6") & (attempt >= EXACT_ATTEMPTS), full_hextets).otherwise(body)
     is_hex = kind.isin("ipv6", "secret") & value.rlike(r"^[\p{XDigit}:-]+$")
     scrambled = F.concat(head, _scrambled(F.concat(F.repeat(F.lit("0"), n_added), body), is_hex, seed), tail)
     cases = {NAME_KINDS: _name(value, kind, attempt, seed), "ipv4": _ipv4(value, attempt, seed)}
