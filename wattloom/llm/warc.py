@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wattloom.llm.documents import SLICE_BYTES, Columns, map_batches, slices
 from wattloom.llm.files import new_folder, open_file, publishing
 from wattloom.llm.warc_records import BLANK_LINE, GZIP_WINDOW, Entry, format_record, salvage, sha1_base32
-from wattloom.operators.joins import join_lookup, spread
+from wattloom.operators.joins import fits_broadcast, shuffle_partitions, spread
 from wattloom.sources.storage import materialize, write_table
 
 FILE_BYTES = 1 << 30
@@ -88,6 +88,28 @@ def _write_files(
         yield {"file": [name], "n_records": [n_records], "n_bytes": [n_bytes]}
 
 
+def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
+    """Add the digest `content`, and where a payload is repeated, the id and url of its `original`.
+
+    Beyond a broadcast the join is salted, so that one payload's pages go to all tasks. An original is copied
+    only to the salts that its pages have, which the pass that finds it notes.
+    """
+    salt = F.pmod(F.xxhash64("page_id", "url"), F.lit(shuffle_partitions(pages)))
+    pages = pages.withColumns({"content": F.unhex(F.sha2("payload", 256)), "salt": salt})
+    original = F.max(F.struct("page_id", "url")).alias("original")
+    repeated = (
+        pages.where(F.length("payload") >= min_revisit_bytes)
+        .groupBy("content")
+        .agg(original, F.count("*").alias("copies"), F.collect_set("salt").alias("salts"))
+        .where(F.col("copies") > 1)
+    )
+    originals = materialize(repeated, "originals")
+    if fits_broadcast(originals):
+        return pages.join(F.broadcast(originals.select("content", "original")), "content", "left")
+    salted = originals.select("content", "original", F.explode("salts").alias("salt"))
+    return pages.join(salted, ["content", "salt"], "left")
+
+
 def write_warc(
     pages: DataFrame,
     folder: str,
@@ -110,14 +132,7 @@ def write_warc(
     folder = new_folder(pages.sparkSession, folder)
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), payload.alias("payload"))
-    pages = pages.withColumn("content", F.unhex(F.sha2("payload", 256)))
-    originals = (
-        pages.where(F.length("payload") >= min_revisit_bytes)
-        .groupBy("content")
-        .agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-    )
-    pages = join_lookup(pages, materialize(originals, "originals"), "content", "left", spread_by=["page_id", "url"])
+    pages = _with_originals(pages, min_revisit_bytes)
     original = F.when(~F.col("page_id").eqNullSafe(F.col("original.page_id")), F.col("original"))
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     # The order makes a task that is run again write the same files.
