@@ -2,7 +2,7 @@
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tests.llm.brute_force import windows_of
@@ -17,6 +17,8 @@ INDEX = TemplateIndex(default_templates(), MIN_DICE)
 
 
 @settings(deadline=None, max_examples=300)
+@example(list("aacacb"), [list("aacacb")], 1)
+@example(list("abbbbbbbbbbbbc"), [list("abc")], 0.8)
 @given(st.lists(WORDS, max_size=20), st.lists(st.lists(WORDS, max_size=8), max_size=3), st.sampled_from([0.5, 0.8, 1]))
 def test_the_size_bounds_lose_no_match(words, templates, threshold):
     def dice(start: int, end: int, template: list[str]) -> float:
@@ -53,6 +55,14 @@ def test_a_wording_is_recognized_inside_other_text(wording, expected):
     assert [match[0] for match in matches] == expected
 
 
+def test_a_long_licence_that_repeats_its_phrases_matches_in_full():
+    # A licence made up for the test, whose clauses all begin alike.
+    clauses = " ".join(f"{prose(1, 30)} {prose(no, 20)}" for no in range(2, 40))
+    index = TemplateIndex([Template("long", "copyleft", clauses)], MIN_DICE)
+    (matches,) = index.scan(pa.array([f"{prose(50, 24)} {clauses} {prose(51, 24)}"]))["license_matches"]
+    assert matches == [("long", "copyleft", 1, 24, 24 + 38 * 50)]
+
+
 def test_rows_get_their_best_licence_and_most_restrictive_category(corpus):
     rows = [(1, f"All rights reserved. {prose(1, 30_000)} {texts.ISC_TEXT}"), (2, "all rights"), (3, "reserved")]
     scanned = scan_licenses(corpus(rows + ODD_TEXTS)).select("doc_id", "license", "license_dice", "license_category")

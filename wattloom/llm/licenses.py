@@ -5,6 +5,7 @@ the threshold `t`. That needs `|P ∩ T|` to be at least `|T| t / (2 - t)`, whic
 for a text at once, and `|P|` to be at most `|T| (2 - t) / t`, which bounds the passages to be tried.
 """
 
+from collections import OrderedDict
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -46,6 +47,25 @@ def normalized_words(texts: pa.Array) -> Words:
     return words if kept.all() else Words(words.vocabulary, words.ids[kept], offsets_of(kept)[words.offsets])
 
 
+def _within_bounds(bigrams: np.ndarray, shared: np.ndarray, least: int, most: int) -> Iterator[np.ndarray]:
+    """From each shared bigram on, where the next `most` distinct ones first occur, if `least` of them are shared.
+
+    The bounds are on distinct bigrams, so repeats can make a passage any number of words long. Walking
+    backwards with the nearest occurrence of each keeps the work linear in the text all the same.
+    """
+    first, last = np.flatnonzero(shared)[[0, -1]].tolist()
+    is_shared, n_shared = shared.tolist(), 0
+    nearest: OrderedDict[int, int] = OrderedDict()
+    for position, bigram in zip(range(last, -1, -1), bigrams[first : last + 1][::-1].tolist()):
+        if nearest.pop(bigram, None) is None:
+            n_shared += is_shared[position]
+        nearest[bigram] = position
+        if len(nearest) > most:
+            n_shared -= is_shared[nearest.popitem(last=False)[1]]
+        if is_shared[position] and n_shared >= least:
+            yield np.fromiter(reversed(nearest.values()), np.int64, len(nearest))
+
+
 class TemplateIndex:
     """The templates' bigrams, and for each bigram the templates that have it."""
 
@@ -87,15 +107,12 @@ class TemplateIndex:
         bigrams = self._sets[self._set_offsets[template] : self._set_offsets[template + 1]]
         shared = np.zeros(len(codes), bool)
         shared[codes >= 0] = locate(bigrams, codes[codes >= 0])[0]
-        starts, most = np.flatnonzero(shared), self._most[template]
-        within_reach = np.searchsorted(starts, starts + most) - np.arange(len(starts))
-        for start in starts[within_reach >= self._least[template]].tolist():
-            window = ids[start : start + most + 1].astype(np.int64)
-            firsts = np.sort(np.unique(window[:-1] << 32 | window[1:], return_index=True)[1])
-            n_shared, sizes = np.cumsum(shared[start + firsts]), np.arange(1, len(firsts) + 1) + len(bigrams)
+        pairs = ids[:-1].astype(np.int64) << 32 | ids[1:]
+        for firsts in _within_bounds(pairs, shared, int(self._least[template]), int(self._most[template])):
+            n_shared, sizes = np.cumsum(shared[firsts]), np.arange(1, len(firsts) + 1) + len(bigrams)
             best = int(np.argmax(n_shared / sizes))
             if (dice := 2 * n_shared[best] / sizes[best]) >= self._min_dice:
-                yield Passage(3 * n_shared[best] - sizes[best], dice, template, start, start + firsts[best] + 2)
+                yield Passage(3 * n_shared[best] - sizes[best], dice, template, firsts[0], firsts[best] + 2)
 
     def _best(self, passages: list[Passage]) -> list[tuple]:
         """Of overlapping passages the one with most merit, the best first."""
