@@ -45,11 +45,14 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
-def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES, max_rows: int = 1 << 16) -> Iterator[slice]:
-    """Runs of whole texts within both limits. A longer text is a run of its own.
+def _release_memory() -> None:
+    """Return to the system what Arrow, NumPy and other native code have freed, and an idle worker would keep."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
-    After the last, Arrow returns the memory that the work on them took, which an idle worker would keep.
-    """
+
+def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES, max_rows: int = 1 << 16) -> Iterator[slice]:
+    """Runs of whole texts within both limits. A longer text is a run of its own. Frees memory after the last."""
     ends = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())
     start = 0
     while start < len(texts):
@@ -57,7 +60,7 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES, max_rows: int = 1 << 1
         stop = min(max(fitting, start + 1), start + max_rows)
         yield slice(start, stop)
         start = stop
-    pa.default_memory_pool().release_unused()
+    _release_memory()
 
 
 def arrow_schema(schema: str) -> pa.Schema:
@@ -65,13 +68,13 @@ def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
-def of_each_text(function: Callable[[pa.Array], Columns], schema: str) -> Column:
+def of_each_text(function: Callable[[pa.Array], Columns], schema: str, max_bytes: int = SLICE_BYTES) -> Column:
     """A struct column computed from `text`, a slice of texts at a time. No other column leaves the JVM."""
     fields = arrow_schema(schema)
 
     @F.arrow_udf(StructType.fromDDL(schema))
     def of_texts(texts: pa.Array) -> pa.Array:
-        parts = [pa.RecordBatch.from_pydict(function(texts[part]), fields) for part in slices(texts)]
+        parts = [pa.RecordBatch.from_pydict(function(texts[part]), fields) for part in slices(texts, max_bytes)]
         return pa.Table.from_batches(parts, fields).to_struct_array().combine_chunks()
 
     return of_texts(F.col(TEXT).cast("string"))
@@ -90,4 +93,10 @@ def map_batches(
 def map_groups(rows: DataFrame, key: str, function: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """The same for `applyInArrow`. The caller sees to it that groups are bounded."""
     fields = arrow_schema(schema)
-    return rows.groupBy(key).applyInArrow(lambda group: pa.Table.from_pydict(function(group), fields), schema)
+
+    def of_group(group: pa.Table) -> pa.Table:
+        result = pa.Table.from_pydict(function(group), fields)
+        _release_memory()
+        return result
+
+    return rows.groupBy(key).applyInArrow(of_group, schema)

@@ -22,6 +22,8 @@ from wattloom.llm.words import split_words
 # Each worker remembers the ids of so many words, about 70 MB. Those that it meets first are the frequent ones.
 REMEMBERED_WORDS = 300_000
 LONGEST_REMEMBERED = 64
+# Encoding takes about twenty times a text's size in memory, so it works on less at a time than other steps.
+ENCODED_BYTES = 1 << 20
 # What word-level BPE tokenizers do before their model. None of the steps looks across white space.
 WORD_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 WORD_LEVEL_STEPS = [
@@ -108,10 +110,12 @@ def encoder_of(shared: Broadcast) -> TextEncoder:
 def token_count(spark: SparkSession, tokenizer_path: str) -> Column:
     """The number of ids in `text`, 0 if it is null."""
     shared = share_tokenizer(spark, tokenizer_path)
-    return of_each_text(lambda texts: {"n": np.diff(encoder_of(shared).encode(texts)[1])}, "n long")["n"]
+    return of_each_text(lambda texts: {"n": np.diff(encoder_of(shared).encode(texts)[1])}, "n long", ENCODED_BYTES)["n"]
 
 
 def token_ids(spark: SparkSession, tokenizer_path: str) -> Column:
     """The ids of `text`, none if it is null."""
     shared = share_tokenizer(spark, tokenizer_path)
-    return of_each_text(lambda texts: {"ids": to_lists(*encoder_of(shared).encode(texts))}, "ids array<int>")["ids"]
+    return of_each_text(
+        lambda texts: {"ids": to_lists(*encoder_of(shared).encode(texts))}, "ids array<int>", ENCODED_BYTES
+    )["ids"]
