@@ -19,7 +19,7 @@ from wattloom.functions.values import number, or_zero
 from wattloom.operators.batches import arrived_between, time_batches
 from wattloom.operators.joins import join_hourly, join_lookup
 from wattloom.operators.reshape import unpivot_hours
-from wattloom.operators.revisions import as_versions, latest_versions
+from wattloom.operators.revisions import METER_HOUR, as_versions, latest_versions
 from wattloom.operators.rollup import actual_totals
 from wattloom.schemas import SUBSTATION, SUBSTATION_HOUR, TABLES, TIME, TOTAL, ddl
 from wattloom.sources import deliveries, storage
@@ -176,9 +176,8 @@ def merge_register(feed_files: DataFrame, folder: str) -> DataFrame:
 def merge_reading_batch(readings: DataFrame, folder: str, batch: str) -> None:
     """Merge one batch of telemetry into the current readings. Batches may come in any order."""
     storage.write_table(readings.where(F.isnull(TIME)), f"{folder}/quarantine/batch={batch}")
-    current_readings_table(readings.sparkSession, folder).merge(
-        batch, as_versions(readings), lambda stored, arrived: latest_versions(stored.unionByName(arrived))
-    )
+    table = current_readings_table(readings.sparkSession, folder)
+    table.merge_by_key(batch, as_versions(readings), METER_HOUR, latest_versions)
 
 
 def merge_readings(actuals: DataFrame, folder: str, n_batches: int = 1) -> DataFrame:

@@ -117,3 +117,8 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     Adaptive execution goes by input size and would otherwise leave that work to a few tasks.
     """
     return rows.repartition(shuffle_partitions(rows), *keys)
+
+
+def tasks_for(rows: DataFrame, task_rows: int) -> int:
+    """How many tasks keep all cores busy with at most about `task_rows` each. It counts the rows."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // task_rows))

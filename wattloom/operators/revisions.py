@@ -4,6 +4,8 @@ Each choice is the maximum of a struct, so versions are reduced before the shuff
 earlier choices gives the same result as choosing among all rows.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from wattloom.functions.clock import midnight
 from wattloom.functions.values import number
 from wattloom.schemas import TIME
 
+METER_HOUR = ("meter_id", TIME)
+
 
 def as_versions(actuals: DataFrame) -> DataFrame:
     """The readings that have a time, each as a version of its meter-hour that stands alone."""
@@ -24,10 +28,13 @@ def as_versions(actuals: DataFrame) -> DataFrame:
     )
 
 
-def latest_versions(versions: DataFrame) -> DataFrame:
-    """One row per meter and time: the last received, then the greatest value, then the greatest bid."""
+def latest_versions(versions: DataFrame, keys: Sequence[str] = METER_HOUR) -> DataFrame:
+    """One row per meter and time: the last received, then the greatest value, then the greatest bid.
+
+    The `keys` may also name columns that follow from those two, such as the day.
+    """
     return (
-        versions.groupBy("meter_id", TIME)
+        versions.groupBy(*keys)
         .agg(
             F.max(F.struct("received_at", "actual", "bid_mapping")).alias("latest"),
             F.min("first_received_at").alias("first_received_at"),

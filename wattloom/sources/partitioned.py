@@ -1,20 +1,25 @@
 """A partitioned Parquet table that takes each batch of changes exactly once."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.operators.joins import estimated_bytes, within_hours_of
+from wattloom.operators.joins import estimated_bytes, tasks_for, within_hours_of
 from wattloom.schemas import DAY
+from wattloom.session import session_with
 from wattloom.sources import storage
 
 # Spark's name for the partition of null values.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 MIN_BUCKETS, MAX_BUCKETS = 16, 1 << 16
+# A task of a merge by key sorts about this many rows, which it can do in memory.
+MERGE_TASK_ROWS = 1_000_000
+# A task that copies staged rows keeps a file open for each of this many partitions before it has to sort.
+UNSORTED_COPY = {"spark.sql.maxConcurrentOutputFileWriters": "48"}
 
 Batch = str | int
 
@@ -84,17 +89,26 @@ class PartitionedTable:
         """Replace the partitions that `changes` touch by `combine(their stored rows, changes)`."""
         self.rewrite(batch, lambda: combine(self.read(self._to_read_for(changes)), changes))
 
+    def merge_by_key(
+        self, batch: Batch, changes: DataFrame, keys: Sequence[str], choose: Callable[..., DataFrame]
+    ) -> None:
+        """`merge` in one shuffle, where `choose(rows, keys)` aggregates the stored and new rows of each key.
+
+        The partition must follow from the keys, and is put before them. Tasks get equal ranges of keys, so
+        that a large partition is shared among many and the rows come out in the order for writing.
+        """
+        keys = [self.partition, *keys]
+
+        def merged() -> DataFrame:
+            rows = self.read(self._to_read_for(changes)).unionByName(changes)
+            rows = rows.withColumn(self.partition, self.partition_value)
+            return choose(rows.repartitionByRange(tasks_for(rows, MERGE_TASK_ROWS), *keys), keys)
+
+        self._replace(batch, merged)
+
     def rewrite(self, batch: Batch, new_rows: Callable[[], DataFrame]) -> None:
         """Replace every partition that `new_rows()` has a row for, unless the batch is already applied."""
-        self._finish_staged()
-        if self._is_applied(batch):
-            return
-        rows = self._arranged(new_rows())
-        if self._is_new():
-            self._publish(batch, rows)
-            return
-        with storage.folder_kept_on_failure(self.spark, f"{self.folder}/staged/{batch}") as staged:
-            self._publish(batch, storage.write_table(rows, staged))
+        self._replace(batch, lambda: self._arranged(new_rows()))
 
     def insert_missing(self, batch: Batch, rows: DataFrame, keys: list[str]) -> None:
         """Append the hourly rows whose keys are not stored yet, to a table that is only ever appended to.
@@ -135,6 +149,18 @@ class PartitionedTable:
     def _arranged(self, rows: DataFrame) -> DataFrame:
         return storage.clustered(rows.withColumn(self.partition, self.partition_value), self.partition)
 
+    def _replace(self, batch: Batch, arranged_rows: Callable[[], DataFrame]) -> None:
+        self._finish_staged()
+        if self._is_applied(batch):
+            return
+        rows = arranged_rows()
+        if self._is_new():
+            self._publish(batch, rows)
+            return
+        with storage.folder_kept_on_failure(self.spark, f"{self.folder}/staged/{batch}") as staged:
+            storage.write_table(rows, staged)
+            self._publish(batch, session_with(self.spark, UNSORTED_COPY).read.schema(rows.schema).parquet(staged))
+
     def _publish(self, batch: Batch, rows: DataFrame, *subpartitions: str) -> None:
         """The first batch replaces everything, and with it whatever a failed first batch left."""
         writer = rows.write.option("partitionOverwriteMode", "static" if self._is_new() else "dynamic")
