@@ -1,29 +1,56 @@
 """Stuck sensors and gaps in the voltage series."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.functions.clock import add_hours, floor_hour, hour_number, hour_start
-from wattloom.functions.series import run_label
 from wattloom.operators.calendar import with_each_hour
-from wattloom.operators.day_rows import per_hour
+from wattloom.operators.day_rows import DAY_START, day_arrays, per_hour
 from wattloom.operators.register import normalize_names
 from wattloom.schemas import SUBSTATION, TIME
 
 
+def _floored(voltages: DataFrame) -> DataFrame:
+    return normalize_names(voltages).withColumn(TIME, floor_hour(TIME))
+
+
 def _per_hour(voltages: DataFrame, function: str) -> DataFrame:
     """One value per substation and whole `hour`, so that a window never holds more than the calendar."""
-    floored = normalize_names(voltages).withColumn(TIME, floor_hour(TIME))
-    return per_hour(floored, SUBSTATION, "voltage", function).withColumn("hour", hour_number(TIME))
+    return per_hour(_floored(voltages), SUBSTATION, "voltage", function).withColumn("hour", hour_number(TIME))
+
+
+def _runs_within_days(voltages: DataFrame, min_hours: int) -> DataFrame:
+    """Each day's runs of one value that are long enough, or that touch a midnight and so may go on."""
+
+    def is_edge(hour: Column) -> Column:
+        return ~F.equal_null(F.get("voltage", hour - 1), F.get("voltage", hour))
+
+    start, end = F.col("start"), F.get("edges", F.col("place") + 1)
+    return (
+        day_arrays(_floored(voltages), SUBSTATION, "voltage", "max")
+        .withColumn("edges", F.filter(F.sequence(F.lit(0), F.lit(24)), is_edge))
+        .select("*", F.posexplode_outer("edges").alias("place", "start"))
+        .where(F.get("voltage", start).isNotNull() & ((end - start >= min_hours) | (start == 0) | (end == 24)))
+        .select(
+            SUBSTATION,
+            F.get("voltage", start).alias("voltage"),
+            (hour_number(DAY_START) + start).alias("hour"),
+            (end - start).alias("length"),
+        )
+    )
 
 
 def stuck_runs(voltages: DataFrame, min_hours: int = 6) -> DataFrame:
-    """Runs of at least `min_hours` consecutive hours with exactly the same greatest voltage."""
+    """Runs of at least `min_hours` consecutive hours with exactly the same greatest voltage.
+
+    Runs are found within day rows, so that only about two a day are sorted to be joined across midnight.
+    """
+    end = F.col("hour") + F.col("length")
     return (
-        _per_hour(voltages, "max")
-        .withColumn("run", run_label("hour", SUBSTATION, "voltage"))
+        _runs_within_days(voltages, min_hours)
+        .withColumn("run", end - F.sum("length").over(Window.partitionBy(SUBSTATION, "voltage").orderBy("hour")))
         .groupBy(SUBSTATION, "voltage", "run")
-        .agg(F.min("hour").alias("first"), F.max("hour").alias("last"), F.count("*").alias("n_hours"))
+        .agg(F.min("hour").alias("first"), F.max(end - 1).alias("last"), F.sum("length").alias("n_hours"))
         .where(F.col("n_hours") >= min_hours)
         .select(
             SUBSTATION,
