@@ -8,8 +8,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattloom.functions.clock import WEEK_HOURS, Moment, add_hours, wall_time
-from wattloom.models.forests import Z_STEPS, fit_forests, model_summaries, out_of_bag, predict, within_train_range
+from wattloom.functions.clock import WEEK_HOURS, Moment, wall_time
+from wattloom.models.forests import (
+    Z_STEPS,
+    fit_and_predict,
+    fit_forests,
+    model_summaries,
+    out_of_bag,
+    predict,
+    within_train_range,
+)
 from wattloom.operators.studies import is_test, is_train
 from wattloom.schemas import STUDY, TARGET, TIME
 from wattloom.sources.storage import materialize
@@ -23,17 +31,9 @@ MIN_LEVEL_ROWS = 40
 def backtest(rows: DataFrame, origins: Sequence[Moment], horizon_hours: int = WEEK_HOURS) -> DataFrame:
     """At each origin, fit every study on its rows before it and forecast the next `horizon_hours`.
 
-    The origin is part of the model's key, so all origins are fitted in the same job.
+    All origins are fitted in the same job.
     """
-    keys = [STUDY, "origin"]
-    replayed = rows.withColumn("origin", F.explode(F.array_distinct(F.array(*map(wall_time, origins)))))
-    models = materialize(fit_forests(replayed.where(F.col(TIME) < F.col("origin")), keys=keys), "backtest")
-    ahead = replayed.where((F.col(TIME) >= F.col("origin")) & (F.col(TIME) < add_hours("origin", horizon_hours)))
-    return (
-        predict(ahead, models, keys)
-        .join(model_summaries(models), keys)
-        .select(STUDY, TIME, "origin", "n_train", TARGET, "prediction")
-    )
+    return fit_and_predict(rows, F.array_distinct(F.array(*map(wall_time, origins))), horizon_hours)
 
 
 def idle_chances(sets: DataFrame) -> DataFrame:

@@ -10,13 +10,15 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattloom.functions.clock import add_hours
 from wattloom.functions.values import number, or_zero
 from wattloom.models import trees
 from wattloom.models.trees import ForestSettings
-from wattloom.operators.joins import spread
+from wattloom.operators.joins import spread, tasks_for
 from wattloom.operators.scaling import mean_and_scale, scaled_columns, scaling_of, z_score
 from wattloom.schemas import FEATURES, STUDY, TARGET, TIME, ddl, require_columns
 from wattloom.sources.storage import materialize
@@ -27,6 +29,8 @@ INPUTS = (*FEATURES, *CALENDAR_INPUTS)
 DEFAULT_FOREST = ForestSettings()
 # A study's rows go down its trees this many at a time.
 SCORING_ROWS = 4096
+# A task that fits at several origins takes about this many rows, and sorts them once for each origin.
+FITTING_TASK_ROWS = 120_000
 # Z-scores are rounded to this many steps per deviation. The last bits of a mean depend on the order of
 # summation, and would otherwise make two runs grow different trees.
 Z_STEPS = 4096
@@ -54,6 +58,24 @@ def _model_inputs(inputs: Sequence[str]) -> Column:
     return F.array(*(model_value(z_score(name)).cast("float") for name in inputs)).alias("x")
 
 
+def _model_target(target: str) -> Column:
+    return model_value(z_score(target, F.col("target_scaling"))).alias("y")
+
+
+def _summaries(train: DataFrame, inputs: Sequence[str], target: str, keys: list[str]) -> DataFrame:
+    """The stored statistics of each group that has enough rows for a model."""
+    summaries = train.groupBy(keys).agg(
+        F.count("*").alias("n_train"),
+        F.max(TIME).alias("trained_through"),
+        F.lit(target).alias("target_column"),
+        mean_and_scale(target).alias("target_scaling"),
+        F.min(number(target)).alias("target_min"),
+        F.max(number(target)).alias("target_max"),
+        scaling_of(inputs),
+    )
+    return materialize(summaries.where(F.col("n_train") >= MIN_TRAIN_ROWS), "scaling")
+
+
 def _matrix(rows: pa.Table) -> np.ndarray:
     return rows["x"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
 
@@ -88,19 +110,8 @@ def fit_forests(
         raise ValueError("a model needs at least one input")
     keys = list(keys)
     train = require_columns(with_calendar(train), [*keys, target, *inputs], "the train rows").dropna(subset=target)
-    summaries = train.groupBy(keys).agg(
-        F.count("*").alias("n_train"),
-        F.max(TIME).alias("trained_through"),
-        F.lit(target).alias("target_column"),
-        mean_and_scale(target).alias("target_scaling"),
-        F.min(number(target)).alias("target_min"),
-        F.max(number(target)).alias("target_max"),
-        scaling_of(inputs),
-    )
-    summaries = materialize(summaries.where(F.col("n_train") >= MIN_TRAIN_ROWS), "scaling")
-    prepared = train.join(summaries, keys).select(
-        *keys, TIME, _model_inputs(inputs), model_value(z_score(target, F.col("target_scaling"))).alias("y")
-    )
+    summaries = _summaries(train, inputs, target, keys)
+    prepared = train.join(summaries, keys).select(*keys, TIME, _model_inputs(inputs), _model_target(target))
     schema = ddl(dict(prepared.select(keys).dtypes) | FOREST_COLUMNS)
 
     def fit(rows: pa.Table) -> pa.Table:
@@ -154,6 +165,40 @@ def predict(rows: DataFrame, models: DataFrame, keys: Sequence[str] = (STUDY,))
     return prepared.groupBy(keys).cogroup(forests.groupBy(keys)).applyInArrow(_score_group, schema)
 
 
+def _fit_and_score_group(rows: pa.Table) -> pa.Table:
+    ahead, fit = rows.filter(rows["is_ahead"]), np.empty(0)
+    if len(ahead):
+        train = rows.filter(pc.invert(rows["is_ahead"])).sort_by(TIME)
+        nodes, _, _ = trees.grow_forest(_matrix(train), train["y"].to_numpy(), DEFAULT_FOREST)
+        fit = _mean_votes(nodes, DEFAULT_FOREST.n_trees, _matrix(ahead))
+    return ahead.drop_columns(["is_ahead", "x", "y"]).append_column("fit", pa.array(fit))
+
+
+def fit_and_predict(rows: DataFrame, origins: Column, horizon_hours: int) -> DataFrame:
+    """For each `origin` in an array: a study's rows of the hours from it on, scored by a forest of those before.
+
+    The forests are those of `fit_forests`. They outweigh their rows, so each is used in the task that grew it
+    and not kept. Rows are repeated for the origins only after their shuffle. They should be a stored table.
+    """
+    keys, columns = [STUDY, "origin"], [STUDY, TIME, TARGET, *FEATURES]
+    rows = require_columns(rows, columns, "the train rows").select(columns)
+    is_known = (F.col(TIME) < F.col("origin")) & number(TARGET).isNotNull()
+    is_ahead = (F.col(TIME) >= F.col("origin")) & (F.col(TIME) < add_hours("origin", horizon_hours))
+    known = with_calendar(rows).withColumn("origin", F.explode(origins)).where(is_known)
+    carried = ["origin", "n_train", "target_scaling", "target_min", "target_max"]
+    fits = F.collect_list(F.struct(*carried, "scaling")).alias("fits")
+    prepared = (
+        with_calendar(rows.repartition(tasks_for(rows, FITTING_TASK_ROWS), STUDY))
+        .join(_summaries(known, INPUTS, TARGET, keys).groupBy(STUDY).agg(fits), STUDY)
+        .select(STUDY, TIME, TARGET, *INPUTS, F.inline("fits"))
+        .where(is_known | is_ahead)
+        .select(STUDY, TIME, TARGET, *carried, is_ahead.alias("is_ahead"), _model_inputs(INPUTS), _model_target(TARGET))
+    )
+    schema = prepared.drop("is_ahead", "x", "y").withColumn("fit", F.lit(0.0)).schema
+    scored = prepared.groupBy(keys).applyInArrow(_fit_and_score_group, schema)
+    return scored.select(STUDY, TIME, "origin", "n_train", TARGET, _in_target_units("fit").alias("prediction"))
+
+
 def out_of_bag(models: DataFrame, keys: Sequence[str] = (STUDY,)) -> DataFrame:
     """Each train row's `target`, and its `prediction` by the trees that did not draw that row."""
     pairs = F.inline(F.arrays_zip("held_out_target", "held_out_fit"))
