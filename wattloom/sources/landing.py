@@ -20,12 +20,15 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.clock import from_micros
 from wattloom.operators.joins import spread, union_by_name
+from wattloom.session import session_with
 from wattloom.sources import storage
 from wattloom.sources.task_files import locate_file
 
 # An archive is unpacked into this many folders, which Spark then lists side by side.
 LOTS = 40
 READ_BYTES = 1 << 16
+# Most deliveries are a few kilobytes. At Spark's usual cost of opening a file, every 32 of them would be a task.
+SMALL_FILES = {"spark.sql.files.openCostInBytes": "128k"}
 # A record runs to the first line feed outside quotes.
 _RECORD = r'(?:[^"\n]++|"[^"]*+"|")++'
 
@@ -116,7 +119,7 @@ class TextFiles:
     @classmethod
     def open(cls, spark: SparkSession, paths: storage.Paths, multi_line: bool = False) -> "TextFiles":
         """List some files, folders or globs. Files that arrive later are left for the next run."""
-        paths = storage.path_list(paths)
+        spark, paths = session_with(spark, SMALL_FILES), storage.path_list(paths)
         listing = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
         return cls(paths, listing, spark.read.text(paths, multi_line, "\n", recursiveFileLookup=True), multi_line)
 
