@@ -6,8 +6,12 @@ from pyspark.sql import functions as F
 from wattloom.functions.clock import HOUR_MICROS, WEEK_HOURS, micros
 from wattloom.functions.moments import NOISE, paired
 from wattloom.functions.values import or_zero
+from wattloom.operators.joins import shuffle_partitions
 from wattloom.schemas import SUBSTATION, TIME
 
+# The two sorts of a task hold about 500 bytes for each row.
+TASK_ROWS = 250_000
+
 
 def _running_moments(window: WindowSpec) -> Column:
     """The count, means, extremes and centred products of `x` and `y` up to each row."""
@@ -36,23 +40,28 @@ def _varies(side: str) -> Column:
 
 
 def rolling_correlation(
-    hourly: DataFrame, x: str, y: str, hours: int = WEEK_HOURS, min_pairs: int = 24
+    hourly: DataFrame, x: str, y: str, hours: int = WEEK_HOURS, min_pairs: int = 24, n_tasks: int | None = None
 ) -> DataFrame:
     """For each substation-hour, `n_pairs` and `r` of `x` and `y` over the `hours` that end with it.
 
     A sliding frame aggregates every row `hours` times, and differences of running sums lose the digits
     that a quiet week needs after a busy one. So time is cut into blocks as long as the window. A window
     is then the `tail` of one block and the `head` of the next, both of them running aggregates.
+
+    The moments take far more memory than the rows take in a shuffle, which is what Spark sizes tasks by. For a
+    large table, give `n_tasks` so that each has about `TASK_ROWS`.
     """
     length = hours * HOUR_MICROS
     x_value, y_value = paired(x, y)
     rows = (
         hourly.select(SUBSTATION, TIME, x_value.alias("x"), y_value.alias("y"), micros(TIME).alias("clock"))
-        .repartition(SUBSTATION)
+        # Spark would skip a shuffle by substation where the rows already lie that way, in tasks of any size.
+        .withColumn("lane", F.hash(SUBSTATION))
+        .repartition(n_tasks or shuffle_partitions(hourly), "lane")
         .withColumn("offset", F.pmod("clock", F.lit(length)))
         .withColumn("block", F.col("clock") - F.col("offset"))
     )
-    in_block = Window.partitionBy(SUBSTATION, "block").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_block = Window.partitionBy("lane", SUBSTATION, "block").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     heads = rows.withColumn("head", _running_moments(in_block.orderBy("offset")))
 
     # Each row also visits the block before its own, without its values, to pick up the tail there.

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.operators import correlation, similarity
 from wattloom.operators.features import hourly_features
-from wattloom.operators.rolling import rolling_correlation
+from wattloom.operators.joins import tasks_for
+from wattloom.operators.rolling import TASK_ROWS, rolling_correlation
 from wattloom.operators.rollup import actual_totals
 from wattloom.plans.features import (
     SUBSTATION_FEATURE_TABLE_SQL,
@@ -103,7 +104,9 @@ GROUP BY ALL
 
 def rolling_price_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """At every substation-hour, the correlation of output and own price over the week up to it."""
-    return rolling_correlation(hourly_features(MarketTables(spark, data_dir), ["lmp"]), TOTAL, "lmp")
+    tables = MarketTables(spark, data_dir)
+    hourly = hourly_features(tables, ["lmp"])
+    return rolling_correlation(hourly, TOTAL, "lmp", n_tasks=tasks_for(tables.actuals, TASK_ROWS))
 
 
 ROLLING_PRICE_CORRELATION_SQL = f"""
