@@ -22,8 +22,9 @@ SUMS = tuple(f"sum_{hour}" for hour in range(24))
 COUNTS = tuple(f"count_{hour}" for hour in range(24))
 
 
-def _by_day(rows: DataFrame, keys: Sequence[str], value: str) -> GroupedData:
-    timed = rows.where(F.isnotnull(TIME)).select(*keys, TIME, F.hour(TIME).alias("hour"), number(value).alias("value"))
+def _by_day(rows: DataFrame, keys: Sequence[str], value: str, *others: str) -> GroupedData:
+    hour, value = F.hour(TIME).alias("hour"), number(value).alias("value")
+    timed = rows.where(F.isnotnull(TIME)).select(*keys, *others, TIME, hour, value)
     return timed.groupBy(*keys, add_hours(TIME, -F.col("hour")).alias(DAY_START))
 
 
@@ -37,6 +38,12 @@ def fold(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return _by_day(rows, keys, value).agg(*slots).toDF(*keys, DAY_START, *SUMS, *COUNTS)
 
 
+def fold_weighted(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """`fold`, taking each row as many times as its `weight` says."""
+    slots = _for_each_hour("sum(nvl(value, 0) * weight)") + _for_each_hour("sum(nvl2(value, weight, 0))")
+    return _by_day(rows, keys, value, "weight").agg(*slots).toDF(*keys, DAY_START, *SUMS, *COUNTS)
+
+
 def day_arrays(feed: DataFrame, key: str, value: str, function: str) -> DataFrame:
     """Per key and day, an array by hour of a SQL aggregate `function` of the values, such as `max`."""
     days = _by_day(feed.where(F.isnotnull(key)), [key], value)

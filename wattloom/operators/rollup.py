@@ -71,17 +71,20 @@ def _hourly_values(measures: Sequence[Measure]) -> Column:
 
 
 def _roll_up_one(register: DataFrame, name: str, feed: DataFrame) -> DataFrame:
-    """A single measure needs one shuffle while its links can be broadcast. Beyond that it is summed first."""
-    measure, value = MEASURES[name], number("value")
-    rows, links = measure.rows(feed).dropna(subset=TIME), measure.links(register)
+    """A single measure needs one shuffle while its links can be broadcast. Beyond that it is summed first.
+
+    Either way a task holds day rows, which take a fraction of the memory of a sum per key and hour.
+    """
+    measure = MEASURES[name]
+    rows, links = measure.rows(feed), measure.links(register)
     if fits_broadcast(links):
-        rows = rows.select(TIME, "key", value.alias("sum"), value.isNotNull().cast("long").alias("count"))
+        days = day_rows.fold_weighted(join_lookup(rows, links, "key", null_safe=True), [SUBSTATION], "value")
     else:
-        rows = rows.groupBy(TIME, "key").agg(F.sum(value).alias("sum"), F.count(value).alias("count"))
-    total, count = (F.sum(F.col(part) * F.col("weight")) for part in ("sum", "count"))
-    result = or_zero(total) if measure.summed_by else F.try_divide(total, count)
-    linked = join_lookup(rows, links, "key", null_safe=True)
-    return linked.groupBy(SUBSTATION_HOUR).agg(result.alias(name), count.alias(f"n_{name}"))
+        linked = join_lookup(day_rows.fold(rows, ["key"], "value"), links, "key", null_safe=True, spread_by=[DAY_START])
+        days = day_rows.regroup(linked, [SUBSTATION])
+    values, count = day_rows.sums() if measure.summed_by else day_rows.means(), f"n_{name}"
+    hours = day_rows.unfold(days, [SUBSTATION], {name: values, count: day_rows.counts()})
+    return hours.where(F.isnotnull(name if measure.summed_by else count))
 
 
 def roll_up(register: DataFrame, feeds: Mapping[str, DataFrame]) -> DataFrame:

@@ -9,11 +9,11 @@ from wattloom.functions.clock import day_of, week_start
 from wattloom.functions.values import total
 from wattloom.operators import day_rows
 from wattloom.operators.day_rows import DAY_START
-from wattloom.operators.joins import join_lookup, union_by_name
+from wattloom.operators.joins import join_hourly, join_lookup, union_by_name
 from wattloom.operators.register import distinct_pairs
 from wattloom.operators.revisions import current_forecasts
 from wattloom.reports.output import RENEWABLE_FUELS
-from wattloom.schemas import DAY, RENEW_TOTAL, SUBSTATION, SUBSTATION_HOUR, TIME, TOTAL
+from wattloom.schemas import DAY, RENEW_TOTAL, SUBSTATION, TIME, TOTAL
 
 # A mean price is rounded to this many decimals before its sign is read, so that noise is not negative.
 PRICE_DECIMALS = 6
@@ -119,7 +119,7 @@ def output_at_peaks(totals: DataFrame, demand: DataFrame, register: DataFrame, n
     zones = distinct_pairs(register, "zone_id")
     due = join_lookup(zones, peak_times(demand, n_peaks), "zone_id", spread_by=[SUBSTATION])
     return (
-        due.join(totals, SUBSTATION_HOUR, "left")
+        join_hourly(due, totals, "left")
         .groupBy(SUBSTATION, "zone_id")
         .agg(
             F.count("*").alias("n_peaks"),

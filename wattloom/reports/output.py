@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattloom.functions.clock import day_of, micros
+from wattloom.functions.clock import add_hours, day_of, micros
 from wattloom.functions.series import hours_earlier
+from wattloom.operators.day_rows import DAY_START, day_arrays
 from wattloom.operators.joins import join_lookup, keep_listed
 from wattloom.operators.register import capacities, normalize_names, sole_fuel
 from wattloom.operators.rollup import corrected_totals, day_ahead_totals
@@ -16,13 +17,26 @@ GRAINS = ["zone_fuel", "zone", "fuel", "market"]
 
 
 def daily_summary(totals: DataFrame, register: DataFrame) -> DataFrame:
-    """Energy, extremes, the earliest time of the peak and the capacity factor per substation and day."""
-    days = totals.groupBy(SUBSTATION, day_of(TIME).alias(DAY)).agg(
-        F.count("*").alias("n_hours"),
-        F.sum(TOTAL).alias("energy_mwh"),
-        F.min(TOTAL).alias("min_mw"),
-        F.max(TOTAL).alias("peak_mw"),
-        F.min(F.struct(-F.col(TOTAL), TIME))[TIME].alias("peak_time"),
+    """Energy, extremes, the earliest time of the peak and the capacity factor per substation and day.
+
+    Spark sorts all rows to choose one by two columns, so the peak is first found within each day row.
+    """
+    values, peak = F.array_compact(TOTAL), F.array_max(TOTAL)
+    peaks = day_arrays(totals, SUBSTATION, TOTAL, "max").select(
+        SUBSTATION,
+        day_of(DAY_START).alias(DAY),
+        F.size(values).alias("n_hours"),
+        F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value).alias("energy_mwh"),
+        F.array_min(TOTAL).alias("min_mw"),
+        peak.alias("peak_mw"),
+        add_hours(DAY_START, F.array_position(TOTAL, peak) - 1).alias(TIME),
+    )
+    days = peaks.groupBy(SUBSTATION, DAY).agg(
+        F.sum("n_hours").alias("n_hours"),
+        F.sum("energy_mwh").alias("energy_mwh"),
+        F.min("min_mw").alias("min_mw"),
+        F.max("peak_mw").alias("peak_mw"),
+        F.min(F.struct(-F.col("peak_mw"), TIME))[TIME].alias("peak_time"),
     )
     factor = F.when(F.col("capacity") > 0, F.col("energy_mwh") / (F.col("n_hours") * F.col("capacity")))
     rated = days.join(capacities(register, SUBSTATION), SUBSTATION, "left")
